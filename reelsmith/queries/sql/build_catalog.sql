@@ -1,0 +1 @@
+SELECT * EXCLUDE pair FROM ${catalog_rows}

@@ -1,0 +1,5 @@
+-- The texts that stand for no value.
+SELECT unnest([
+    '', 'NA', 'N/A', 'n/a', 'NaN', 'nan', '-NaN', '-nan', 'null', 'NULL', '<NA>',
+    '#NA', '#N/A', '#N/A N/A', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN'
+])

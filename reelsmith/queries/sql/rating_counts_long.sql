@@ -1,0 +1,4 @@
+SELECT movie_id, rating, count(user_id) AS n_ratings, count(rated_at) AS n_timed
+FROM ratings
+WHERE movie_id IS NOT NULL AND NOT isnan(rating)
+GROUP BY movie_id, rating

@@ -1,0 +1,2 @@
+-- The ratings with a user, a film and a score within the scale.
+FROM ratings WHERE user_id IS NOT NULL AND movie_id IS NOT NULL AND rating BETWEEN 0.5 AND 5
