@@ -39,7 +39,11 @@ def literal_map(mapping: Mapping[Any, Any]) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once, however many branches of ``body`` use it."""
+    """``body(value)`` with ``value`` computed once, however many branches of ``body`` use it.
+
+    It also keeps ``body`` out of the stage's one generated method, which a few parsers would make
+    too long for the JVM to compile and so several times slower.
+    """
     return F.transform(F.array(value), body)[0]
 
 

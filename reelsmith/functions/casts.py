@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelsmith.functions.basics import let
+
 # The texts by which spreadsheets and CSV exports say "no value".
 MISSING_MARKERS = (
     "", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "null", "NULL", "<NA>",
@@ -48,15 +50,18 @@ def _significant_digits(text: Column) -> Column:
     return F.btrim(F.regexp_replace(text, r"[eE].*|\D", ""), F.lit("0"))
 
 
-def coerce_whole(text: Column) -> Column:
-    """Decimal text whose exact value is whole, such as ``12.0`` or ``1e3``, as a 64-bit integer."""
+def _whole_decimal(text: Column) -> Column:
     digits = _significant_digits(text)
-    magnitude = F.abs(text.try_cast("double"))
+    in_range = F.abs(text.try_cast("double")).between(1, 1e19)
     rounded = text.try_cast("decimal(38,0)").try_cast("bigint")
     # Rounding leaves the significant digits alone only if there was no fraction, however small.
-    unchanged = magnitude.between(1, 1e19) & (_significant_digits(rounded.cast("string")) == digits)
-    written_out = F.when(text.rlike(_DECIMAL_TEXT), F.when(digits == "", 0).when(unchanged, rounded))
-    return F.coalesce(coerce_integer(text), written_out)
+    unchanged = in_range & (_significant_digits(rounded.cast("string")) == digits)
+    return F.when(text.rlike(_DECIMAL_TEXT), F.when(digits == "", 0).when(unchanged, rounded))
+
+
+def coerce_whole(text: Column) -> Column:
+    """Decimal text whose exact value is whole, such as ``12.0`` or ``1e3``, as a 64-bit integer."""
+    return F.coalesce(coerce_integer(text), let(text, _whole_decimal))
 
 
 def cast_strict(text: Column, dtype: str, label: str = "value") -> Column:

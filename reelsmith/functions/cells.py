@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelsmith.functions.basics import literal_map
+from reelsmith.functions.basics import let, literal_map
 
 _KINDS = {"STRING": "string", "ARRAY": "list", "OBJECT": "object", "BOOLEAN": "boolean", "VOID": "null"}
 
@@ -21,19 +21,23 @@ def cell_value(cell: Column) -> Column:
     return F.when(~F.is_variant_null(cell), cell)
 
 
+def _is_string(cell: Column) -> Column:
+    return F.schema_of_variant(cell) == "STRING"
+
+
 def as_string(cell: Column) -> Column:
     """The cell if it is a string; null otherwise."""
-    return F.when(F.schema_of_variant(cell) == "STRING", cell.cast("string"))
+    return F.when(_is_string(cell), cell.cast("string"))
+
+
+def _strings_in(cell: Column) -> Column:
+    only_strings = F.forall(cell.try_cast("array<variant>"), _is_string)
+    return F.when(only_strings, cell.cast("array<string>")).when(_is_string(cell), F.array(cell.cast("string")))
 
 
 def as_list(cell: Column) -> Column:
     """A string as a one-element array and a list of only strings as it is; null otherwise."""
-    schema = F.schema_of_variant(cell)
-    items = cell.try_cast("array<string>")
-    # The inferred type does not show nulls among the strings, and an empty list has no item type.
-    no_null_item = F.array_size(F.array_intersect(items, F.expr("array(CAST(NULL AS STRING))"))) == 0
-    only_strings = schema.isin("ARRAY<STRING>", "ARRAY<VOID>") & no_null_item
-    return F.when(schema == "STRING", F.array(cell.cast("string"))).when(only_strings, items)
+    return let(cell, _strings_in)
 
 
 def flatten_text(cell: Column, sep: str = " ") -> Column:

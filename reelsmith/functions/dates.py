@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelsmith.functions.basics import literal_map
+from reelsmith.functions.basics import let, literal_map
 from reelsmith.functions.patterns import extract_groups, first_match, to_java
 
 MONTHS = (
@@ -41,21 +41,23 @@ def extract_date(text: Column) -> Column:
     return first_match(text, "|".join(DATE_FORMS))
 
 
+def _year_month_day(text: Column) -> Column:
+    """A date in any of the forms as ``yyyy[-M[-d]]``."""
+    month_numbers = literal_map({name: str(number) for number, name in enumerate(MONTHS, start=1)})
+    month_name = F.regexp_extract(text, "^[A-Za-z]*", 0)
+    year_first = F.regexp_replace(text, to_java(r"^(\d{4}).(\d\d).(\d\d)\z"), "$1-$2-$3")
+    reordered = F.regexp_replace(text, to_java(r"^(\w+)\s(?:(\d\d),\s)?(\d{4})\z"), "$3-$1-$2")
+    month_first = F.btrim(F.replace(reordered, month_name, month_numbers[month_name]), F.lit("-"))
+    return F.when(month_name == "", year_first).otherwise(month_first)
+
+
 def parse_mixed_date(text: Column) -> Column:
     """The date that ``text`` writes in one of :data:`DATE_FORMS`, missing parts being 1.
 
     Impossible dates and dates outside the supported span are null.
     """
-    month_numbers = literal_map({name: str(number) for number, name in enumerate(MONTHS, start=1)})
-    year_first = F.regexp_replace(text, to_java(r"^(\d{4}).(\d\d).(\d\d)\z"), "$1-$2-$3")
-    month_first = F.concat_ws(
-        "-",
-        first_match(text, r"\d{4}"),
-        month_numbers[first_match(text, "^[A-Za-z]+")],
-        first_match(text, r"\d\d(?=,)"),
-    )
-    day = F.when(text.rlike("^[0-9]"), year_first).otherwise(month_first).try_cast("date")
-    return F.when(day.between(F.lit(EARLIEST_DATE).cast("date"), F.lit(LATEST_DATE).cast("date")), day)
+    span = [F.lit(limit).cast("date") for limit in (EARLIEST_DATE, LATEST_DATE)]
+    return let(let(text, _year_month_day).try_cast("date"), lambda day: F.when(day.between(*span), day))
 
 
 def parse_iso_date(text: Column) -> Column:
@@ -79,9 +81,12 @@ def duration_parts(text: Column) -> Column:
 
     A part that the text does not give is 0. Without text all parts are null.
     """
-    groups = extract_groups(text, DURATION, DURATION_PARTS)
-    absent = F.when(text.isNotNull(), 0.0)
-    return F.struct(*(F.coalesce(groups[part].cast("double"), absent).alias(part) for part in DURATION_PARTS))
+
+    def as_numbers(groups: Column) -> Column:
+        numbers = (F.coalesce(groups[part].cast("double"), F.lit(0.0)).alias(part) for part in DURATION_PARTS)
+        return F.when(groups.isNotNull(), F.struct(*numbers))
+
+    return let(extract_groups(text, DURATION, DURATION_PARTS), as_numbers)
 
 
 def total_minutes(parts: Column) -> Column:
@@ -92,4 +97,4 @@ def total_minutes(parts: Column) -> Column:
 
 def parse_minutes(text: Column) -> Column:
     """The leftmost duration in minutes: 0 for text without one, null without text."""
-    return total_minutes(duration_parts(text))
+    return let(duration_parts(text), total_minutes)

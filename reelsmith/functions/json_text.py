@@ -18,6 +18,8 @@ RECORD_TYPE = "map<string,variant>"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "end-of-text-7c41d9"
+_END_OBJECT = f'{{"{_END}":""}}'
+_AFTER_STRING = r"\s*[,:}\]]"
 _BRACE_AHEAD = r"(?= *(?:\{|\\u007[bB]))"
 
 
@@ -37,9 +39,27 @@ def _keep_last_of_repeated_keys(record: Column) -> Column:
     return F.when(all_distinct, record).otherwise(F.map_from_entries(last_entries))
 
 
+def _unmarked_cell(_: Column, raw: Column) -> Column:
+    kind_only = F.when(raw.startswith("{"), "{}").when(raw.startswith("["), "[{}]").otherwise("null")
+    other = F.coalesce(F.try_parse_json(F.regexp_replace(raw, r'(:\s*")~', "$1")), F.parse_json(kind_only))
+    string = F.regexp_replace(raw, "^~", "").cast("variant")
+    return F.when(raw.rlike(f"^(?:~|{_AFTER_STRING})"), string).otherwise(other)
+
+
+def _parse_cell_by_cell(text: Column) -> Column:
+    """The slow way, for a record that repeats a key inside one of its cells, which no variant can hold.
+
+    That cell keeps only its kind, and the others are unharmed. Cells come back with strings
+    unquoted, so the strings that could pass for other JSON are marked with a tilde beforehand.
+    """
+    marked = F.regexp_replace(text, rf':\s*"(?!{_AFTER_STRING})', "$0~")
+    return _parse_whole(marked, "map<string,string>", _END_OBJECT, lambda raw: F.transform_values(raw, _unmarked_cell))
+
+
 def parse_json_object(text: Column) -> Column:
     """A JSON object as a map from its keys to variant cells; null for any other text."""
-    return _parse_whole(text, RECORD_TYPE, f'{{"{_END}":0}}', _keep_last_of_repeated_keys)
+    record = F.coalesce(_parse_whole(text, RECORD_TYPE, _END_OBJECT, lambda cells: cells), _parse_cell_by_cell(text))
+    return let(record, _keep_last_of_repeated_keys)
 
 
 def split_json_array(text: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelsmith.functions.basics import let
 from reelsmith.functions.patterns import first_match, replace_matches
 
 # The two ways an amount is written ("$1.5 million", "$1,500,000") and the noise around them: the
@@ -35,14 +36,17 @@ def extract_money(text: Column) -> Column:
     return first_match(text, _AMOUNT, ignore_case=True)
 
 
+def _dollars(amount: Column) -> Column:
+    number = F.regexp_replace(amount, "[^0-9.]", "").try_cast("double")
+    return number * F.when(amount.rlike("[mM]"), 1e6).when(amount.rlike("[bB]"), 1e9).otherwise(1.0)
+
+
 def parse_money(text: Column) -> Column:
     """The value of the amount that ``text`` starts with; null if it starts with none.
 
     A dot is always a decimal point: ``$7.500`` is 7.5, and ``$7.500.000`` is no number.
     """
-    amount = first_match(text, f"^(?:{_AMOUNT})", ignore_case=True)
-    number = F.regexp_replace(amount, "[^0-9.]", "").try_cast("double")
-    return number * F.when(amount.rlike("[mM]"), 1e6).when(amount.rlike("[bB]"), 1e9).otherwise(1.0)
+    return let(first_match(text, f"^(?:{_AMOUNT})", ignore_case=True), _dollars)
 
 
 def find_dollars(text: Column, citations: bool = False) -> Column:

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reelsmith.functions.basics import let
+
 _UNICODE_CLASSES = {r"\s": r"\p{IsWhite_Space}", r"\S": r"\P{IsWhite_Space}"}
 
 
@@ -27,9 +29,13 @@ def matches_pattern(text: Column, pattern: str, anchored: bool = False) -> Colum
     return text.rlike(to_java(f"^(?:{pattern})" if anchored else pattern, ignore_case=True))
 
 
+def _or_null(found: Column) -> Column:
+    return let(found, lambda text: F.when(text != "", text))
+
+
 def first_match(text: Column, pattern: str, ignore_case: bool = False) -> Column:
     """The leftmost match; null if there is none."""
-    return F.regexp_substr(text, F.lit(to_java(pattern, ignore_case)))
+    return _or_null(F.regexp_extract(text, to_java(pattern, ignore_case), 0))
 
 
 def replace_matches(text: Column, pattern: str, replacement: str) -> Column:
@@ -38,14 +44,13 @@ def replace_matches(text: Column, pattern: str, replacement: str) -> Column:
 
 
 def extract_groups(text: Column, pattern: str, names: Sequence[str]) -> Column:
-    """The groups of the leftmost match as a struct; a group that is empty or unmatched is null."""
-    java = to_java(pattern)
-    return F.struct(
-        *(
-            F.nullif(F.regexp_extract(text, java, group), F.lit("")).alias(name)
-            for group, name in enumerate(names, start=1)
-        )
-    )
+    """The groups of the leftmost match as a struct, null without text. An empty or unmatched group is null."""
+
+    def groups_of(whole: Column) -> Column:
+        groups = {name: F.regexp_extract(whole, to_java(pattern), place) for place, name in enumerate(names, start=1)}
+        return F.when(whole.isNotNull(), F.struct(*(_or_null(group).alias(name) for name, group in groups.items())))
+
+    return let(text, groups_of)
 
 
 def text_shape(text: Column) -> Column:

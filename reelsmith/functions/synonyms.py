@@ -31,7 +31,7 @@ def overriding_key(record: Column, key: Column, synonyms: Synonyms) -> Column:
     """The key of ``record`` that supplies the field in place of ``key``; null if ``key`` supplies it."""
     rankings = [[*keys, field] for field, keys in synonyms.items()]
     stronger = {ranking[place]: ranking[:place] for ranking in rankings for place in range(1, len(ranking))}
-    return F.get(F.array_intersect(literal_map(stronger)[key], F.map_keys(record)), 0)
+    return F.get(F.filter(literal_map(stronger)[key], lambda rival: record[rival].isNotNull()), 0)
 
 
 def merge_key_synonyms(record: Column, synonyms: Synonyms) -> Column:

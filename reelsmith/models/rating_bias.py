@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from reelsmith.models.evaluation import START_OF_2018, HeldOutError, report_error, split_by_time
 from reelsmith.operators.joins import SaltedKey, left_lookup
+from reelsmith.operators.partitions import shuffle_partitions
 from reelsmith.plans.ratings import HIGHEST_SCORE, LOWEST_SCORE, is_scored
 from reelsmith.scratch import materialize, materialize_measured
 
@@ -56,7 +57,7 @@ class _Layout:
 
 @contextmanager
 def _laid_out(pairs: DataFrame, key: str, other: str) -> Iterator[_Layout]:
-    n_partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = shuffle_partitions(pairs)
     salted = SaltedKey.measure(pairs, key, n_partitions)
     spread = salted.spread(pairs, by=other).repartition(n_partitions, *salted.columns)
     rows = spread.sortWithinPartitions(*salted.columns).persist()

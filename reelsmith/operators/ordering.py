@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from reelsmith.functions.basics import named
 from reelsmith.operators.joins import join_null_safe
+from reelsmith.operators.partitions import bounded_fan_in
 from reelsmith.scratch import materialize
 
 # Up to this position a slice is a top-k query; beyond it the whole table is numbered.
 SHALLOW_SLICE_END = 10_000
 
+_ONE_GROUP = "_one_group"
 _ORIGIN = "_origin"
 _POSITION = "_position"
 _RANGE = "_range"
@@ -57,11 +59,11 @@ def with_totals_before(
 
     ``order_by`` must tell the rows of a group apart. A group may be of any size.
     """
-    groups = [named(col) for col in group_by]
-    ranged = materialize(
-        df.repartitionByRange(*groups, *order_by).withColumns({_RANGE: F.spark_partition_id(), **weights}),
-        "ranges",
-    )
+    keys = list(group_by) or [_ONE_GROUP]
+    groups = [named(key) for key in keys]
+    in_ranges = df.repartitionByRange(*map(named, group_by), *order_by)
+    marks = {_RANGE: F.spark_partition_id(), _ONE_GROUP: F.lit(0)}
+    ranged = materialize(in_ranges.withColumns({**marks, **weights}), "ranges")
 
     def sum_before(name: str, partition: Sequence[Column | str], order: Sequence[Column | str]) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -76,7 +78,7 @@ def with_totals_before(
     ).where(F.col(f"_{_ROWS}") > 0)
 
     local = ranged.withColumns({name: sum_before(name, [_RANGE, *groups], order_by) for name in weights})
-    linked = join_null_safe(local, F.broadcast(carried), [_RANGE, *group_by], "left")
+    linked = join_null_safe(local, F.broadcast(carried), [_RANGE, *keys], "left")
     totals = [(F.col(name) + F.coalesce(f"_{name}", F.lit(0))).alias(name) for name in weights]
     return linked.select(*map(named, df.columns), *totals)
 
@@ -96,7 +98,7 @@ def slice_rows(df: DataFrame, start: int, stop: int, order_by: Sequence[str]) ->
     if not 0 <= start <= stop:
         raise ValueError(f"not a slice: {start} to {stop}")
     if stop <= SHALLOW_SLICE_END:
-        return first_rows(df, stop, order_by).offset(start)
+        return first_rows(bounded_fan_in(df), stop, order_by).offset(start)
     numbered = with_row_index(df, [named(col) for col in order_by], _POSITION)
     return numbered.where(F.col(_POSITION).between(start, stop - 1)).orderBy(_POSITION).drop(_POSITION)
 

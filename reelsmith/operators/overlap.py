@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from reelsmith.functions.basics import literal_map, named
 from reelsmith.operators.grouping import top_per_group
 from reelsmith.operators.joins import join_null_safe, left_lookup
+from reelsmith.operators.partitions import shuffle_partitions
 from reelsmith.scratch import materialize
 
 # A member with more items than this is masked or, once all bits are taken, tiled.
@@ -41,10 +42,9 @@ def _shared_memberships(rows: DataFrame, active: DataFrame, tile_size: int) -> D
         F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("partner"),
     )
     # A tile is small but unfolds a lot, so the partitions are kept from being merged by their bytes.
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tiles = (
         placed.withColumns({"low": F.least(block, partner), "high": F.greatest(block, partner)})
-        .repartition(n_partitions, "member", "low", "high")
+        .repartition(shuffle_partitions(rows), "member", "low", "high")
         .groupBy("member", "low", "high")
         .agg(
             F.collect_list(F.when(block == F.col("low"), item)).alias("items"),

@@ -8,23 +8,30 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
+from functools import cache
 from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from reelsmith.functions import basics
-from reelsmith.functions.basics import fenced, named, quoted
-from reelsmith.functions.cells import cell_kind, cell_value
+from reelsmith.functions.basics import fenced, let, named
+from reelsmith.functions.cells import cell_kind
 from reelsmith.functions.json_text import parse_json_object
 from reelsmith.operators.grouping import distinct_values
 
 RECORD = "record"
 
 
+@cache
+def _parsed(col: str) -> Column:
+    return parse_json_object(named(col))
+
+
 def parse_records(df: DataFrame, col: str) -> DataFrame:
     """Add ``record``, parsed from the JSON text in ``col``; null where that is no JSON object."""
-    return df.select("*", fenced(parse_json_object(named(col))).alias(RECORD))
+    return df.select("*", fenced(_parsed(col)).alias(RECORD))
 
 
 def has_keys(any_of: Sequence[str] = (), all_of: Sequence[str] = (), none_of: Sequence[str] = ()) -> Column:
@@ -45,10 +52,9 @@ def filter_by_keys(
 
 def fold_keys(df: DataFrame, keys: Sequence[str], into: str) -> DataFrame:
     """Move ``keys`` out of the record into the map column ``into``, which is null if it has none."""
-    wanted = F.lit(list(keys))
-    folded = F.map_filter(RECORD, lambda key, _: F.array_contains(wanted, key))
-    rest = F.map_filter(RECORD, lambda key, _: ~F.array_contains(wanted, key))
-    return df.withColumns({into: F.when(F.size(folded) > 0, folded), RECORD: rest})
+    folded = F.map_filter(RECORD, lambda key, _: key.isin(*keys))
+    rest = F.map_filter(RECORD, lambda key, _: ~key.isin(*keys))
+    return df.withColumns({into: let(folded, lambda entries: F.when(F.size(entries) > 0, entries)), RECORD: rest})
 
 
 def record_cells(df: DataFrame, key: str = "field", cell: str = "cell") -> DataFrame:
@@ -86,13 +92,10 @@ def records_to_table(df: DataFrame, keys: Sequence[str] | None = None, as_json:
     """
     keys = record_keys(df) if keys is None else list(keys)
     others = [col for col in df.columns if col != RECORD]
-
-    def cell(key: Column) -> Column:
-        value = cell_value(F.col(RECORD)[key])
-        return F.to_json(value) if as_json else value
-
-    # One array of all cells keeps the plan small, however many keys there are.
-    cells = df.withColumn(RECORD, F.transform(F.lit(keys).cast("array<string>"), cell))
-    names = column_names(keys, others).values()
-    spread = [f"{RECORD}[{place}] AS {quoted(name)}" for place, name in enumerate(names)]
-    return cells.selectExpr(*map(quoted, others), *spread)
+    cells = F.map_filter(RECORD, lambda _, cell: ~F.is_variant_null(cell))
+    if as_json:
+        cells = F.transform_values(cells, lambda _, cell: F.to_json(cell))
+    # Parsing into a struct places each entry once; a lookup per column would search the record for every key.
+    layout = StructType([StructField(key, StringType() if as_json else VariantType()) for key in keys])
+    row = [F.inline(F.array(F.from_json(F.to_json(cells), layout)))] if keys else []
+    return df.select(*map(named, others), *row).toDF(*others, *column_names(keys, others).values())

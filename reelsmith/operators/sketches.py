@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from reelsmith.functions.basics import named
 from reelsmith.functions.casts import is_finite
+from reelsmith.operators.partitions import bounded_fan_in
 
 # 2**13 registers estimate a distinct count with a standard error of about 1.2%.
 _DISTINCT_SKETCH_BITS = 13
@@ -45,7 +46,7 @@ def approx_quartiles(df: DataFrame, cols: Sequence[str], rank_error: float = 0.0
                 F.max(value).alias("max_value"),
             )
         )
-    return df.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    return bounded_fan_in(df).agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
 
 
 def frequent_values(df: DataFrame, col: str, min_share: float) -> DataFrame:
@@ -57,6 +58,6 @@ def frequent_values(df: DataFrame, col: str, min_share: float) -> DataFrame:
     n_reported = math.ceil(1 / (0.8 * min_share))
     n_tracked = max(_MIN_TRACKED_VALUES, math.ceil(3.5 / (0.1 * min_share)))
     top = F.call_function("approx_top_k", named(col), F.lit(n_reported), F.lit(n_tracked))
-    totals = df.where(named(col).isNotNull()).agg(top.alias("top"), F.count("*").alias("n_total"))
+    totals = bounded_fan_in(df.where(named(col).isNotNull())).agg(top.alias("top"), F.count("*").alias("n_total"))
     estimates = totals.select(F.inline("top").alias(col, "approx_count"), "n_total")
     return estimates.where(F.col("approx_count") >= threshold * F.col("n_total"))

@@ -59,6 +59,10 @@ class LoadReport:
     writes: list[TableWrite] = field(default_factory=list)
     seconds: float = 0.0
 
+    @property
+    def n_rows(self) -> int:
+        return sum(write.n_rows for write in self.writes)
+
     @contextmanager
     def stage(self, name: str) -> Iterator[None]:
         started = time.monotonic()
@@ -77,18 +81,18 @@ class LoadReport:
         return n_rows
 
 
+def _switch(meaning: str) -> bool:
+    return field(default=False, metadata={"help": meaning})
+
+
 @dataclass(frozen=True)
 class LoadOptions:
     """How a load departs from the plain one."""
 
-    # Leave out the pairs that join a recent page to an old film.
-    drop_bad_matches: bool = False
-    # Refuse to run if table movies exists.
-    first_load: bool = False
-    # Give both tables a gapless index column, at the cost of a sort each.
-    row_index: bool = False
-    # Also replace table movies_with_ratings.
-    rating_counts: bool = False
+    drop_bad_matches: bool = _switch("leave out the pairs that join a recent page to an old film")
+    first_load: bool = _switch("refuse to run if table movies exists")
+    row_index: bool = _switch("give movies and ratings a gapless index column, at the cost of a sort each")
+    rating_counts: bool = _switch("also replace table movies_with_ratings")
 
 
 PLAIN_LOAD = LoadOptions()
@@ -98,6 +102,8 @@ def run_catalog_load(
     sources: Sources, target: Target, options: LoadOptions = PLAIN_LOAD, report: LoadReport | None = None
 ) -> LoadReport:
     """Rebuild the catalog and replace table ``movies``. If that fails, the old table stays."""
+    if options.rating_counts and sources.ratings is None:
+        raise ValueError("counting ratings needs the ratings source")
     report = report or LoadReport()
     with report.stage("build catalog"):
         catalog = build_catalog(sources.records, sources.metadata, options.drop_bad_matches)
@@ -144,14 +150,14 @@ def run_file_load(
     spark: SparkSession,
     infobox_path: str,
     metadata_path: str,
-    ratings_path: str,
+    ratings_path: str | None,
     target: Target,
     options: LoadOptions = PLAIN_LOAD,
 ) -> LoadReport:
-    """The full load from JSON arrays of infoboxes, metadata CSV and ratings CSV."""
+    """The full load from JSON arrays of infoboxes, metadata CSV and ratings CSV; without ratings, the catalog load."""
     report = LoadReport()
     sources = read_source_files(spark, infobox_path, metadata_path, ratings_path, report)
-    return run_full_load(sources, target, options, report)
+    return (run_full_load if ratings_path else run_catalog_load)(sources, target, options, report)
 
 
 def run_delivery_load(raw: delivery.Delivery, target: Target, options: LoadOptions = PLAIN_LOAD) -> LoadReport:
@@ -161,9 +167,8 @@ def run_delivery_load(raw: delivery.Delivery, target: Target, options: LoadOptio
         infobox_files = delivery.open_infobox_files(raw.infobox_files)
         metadata_files = delivery.open_metadata_files(raw.metadata_files)
         rating_lines = delivery.open_rating_lines(raw.rating_lines)
-        records = delivery.infobox_file_records(infobox_files)
         sources = Sources(
-            records.select(F.struct("file_id", "item_no").alias("record_pos"), "record"),
+            delivery.crawl_records(infobox_files),
             materialize(delivery.metadata_file_rows(metadata_files.where("has_key")), "metadata"),
             delivery.rating_line_rows(rating_lines).select(*RATING_TYPES),
         )

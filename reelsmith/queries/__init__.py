@@ -12,7 +12,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelsmith.queries import analytics, cleaning, deliveries, learning, loading, matching, profiling
+from reelsmith.queries import (
+    analytics,
+    cleaning,
+    deliveries,
+    learning,
+    loading,
+    matching,
+    profiling,
+    table_steps,
+    text_steps,
+)
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -21,7 +31,7 @@ def all_queries() -> dict[str, Query]:
     """Every query of this package, by its name."""
     return {
         name: query
-        for module in (cleaning, loading, deliveries, profiling, matching, analytics, learning)
+        for module in (cleaning, loading, deliveries, profiling, matching, analytics, learning, table_steps, text_steps)
         for name, query in vars(module).items()
         if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
-_SQL_FOLDER = Path(__file__).with_name("sql")
+_FILES = {file.stem: file for file in Path(__file__).with_name("sql").glob("*/*.sql")}
 
 
 def expand(statement: str) -> str:
@@ -14,9 +14,9 @@ def expand(statement: str) -> str:
 
 
 def expected_sql(name: str) -> str:
-    """The self-contained statement kept in ``sql/<name>.sql``."""
-    return expand((_SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8"))
+    """The self-contained statement kept in ``sql/<module>/<name>.sql``."""
+    return expand(_FILES[name].read_text(encoding="utf-8"))
 
 
 def has_expected_sql(name: str) -> bool:
-    return (_SQL_FOLDER / f"{name}.sql").is_file()
+    return name in _FILES

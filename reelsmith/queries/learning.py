@@ -37,7 +37,7 @@ def estimate_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_key_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known fields that each new key of the later crawl most likely stands for."""
-    later = delivery.infobox_file_records(delivery.open_infobox_files(read_table(spark, data_dir, "infobox_files")))
+    later = delivery.crawl_records(delivery.open_infobox_files(read_table(spark, data_dir, "infobox_files")))
     return key_synonyms.suggest_key_synonyms(read_records(spark, data_dir), later)
 
 

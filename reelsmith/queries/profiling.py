@@ -49,7 +49,7 @@ def synonym_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infobox_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the later crawl against those of the current one; data under a new key goes unread."""
-    later = delivery.infobox_file_records(delivery.open_infobox_files(read_table(spark, data_dir, "infobox_files")))
+    later = delivery.crawl_records(delivery.open_infobox_files(read_table(spark, data_dir, "infobox_files")))
     return infobox_audit.key_drift(read_records(spark, data_dir), later)
 
 

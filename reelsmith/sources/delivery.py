@@ -16,7 +16,7 @@ from reelsmith.functions.basics import all_of, fenced, holds
 from reelsmith.functions.casts import MISSING_MARKERS, null_if_missing
 from reelsmith.functions.csv_text import csv_fields, csv_records
 from reelsmith.functions.json_text import split_json_array
-from reelsmith.operators.records import parse_records
+from reelsmith.operators.records import RECORD, parse_records
 from reelsmith.sources.tables import METADATA_FIELDS, RATING_HEADER, RATING_TYPES
 
 GOOD, BAD, SKIPPED = "good", "bad", "skipped"
@@ -45,6 +45,11 @@ def infobox_file_records(opened: DataFrame) -> DataFrame:
     return parse_records(objects, "infobox")
 
 
+def crawl_records(opened: DataFrame) -> DataFrame:
+    """The same records as the cleaning takes them, with file and place together as ``record_pos``."""
+    return infobox_file_records(opened).select(F.struct("file_id", "item_no").alias("record_pos"), RECORD)
+
+
 def infobox_file_rejects(opened: DataFrame) -> DataFrame:
     """The unreadable files with their text and a ``reason``."""
     text = F.col("file_text")

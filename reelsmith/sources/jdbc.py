@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructField, StructType, VariantType
 
 from reelsmith.functions.basics import named
+from reelsmith.functions.casts import is_finite
 from reelsmith.scratch import materialize_counted, runs_on_one_machine
 from reelsmith.sources.targets import Target
 
@@ -30,13 +31,23 @@ _ROWS_PER_STATEMENT = 10_000
 _SEND_ATTEMPTS = 3
 
 
+def connection_settings(spark: SparkSession) -> tuple[str | None, dict[str, str]]:
+    """The URL, if any, and the other properties under :data:`SETTINGS_PREFIX`."""
+    settings = {
+        key.removeprefix(SETTINGS_PREFIX): value
+        for key, value in spark.conf.getAll.items()
+        if key.startswith(SETTINGS_PREFIX)
+    }
+    return settings.pop("url", None), settings
+
+
 def _storable(field: StructField) -> Column:
-    """Nested values become JSON text and NaN becomes null, as not every database has a type for them."""
+    """Nested values become JSON text, and NaN and infinities null, as standard SQL has none of them."""
     value = named(field.name)
     if isinstance(field.dataType, ArrayType | MapType | StructType | VariantType):
         return F.to_json(value).alias(field.name)
     if isinstance(field.dataType, DoubleType | FloatType):
-        return F.when(~F.isnan(value), value).alias(field.name)
+        return F.when(is_finite(value), value).alias(field.name)
     return value
 
 
@@ -67,12 +78,8 @@ class JdbcTarget(Target):
     @classmethod
     def from_settings(cls, spark: SparkSession) -> JdbcTarget:
         """The database that the session's settings name, or else an empty :meth:`embedded` one."""
-        settings = {
-            key.removeprefix(SETTINGS_PREFIX): value
-            for key, value in spark.conf.getAll.items()
-            if key.startswith(SETTINGS_PREFIX)
-        }
-        return cls(spark, settings.pop("url"), settings) if "url" in settings else cls.embedded(spark)
+        url, properties = connection_settings(spark)
+        return cls(spark, url, properties) if url else cls.embedded(spark)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> JdbcTarget:

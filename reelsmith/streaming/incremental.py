@@ -5,10 +5,11 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsmith.functions.basics import quoted
-from reelsmith.plans.loads import RATINGS, LoadReport
+from reelsmith.plans.loads import RATINGS, LoadError, LoadReport
 from reelsmith.sources.files import CSV_OPTIONS, RATING_FILE_SCHEMA, typed_columns
 from reelsmith.sources.tables import RATING_TYPES
 from reelsmith.sources.targets import Target
@@ -45,8 +46,11 @@ def incremental_load(
     def append_chunk(chunk: DataFrame, chunk_id: str) -> None:
         report.write(lambda name, rows: target.append(name, rows, chunk_id), table, chunk)
 
-    start(typed_columns(text, schema).toDF(*(names or schema)), append_chunk, checkpoint).awaitTermination()
-    logger.info("imported %d rows in %d chunks", sum(write.n_rows for write in report.writes), len(report.writes))
+    try:
+        start(typed_columns(text, schema).toDF(*(names or schema)), append_chunk, checkpoint).awaitTermination()
+    except StreamingQueryException as error:
+        raise LoadError(f"write {table} after {report.n_rows} rows", error) from error
+    logger.info("imported %d rows in %d chunks", report.n_rows, len(report.writes))
     return report
 
 

@@ -84,7 +84,10 @@ def append_distinct_ratings(
     judged = delivery.open_rating_lines(lines).where(~has_status(SKIPPED))
     # Only bad lines keep their place, so they are all distinct and one pass serves both tables.
     placed = judged.withColumns({col: F.when(has_status(BAD), F.col(col)) for col in lines.columns})
-    unseen = placed.dropDuplicates([*RATING_TYPES, "file_id", "line_no"])
+    # dropDuplicates would shuffle every copy of a hot row to one task; an aggregate merges them first.
+    # The time is that of the batch, and the same on a replay, so a row is new if it has only one.
+    timed = placed.withColumn("seen_at", F.current_timestamp())
+    sightings = timed.groupBy(*placed.columns).agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
 
     def append_both(batch: DataFrame, batch_id: str) -> None:
         batch.persist()
@@ -94,4 +97,4 @@ def append_distinct_ratings(
         finally:
             batch.unpersist()
 
-    return start(unseen, append_both, checkpoint, interval)
+    return start(sightings.where("is_new"), append_both, checkpoint, interval, "update")

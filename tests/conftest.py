@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import hypothesis
 import pytest
 
 from reelsmith.session import build_session
@@ -11,6 +12,17 @@ from reelsmith.sources.parquet import ParquetTarget
 from tests import awkward_tables
 from tests.support import write_tables
 
+# Each example is a whole batch of values and costs a Spark job, so few are needed.
+hypothesis.settings.register_profile(
+    "spark",
+    max_examples=12,
+    deadline=None,
+    database=None,
+    derandomize=True,
+    suppress_health_check=list(hypothesis.HealthCheck),
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -1,16 +1,23 @@
 """Every query with an exact result gives what its SQL states: on sample data, on oddities and on nothing."""
 
+import re
+
 import pytest
 
 from reelsmith.queries import all_queries
 from reelsmith.queries.expected import expected_sql, has_expected_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 QUERIES = all_queries()
 
+# Rows that pass through Python, joins without a key, and windows over one partition.
+UNSCALABLE = re.compile(r"Python|Pandas|CartesianProduct|NestedLoopJoin|Window .*\n.*Sort .*\n.*Exchange SinglePartition")
+
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_expected_sql(name)])
 def test_query_matches_its_sql(spark, request, name, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, expected_sql(name))
+    result = QUERIES[name](spark, data_dir)
+    assert not UNSCALABLE.search(plan_of(result))
+    assert_matches_sql(result, data_dir, expected_sql(name))
