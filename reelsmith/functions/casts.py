@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,9 +22,18 @@ _DECIMAL_TEXT = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _JAVA_NUMBER_SUFFIX = r"[\d.][dDfF]\s*\z"
 
 
+@cache
+def _markers() -> Column:
+    return F.lit(list(MISSING_MARKERS))
+
+
+def is_missing_marker(text: Column) -> Column:
+    return F.array_contains(_markers(), text)
+
+
 def null_if_missing(text: Column) -> Column:
     """``text``, or null if it is one of the :data:`MISSING_MARKERS`."""
-    return F.when(~text.isin(*MISSING_MARKERS), text)
+    return F.when(~is_missing_marker(text), text)
 
 
 def flag_to_boolean(text: Column, true_text: str = "True") -> Column:

@@ -2,8 +2,10 @@
 
 Every key is described twice: by the letter triples of its name, and by the words and formats in its
 cells. A new key is compared with the keys that the cleaning already understands, by the cosine of
-these descriptions, in which a feature weighs more the fewer fields have it. The known keys are a
-fixed list, so a feature meets a bounded number of partners however common it is.
+these descriptions, in which a feature weighs more the fewer fields have it. Look-alikes such as a
+budget and a box office are told apart by company: a key does not rename a field it stands beside.
+
+The known keys are a fixed list, so a feature meets a bounded number of partners however common it is.
 """
 
 from __future__ import annotations
@@ -12,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsmith.functions.basics import literal_map
-from reelsmith.functions.cells import as_list, cell_value
-from reelsmith.functions.patterns import text_shape
+from reelsmith.functions.cells import cell_value, flatten_text
 from reelsmith.operators.grouping import top_per_group
 from reelsmith.operators.joins import join_null_safe
 from reelsmith.operators.records import RECORD, record_cells
@@ -25,84 +26,86 @@ NAME_WEIGHT = 0.3
 MIN_SCORE = 0.25
 
 _FIELDS = ("url", "title", vocabulary.LINK_KEY, *vocabulary.PARSED_FIELDS.values(), *vocabulary.LIST_FIELDS.values())
-FIELD_OF_KEY = {
-    **{key: field for field in _FIELDS for key in (field, *vocabulary.SYNONYMS.get(field, ()))},
-    **dict.fromkeys(vocabulary.ALTERNATE_TITLE_KEYS, ALT_TITLES),
-}
-
-
-def _content_features(cell: Column) -> Column:
-    """The distinct words of a cell, numbers made alike, and the format of each of its items."""
-    items = F.coalesce(as_list(cell), F.array(F.to_json(cell_value(cell))))
-    text = F.regexp_replace(F.lower(F.array_join(items, " ")), "[0-9]+", "9")
-    words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]+|[^\p{L}\p{M}\p{IsWhite_Space}]+"), 0)
+_SINGLE_FIELD_OF_KEY = {key: field for field in _FIELDS for key in (field, *vocabulary.SYNONYMS.get(field, ()))}
+FIELD_OF_KEY = {**_SINGLE_FIELD_OF_KEY, **dict.fromkeys(vocabulary.ALTERNATE_TITLE_KEYS, ALT_TITLES)}
+KNOWN_FIELDS = (*_FIELDS, ALT_TITLES)
 
-    def layout(item: Column) -> Column:
-        other_letters = F.regexp_replace(text_shape(item), r"[\p{L}\p{M}&&[^\p{IsLatin}]]+", "ω")
-        return F.concat(F.lit("format "), F.regexp_replace(other_letters, r"\p{IsLatin}+", "a"))
+_LATIN_WORD = "[a-zß-ɏ]+"
+_OTHER_WORD = r"[\p{L}\p{M}&&[^a]]+"
+_TOKEN = r"[\p{L}\p{M}]+|[^\p{L}\p{M}\p{Z}\s]+"
 
-    return F.array_compact(F.array_union(words, F.transform(items, layout)))
 
+def _content_features(cells: DataFrame) -> DataFrame:
+    """One row per cell and distinct feature: its words, with all numbers alike, and the format of each item."""
+    cell = F.col("cell")
+    items = F.coalesce(flatten_text(cell, "\n"), F.to_json(cell_value(cell)))
+    formats = F.split(F.regexp_replace(F.regexp_replace("text", _LATIN_WORD, "a"), _OTHER_WORD, "ω"), "\n")
+    features = F.array_union(F.regexp_extract_all("text", F.lit(_TOKEN), 0), formats)
+    texts = cells.select("key", F.regexp_replace(F.lower(items), "[0-9]+", "9").alias("text"))
+    return texts.select("key", F.lit("content").alias("view"), F.explode(features).alias("feature"))
 
-def _name_features(key: Column) -> Column:
-    padded = F.concat(F.lit("^"), F.regexp_replace(F.lower(key), r"[^\p{L}\p{N}]", ""), F.lit("$"))
-    return F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(...))"), 1))
 
-
-def _descriptions(cells: DataFrame) -> DataFrame:
-    """``key``, ``view``, ``feature`` and ``n``, the number of the key's cells that have the feature."""
-    hashed = F.transform(_content_features(F.col("cell")), lambda feature: F.xxhash64(feature))
-    counts = materialize(
-        cells.select("key", F.explode_outer(hashed).alias("feature")).groupBy("key", "feature").count(), "features"
-    )
-    names = counts.select("key").distinct().select("key", F.explode(_name_features(F.col("key"))).alias("feature"))
-    return (
-        counts.dropna()
-        .selectExpr("key", "'content' AS view", "feature", "count AS n")
-        .union(names.selectExpr("key", "'name'", "xxhash64(feature)", "1"))
-    )
+def _name_features(keys: DataFrame) -> DataFrame:
+    padded = F.concat(F.lit("^"), F.regexp_replace(F.lower("key"), r"[^\p{L}\p{N}]", ""), F.lit("$"))
+    triples = F.array_distinct(F.regexp_extract_all(padded, F.lit("(?=(...))"), 1))
+    return keys.select("key").distinct().select("key", F.lit("name").alias("view"), F.explode(triples).alias("feature"))
 
 
-def _cosines(descriptions: DataFrame) -> DataFrame:
-    """Per ``view``, the ``cosine`` of each new ``key`` with each known key, given as its ``field``."""
-    described = descriptions.withColumn("field", literal_map(FIELD_OF_KEY)[F.col("key")])
-    spread = described.groupBy("view", "feature").agg(F.size(F.collect_set("field")).alias("n_fields"))
-    rarity = F.log((len(set(FIELD_OF_KEY.values())) + 1) / F.greatest("n_fields", F.lit(1)))
-    weights = join_null_safe(described, spread, ["view", "feature"]).withColumn("weight", F.col("n") * rarity)
+def _similarities(counts: DataFrame) -> DataFrame:
+    """Per new ``key`` and ``field``, the best cosine with any of the field's keys, in each of the two views."""
+    described = counts.withColumn("field", literal_map(FIELD_OF_KEY)[F.col("key")])
+    spread = described.groupBy("view", "feature").agg(F.count_distinct("field").alias("n_fields"))
+    rarity = F.log((len(KNOWN_FIELDS) + 1) / F.greatest("n_fields", F.lit(1)))
+    weights = join_null_safe(described, spread, ["view", "feature"]).withColumn("weight", F.col("count") * rarity)
     weights = materialize(weights.select("key", "field", "view", "feature", "weight"), "weights")
 
     lengths = weights.groupBy("key", "view").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     unit = join_null_safe(weights, lengths, ["key", "view"]).withColumn("weight", F.expr("weight / length"))
     new = unit.where("field IS NULL").select("key", "view", "feature", "weight")
     known = unit.dropna().selectExpr("key AS known_key", "field", "view", "feature", "weight AS known_weight")
-    products = join_null_safe(new, known, ["view", "feature"]).groupBy("key", "known_key", "field", "view")
-    return products.agg(F.sum(F.col("weight") * F.col("known_weight")).alias("cosine"))
+    cosines = (
+        join_null_safe(new, known, ["view", "feature"])
+        .groupBy("key", "known_key", "field", "view")
+        .agg(F.round(F.sum(F.col("weight") * F.col("known_weight")), 6).alias("cosine"))
+    )
+    return cosines.groupBy("key", "field").agg(
+        F.expr("max(cosine) FILTER (WHERE view = 'name') AS name_similarity"),
+        F.expr("max(cosine) FILTER (WHERE view = 'content') AS content_similarity"),
+    )
+
+
+def _company(new_cells: DataFrame) -> DataFrame:
+    """Per new ``key`` and known ``field``, the share of the key's records that have that field as well."""
+    shares = F.array(*(F.avg(F.array_contains("fields", field).cast("int")) for field in KNOWN_FIELDS))
+    keys = new_cells.groupBy("key").agg(F.count("*").alias("n_records"), shares.alias("shares"))
+    by_field = F.explode(F.map_from_arrays(F.lit(list(KNOWN_FIELDS)), "shares"))
+    return keys.select("key", "n_records", by_field.alias("field", "share_beside_field"))
 
 
 def suggest_key_synonyms(old: DataFrame, new: DataFrame, k: int = 3) -> DataFrame:
     """For each key that only the ``new`` records have, the ``k`` known fields most like it.
 
-    ``score`` lies between 0 and 1 and blends ``name_similarity`` and ``content_similarity``. The
-    best field is marked ``suggested`` if its score is high enough to be worth a person's look.
+    ``score`` lies between 0 and 1. The best field is marked ``suggested`` if its score is high
+    enough to be worth a person's look.
     """
-    old_keys = old.select(F.explode(F.map_keys(RECORD)).alias("key")).distinct()
-    known_cells = record_cells(old.select(RECORD), "key").where(F.col("key").isin(*FIELD_OF_KEY))
-    unknown_cells = record_cells(new.select(RECORD), "key").where(~F.col("key").isin(*FIELD_OF_KEY))
-    new_cells = join_null_safe(unknown_cells, materialize(old_keys, "keys"), ["key"], "left_anti")
-
-    def best(view: str) -> Column:
-        cosine = F.max(F.when(F.col("view") == view, F.col("cosine")).otherwise(0.0))
-        return F.round(cosine, 6).alias(f"{view}_similarity")
-
-    fields = _cosines(_descriptions(known_cells.unionByName(new_cells))).groupBy("key", "field")
-    score = NAME_WEIGHT * F.col("name_similarity") + (1 - NAME_WEIGHT) * F.col("content_similarity")
-    scored = fields.agg(best("name"), best("content")).withColumn("score", score)
-    return top_per_group(scored, ["key"], [F.desc("score"), "field"], k).select(
-        F.col("key").alias("new_key"),
-        "place",
-        "field",
-        "name_similarity",
-        "content_similarity",
+    is_known = F.col("key").isin(*FIELD_OF_KEY)
+    old_cells = record_cells(old.select(RECORD), "key")
+    old_keys = materialize(old_cells.select("key").distinct(), "keys")
+    fields = F.transform(F.map_keys(RECORD), lambda key: literal_map(_SINGLE_FIELD_OF_KEY)[key])
+    unknown_cells = record_cells(new.select(RECORD, F.array_compact(fields).alias("fields")), "key").where(~is_known)
+    new_cells = materialize(join_null_safe(unknown_cells, old_keys, ["key"], "left_anti"), "new-cells")
+
+    features = _content_features(old_cells.where(is_known).unionByName(new_cells.drop("fields"))).unionByName(
+        _name_features(old_keys.where(is_known).unionByName(new_cells.select("key")))
+    )
+    counts = materialize(features.groupBy("key", "view", F.xxhash64("feature").alias("feature")).count(), "features")
+
+    likeness = NAME_WEIGHT * F.col("name_similarity") + (1 - NAME_WEIGHT) * F.col("content_similarity")
+    evidence = _company(new_cells).join(_similarities(counts), ["key", "field"], "left").fillna(0.0)
+    scored = evidence.withColumn("score", F.round(likeness * (1 - F.col("share_beside_field")), 6))
+    best = top_per_group(scored, ["key"], [F.desc("score"), "field"], k).withColumnRenamed("key", "new_key")
+    return best.select(
+        *("new_key", "n_records", "place", "field", "name_similarity", "content_similarity", "share_beside_field"),
         "score",
         ((F.col("place") == 1) & (F.col("score") >= MIN_SCORE)).alias("suggested"),
     )

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
+from functools import cache
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsmith.functions.basics import named
-from reelsmith.functions.casts import coerce_integer, coerce_numeric, coerce_whole, null_if_missing
+from reelsmith.functions.basics import any_of, labelled_rows, named
+from reelsmith.functions.casts import coerce_integer, coerce_numeric, coerce_whole, is_missing_marker
 from reelsmith.functions.dates import parse_iso_date
 
 logger = logging.getLogger(__name__)
@@ -34,30 +35,36 @@ class Conversion(NamedTuple):
 CONVERSION_SCHEMA = "column_name string, n_values long, n_failed long, first_failed string, result_type string"
 
 
+@cache
+def _converts() -> Column:
+    """Whether column ``text`` converts to the kind named in column ``kind``."""
+    return any_of((F.col("kind") == kind) & convert(F.col("text")).isNotNull() for kind, convert in CONVERTERS.items())
+
+
+def _conclude(col: str, kind: Kind, n_values: int, n_integers: int, n_failed: int, first: str | None) -> Conversion:
+    narrowest = "bigint" if kind == "number" and n_integers == n_values else _RESULT_TYPES[kind]
+    return Conversion(col, n_values, n_failed, first, "string" if n_failed else narrowest)
+
+
 def check_conversions(df: DataFrame, kinds: Mapping[str, Kind], order_by: str | None = None) -> list[Conversion]:
     """Try to convert each column to its kind, all in one pass. Missing markers are not failures.
 
     ``first_failed`` is the failing value that comes first by ``order_by``, or else the lowest.
     """
-    texts = df.withColumns({col: null_if_missing(named(col)) for col in kinds})
-    findings = []
-    for col, kind in kinds.items():
-        text = named(col)
-        failed = text.isNotNull() & CONVERTERS[kind](text).isNull()
-        failure = F.when(failed, F.struct(named(order_by or col).alias("place"), text.alias("text")))
-        result_type = F.when(F.count(failure) > 0, "string")
-        if kind == "number":
-            result_type = result_type.when(F.count(coerce_integer(text)) == F.count(text), "bigint")
-        findings.append(
-            F.struct(
-                F.lit(col),
-                F.count(text),
-                F.count(failure),
-                F.min(failure)["text"],
-                result_type.otherwise(_RESULT_TYPES[kind]),
-            ).alias(col)
-        )
-    return [Conversion(*finding) for finding in texts.agg(*findings).first()]
+    if not kinds:
+        return []
+    text, kind = F.col("text"), F.col("kind")
+    as_rows = labelled_rows("column_name", ["kind", "text"], {col: [F.lit(kinds[col]), named(col)] for col in kinds})
+    cells = df.select((named(order_by) if order_by else F.lit(0)).alias("place"), as_rows)
+    failure = F.when(~_converts(), F.struct("place", text))
+    totals = (
+        cells.where(~is_missing_marker(text))
+        .select("column_name", failure.alias("failure"), F.when(kind == "number", coerce_integer(text)).alias("integer"))
+        .groupBy("column_name")
+        .agg(F.count("*"), F.count("integer"), F.count("failure"), F.min("failure")["text"])
+    )
+    found = {col: counts for col, *counts in totals.collect()}
+    return [_conclude(col, kinds[col], *found.get(col, (0, 0, 0, None))) for col in kinds]
 
 
 def warn_of_failures(conversions: Iterable[Conversion], consequence: str) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsmith.functions.basics import all_of, fenced, holds
-from reelsmith.functions.casts import MISSING_MARKERS, null_if_missing
+from reelsmith.functions.casts import is_missing_marker, null_if_missing
 from reelsmith.functions.csv_text import csv_fields, csv_records
 from reelsmith.functions.json_text import split_json_array
 from reelsmith.operators.records import RECORD, parse_records
@@ -102,7 +102,7 @@ def open_rating_lines(lines: DataFrame) -> DataFrame:
         col: F.when(fields[col].rlike(_NUMBER_TEXT[dtype]), fields[col].try_cast(dtype))
         for col, dtype in RATING_TYPES.items()
     }
-    understood = all_of(F.col(col).isNotNull() | field.isin(*MISSING_MARKERS) for col, field in fields.items())
+    understood = all_of(F.col(col).isNotNull() | is_missing_marker(field) for col, field in fields.items())
     status = (
         F.when(text.isNull() | text.isin("", ",".join(RATING_HEADER)), SKIPPED)
         .when((F.size("fields") == len(RATING_TYPES)) & understood, GOOD)

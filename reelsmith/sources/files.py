@@ -31,11 +31,14 @@ def _or_fail(parsed: Column, problem: str) -> Column:
 def scan_json_records(spark: SparkSession, path: str) -> DataFrame:
     """``record_pos`` and ``record`` from files that each hold one JSON array of objects.
 
-    ``record_pos`` orders the records by file path and then by their place in the file.
+    ``record_pos`` orders the records by file path and then by their place in the file. If files are too few
+    to occupy the cluster, their records are dealt out before they are parsed.
     """
     files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
     elements = _or_fail(split_json_array(F.col("value")), "not a well-formed JSON array")
     objects = files.select("file", F.posexplode(elements).alias("item_no", "text")).dropna(subset="text")
+    if len(files.inputFiles()) < spark.sparkContext.defaultParallelism:
+        objects = objects.repartition("file", "item_no")
     return parse_records(objects, "text").select(F.struct("file", "item_no").alias("record_pos"), RECORD)
 
 

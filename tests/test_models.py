@@ -137,11 +137,12 @@ def test_renamed_keys_of_the_later_crawl_are_recognized(spark, sample_dir):
     }
 
 
-def test_keys_are_recognized_by_their_content_alone(spark, sample_dir):
-    later = [{"Q1": f"{90 + n} minutes", "Q2": f"May {10 + n}, 2001", "Q3": True, "Length": "known"} for n in range(9)]
+@pytest.mark.parametrize("known_key, minutes_field", [("Music by", "Running time"), ("Length", None)])
+def test_keys_are_recognized_by_content_unless_beside_that_field(spark, sample_dir, known_key, minutes_field):
+    later = [{"Q1": f"{90 + n} minutes", "Q2": f"May {10 + n}, 2001", "Q3": True, known_key: "x"} for n in range(9)]
     suggestions = suggest_key_synonyms(read_records(spark, sample_dir), records(spark, [*later, {"Q4": None}]))
     best = {row.new_key: row.field if row.suggested else None for row in suggestions.where("place = 1").collect()}
-    assert best == {"Q1": "Running time", "Q2": "Release date", "Q3": None, "Q4": None}
+    assert best == {"Q1": minutes_field, "Q2": "Release date", "Q3": None, "Q4": None}
 
 
 def test_planted_wrong_links_are_found_without_labels(spark):
