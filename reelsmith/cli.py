@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from reelsmith.plans import loads
 from reelsmith.queries import all_queries
 from reelsmith.session import build_session
+from reelsmith.sources.files import load_delivery
 from reelsmith.sources.jdbc import JdbcTarget, connection_settings
 from reelsmith.sources.parquet import ParquetTarget
 from reelsmith.sources.targets import Target
@@ -26,10 +27,11 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
 
     load = commands.add_parser("load", help="build the catalog from files, replace movies and append ratings")
-    load.add_argument("--infoboxes", required=True, help="JSON files that each hold an array of infoboxes")
+    load.add_argument("--infoboxes", required=True, help="infoboxes as JSON array files or .jsonl files")
     load.add_argument("--metadata", required=True, help="metadata CSV files")
     load.add_argument("--ratings", help="ratings CSV files; without them only the catalog is loaded")
     load.add_argument("--target", required=True, help=_TARGET_HELP)
+    load.add_argument("--quarantine", action="store_true", help="set damaged files and lines aside instead of failing")
     for option in fields(loads.LoadOptions):
         load.add_argument(f"--{option.name.replace('_', '-')}", action="store_true", help=option.metadata["help"])
     load.set_defaults(run=_load)
@@ -66,7 +68,11 @@ def _print_report(report: loads.LoadReport) -> None:
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     options = loads.LoadOptions(**{option.name: getattr(args, option.name) for option in fields(loads.LoadOptions)})
     target = _target(spark, args.target)
-    _print_report(loads.run_file_load(spark, args.infoboxes, args.metadata, args.ratings, target, options))
+    paths = (args.infoboxes, args.metadata, args.ratings)
+    if args.quarantine:
+        _print_report(loads.run_delivery_load(load_delivery(spark, *paths), target, options))
+    else:
+        _print_report(loads.run_file_load(spark, *paths, target, options))
 
 
 def _load_ratings(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -83,7 +89,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "load" and not args.ratings and (args.quarantine or args.rating_counts):
+        parser.error("--quarantine and --rating-counts need --ratings")
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {query.__doc__}")

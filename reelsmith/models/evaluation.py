@@ -29,7 +29,9 @@ def split_by_time(ratings: DataFrame, cutoff: int = START_OF_2018) -> tuple[Data
     return valid.where(F.col("rated_at") < cutoff), valid.where(F.col("rated_at") >= cutoff)
 
 
-def report_error(name: str, held_out: DataFrame, actual: Column, predicted: Column, constant: float | None) -> HeldOutError:
+def report_error(
+    name: str, held_out: DataFrame, actual: Column, predicted: Column, constant: float | None
+) -> HeldOutError:
     """Measure and log the error of ``predicted`` and of ``constant`` over the ``held_out`` rows."""
     errors = [F.sqrt(F.avg((actual - guess) ** 2)) for guess in (predicted, F.lit(constant).cast("double"))]
     error = HeldOutError(*held_out.agg(F.count("*"), *errors).first())

@@ -8,21 +8,25 @@ when, as is usual, most users have rated only a few films.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsmith.models.evaluation import START_OF_2018, HeldOutError, report_error, split_by_time
 from reelsmith.operators.joins import SaltedKey, left_lookup
-from reelsmith.operators.partitions import shuffle_partitions
+from reelsmith.operators.partitions import partitions_for
 from reelsmith.plans.ratings import HIGHEST_SCORE, LOWEST_SCORE, is_scored
-from reelsmith.scratch import materialize, materialize_measured
+from reelsmith.scratch import materialize, materialize_counted, materialize_measured
 
 # An offset is pulled towards 0 as if this many more ratings had been exactly average.
 DAMPING = 5
 
+# A broadcast of this many offsets takes about 100 MB in each executor.
+MAX_BROADCAST_FILMS = 2_000_000
+
 _USER, _FILM = "user_id", "movie_id"
 
 
@@ -48,30 +52,40 @@ class _Layout:
     """The ratings, partitioned and sorted by one key, so that a sweep moves only that key's offsets."""
 
     salted: SaltedKey
+    n_partitions: int
     rows: DataFrame
 
     def with_offsets(self, offsets: DataFrame) -> DataFrame:
         replicated = self.salted.replicate(offsets.select(self.salted.key, "offset"))
-        return self.rows.join(replicated.hint("merge"), self.salted.columns)
+        aligned = replicated.repartition(self.n_partitions, *self.salted.columns)
+        return self.rows.join(aligned.hint("merge"), self.salted.columns)
+
+    def with_few_offsets(self, key: str, offsets: DataFrame) -> DataFrame:
+        return self.rows.join(F.broadcast(offsets.select(key, "offset")), key)
 
 
 @contextmanager
-def _laid_out(pairs: DataFrame, key: str, other: str) -> Iterator[_Layout]:
-    n_partitions = shuffle_partitions(pairs)
+def _laid_out(pairs: DataFrame, key: str, other: str, n_partitions: int) -> Iterator[_Layout]:
     salted = SaltedKey.measure(pairs, key, n_partitions)
     spread = salted.spread(pairs, by=other).repartition(n_partitions, *salted.columns)
     rows = spread.sortWithinPartitions(*salted.columns).persist()
     try:
-        yield _Layout(salted, rows)
+        yield _Layout(salted, n_partitions, rows)
     finally:
         rows.unpersist()
 
 
-def fit_biases(ratings: DataFrame, sweeps: int, damping: float = DAMPING) -> BiasModel:
-    """Fit by ``sweeps`` passes, each updating all film offsets and then all user offsets."""
-    pairs, mean = materialize_measured(
+def fit_biases(
+    ratings: DataFrame, sweeps: int, damping: float = DAMPING, max_broadcast_films: int = MAX_BROADCAST_FILMS
+) -> BiasModel:
+    """Fit by ``sweeps`` passes, each updating all film offsets and then all user offsets.
+
+    While the films are few enough to broadcast, the ratings stay where they are for the whole fit.
+    Beyond that they are also kept by film, and a sweep shuffles partial sums between the two layouts.
+    """
+    pairs, (n_pairs, mean) = materialize_measured(
         ratings.groupBy(_USER, _FILM).agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("points")),
-        F.sum("points") / F.sum("n_ratings"),
+        F.struct(F.count("*"), F.sum("points") / F.sum("n_ratings")),
         "rated-pairs",
     )
     if mean is None:
@@ -83,14 +97,21 @@ def fit_biases(ratings: DataFrame, sweeps: int, damping: float = DAMPING) -> Bia
         (unexplained / (F.sum("n_ratings") + damping)).alias("offset"),
     ]
 
-    with _laid_out(pairs, _USER, _FILM) as by_user, _laid_out(pairs, _FILM, _USER) as by_film:
-        films = pairs.withColumn("offset", F.lit(0.0)).groupBy(_FILM).agg(*summary)
-        for sweep in range(1, sweeps + 1):
-            films = materialize(films, "film-offsets")
-            users = by_film.with_offsets(films).groupBy(_USER).agg(*summary)
-            if sweep < sweeps:
-                films = by_user.with_offsets(users).groupBy(_FILM).agg(*summary)
-        return BiasModel(mean, films, materialize(users, "user-offsets"))
+    films, n_films = materialize_counted(pairs.withColumn("offset", F.lit(0.0)).groupBy(_FILM).agg(*summary), "films")
+    n_partitions = partitions_for(pairs, n_pairs)
+
+    with ExitStack() as layouts:
+        by_user = layouts.enter_context(_laid_out(pairs, _USER, _FILM, n_partitions))
+        if n_films <= max_broadcast_films:
+            with_film_offsets = partial(by_user.with_few_offsets, _FILM)
+        else:
+            with_film_offsets = layouts.enter_context(_laid_out(pairs, _FILM, _USER, n_partitions)).with_offsets
+
+        users = with_film_offsets(films).groupBy(_USER).agg(*summary)
+        for _ in range(sweeps - 1):
+            films = materialize(by_user.with_offsets(users).groupBy(_FILM).agg(*summary), "films")
+            users = with_film_offsets(films).groupBy(_USER).agg(*summary)
+        return BiasModel(mean, films, materialize(users, "users"))
 
 
 def rater_adjusted_scores(ratings: DataFrame, sweeps: int = 10) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Recommending unrated films from what the fans of a user's favourites also like.
+"""Recommending unrated films from what is liked lately and what the fans of a user's favourites like.
 
-A score estimates the chance that the user becomes a fan of the film. It starts from the film's share
-of fans among all users, rises for each favourite of the user whose fans like the film more often
-than that, and is scaled by how readily this user likes anything.
+A score estimates the chance that the user becomes a fan of the film. It starts from the film's trend:
+the share of users who became its fans, recent ones counting most. It rises for each favourite of the
+user whose fans like the film unusually often, and is scaled by how readily this user likes anything.
 
-No user is scored against all films. A film that no favourite vouches for is ranked by its fans alone,
-so the vouched-for films plus enough of the overall favourites contain the exact top of every list.
+No user is scored against all films. A film that no favourite vouches for is ranked by its trend alone,
+so the vouched-for films plus enough of the trending ones contain the exact top of every list.
 """
 
 from __future__ import annotations
@@ -22,56 +22,61 @@ from reelsmith.scratch import materialize, materialize_counted
 
 NEIGHBOURS = 10
 MIN_COMMON_FANS = 3
+HALF_LIFE_SECONDS = 365 * 86_400
 
-# Shares of small counts are damped as if this many more users, or films of a user, had said nothing.
-FILM_DAMPING = 20
-USER_DAMPING = 5
+# Imagined counts that keep chance from ruling where the real ones are small.
+OVERLAP_DAMPING = 10
+UNSEEN_FANS = 0.1
 
 _RANKS_PER_BLOCK = 10_000
 
 
-def _popular_candidates(users: DataFrame, films: DataFrame, k: int) -> DataFrame:
-    """For each user the best-liked films, as many as leave ``k`` once the user's own are taken out."""
-    last_rank = F.col("n_rated") + k - 1
-    first = F.col("first")
-    ranks = users.withColumn("first", F.explode(F.sequence(F.lit(0), last_rank, F.lit(_RANKS_PER_BLOCK)))).select(
-        "user_id", F.explode(F.sequence(first, F.least(first + _RANKS_PER_BLOCK - 1, last_rank))).alias("rank")
-    )
-    return join_null_safe(ranks, films, ["rank"]).select("user_id", "movie_id", "share")
+def _trending_candidates(users: DataFrame, films: DataFrame, k: int) -> DataFrame:
+    """For each user the films of highest trend, as many as leave ``k`` once the user's own are taken out."""
+    first, last = F.col("first_of_block"), F.col("n_rated") + k - 1
+    blocks = users.withColumn("first_of_block", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_BLOCK))))
+    ranks = blocks.withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_BLOCK - 1, last))))
+    return join_null_safe(ranks, films, ["rank"]).select("user_id", "movie_id", "trend")
+
+
+def _vouched_candidates(rated: DataFrame, films: DataFrame, n_users: int) -> DataFrame:
+    """The neighbours of each favourite, with the ``lift`` by which its fans like them more than users at large."""
+    favourites = rated.where("liked").select("user_id", F.col("movie_id").alias("item"))
+    neighbours = top_overlaps(favourites, "item", "user_id", NEIGHBOURS, MIN_COMMON_FANS)
+    by_chance = F.col("size") / n_users * F.col("other_size")
+    lift = (F.col("n_common") - by_chance) / (by_chance + OVERLAP_DAMPING)
+    lifts = neighbours.select("item", F.col("other").alias("movie_id"), lift.alias("lift")).where("lift > 0")
+    vouchers = materialize(join_null_safe(lifts, films.drop("rank"), ["movie_id"]), "vouchers")
+    return join_null_safe(favourites, vouchers, ["item"]).drop("item")
 
 
-def recommend_films(ratings: DataFrame, k: int = 10) -> DataFrame:
-    """For every user of ``ratings`` the ``k`` best-scored films among those that only others rated."""
+def recommend_films(ratings: DataFrame, now: int, k: int = 10) -> DataFrame:
+    """For every user the ``k`` best-scored films among those that only others rated, as of epoch second ``now``."""
     rated = materialize(
-        ratings.groupBy("user_id", "movie_id").agg((F.max("rating") >= FAN_SCORE).alias("liked")), "rated"
+        ratings.groupBy("user_id", "movie_id").agg(
+            (F.max("rating") >= FAN_SCORE).alias("liked"), F.max("rated_at").alias("rated_at")
+        ),
+        "rated",
     )
-    n_liked = F.count_if("liked")
+    readiness = (F.count_if("liked") + 1) / (F.count("*") + 2)
     users, n_users = materialize_counted(
-        rated.groupBy("user_id").agg(
-            F.count("*").alias("n_rated"), ((n_liked + 1) / (F.count("*") + 2)).alias("readiness")
-        ),
-        "users",
+        rated.groupBy("user_id").agg(F.count("*").alias("n_rated"), readiness.alias("readiness")), "users"
     )
-    fans = rated.groupBy("movie_id").agg(n_liked.alias("n_fans"), ((n_liked + 0.5) / (n_users + 1)).alias("share"))
-    films = with_row_index(fans, [F.desc("n_fans"), "movie_id"], "rank")
-
-    favourites = rated.where("liked").select("user_id", F.col("movie_id").alias("item"))
-    neighbours = top_overlaps(favourites, "item", "user_id", NEIGHBOURS, MIN_COMMON_FANS)
-    share = (F.col("other_size") + 0.5) / (n_users + 1)
-    surplus = (F.col("n_common") - F.col("size") * share) / (F.col("size") + FILM_DAMPING)
-    vouchers = neighbours.select("item", F.col("other").alias("movie_id"), share.alias("share"), surplus.alias("lift"))
-    vouched = join_null_safe(favourites, materialize(vouchers.where("lift > 0"), "vouchers"), ["item"]).drop("item")
+    freshness = F.pow(0.5, F.greatest(now - F.col("rated_at"), F.lit(0)) / HALF_LIFE_SECONDS)
+    trend = (F.sum(F.when(F.col("liked"), freshness).otherwise(0)) + UNSEEN_FANS) / (n_users + 1)
+    films = with_row_index(rated.groupBy("movie_id").agg(trend.alias("trend")), [F.desc("trend"), "movie_id"], "rank")
 
     # The user's own films are one more kind of evidence, so that no further join has to remove them.
     evidence = (
-        vouched.unionByName(_popular_candidates(users, films, k), allowMissingColumns=True)
+        _vouched_candidates(rated, films, n_users)
+        .unionByName(_trending_candidates(users, films, k), allowMissingColumns=True)
         .unionByName(rated, allowMissingColumns=True)
         .groupBy("user_id", "movie_id")
-        .agg(F.max("share").alias("share"), F.sum("lift").alias("lift"), F.count("liked").alias("n_own"))
+        .agg(F.max("trend").alias("trend"), F.sum("lift").alias("lift"), F.count("liked").alias("n_own"))
     )
-    personal = F.coalesce("lift", F.lit(0)) / (F.col("n_rated") + USER_DAMPING)
+    taste = 1 + F.coalesce("lift", F.lit(0)) / F.sqrt("n_rated")
     scored = join_null_safe(evidence.where("n_own = 0"), users, ["user_id"]).select(
-        "user_id", "movie_id", (F.col("readiness") * (F.col("share") + personal)).alias("score")
+        "user_id", "movie_id", (F.col("readiness") * F.col("trend") * taste).alias("score")
     )
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], k)
     return best.select("user_id", "place", "movie_id", "score")

@@ -53,13 +53,13 @@ def check_conversions(df: DataFrame, kinds: Mapping[str, Kind], order_by: str |
     """
     if not kinds:
         return []
-    text, kind = F.col("text"), F.col("kind")
+    text = F.col("text")
     as_rows = labelled_rows("column_name", ["kind", "text"], {col: [F.lit(kinds[col]), named(col)] for col in kinds})
     cells = df.select((named(order_by) if order_by else F.lit(0)).alias("place"), as_rows)
     failure = F.when(~_converts(), F.struct("place", text))
     totals = (
         cells.where(~is_missing_marker(text))
-        .select("column_name", failure.alias("failure"), F.when(kind == "number", coerce_integer(text)).alias("integer"))
+        .select("column_name", failure.alias("failure"), coerce_integer(text).alias("integer"))
         .groupBy("column_name")
         .agg(F.count("*"), F.count("integer"), F.count("failure"), F.min("failure")["text"])
     )

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from reelsmith.functions.basics import all_of, named
 from reelsmith.operators.profile import is_filled
+from reelsmith.scratch import materialize
 
 MAX_COLUMNS = 10_000
 
-_CELLS = "_cells"
 _PLACE = "_place"
 
 
@@ -48,20 +48,19 @@ def distinct_values(df: DataFrame, col: str, at_most: int = MAX_COLUMNS) -> list
     return sorted(row[0] for row in rows)
 
 
-def spread_counts(counts: DataFrame, index: str, column: str, count: str, values: Sequence[Any]) -> DataFrame:
-    """Turn one row per ``index`` and ``column`` into one row per ``index`` with a column per value."""
-    cells = [F.max(F.when(named(column) == value, named(count))).alias(str(value)) for value in values]
-    return counts.groupBy(named(index)).agg(F.count("*").alias(_CELLS), *cells).drop(_CELLS)
-
-
 def pivot_counts(
     df: DataFrame, index: str, column: str, counted: str, values: Sequence[Any] | None = None
 ) -> DataFrame:
     """Cross-tabulate: one row per ``index`` and one column per value of ``column``.
 
     A cell counts the values in ``counted``, and is null if the combination has no row at all.
-    Without ``values``, one pass over ``column`` discovers them.
+    Without ``values``, they are discovered in the counts, so the table is still read only once.
     """
+    counts = group_count(df, [index, column], [counted])
     if values is None:
-        values = distinct_values(df.where(is_filled(df, index)), column)
-    return spread_counts(group_count(df, [index, column], [counted]), index, column, counted, values)
+        counts = materialize(counts, "counts")
+        values = distinct_values(counts, column)
+    if not values:
+        return counts.select(named(index)).distinct()
+    cells = [F.max(F.when(named(column) == value, named(counted))).alias(str(value)) for value in values]
+    return counts.groupBy(named(index)).agg(*cells)

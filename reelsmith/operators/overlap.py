@@ -19,19 +19,21 @@ from pyspark.sql import functions as F
 from reelsmith.functions.basics import literal_map, named
 from reelsmith.operators.grouping import top_per_group
 from reelsmith.operators.joins import join_null_safe, left_lookup
-from reelsmith.operators.partitions import shuffle_partitions
-from reelsmith.scratch import materialize
+from reelsmith.operators.partitions import partitions_for
+from reelsmith.scratch import materialize, materialize_counted
 
 # A member with more items than this is masked or, once all bits are taken, tiled.
 TILE_SIZE = 256
 MASK_BITS = 64
 
+_MEMBERSHIPS_PER_TASK = 500_000
+
 
 def _active_members(rows: DataFrame, tile_size: int) -> DataFrame:
     return rows.groupBy("member").agg(F.count("*").alias("n_items")).where(F.col("n_items") > tile_size)
 
 
-def _shared_memberships(rows: DataFrame, active: DataFrame, tile_size: int) -> DataFrame:
+def _shared_memberships(rows: DataFrame, active: DataFrame, tile_size: int, n_partitions: int) -> DataFrame:
     """One row (``item``, ``other``) per member of both, the lower item first."""
     n_blocks = F.coalesce(F.ceil(F.col("n_items") / tile_size), F.lit(1))
     item, other, block, partner = F.col("item"), F.col("other"), F.col("block"), F.col("partner")
@@ -44,7 +46,7 @@ def _shared_memberships(rows: DataFrame, active: DataFrame, tile_size: int) -> D
     # A tile is small but unfolds a lot, so the partitions are kept from being merged by their bytes.
     tiles = (
         placed.withColumns({"low": F.least(block, partner), "high": F.greatest(block, partner)})
-        .repartition(shuffle_partitions(rows), "member", "low", "high")
+        .repartition(n_partitions, "member", "low", "high")
         .groupBy("member", "low", "high")
         .agg(
             F.collect_list(F.when(block == F.col("low"), item)).alias("items"),
@@ -59,14 +61,14 @@ def _shared_memberships(rows: DataFrame, active: DataFrame, tile_size: int) -> D
     )
 
 
-def _mask_candidates(items: DataFrame, k: int, min_common: int, tile_size: int) -> DataFrame:
+def _mask_candidates(items: DataFrame, k: int, min_common: int, tile_size: int, n_partitions: int) -> DataFrame:
     """The pairs that could enter a top list without any member besides the masked ones."""
     eligible = items.where(F.bit_count("mask") >= min_common)
     masks = eligible.select(F.col("mask").alias("item")).distinct()
     every_bit = F.explode(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)))
     bits = masks.withColumn("member", every_bit).where(F.getbit("item", "member") == 1)
     overlapping = (
-        _shared_memberships(bits, _active_members(bits, tile_size), tile_size)
+        _shared_memberships(bits, _active_members(bits, tile_size), tile_size, n_partitions)
         .where(F.bit_count(F.col("item").bitwiseAND(F.col("other"))) >= min_common)
         .distinct()
         .selectExpr("stack(2, item, other, other, item) AS (item, other)")
@@ -99,7 +101,7 @@ def top_overlaps(
     Repeated rows count once. The result is exact, whatever ``tile_size`` and ``mask_bits`` are.
     """
     distinct = memberships.select(named(item).alias("item"), named(member).alias("member")).dropna().distinct()
-    rows = materialize(distinct, "memberships")
+    rows, n_rows = materialize_counted(distinct, "memberships")
     active = materialize(_active_members(rows, tile_size), "active-members")
     most_active = active.orderBy(F.desc("n_items"), "member").limit(min(mask_bits, MASK_BITS)).collect()
     bits = {row.member: place for place, row in enumerate(most_active)}
@@ -109,9 +111,11 @@ def top_overlaps(
     sizes = rows.groupBy("item").agg(F.count("*").alias("size"), F.bit_or(flag).alias("mask"))
     items = materialize(sizes.where(F.col("size") >= min_common), "items")
 
-    shared = _shared_memberships(rows.where(bit.isNull()), active, tile_size).withColumn("n", F.lit(1))
+    n_partitions = partitions_for(rows, n_rows, _MEMBERSHIPS_PER_TASK)
+    shared = _shared_memberships(rows.where(bit.isNull()), active, tile_size, n_partitions).withColumn("n", F.lit(1))
     if len(bits) >= min_common:
-        shared = shared.unionByName(_mask_candidates(items, k, min_common, tile_size).withColumn("n", F.lit(0)))
+        candidates = _mask_candidates(items, k, min_common, tile_size, n_partitions)
+        shared = shared.unionByName(candidates.withColumn("n", F.lit(0)))
     pairs = shared.groupBy("item", "other").agg(F.sum("n").alias("n")).where(F.col("n") + len(bits) >= min_common)
 
     others = items.toDF("other", "other_size", "other_mask")

@@ -1,14 +1,24 @@
-"""Partition counts that follow the cluster rather than the size of the data."""
+"""Partition counts for the few steps that adaptive execution cannot size."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 _TASKS_PER_CORE = 4
 
+# A task is not worth starting for less than one part in this many of a full partition.
+_SMALLEST_SHARE = 50
+
+
+def _cores(df: DataFrame) -> int:
+    return df.sparkSession.sparkContext.defaultParallelism
+
 
-def shuffle_partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def partitions_for(df: DataFrame, n_rows: int, max_rows: int = 4_000_000) -> int:
+    """Enough partitions that none holds over ``max_rows``, and one per core if each still gets a fair share."""
+    return max(1, math.ceil(n_rows / max_rows), min(_cores(df), n_rows * _SMALLEST_SHARE // max_rows))
 
 
 def bounded_fan_in(df: DataFrame) -> DataFrame:
@@ -16,5 +26,5 @@ def bounded_fan_in(df: DataFrame) -> DataFrame:
 
     A sketch or top list per split would add up to a share of the data; one per task does not.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.coalesce(max(shuffle_partitions(df), _TASKS_PER_CORE * cores))
+    shuffle_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.coalesce(max(shuffle_partitions, _TASKS_PER_CORE * _cores(df)))

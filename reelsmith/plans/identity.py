@@ -25,8 +25,8 @@ def normalize_title(title: Column) -> Column:
 
 def _titled(df: DataFrame, *cols: str) -> DataFrame:
     """``cols`` with ``release_year`` and the normalized ``title``, of the rows that have both."""
-    keys = df.select(*cols, F.year("release_date").alias("release_year"), normalize_title(F.col("title")).alias("title"))
-    return materialize(keys, "titles").where("release_year IS NOT NULL AND title != ''")
+    keys = [F.year("release_date").alias("release_year"), normalize_title(F.col("title")).alias("title")]
+    return materialize(df.select(*cols, *keys), "titles").where("release_year IS NOT NULL AND title != ''")
 
 
 def title_match_candidates(records: DataFrame, metadata: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from reelsmith.plans.metadata import warn_of_lost_values
 from reelsmith.plans.ratings import catalog_with_ratings, indexed_ratings
 from reelsmith.scratch import materialize
 from reelsmith.sources import delivery
-from reelsmith.sources.files import scan_json_records, scan_metadata, scan_ratings
+from reelsmith.sources.files import scan_infoboxes, scan_metadata, scan_ratings
 from reelsmith.sources.tables import RATING_TYPES, Sources
 from reelsmith.sources.targets import Target
 
@@ -140,7 +140,7 @@ def read_source_files(
             return materialize(scan(spark, path), name)
 
     return Sources(
-        land("infoboxes", scan_json_records, infobox_path),
+        land("infoboxes", scan_infoboxes, infobox_path),
         land("metadata", scan_metadata, metadata_path),
         land("ratings", scan_ratings, ratings_path) if ratings_path else None,
     )

@@ -23,23 +23,26 @@ logger = logging.getLogger(__name__)
 
 LOAD_LOG = "rating_load_log"
 
+# A number or a path; either way, later files must sort after earlier ones.
+FileId = int | str
+
 
 class RunOutcome(NamedTuple):
     """The rows that one run stored, all rows stored so far, and the file it stopped at, if any."""
 
     n_rows: int
     n_rows_so_far: int
-    failed_file: int | None
+    failed_file: FileId | None
 
 
-def _progress(target: Target, table: str) -> tuple[int | None, int]:
+def _progress(target: Target, table: str) -> tuple[FileId | None, int]:
     """The last file in a stored table, and the table's number of rows."""
     if not target.exists(table):
         return None, 0
     return tuple(target.read(table).agg(F.max("file_id"), F.count("*")).first())
 
 
-def _after(df: DataFrame, file_id: int | None) -> DataFrame:
+def _after(df: DataFrame, file_id: FileId | None) -> DataFrame:
     return df if file_id is None else df.where(F.col("file_id") > file_id)
 
 
@@ -64,7 +67,7 @@ def append_rating_files(lines: DataFrame, target: Target, run_no: int, strict: b
     rows = delivery.rating_line_rows(pending).withColumn("run_no", F.lit(run_no))
     n_rows = report.write(target.append, RATINGS, rows)
     if failed_file is not None:
-        logger.warning("stopped at faulty file %d with %d rows imported so far", failed_file, n_before + n_rows)
+        logger.warning("stopped at faulty file %s with %d rows imported so far", failed_file, n_before + n_rows)
     return RunOutcome(n_rows, n_before + n_rows, failed_file)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsmith.models import false_matches, key_synonyms, rating_bias, recommendations, revenue
-from reelsmith.models.evaluation import split_by_time
+from reelsmith.models.evaluation import START_OF_2018, split_by_time
 from reelsmith.plans.catalog import match_sources
 from reelsmith.plans.metadata import clean_metadata
 from reelsmith.sources import delivery
@@ -26,7 +26,7 @@ def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommend_films(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten unrated films for every user, learned from the ratings before 2018."""
     training, _ = split_by_time(read_table(spark, data_dir, "ratings"))
-    return recommendations.recommend_films(training)
+    return recommendations.recommend_films(training, now=START_OF_2018)
 
 
 def estimate_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

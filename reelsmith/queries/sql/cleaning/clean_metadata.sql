@@ -1,5 +1,7 @@
 WITH texts AS (
-    SELECT row_pos, CASE WHEN COLUMNS(* EXCLUDE (row_pos, id)) NOT IN ${missing_markers} THEN COLUMNS(* EXCLUDE (row_pos, id)) END
+    SELECT
+        row_pos,
+        CASE WHEN COLUMNS(* EXCLUDE (row_pos, id)) NOT IN ${missing_markers} THEN COLUMNS(* EXCLUDE (row_pos, id)) END
     FROM film_metadata
     WHERE adult = 'False'
 ),

@@ -2,7 +2,9 @@ WITH infoboxes AS ${delivered_infoboxes},
 film_metadata AS (
     SELECT row_number() OVER (ORDER BY file_id, record_no) AS row_pos, * EXCLUDE (file_id, record_no)
     FROM ${read_metadata_files}
-    WHERE file_id IN (SELECT file_id FROM ${metadata_file_records} WHERE record_no = -1 AND list_contains(fields, 'imdb_id'))
+    WHERE file_id IN (
+        SELECT file_id FROM ${metadata_file_records} WHERE record_no = -1 AND list_contains(fields, 'imdb_id')
+    )
 ),
 ratings AS ${read_rating_lines}
 SELECT

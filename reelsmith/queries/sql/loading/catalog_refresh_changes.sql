@@ -26,7 +26,8 @@ compared AS (
         CASE WHEN a.side IS NULL THEN 'added' WHEN b.side IS NULL THEN 'removed' ELSE 'changed' END AS change,
         a.text IS DISTINCT FROM b.text OR a.amount IS DISTINCT FROM b.amount AS differs,
         (a.text IS NOT NULL AND b.text IS NULL) OR (a.amount <> 0 AND coalesce(b.amount, 0) = 0) AS lost
-    FROM (FROM cells WHERE side = 'old') AS a FULL JOIN (FROM cells WHERE side = 'new') AS b USING (kaggle_id, place, name)
+    FROM (FROM cells WHERE side = 'old') AS a
+    FULL JOIN (FROM cells WHERE side = 'new') AS b USING (kaggle_id, place, name)
 )
 SELECT
     kaggle_id,

@@ -1,5 +1,6 @@
 WITH RECURSIVE ratios AS MATERIALIZED (
-    SELECT measure, row_pos, ln(round(x) / round(y)) AS log_ratio FROM ${competing_values} WHERE round(x) > 0 AND round(y) > 0
+    SELECT measure, row_pos, ln(round(x) / round(y)) AS log_ratio
+    FROM ${competing_values} WHERE round(x) > 0 AND round(y) > 0
 ),
 passes AS (
     SELECT *, 0 AS round_no, false AS removed FROM ratios

@@ -8,6 +8,11 @@ reached (record_pos, origin) AS (
     SELECT b, origin FROM reached JOIN links ON a = record_pos WHERE origin < b
 ),
 clusters AS (SELECT record_pos, min(origin) AS cluster_id FROM reached GROUP BY record_pos)
-SELECT record_pos, imdb_id, cluster_id, count(*) OVER members AS n_records, count(DISTINCT imdb_id) OVER members AS n_ids
+SELECT
+    record_pos,
+    imdb_id,
+    cluster_id,
+    count(*) OVER members AS n_records,
+    count(DISTINCT imdb_id) OVER members AS n_ids
 FROM films JOIN clusters USING (record_pos)
 WINDOW members AS (PARTITION BY cluster_id)

@@ -6,4 +6,5 @@ languages AS (
     SELECT 'metadata', 'string', CASE WHEN original_language IS NOT NULL THEN [original_language] END
     FROM pairs JOIN ${clean_metadata} USING (row_pos)
 )
-SELECT source, if(languages IS NULL, 'missing', kind) AS kind, languages, count(*) AS n_pairs FROM languages GROUP BY ALL
+SELECT source, if(languages IS NULL, 'missing', kind) AS kind, languages, count(*) AS n_pairs
+FROM languages GROUP BY ALL

@@ -6,7 +6,13 @@ keys (key_kind, key_value, pos, title) AS (
     UNION ALL
     SELECT 'metadata_id', CAST(id AS VARCHAR), row_pos, title FROM cleaned
 )
-SELECT key_kind, key_value, count(*) AS n_rows, min(pos) AS first_pos, max(pos) AS last_pos, count(DISTINCT title) AS n_titles
+SELECT
+    key_kind,
+    key_value,
+    count(*) AS n_rows,
+    min(pos) AS first_pos,
+    max(pos) AS last_pos,
+    count(DISTINCT title) AS n_titles
 FROM keys
 WHERE key_value IS NOT NULL
 GROUP BY key_kind, key_value

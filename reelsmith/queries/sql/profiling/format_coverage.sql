@@ -17,6 +17,10 @@ formats AS (
         (['Running time'], 'minutes_start', '^\d*\s*m')
     ) AS known (fields, format_name, pattern)
 )
-SELECT field, format_name, count(text) AS n_values, count(*) FILTER (regexp_matches(text, '(?i)' || pattern)) AS n_matched
+SELECT
+    field,
+    format_name,
+    count(text) AS n_values,
+    count(*) FILTER (regexp_matches(text, '(?i)' || pattern)) AS n_matched
 FROM formats LEFT JOIN texts USING (field)
 GROUP BY field, format_name

@@ -11,4 +11,5 @@ WITH totals AS (
         count(*) AS n_rows
     FROM (SELECT *, user_id IS NOT NULL AND movie_id IS NOT NULL AS has_ids FROM ratings)
 )
-SELECT check_name, n_failed, n_rows FROM (UNPIVOT totals ON COLUMNS(* EXCLUDE n_rows) INTO NAME check_name VALUE n_failed)
+SELECT check_name, n_failed, n_rows
+FROM (UNPIVOT totals ON COLUMNS(* EXCLUDE n_rows) INTO NAME check_name VALUE n_failed)

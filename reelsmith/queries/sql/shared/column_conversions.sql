@@ -3,7 +3,9 @@ WITH cells AS (
     SELECT *, if(column_name = 'release_date', as_date IS NULL, as_number IS NULL) AS failed FROM ${metadata_values}
 ),
 names AS (
-    SELECT unnest(['budget', 'popularity', 'revenue', 'runtime', 'vote_average', 'vote_count', 'release_date']) AS column_name
+    SELECT unnest([
+        'budget', 'popularity', 'revenue', 'runtime', 'vote_average', 'vote_count', 'release_date'
+    ]) AS column_name
 )
 SELECT
     column_name,

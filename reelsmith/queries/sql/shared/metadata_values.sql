@@ -1,6 +1,15 @@
 -- One row per listed metadata row and convertible value, with what it reads as.
 WITH listed AS (
-    SELECT row_pos, CAST(id AS VARCHAR) AS id, budget, popularity, revenue, runtime, vote_average, vote_count, release_date
+    SELECT
+        row_pos,
+        CAST(id AS VARCHAR) AS id,
+        budget,
+        popularity,
+        revenue,
+        runtime,
+        vote_average,
+        vote_count,
+        release_date
     FROM film_metadata
     WHERE adult = 'False'
 ),

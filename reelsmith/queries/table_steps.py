@@ -152,7 +152,8 @@ def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pivot_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each user gives each of the ten scores."""
-    counts = grouping.pivot_counts(read_table(spark, data_dir, "ratings"), "user_id", "rating", "movie_id", ratings.SCORES)
+    scores = read_table(spark, data_dir, "ratings")
+    counts = grouping.pivot_counts(scores, "user_id", "rating", "movie_id", ratings.SCORES)
     return counts.toDF("user_id", *map(ratings.plain_score_name, ratings.SCORES))
 
 

@@ -6,6 +6,7 @@ coming in many files. JSON Lines and single-line CSV, which the ratings are, spl
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,10 @@ from reelsmith.functions.basics import named
 from reelsmith.functions.casts import cast_strict, null_if_missing
 from reelsmith.functions.json_text import split_json_array
 from reelsmith.operators.columns import require_columns
+from reelsmith.operators.ordering import with_totals_before
 from reelsmith.operators.records import RECORD, parse_records
+from reelsmith.scratch import materialize
+from reelsmith.sources.delivery import Delivery
 from reelsmith.sources.tables import METADATA_FIELDS, RATING_HEADER, RATING_TYPES, Sources
 
 # Quotes are escaped by doubling, and every file's header is checked against the expected one.
@@ -23,9 +27,36 @@ CSV_OPTIONS = {"header": "true", "escape": '"', "enforceSchema": "false"}
 
 RATING_FILE_SCHEMA = dict(zip(RATING_HEADER, RATING_TYPES.values(), strict=True))
 
+_JSON_LINES_NAME = re.compile(r"\.(jsonl|ndjson)(\.\w+)?$")
+
+
+def scan_file_texts(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file: its path as ``file_id``, and its whole ``file_text``."""
+    return spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path AS file_id", "value AS file_text")
+
+
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line: its file's path as ``file_id``, ``line_no`` from 1, and ``line_text``.
+
+    A large file is read in splits. A first pass counts each split's lines, which fixes where its numbers start.
+    """
+    split = ["file_id", "split_start"]
+    lines = spark.read.text(path).selectExpr(
+        "_metadata.file_path AS file_id",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS serial",
+        "value AS line_text",
+    )
+    # Serial numbers depend on how splits are packed into tasks, so both passes must see the same ones.
+    lines = materialize(lines, "lines")
+    sizes = lines.groupBy(*split).agg(F.min("serial").alias("first_serial"), F.count("*").alias("n_lines"))
+    starts = with_totals_before(sizes, ["split_start"], {"lines_before": F.col("n_lines")}, ["file_id"])
+    line_no = F.expr("lines_before + serial - first_serial + 1 AS line_no")
+    return lines.join(starts, split).select("file_id", line_no, "line_text")
+
 
 def _or_fail(parsed: Column, problem: str) -> Column:
-    return F.coalesce(parsed, F.raise_error(F.concat(F.lit(f"{problem}: "), "file")))
+    return F.coalesce(parsed, F.raise_error(F.concat(F.lit(f"{problem}: "), "file_id")))
 
 
 def scan_json_records(spark: SparkSession, path: str) -> DataFrame:
@@ -34,24 +65,19 @@ def scan_json_records(spark: SparkSession, path: str) -> DataFrame:
     ``record_pos`` orders the records by file path and then by their place in the file. If files are too few
     to occupy the cluster, their records are dealt out before they are parsed.
     """
-    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file"), "value")
-    elements = _or_fail(split_json_array(F.col("value")), "not a well-formed JSON array")
-    objects = files.select("file", F.posexplode(elements).alias("item_no", "text")).dropna(subset="text")
+    files = scan_file_texts(spark, path)
+    elements = _or_fail(split_json_array(F.col("file_text")), "not a well-formed JSON array")
+    objects = files.select("file_id", F.posexplode(elements).alias("item_no", "text")).dropna(subset="text")
     if len(files.inputFiles()) < spark.sparkContext.defaultParallelism:
-        objects = objects.repartition("file", "item_no")
-    return parse_records(objects, "text").select(F.struct("file", "item_no").alias("record_pos"), RECORD)
+        objects = objects.repartition("file_id", "item_no")
+    return parse_records(objects, "text").select(F.struct("file_id", "item_no").alias("record_pos"), RECORD)
 
 
 def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`scan_json_records`, from files with one JSON object per line."""
-    lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("line"),
-        "value",
-    )
-    return parse_records(lines.where(F.trim("value") != ""), "value").select(
-        F.struct("file", "block", "line").alias("record_pos"),
+    lines = scan_lines(spark, path).where(F.trim("line_text") != "")
+    return parse_records(lines, "line_text").select(
+        F.struct("file_id", "line_no").alias("record_pos"),
         _or_fail(F.col(RECORD), "a line is not a JSON object").alias(RECORD),
     )
 
@@ -75,20 +101,36 @@ def scan_csv(spark: SparkSession, path: str, schema: Mapping[str, str] | None =
     return text.select(*(null_if_missing(named(col)).alias(col) for col in text.columns))
 
 
+def scan_infoboxes(spark: SparkSession, path: str) -> DataFrame:
+    """Infobox records from JSON Lines if the files are named so, and otherwise from JSON arrays."""
+    names = spark.read.text(path).inputFiles()
+    as_lines = names and all(_JSON_LINES_NAME.search(name) for name in names)
+    return (scan_json_lines if as_lines else scan_json_records)(spark, path)
+
+
 def scan_metadata(spark: SparkSession, path: str) -> DataFrame:
+    """The metadata fields as text. Other columns are ignored; a missing one is an error."""
     metadata = scan_csv(spark, path)
     require_columns(metadata, METADATA_FIELDS, "the metadata")
-    return metadata
+    return metadata.select(*METADATA_FIELDS)
 
 
 def scan_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """The raw ratings, typed and under their table's column names."""
     return scan_csv(spark, path, RATING_FILE_SCHEMA).toDF(*RATING_TYPES)
 
 
 def load_sources(spark: SparkSession, infobox_path: str, metadata_path: str, ratings_path: str) -> Sources:
     """The three sources, each from a file, a folder or a glob."""
     return Sources(
-        scan_json_records(spark, infobox_path),
+        scan_infoboxes(spark, infobox_path),
         scan_metadata(spark, metadata_path),
         scan_ratings(spark, ratings_path),
     )
+
+
+def load_delivery(spark: SparkSession, infobox_path: str, metadata_path: str, ratings_path: str) -> Delivery:
+    """The three sources as unparsed text, for the jobs that set damaged files and lines aside."""
+    return Delivery(
+        scan_file_texts(spark, infobox_path), scan_file_texts(spark, metadata_path), scan_lines(spark, ratings_path)
+    )

@@ -18,7 +18,7 @@ from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructF
 
 from reelsmith.functions.basics import named
 from reelsmith.functions.casts import is_finite
-from reelsmith.scratch import materialize_counted, runs_on_one_machine
+from reelsmith.scratch import materialize_counted
 from reelsmith.sources.targets import Target
 
 # Session settings with this prefix describe the database: ``url``, ``user``, ``password`` and so on.
@@ -84,7 +84,7 @@ class JdbcTarget(Target):
     @classmethod
     def embedded(cls, spark: SparkSession) -> JdbcTarget:
         """A new in-memory Derby database for trial runs. It has no server: only this process sees it."""
-        if not runs_on_one_machine(spark):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that every executor can reach")
         # Without this, Derby leaves a log file in the working folder.
         system_properties = spark._jvm.java.lang.System.getProperties()

@@ -3,7 +3,7 @@
 A merge appends its rows as a load of changes, and reading picks each key's winner. Because the
 winner is decided by an order over the rows and not by their arrival, merges may come late, in any
 sequence or twice. Changes are folded into a new version once they have grown as large as the rest,
-so a row is rewritten a constant number of times on average.
+or too many to list quickly.
 """
 
 from __future__ import annotations
@@ -26,9 +26,8 @@ class KeyedTable:
     name: str
     keys: Sequence[str]
     order_by: Sequence[Column | str]
-    # What a load costs a reader besides its bytes, so that many tiny loads also lead to a fold.
-    load_overhead_bytes: int = 4 << 20
     min_fold_bytes: int = 128 << 20
+    max_change_loads: int = 200
 
     def exists(self) -> bool:
         return self.target.exists(self.name)
@@ -43,7 +42,7 @@ class KeyedTable:
         base, changes = self._base_and_changes()
         base_bytes = self.target.size_in_bytes(base.folder)
         change_bytes = self.target.size_in_bytes(self.target.location(self.name)) - base_bytes
-        if change_bytes + len(changes) * self.load_overhead_bytes > max(base_bytes, self.min_fold_bytes):
+        if change_bytes > max(base_bytes, self.min_fold_bytes) or len(changes) > self.max_change_loads:
             self.fold()
         return n_keys
 

@@ -1,6 +1,5 @@
 """Restartable jobs that keep stored tables up to date.
 
-Each takes a stream, a target and a checkpoint folder on shared storage, and returns its running query.
-By default a job works off what has arrived and stops; with an ``interval`` it keeps running. A batch
+Each takes a stream, a target and :class:`~.runner.StreamOptions`, and returns its running query. A batch
 may be handed over twice after a failure, so every write is one that a replay leaves unchanged.
 """

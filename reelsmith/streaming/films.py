@@ -14,7 +14,7 @@ from reelsmith.plans.upserts import merge_metadata_updates, metadata_table
 from reelsmith.sources.keyed import KeyedTable
 from reelsmith.sources.parquet import ParquetTarget
 from reelsmith.sources.tables import infobox_records
-from reelsmith.streaming.runner import start
+from reelsmith.streaming.runner import StreamOptions, start
 
 FILM_RECORDS = "film_records"
 
@@ -23,18 +23,16 @@ def film_records_table(target: ParquetTarget) -> KeyedTable:
     return KeyedTable(target, FILM_RECORDS, ["imdb_id"], ["record_pos"])
 
 
-def maintain_film_records(
-    infoboxes: DataFrame, target: ParquetTarget, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
+def maintain_film_records(infoboxes: DataFrame, target: ParquetTarget, options: StreamOptions) -> StreamingQuery:
     """Clean infoboxes as they are crawled, and keep the earliest record of each film as a typed row."""
     table = film_records_table(target)
     films = typed_film_records(infobox_records(infoboxes))
-    return start(films, lambda batch, _: table.merge(batch), checkpoint, interval)
+    return start(films, lambda batch, _: table.merge(batch), options)
 
 
 def maintain_metadata(
-    updates: DataFrame, target: ParquetTarget, checkpoint: str, interval: str | None = None, has_base: bool = False
+    updates: DataFrame, target: ParquetTarget, options: StreamOptions, has_base: bool = False
 ) -> StreamingQuery:
     """Apply metadata exports to ``upserts.metadata_table`` as they arrive."""
     table = metadata_table(target)
-    return start(updates, lambda batch, _: merge_metadata_updates(table, batch, has_base), checkpoint, interval)
+    return start(updates, lambda batch, _: merge_metadata_updates(table, batch, has_base), options)

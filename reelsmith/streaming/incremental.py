@@ -13,7 +13,7 @@ from reelsmith.plans.loads import RATINGS, LoadError, LoadReport
 from reelsmith.sources.files import CSV_OPTIONS, RATING_FILE_SCHEMA, typed_columns
 from reelsmith.sources.tables import RATING_TYPES
 from reelsmith.sources.targets import Target
-from reelsmith.streaming.runner import start
+from reelsmith.streaming.runner import StreamOptions, start
 
 logger = logging.getLogger(__name__)
 
@@ -46,8 +46,9 @@ def incremental_load(
     def append_chunk(chunk: DataFrame, chunk_id: str) -> None:
         report.write(lambda name, rows: target.append(name, rows, chunk_id), table, chunk)
 
+    typed = typed_columns(text, schema).toDF(*(names or schema))
     try:
-        start(typed_columns(text, schema).toDF(*(names or schema)), append_chunk, checkpoint).awaitTermination()
+        start(typed, append_chunk, StreamOptions(checkpoint)).awaitTermination()
     except StreamingQueryException as error:
         raise LoadError(f"write {table} after {report.n_rows} rows", error) from error
     logger.info("imported %d rows in %d chunks", report.n_rows, len(report.writes))

@@ -22,7 +22,7 @@ from reelsmith.sources.keyed import KeyedTable
 from reelsmith.sources.parquet import ParquetTarget
 from reelsmith.sources.tables import RATING_TYPES
 from reelsmith.sources.targets import Target
-from reelsmith.streaming.runner import start
+from reelsmith.streaming.runner import StreamOptions, start_aggregate
 
 RATING_COUNTS = "catalog_rating_counts"
 DAILY_RATINGS = "daily_ratings"
@@ -35,7 +35,7 @@ def rating_counts_table(target: ParquetTarget) -> KeyedTable:
 
 
 def count_catalog_ratings(
-    ratings: DataFrame, catalog: DataFrame, target: ParquetTarget, checkpoint: str, interval: str | None = None
+    ratings: DataFrame, catalog: DataFrame, target: ParquetTarget, options: StreamOptions
 ) -> StreamingQuery:
     """Keep every catalog film's counts per score. The first start fixes the films, all at zero."""
     table = rating_counts_table(target)
@@ -53,16 +53,14 @@ def count_catalog_ratings(
     def merge_catalog_films(changed: DataFrame, _: str) -> None:
         table.merge(changed.join(films, "kaggle_id", "left_semi"))
 
-    return start(counts, merge_catalog_films, checkpoint, interval, "update")
+    return start_aggregate(counts, merge_catalog_films, options)
 
 
 def daily_ratings_table(target: ParquetTarget) -> KeyedTable:
     return KeyedTable(target, DAILY_RATINGS, ["rated_day"], [F.desc("n_rows")])
 
 
-def monitor_daily_ratings(
-    ratings: DataFrame, target: ParquetTarget, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
+def monitor_daily_ratings(ratings: DataFrame, target: ParquetTarget, options: StreamOptions) -> StreamingQuery:
     """Keep, per day on which ratings were given, their number, the faulty ones and the others' mean."""
     days = (
         ratings.where(is_timed())
@@ -74,12 +72,10 @@ def monitor_daily_ratings(
         )
     )
     table = daily_ratings_table(target)
-    return start(days, lambda changed, _: table.merge(changed), checkpoint, interval, "update")
+    return start_aggregate(days, lambda changed, _: table.merge(changed), options, few_groups=True)
 
 
-def append_distinct_ratings(
-    lines: DataFrame, target: Target, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
+def append_distinct_ratings(lines: DataFrame, target: Target, options: StreamOptions) -> StreamingQuery:
     """Parse raw rating lines, append each rating the first time it is seen, and quarantine bad lines."""
     judged = delivery.open_rating_lines(lines).where(~has_status(SKIPPED))
     # Only bad lines keep their place, so they are all distinct and one pass serves both tables.
@@ -97,4 +93,4 @@ def append_distinct_ratings(
         finally:
             batch.unpersist()
 
-    return start(sightings.where("is_new"), append_both, checkpoint, interval, "update")
+    return start_aggregate(sightings.where("is_new"), append_both, options)

@@ -1,14 +1,17 @@
-"""Starting a stream into a batch writer, and waiting for it."""
+"""Starting a stream into a batch writer."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-# State here is never expired, since a row counts however late it comes. It is kept on disk, not on the heap.
+from reelsmith.session import settings
+
+BatchWriter = Callable[[DataFrame, str], object]
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -17,34 +20,41 @@ _STATE_ON_DISK = {
 }
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has no opinion on, for the length of the block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
-
-
-def start(
-    stream: DataFrame,
-    write_batch: Callable[[DataFrame, str], object],
-    checkpoint: str,
-    interval: str | None = None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Feed each batch to ``write_batch``, with an id that only a replay of that very batch shares."""
+@dataclass(frozen=True)
+class StreamOptions:
+    """Where a job keeps its progress, and how it runs.
+
+    Without an ``interval``, such as "1 minute", the job works off what has arrived and stops.
+    ``state_partitions`` is fixed by the first start on a checkpoint, and defaults to one per core.
+    """
+
+    checkpoint: str
+    interval: str | None = None
+    state_partitions: int | None = None
+
+
+def start(stream: DataFrame, write_batch: BatchWriter, options: StreamOptions) -> StreamingQuery:
+    """Feed the new or changed rows of each batch to ``write_batch``, with an id that only its replays share."""
 
     def identified(batch: DataFrame, batch_no: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         write_batch(batch, f"{stream_id}-{batch_no}")
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(identified).outputMode(output_mode).trigger(**trigger)
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(identified).outputMode("update").trigger(**trigger)
+    return writer.start(checkpointLocation=options.checkpoint)
+
+
+def start_aggregate(
+    aggregate: DataFrame, write_batch: BatchWriter, options: StreamOptions, few_groups: bool = False
+) -> StreamingQuery:
+    """Like :func:`start`, for a running aggregate.
+
+    Its state never expires, since a row counts however late it comes. So it is kept on disk rather
+    than on the heap, unless there can only ever be ``few_groups``.
+    """
+    spark = aggregate.sparkSession
+    n_partitions = options.state_partitions or spark.sparkContext.defaultParallelism
     # A query copies the session's settings as it starts.
-    with _defaults(stream.sparkSession, _STATE_ON_DISK):
-        return writer.start(checkpointLocation=checkpoint)
+    with settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions), **({} if few_groups else _STATE_ON_DISK)}):
+        return start(aggregate, write_batch, options)

@@ -33,29 +33,43 @@ DURATIONS = [
 NAMES = ["Ana Bel", " Ana Bel ", "Cy Dø", ["Ana Bel", "Ana Bel ", "(voice)", " "], ["Cy Dø"], ["Eo \"F\"", "Cy Dø"]]
 TITLES = [
     "Night Train", "The Night Train", "Night Train (film)", "Nigt Train", "Night Trains", "night-train", "Nöght Train",
-    "𠇁𠂺", "𠇁𠇓", "A", "B", "The ", "!?", "", " ", "NA", "The The", "A very long title " * 5, "A very long title " * 4 + "A very long tide",
+    "𠇁𠂺", "𠇁𠇓", "A", "B", "The ", "!?", "", " ", "NA", "The The",
+    "A very long title " * 5, "A very long title " * 4 + "A very long tide",
 ]
 PROSE = [
     None, "", "NA", " NA", "plain", 'say "hi", twice', "back\\slash\\", 'ends in \\"', "two\nlines", "two\r\nlines",
     "\n\nblank lines\n", "  padded  ", '"', '""', ",", "𠇁 é", "#hash", "long " * 9000,
 ]
-AMOUNTS = ["0", "0", "0", "0.0", "100", "102", " 95 ", "1e7", "12000000", "2.5", "0.4", ".5", "+3.", "-20", None, "", "NaN"]
+AMOUNTS = [
+    "0", "0", "0", "0.0", "100", "102", " 95 ", "1e7", "12000000", "2.5", "0.4", ".5", "+3.", "-20", None, "", "NaN",
+]
 JUNK_AMOUNTS = ["12d", "1,500", "1e999", "Infinity", "0x10", "1_000", "\t5", "5\n", "٣", "9223372036854775808"]
 COUNTS = ["12", "12.0", "1.2e1", "12.5", "-0", "9223372036854775807", "9223372036854775808", "9007199254740993", "NA"]
 ISO_DATES = [
     "2001-03-14", "2001-07-01", "1999-01-01", "1953-08-05", "1965-01-01", "1995-05-05", " 2001-03-14 ", "1500-02-28",
     "2019-02-30", "2001-3-14", "2001", "2001-03-14 10:00", "0000-01-01", "soon", "", None,
 ]
-GENRES = ["[{'id': 1, 'name': 'Drama'}, {'id': 1, 'name': 'Drama'}]", "[{'name': 'drama'}, {'name': 'Noir'}]", "[]", None]
+GENRES = [
+    "[{'id': 1, 'name': 'Drama'}, {'id': 1, 'name': 'Drama'}]", "[{'name': 'drama'}, {'name': 'Noir'}]", "[]", None,
+]
+RARE_KEYS = [
+    "No. of episodes", "French", "McCune–Reischauer", "McCune-Reischauer", "budget", "Budget ", "Productioncompany",
+]
+ODD_TIMES = [None, 0, 1, -1, 9_223_372_036, 9_223_372_037, -(2**63)]
+STRAY_ELEMENTS = [
+    None, 7, "text", '{"title": "a string"}', ' {"a": 1}', [{"title": "nested"}], {"title": '{ "{', "url": " {"},
+]
 RAW_INFOBOXES = [
     "{}", "[]", "null", "7", '"{}"', "", "{", "{'title': 'single quotes'}", '{"title": "trailing"} text',
     '[{"Director": "In a list", "imdb_link": "tt0000001"}]', '{"a": 1}, {"b": 2}',
     ' {"Director": "First", "Budget": "$1 million", "imdb_link": "tt0000098", "Director": "Last", "Budget": null} ',
-    '{"Dir\\u0065ctor": null, "imdb_link": "tt0000099", "imdb_id": "own", "alt_titles": 1, "record_pos": 2, "": 3, "a.`b": 4}',
+    '{"Dir\\u0065ctor": null, "imdb_link": "tt0000099", "imdb_id": "own", "alt_titles": 1,'
+    ' "record_pos": 2, "": 3, "a.`b": 4}',
 ]
 RATING_LINES = [
     None, "", " ", "userId,movieId,rating,timestamp", "userId,movieId,rating,timestamp ", ",,,", "NA,null,NaN,#N/A N/A",
-    '"1","2","4","5"', "1,2,4.0,5", "01,2,4.00,5", '"",2,"NA",5', "-1,-2,-0.0,-5", "-1,-2,0,-5", "9223372036854775807,2,7,5",
+    '"1","2","4","5"', "1,2,4.0,5", "01,2,4.00,5", '"",2,"NA",5', "-1,-2,-0.0,-5", "-1,-2,0,-5",
+    "9223372036854775807,2,7,5",
 ]
 BAD_RATING_LINES = [
     "1,2,3", "1,2,3,4,5", "1;2;3;4", "1, 2,3,4", "1,2,.5,4", "1,2,3.,4", "+1,2,3,4", "1.0,2,3,4", "1,2,3,2020-01-01",
@@ -82,8 +96,7 @@ def _infobox(rng: random.Random) -> dict:
     for field, pool in {**dict.fromkeys(LIST_FIELDS.values(), NAMES), **pools}.items():
         keys = [field, *SYNONYMS.get(field, ())]
         record.update({key: cell(pool) for key in keys if rng.random() < 0.9 / math.sqrt(len(keys))})
-    rare = ["No. of episodes", "French", "McCune–Reischauer", "McCune-Reischauer", "budget", "Budget ", "Productioncompany"]
-    record.update({key: cell(TITLES) for key in rare if rng.random() < 0.08})
+    record.update({key: cell(TITLES) for key in RARE_KEYS if rng.random() < 0.08})
     return {key: value for key, value in record.items() if rng.random() < 0.95}
 
 
@@ -115,17 +128,20 @@ def _rating(rng: random.Random) -> tuple:
         sometimes(BIG + rng.choice([0, rng.randrange(60), rng.randrange(60)]), [None, -1]),
         sometimes(BIG + rng.choice([1, rng.randrange(20), rng.randrange(110)]), [None, -(2**63)]),
         sometimes(rng.randint(1, 10) / 2, [None, math.nan, math.inf, 0.0, -0.0, 7.0, 3.25, -1.0]),
-        sometimes(rng.randrange(1_480_000_000, 1_530_000_000), [None, 0, 1, -1, 9_223_372_036, 9_223_372_037, -(2**63)]),
+        sometimes(rng.randrange(1_480_000_000, 1_530_000_000), ODD_TIMES),
     )
 
 
 def _infobox_files(rng: random.Random) -> list[str | None]:
+    def element():
+        return rng.choice(STRAY_ELEMENTS) if rng.random() < 0.2 else {**_infobox(rng), "Gross": "$1,000"}
+
     def array() -> str:
-        strays = [None, 7, "text", '{"title": "a string"}', ' {"a": 1}', [{"title": "nested"}], {"title": '{ "{', "url": " {"}]
-        elements = [rng.choice(strays) if rng.random() < 0.2 else {**_infobox(rng), "Gross": "$1,000"} for _ in range(9)]
+        elements = [element() for _ in range(9)]
         return json.dumps(elements, indent=rng.choice([None, 2]), ensure_ascii=rng.random() < 0.5)
 
-    damaged = [None, "", " ", "null", "{}", "<html></html>", "[{'a': 1}]", array()[:-1], array()[:400], array() + "]", "[],[]"]
+    damaged = [None, "", " ", "null", "{}", "<html></html>", "[{'a': 1}]"]
+    damaged += [array()[:-1], array()[:400], array() + "]", "[],[]"]
     return [*damaged, "[]", " [ ]\n", "[null]", f"[{RAW_INFOBOXES[-2]}, {{}}]", *(array() for _ in range(12))]
 
 
@@ -143,12 +159,14 @@ def _metadata_files(rng: random.Random) -> list[str | None]:
             writer.writerow(rng.choice([fields] * 8 + [fields[:5], [*fields, "surplus"], [], [""]]))
         return text.getvalue()
 
-    return [None, "", "\n\n", "imdb_id", "\nimdb_id,id\r\n", "IMDB_ID,id\nx,1", "id,imdb_id\n1e1,", *(export() for _ in range(14))]
+    stubs = [None, "", "\n\n", "imdb_id", "\nimdb_id,id\r\n", "IMDB_ID,id\nx,1", "id,imdb_id\n1e1,"]
+    return [*stubs, *(export() for _ in range(14))]
 
 
 def _rating_lines(rng: random.Random) -> list[tuple]:
     def line(faulty: bool) -> str | None:
-        usual = f"{BIG + rng.randrange(20)},{BIG + rng.randrange(20)},{rng.randint(1, 10) / 2},{rng.choice([1, 1_600_000_000])}"
+        user, film = BIG + rng.randrange(20), BIG + rng.randrange(20)
+        usual = f"{user},{film},{rng.randint(1, 10) / 2},{rng.choice([1, 1_600_000_000])}"
         odd = BAD_RATING_LINES + RATING_LINES if faulty else [None, "", ",,,", '"1","2","4","5"']
         return rng.choice(odd) if rng.random() < 0.5 else usual
 
@@ -166,7 +184,8 @@ def build(seed: int = 7) -> dict[str, list]:
     def update() -> dict:
         exported_at = rng.choice([None, *(datetime(2020, 1, day) for day in range(1, 32))])
         valid = {"budget": "5", "popularity": "NA", "release_date": "2001-03-14"} if rng.random() < 0.7 else {}
-        return {**_metadata_row(rng), **valid, "exported_at": exported_at, "id": rng.choice([None, *range(BIG + 50, BIG + 110)])}
+        row = {**_metadata_row(rng), **valid, "exported_at": exported_at}
+        return {**row, "id": rng.choice([None, *range(BIG + 50, BIG + 110)])}
 
     infoboxes = [json.dumps(_infobox(rng), ensure_ascii=rng.random() < 0.5) for _ in range(260)]
     ratings = [_rating(rng) for _ in range(3000)]

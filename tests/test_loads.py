@@ -10,11 +10,12 @@ from reelsmith import cli
 from reelsmith.operators.columns import MissingColumnError
 from reelsmith.plans import catalog, loads, metadata, rating_files, upserts
 from reelsmith.plans.infoboxes import clean_infobox
+from reelsmith.session import settings
 from reelsmith.sources import files
 from reelsmith.sources.delivery import Delivery
 from reelsmith.sources.jdbc import JdbcTarget
 from reelsmith.sources.tables import METADATA_FIELDS, read_table
-from tests.support import rows, settings, table
+from tests.support import rows, table
 
 OVERVIEW = ' Says "no", twice\\\nand leaves 𠇁 '
 HEADER = "userId,movieId,rating,timestamp"
@@ -126,21 +127,23 @@ def test_a_column_kept_as_text_reaches_the_catalog_unfilled(spark, paths):
     sources = files.load_sources(spark, *paths)
     lossless, _ = metadata.clean_metadata_lossless(sources.metadata.replace("500", "five hundred", "budget"))
     movies = catalog.reconcile(catalog.pair_up(clean_infobox(sources.records), lossless))
-    assert rows(movies.select("kaggle_id", "budget", "runtime")) == [(11, "0", 102), (12, "0", 97), (13, "five hundred", 118)]
+    assert rows(movies.select("runtime", "budget")) == [(97, "0"), (102, "0"), (118, "five hundred")]
 
 
 def test_json_lines_keep_their_order_across_splits(spark, tmp_path):
     for name, numbers in (("a.jsonl", range(300)), ("b.jsonl", range(300, 900))):
         (tmp_path / name).write_text("".join(f'{{"n": {n}}}\n\n' for n in numbers))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        ordered = files.scan_json_lines(spark, str(tmp_path)).orderBy("record_pos")
-        assert [row[0] for row in ordered.selectExpr("CAST(record['n'] AS INT)").collect()] == list(range(900))
+        ordered = files.scan_infoboxes(spark, str(tmp_path)).orderBy("record_pos")
+        read = ordered.selectExpr("CAST(record['n'] AS INT)", "record_pos.line_no").collect()
+    assert list(map(tuple, read)) == list(enumerate([*range(1, 600, 2), *range(1, 1200, 2)]))
 
 
 def test_a_delivery_load_quarantines_with_reasons(spark, target):
+    exports = ["id,adult,imdb_id\n11,False,tt0000001", "id,adult\n12,False", ""]
     raw = Delivery(
         table(spark, "infobox_files", [(1, json.dumps(PAGES)), (2, None), (3, "[{"), (4, "<html>")]),
-        table(spark, "metadata_files", [(1, "id,adult,imdb_id\n11,False,tt0000001"), (2, "id,adult\n12,False"), (3, "")]),
+        table(spark, "metadata_files", enumerate(exports, start=1)),
         table(spark, "rating_lines", [(1, 1, HEADER), (1, 2, "1,11,4,5"), (1, 3, "1;11"), (1, 4, "1,11,x,5")]),
     )
     loads.run_delivery_load(raw, target)
@@ -151,7 +154,10 @@ def test_a_delivery_load_quarantines_with_reasons(spark, target):
         (3, "[{", "malformed or cut-off JSON array"),
         (4, "<html>", "not a JSON array"),
     ]
-    assert rows(target.read(loads.REJECTED_METADATA_FILES).drop("file_text")) == [(2, "header lacks imdb_id"), (3, "empty file")]
+    assert rows(target.read(loads.REJECTED_METADATA_FILES)) == [
+        (2, "id,adult\n12,False", "header lacks imdb_id"),
+        (3, "", "empty file"),
+    ]
     assert rows(target.read(loads.REJECTED_RATING_LINES)) == [
         (1, 3, "1;11", "wrong number of fields"),
         (1, 4, "1,11,x,5", "malformed field"),
@@ -192,7 +198,8 @@ def test_only_accepted_exports_are_stored(spark, awkward_dir, target):
     stored = target.read(metadata.ACCEPTED_EXPORTS)
     assert {("budget", "bigint"), ("popularity", "double"), ("release_date", "date")} <= set(stored.dtypes)
     assert rows(verdicts.select("accepted").distinct()) == [(False,), (True,)]
-    assert rows(stored.groupBy("exported_at").count()) == rows(verdicts.where("accepted").select("exported_at", "n_rows"))
+    accepted = verdicts.where("accepted").select("exported_at", "n_rows")
+    assert rows(stored.groupBy("exported_at").count()) == rows(accepted)
 
 
 def test_merging_the_same_updates_again_changes_nothing(spark, awkward_dir, target):
@@ -209,9 +216,9 @@ def test_merging_the_same_updates_again_changes_nothing(spark, awkward_dir, targ
 def test_a_late_or_repeated_rating_never_replaces_a_newer_one(spark, target):
     latest = upserts.latest_ratings_table(target)
     upserts.merge_ratings(latest, table(spark, "ratings", [(1, film, 3.0, 50) for film in range(4)]), upserts.STORED)
-    delivered = table(spark, "ratings", [(1, 0, 5.0, 49), (1, 1, 3.0, 50), (1, 2, 3.5, 50), (1, 3, 1.0, 51), (1, 3, 7.0, 99)])
+    delivered = [(1, 0, 5.0, 49), (1, 1, 3.0, 50), (1, 2, 3.5, 50), (1, 3, 1.0, 51), (1, 3, 7.0, 99)]
     for _ in range(2):
-        upserts.merge_ratings(latest, delivered, upserts.DELIVERY)
+        upserts.merge_ratings(latest, table(spark, "ratings", delivered), upserts.DELIVERY)
         assert rows(latest.read().drop("user_id")) == [
             (0, 3.0, 50, "stored"),
             (1, 3.0, 50, "stored"),
@@ -228,6 +235,16 @@ def test_the_command_line_loads_and_reports(spark, paths, target, capsys):
     assert cli.main(arguments) == 1
 
 
+def test_the_command_line_can_quarantine_what_would_fail_a_load(spark, paths, target, tmp_path):
+    (tmp_path / "cut-off.json").write_text("[{")
+    (tmp_path / "scores.csv").write_text("\r\n".join([*RATINGS, "", "1,2"]))
+    sources = ["--infoboxes", str(tmp_path / "*.json"), "--metadata", paths[1], "--ratings", paths[2]]
+    assert cli.main(["load", *sources, "--target", target.root, "--quarantine"]) == 0
+    assert (target.read("movies").count(), target.read("ratings").count()) == (3, 5)
+    assert target.read(loads.REJECTED_INFOBOX_FILES).first().file_id.endswith("cut-off.json")
+    assert rows(target.read(loads.REJECTED_RATING_LINES).select("line_no", "line_text")) == [(8, "1,2")]
+
+
 def test_the_command_line_runs_a_query(spark, awkward_dir, tmp_path):
     assert cli.main(["query", "row_counts", "--data", awkward_dir, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3

@@ -8,6 +8,7 @@ from itertools import groupby, islice
 
 import pytest
 
+from reelsmith.models import rating_bias
 from reelsmith.models.evaluation import START_OF_2018
 from reelsmith.models.false_matches import score_false_matches
 from reelsmith.models.key_synonyms import suggest_key_synonyms
@@ -15,6 +16,7 @@ from reelsmith.models.rating_bias import predict_later_ratings
 from reelsmith.models.recommendations import recommend_films
 from reelsmith.models.revenue import estimate_revenue
 from reelsmith.plans.metadata import clean_metadata
+from reelsmith.plans.ratings import is_scored
 from reelsmith.queries import all_queries, learning
 from reelsmith.queries.expected import expand, expected_sql
 from reelsmith.sources.tables import read_records, read_table
@@ -47,6 +49,16 @@ def test_adjusted_scores_agree_with_a_plain_loop(spark, awkward_dir):
     assert_rows(learning.rater_adjusted_scores(spark, awkward_dir), expected)
 
 
+def test_biases_are_the_same_when_nothing_is_broadcast_and_hot_keys_are_salted(spark, awkward_dir, monkeypatch):
+    ratings = read_table(spark, awkward_dir, "ratings").where(is_scored())
+    plain = rating_bias.fit_biases(ratings, sweeps=2)
+    monkeypatch.setattr(rating_bias, "partitions_for", lambda df, n_rows: 8)
+    for max_broadcast_films in (0, 1000):
+        salted = rating_bias.fit_biases(ratings, sweeps=2, max_broadcast_films=max_broadcast_films)
+        assert_rows(salted.films, rows(plain.films))
+        assert_rows(salted.users, rows(plain.users))
+
+
 def split_ratings(data_dir):
     valid = run_sql(data_dir, expected_sql("valid_ratings"))[1]
     return [r[:3] for r in valid if r[3] < START_OF_2018], [r[:3] for r in valid if r[3] >= START_OF_2018]
@@ -96,7 +108,7 @@ def test_recommendations_are_complete_and_hit_as_often_as_popular_films(spark, s
 def test_recommendations_follow_the_users_taste_and_end_when_films_do(spark):
     camps = [(user, film, 5.0, 1) for user in range(60) for film in ((1, 2) if user < 30 else (3, 4))]
     newcomers = [(100, 1, 5.0, 1), (101, 3, 5.0, 1), *((102, film, 1.0, 1) for film in (1, 2, 3, 4))]
-    lists = rows(recommend_films(table(spark, "ratings", camps + newcomers)).where("user_id >= 100"))
+    lists = rows(recommend_films(table(spark, "ratings", camps + newcomers), now=1).where("user_id >= 100"))
     assert [row[:3] for row in lists] == [(100, 1, 2), (100, 2, 3), (100, 3, 4), (101, 1, 4), (101, 2, 1), (101, 3, 2)]
 
 
@@ -126,8 +138,8 @@ def test_revenue_estimates_with_next_to_nothing_to_learn_from(spark, revenues, e
 
 
 def test_renamed_keys_of_the_later_crawl_are_recognized(spark, sample_dir):
-    suggested = dict(rows(learning.suggest_key_synonyms(spark, sample_dir).where("suggested").select("new_key", "field")))
-    assert suggested == {
+    suggested = learning.suggest_key_synonyms(spark, sample_dir).where("suggested")
+    assert dict(rows(suggested.select("new_key", "field"))) == {
         "Countries": "Country",
         "Greek": "alt_titles",
         "Gross": "Box office",
@@ -150,7 +162,8 @@ def test_planted_wrong_links_are_found_without_labels(spark):
 
     def film() -> list:
         title = "".join(rng.choices("abcdefgh", k=9))
-        return [title, date(rng.randint(1930, 2019), 1, 1), rng.uniform(70, 180), *(10 ** rng.uniform(5, 9) for _ in "ab")]
+        budget, revenue = 10 ** rng.uniform(5, 9), 10 ** rng.uniform(5, 9)
+        return [title, date(rng.randint(1930, 2019), 1, 1), rng.uniform(70, 180), budget, revenue]
 
     def retold(facts: list) -> list:
         title, released, *amounts = facts

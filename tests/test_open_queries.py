@@ -36,7 +36,8 @@ def test_delivered_records_keep_their_places_and_their_content(spark, data_dir,
             if isinstance(record, dict):
                 identity = [string_or_none(record.get(key)) for key in ("url", "title", "imdb_link")]
                 expected.append((file_id, item_no, len(record), *identity, record))
-    assert [(*row[:-1], json.loads(row[-1])) for row in rows(deliveries.read_infobox_files(spark, data_dir))] == expected
+    delivered = rows(deliveries.read_infobox_files(spark, data_dir))
+    assert [(*row[:-1], json.loads(row[-1])) for row in delivered] == expected
 
 
 def test_the_wide_table_has_a_column_for_every_key(spark, data_dir):
@@ -103,8 +104,9 @@ def test_a_text_parses_as_money_only_if_it_starts_with_its_first_amount(spark, d
 
 def test_distinct_raters_are_close(spark, data_dir, exact):
     truth = exact("""
+        WITH dated AS (SELECT *, strftime(make_timestamp(rated_at * 1000000), '%Y') AS year FROM ${valid_ratings})
         SELECT movie_id, period, count(*), count(DISTINCT user_id)
-        FROM (SELECT *, unnest([strftime(make_timestamp(rated_at * 1000000), '%Y'), 'all']) AS period FROM ${valid_ratings})
+        FROM (SELECT *, unnest([year, 'all']) AS period FROM dated)
         GROUP BY ALL ORDER BY ALL
     """)
     estimates = rows(analytics.approx_distinct_raters(spark, data_dir))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from reelsmith.operators import distributions, ordering, sketches
 from reelsmith.operators.outliers import clip_outliers
-from tests.support import assert_rows, rows, settings, table
+from reelsmith.session import settings
+from tests.support import assert_rows, rows, table
 
 
 @pytest.fixture(autouse=True)

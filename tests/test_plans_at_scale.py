@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from reelsmith.operators.grouping import dedupe_first
 from reelsmith.operators.joins import join_with_suffixes, left_lookup
 from reelsmith.queries import analytics, cleaning, deliveries, matching
-from tests.support import plan_of, settings
+from reelsmith.session import settings
+from tests.support import plan_of
 
 # Shrinks the sizes at which Spark broadcasts and splits to those of a test.
 LIKE_A_LARGE_JOB = {
@@ -29,7 +30,8 @@ def executed_plan(df: DataFrame) -> str:
 def hot_rows(spark):
     """A third of the rows share one key."""
     with settings(spark, LIKE_A_LARGE_JOB):
-        yield spark.range(30_000, numPartitions=8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS k", "sha(string(id)) AS v")
+        numbers = spark.range(30_000, numPartitions=8)
+        yield numbers.selectExpr("id", "IF(id % 3 = 0, 0, id) AS k", "sha(string(id)) AS v")
 
 
 def test_a_hot_key_is_split_when_joined_to_its_own_aggregate(hot_rows):

@@ -11,7 +11,7 @@ from tests.support import assert_matches_sql, plan_of
 QUERIES = all_queries()
 
 # Rows that pass through Python, joins without a key, and windows over one partition.
-UNSCALABLE = re.compile(r"Python|Pandas|CartesianProduct|NestedLoopJoin|Window .*\n.*Sort .*\n.*Exchange SinglePartition")
+UNSCALABLE = re.compile(r"Python|Pandas|Cartesian|NestedLoop|Window .*\n.*Sort .*\n.*Exchange SinglePartition")
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])

@@ -64,8 +64,8 @@ def test_a_damaged_array_gives_no_elements_at_all(spark):
 def test_cells_tell_strings_from_lists(spark):
     record = {"a": "x", "b": ["x", "y"], "c": [], "d": ["x", None], "e": ["x", 1], "f": '["x"]', "g": 1.5, "h": None}
     cell = F.col("cell")
-    described = record_cells(records(spark, [record])).select("field", cell_kind(cell), as_list(cell), flatten_text(cell))
-    assert rows(described) == [
+    cells = record_cells(records(spark, [record]))
+    assert rows(cells.select("field", cell_kind(cell), as_list(cell), flatten_text(cell))) == [
         ("a", "string", ["x"], "x"),
         ("b", "list", ["x", "y"], "x y"),
         ("c", "list", [], ""),
@@ -119,6 +119,10 @@ def test_a_money_column_may_be_replaced_by_its_lower_case_name(spark):
     assert (cleaned.columns, rows(cleaned)) == (["budget"], [(4e6,)])
 
 
+def csv_cells(text):
+    return F.transform(csv_records(text), csv_fields)
+
+
 CSV_FILES = st.lists(st.lists(st.text(alphabet='",\\ a\n\r𠇁', max_size=5), min_size=1, max_size=4), max_size=4)
 
 
@@ -129,10 +133,10 @@ def test_csv_text_round_trips(spark, files, line_end):
         csv.writer(text, lineterminator=line_end).writerows(lines)
         return text.getvalue()
 
-    assert evaluate(spark, lambda text: F.transform(csv_records(text), csv_fields), map(written, files)) == files
+    assert evaluate(spark, csv_cells, map(written, files)) == files
 
 
 def test_a_huge_quoted_field_is_read_whole(spark):
     field = 'a "quoted", line\n' * 100_000
     text = '1,"' + field.replace('"', '""') + '"\n2,x'
-    assert evaluate(spark, lambda text: F.transform(csv_records(text), csv_fields), [text]) == [[["1", field], ["2", "x"]]]
+    assert evaluate(spark, csv_cells, [text]) == [[["1", field], ["2", "x"]]]

@@ -14,7 +14,8 @@ from reelsmith.sources.parquet import ParquetTarget
 from reelsmith.sources.tables import RATING_TYPES, SCHEMAS
 from reelsmith.streaming import films, ratings
 from reelsmith.streaming.incremental import load_rating_chunks
-from tests.support import rows, settings, table
+from reelsmith.streaming.runner import StreamOptions
+from tests.support import rows, table
 
 DAY = 86_400
 
@@ -32,10 +33,10 @@ def feed(spark, tmp_path, target):
     """Runs ``job`` on a first batch, lets it crash on a second, and restarts it."""
 
     def run(source: str, first: list, second: list, job) -> None:
-        inbox, checkpoint = str(tmp_path / "inbox"), str(tmp_path / "checkpoint")
+        inbox, options = str(tmp_path / "inbox"), StreamOptions(str(tmp_path / "checkpoint"), state_partitions=2)
 
         def start(into: ParquetTarget) -> None:
-            job(spark.readStream.schema(SCHEMAS[source]).parquet(inbox), into, checkpoint).awaitTermination()
+            job(spark.readStream.schema(SCHEMAS[source]).parquet(inbox), into, options).awaitTermination()
 
         table(spark, source, first).write.parquet(inbox)
         start(target)
@@ -44,10 +45,9 @@ def feed(spark, tmp_path, target):
             start(CrashingTarget(spark, target.root))
         start(target)
 
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        before = spark.conf.getAll
-        yield run
-        assert spark.conf.getAll == before
+    before = spark.conf.getAll
+    yield run
+    assert spark.conf.getAll == before
 
 
 def test_counts_cover_exactly_the_catalog_and_no_batch_twice(spark, feed, target):
@@ -56,7 +56,7 @@ def test_counts_cover_exactly_the_catalog_and_no_batch_twice(spark, feed, target
         "ratings",
         [(7, 1, 0.5, 1), (7, 1, 0.5, 1), (None, 1, 0.5, 1), (7, 9, 5.0, 1)],
         [(8, 1, 0.5, None), (8, 1, 5.0, 1), (8, 2, 7.0, 1)],
-        lambda stream, into, checkpoint: ratings.count_catalog_ratings(stream, catalog, into, checkpoint),
+        lambda stream, into, options: ratings.count_catalog_ratings(stream, catalog, into, options),
     )
     counts = ratings.rating_counts_table(target).read()
     assert rows(counts.select("kaggle_id", "rating_0_5", "rating_5_0")) == [(1, 3, 1), (2, 0, 0)]

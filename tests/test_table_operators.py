@@ -22,7 +22,8 @@ def test_negated_filters_report_nulls(spark):
 
 
 def test_bounds_are_strict_and_accept_date_text(spark):
-    df = table(spark, "day date, n int", [(date(1996, 1, 1), 1), (date(1996, 1, 2), 1), (date(1997, 1, 1), 2), (None, 1)])
+    days = [(date(1996, 1, 1), 1), (date(1996, 1, 2), 1), (date(1997, 1, 1), 2), (None, 1)]
+    df = table(spark, "day date, n int", days)
     assert rows(filters.filter_bounds(df, {"day": "1996-01-01"}, {"n": 2})) == [(date(1996, 1, 2), 1)]
 
 
@@ -42,7 +43,7 @@ def test_an_unknown_column_is_an_error(spark, operation):
 
 
 def test_a_column_that_is_exactly_nine_tenths_null_is_dropped(spark):
-    df = spark.range(10).selectExpr("IF(id < 2, id, NULL) AS two", "IF(id < 1, id, NULL) AS one", "double('NaN') AS nan")
+    df = spark.range(10).selectExpr("IF(id < 2, 1, NULL) AS two", "IF(id < 1, 1, NULL) AS one", "double('NaN') AS nan")
     assert columns.drop_sparse_columns(df).columns == ["two"]
     assert columns.drop_sparse_columns(df, keep=["one"]).columns == ["two", "one"]
     assert columns.drop_sparse_columns(df.limit(0)).columns == []

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from reelsmith import scratch
+from reelsmith.session import settings
 from reelsmith.sources.jdbc import SETTINGS_PREFIX, JdbcTarget
 from reelsmith.sources.keyed import KeyedTable
 from reelsmith.sources.parquet import ParquetTarget
 from reelsmith.sources.targets import TableExistsError
-from tests.support import rows, settings, table
+from tests.support import rows, table
 
 
 @pytest.fixture(params=["parquet", "jdbc"])
@@ -68,7 +69,8 @@ def test_the_current_version_is_plain_parquet(spark, target):
 def test_the_database_keeps_long_text_and_stores_arrays_as_json(spark):
     text = "𠇁 é " * 30_000
     database = JdbcTarget.embedded(spark)
-    database.replace("t", table(spark, "k long, text string, names array<string>", [(1, text, ['a"b']), (None, None, None)]))
+    films = [(1, text, ['a"b']), (None, None, None)]
+    database.replace("t", table(spark, "k long, text string, names array<string>", films))
     assert rows(database.read("t", split_on="k")) == [(None, None, None), (1, text, '["a\\"b"]')]
 
 
@@ -97,14 +99,14 @@ def test_the_database_connection_comes_from_the_settings(spark):
         JdbcTarget(spark, database.url, chunk_rows=1_000_001)
 
 
-@pytest.mark.parametrize("min_fold_bytes, n_versions", [(10**9, 1), (10 << 20, 2), (0, 5)])
-def test_a_keyed_table_keeps_the_winner_in_any_order_of_merges(spark, target, min_fold_bytes, n_versions):
-    keyed = KeyedTable(target, "t", ["k"], [F.desc("at")], min_fold_bytes=min_fold_bytes)
+@pytest.mark.parametrize("limits", [{}, {"min_fold_bytes": 0}, {"max_change_loads": 2}])
+def test_a_keyed_table_keeps_the_winner_in_any_order_of_merges(spark, target, limits):
+    keyed = KeyedTable(target, "t", ["k"], [F.desc("at")], **limits)
     batches = [[("a", 5), ("a", 1), (None, 1), ("z", 1)], [("a", 3), ("b", 1)], [(None, 2)], [("a", 3), ("b", 1)], []]
     for batch in batches:
         keyed.merge(table(spark, "k string, at int", batch))
     assert rows(keyed.read()) == [(None, 2), ("a", 5), ("b", 1), ("z", 1)]
-    assert target.version("t") == n_versions
+    assert (target.version("t") > 1) == bool(limits)
 
 
 def test_scratch_tables_lie_in_the_shared_folder(spark):

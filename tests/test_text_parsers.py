@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from reelsmith.functions import casts, dates, money, patterns
 from reelsmith.plans.infoboxes import PARSERS, extract_id
-from tests.support import evaluate, settings
+from reelsmith.session import settings
+from tests.support import evaluate
 
 
 @pytest.fixture(params=["true", "false"], ids=["ansi", "lenient"])
