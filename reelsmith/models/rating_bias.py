@@ -19,7 +19,7 @@ from reelsmith.models.evaluation import START_OF_2018, HeldOutError, report_erro
 from reelsmith.operators.joins import SaltedKey, left_lookup
 from reelsmith.operators.partitions import partitions_for
 from reelsmith.plans.ratings import HIGHEST_SCORE, LOWEST_SCORE, is_scored
-from reelsmith.scratch import materialize, materialize_counted, materialize_measured
+from reelsmith.scratch import materialize, materialize_measured
 
 # An offset is pulled towards 0 as if this many more ratings had been exactly average.
 DAMPING = 5
@@ -32,7 +32,7 @@ _USER, _FILM = "user_id", "movie_id"
 
 @dataclass(frozen=True)
 class BiasModel:
-    """``films`` and ``users`` each hold their key, ``n_ratings``, the sum ``points`` and the ``offset``."""
+    """``films`` and ``users`` hold an ``offset`` per key; ``films`` also ``n_ratings`` and ``mean_rating``."""
 
     mean: float
     films: DataFrame
@@ -65,9 +65,9 @@ class _Layout:
 
 
 @contextmanager
-def _laid_out(pairs: DataFrame, key: str, other: str, n_partitions: int) -> Iterator[_Layout]:
-    salted = SaltedKey.measure(pairs, key, n_partitions)
-    spread = salted.spread(pairs, by=other).repartition(n_partitions, *salted.columns)
+def _laid_out(scores: DataFrame, key: str, n_partitions: int) -> Iterator[_Layout]:
+    salted = SaltedKey.measure(scores, key, n_partitions)
+    spread = salted.spread(scores).repartition(n_partitions, *salted.columns)
     rows = spread.sortWithinPartitions(*salted.columns).persist()
     try:
         yield _Layout(salted, n_partitions, rows)
@@ -83,34 +83,32 @@ def fit_biases(
     While the films are few enough to broadcast, the ratings stay where they are for the whole fit.
     Beyond that they are also kept by film, and a sweep shuffles partial sums between the two layouts.
     """
-    pairs, (n_pairs, mean) = materialize_measured(
-        ratings.groupBy(_USER, _FILM).agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("points")),
-        F.struct(F.count("*"), F.sum("points") / F.sum("n_ratings")),
-        "rated-pairs",
+    scores = ratings.select(_USER, _FILM, "rating")
+    n_ratings, mean_rating = F.count("*").alias("n_ratings"), F.avg("rating").alias("mean_rating")
+    plain, (n_films, n_scores, mean) = materialize_measured(
+        scores.groupBy(_FILM).agg(n_ratings, mean_rating),
+        F.expr("struct(count(*), coalesce(sum(n_ratings), 0), sum(n_ratings * mean_rating) / sum(n_ratings))"),
+        "films",
     )
     if mean is None:
         mean = (LOWEST_SCORE + HIGHEST_SCORE) / 2
-    unexplained = F.sum(F.col("points") - F.col("n_ratings") * (mean + F.col("offset")))
-    summary = [
-        F.sum("n_ratings").alias("n_ratings"),
-        F.sum("points").alias("points"),
-        (unexplained / (F.sum("n_ratings") + damping)).alias("offset"),
-    ]
-
-    films, n_films = materialize_counted(pairs.withColumn("offset", F.lit(0.0)).groupBy(_FILM).agg(*summary), "films")
-    n_partitions = partitions_for(pairs, n_pairs)
+    refitted = (F.sum(F.col("rating") - mean - F.col("offset")) / (F.count("*") + damping)).alias("offset")
+    n_partitions = partitions_for(scores, n_scores)
 
     with ExitStack() as layouts:
-        by_user = layouts.enter_context(_laid_out(pairs, _USER, _FILM, n_partitions))
+        by_user = layouts.enter_context(_laid_out(scores, _USER, n_partitions))
         if n_films <= max_broadcast_films:
             with_film_offsets = partial(by_user.with_few_offsets, _FILM)
         else:
-            with_film_offsets = layouts.enter_context(_laid_out(pairs, _FILM, _USER, n_partitions)).with_offsets
+            with_film_offsets = layouts.enter_context(_laid_out(scores, _FILM, n_partitions)).with_offsets
 
-        users = with_film_offsets(films).groupBy(_USER).agg(*summary)
+        # All user offsets start at 0, so the first film offsets follow from the plain means.
+        weight = F.col("n_ratings") / (F.col("n_ratings") + damping)
+        films = plain.withColumn("offset", (F.col("mean_rating") - mean) * weight)
+        users = with_film_offsets(films).groupBy(_USER).agg(refitted)
         for _ in range(sweeps - 1):
-            films = materialize(by_user.with_offsets(users).groupBy(_FILM).agg(*summary), "films")
-            users = with_film_offsets(films).groupBy(_USER).agg(*summary)
+            films = materialize(by_user.with_offsets(users).groupBy(_FILM).agg(n_ratings, mean_rating, refitted))
+            users = with_film_offsets(films).groupBy(_USER).agg(refitted)
         return BiasModel(mean, films, materialize(users, "users"))
 
 
@@ -118,7 +116,7 @@ def rater_adjusted_scores(ratings: DataFrame, sweeps: int = 10) -> DataFrame:
     """Each film's plain mean beside the score it would get from raters of average generosity."""
     model = fit_biases(ratings.where(is_scored()), sweeps)
     adjusted = (model.mean + F.col("offset")).alias("adjusted_score")
-    return model.films.select(_FILM, "n_ratings", F.expr("points / n_ratings AS mean_rating"), adjusted)
+    return model.films.select(_FILM, "n_ratings", "mean_rating", adjusted)
 
 
 def predict_later_ratings(

@@ -79,9 +79,13 @@ class SaltedKey:
     def _n_parts(self) -> Column:
         return F.coalesce(literal_map(self.parts)[named(self.key)], F.lit(1))
 
-    def spread(self, df: DataFrame, by: str) -> DataFrame:
-        """Deal the rows of each hot value out to its parts, by the hash of column ``by``."""
-        return df.withColumn(SALT, F.pmod(F.hash(named(by)), self._n_parts())) if self.parts else df
+    def spread(self, df: DataFrame) -> DataFrame:
+        """Deal the rows of each hot value out to its parts.
+
+        A row's part follows from its content and its partition, so equal rows spread too and a retry agrees.
+        """
+        scatter = F.xxhash64(F.spark_partition_id(), *map(named, df.columns))
+        return df.withColumn(SALT, F.pmod(scatter, self._n_parts()).cast("int")) if self.parts else df
 
     def replicate(self, df: DataFrame) -> DataFrame:
         """Repeat the row of each hot value once for each of its parts."""

@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsmith.functions.basics import literal_map, named
 from reelsmith.scratch import materialize
 
 
+def _first_exceeded(value: Column, limits: Column) -> Column:
+    """The place, from 1, of the first pair of mean and reach that ``value`` lies beyond; 0 if there is none."""
+    beyond = F.transform(limits, lambda limit: F.abs(value - limit[0]) > limit[1])
+    return F.coalesce(F.array_position(beyond, True).cast("int"), F.lit(0))
+
+
 def clip_outliers(
     df: DataFrame, col: str, group: str, groups: Sequence[str], sigmas: float = 4.0, max_passes: int = 10
 ) -> DataFrame:
@@ -22,17 +29,19 @@ def clip_outliers(
     """
     rows = materialize(df.where(named(group).isin(*groups)), "clipped")
     value = named(col)
-    pass_no = F.lit(None).cast("int")
-    for number in range(1, max_passes + 1):
-        remaining = rows.where(pass_no.isNull()).groupBy(named(group))
+    limits: dict[str, list[list[float]]] = defaultdict(list)
+    pass_no = F.lit(0)
+    for _ in range(max_passes):
+        remaining = rows.where(pass_no == 0).groupBy(named(group))
         spreads = remaining.agg(F.avg(value), F.stddev_pop(value) * sigmas, F.min(value), F.max(value))
-        limits = {
+        clipping = {
             name: [mean, reach]
             for name, mean, reach, low, high in spreads.collect()
             if low < high and max(high - mean, mean - low) > reach
         }
-        if not limits:
+        if not clipping:
             break
-        limit = literal_map(limits)[named(group)]
-        pass_no = F.coalesce(pass_no, F.when(F.abs(value - limit[0]) > limit[1], number))
-    return rows.withColumn("pass_no", pass_no).where(F.col("pass_no").isNotNull())
+        for name, limit in clipping.items():
+            limits[name].append(limit)
+        pass_no = _first_exceeded(value, literal_map(limits)[named(group)])
+    return rows.withColumn("pass_no", pass_no).where("pass_no > 0")

@@ -38,7 +38,7 @@ def scan_file_texts(spark: SparkSession, path: str) -> DataFrame:
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line: its file's path as ``file_id``, ``line_no`` from 1, and ``line_text``.
 
-    A large file is read in splits. A first pass counts each split's lines, which fixes where its numbers start.
+    A large file is read in splits, and the lines in its earlier splits fix where a split's numbers start.
     """
     split = ["file_id", "split_start"]
     lines = spark.read.text(path).selectExpr(
@@ -47,7 +47,7 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS serial",
         "value AS line_text",
     )
-    # Serial numbers depend on how splits are packed into tasks, so both passes must see the same ones.
+    # Serial numbers depend on how splits are packed into tasks, so they are stored before they are used.
     lines = materialize(lines, "lines")
     sizes = lines.groupBy(*split).agg(F.min("serial").alias("first_serial"), F.count("*").alias("n_lines"))
     starts = with_totals_before(sizes, ["split_start"], {"lines_before": F.col("n_lines")}, ["file_id"])
@@ -66,9 +66,13 @@ def scan_json_records(spark: SparkSession, path: str) -> DataFrame:
     to occupy the cluster, their records are dealt out before they are parsed.
     """
     files = scan_file_texts(spark, path)
+    n_files = len(files.inputFiles())
+    # Spark lists a file of no bytes but gives no row for it, so a failed transfer would pass for no films.
+    if spark.read.format("binaryFile").load(path).count() < n_files:
+        raise ValueError(f"not a well-formed JSON array: an empty file in {path}")
     elements = _or_fail(split_json_array(F.col("file_text")), "not a well-formed JSON array")
     objects = files.select("file_id", F.posexplode(elements).alias("item_no", "text")).dropna(subset="text")
-    if len(files.inputFiles()) < spark.sparkContext.defaultParallelism:
+    if n_files < spark.sparkContext.defaultParallelism:
         objects = objects.repartition("file_id", "item_no")
     return parse_records(objects, "text").select(F.struct("file_id", "item_no").alias("record_pos"), RECORD)
 

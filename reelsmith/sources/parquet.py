@@ -15,6 +15,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelsmith.scratch import hadoop_path, scratch_path
 from reelsmith.sources.targets import Target
@@ -25,6 +26,7 @@ _FIRST_LOAD = "base"
 class Load(NamedTuple):
     """One complete write."""
 
+    table: str
     version: int
     folder: str
 
@@ -41,6 +43,7 @@ class ParquetTarget(Target):
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._schemas: dict[tuple[str, int], StructType] = {}
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> ParquetTarget:
@@ -51,7 +54,7 @@ class ParquetTarget(Target):
         pattern = f"{_literal(f'{self.root}/{table}')}/version={version}/load={load_pattern}/_SUCCESS"
         file_system, markers = hadoop_path(self.spark, pattern)
         folders = (status.getPath().getParent().toString() for status in file_system.globStatus(markers) or ())
-        return sorted(Load(int(folder.split("/")[-2].removeprefix("version=")), folder) for folder in folders)
+        return sorted(Load(table, int(folder.split("/")[-2].removeprefix("version=")), folder) for folder in folders)
 
     def version(self, table: str) -> int:
         """The table's current version, counted from 1; 0 if there is no such table."""
@@ -68,8 +71,17 @@ class ParquetTarget(Target):
             raise FileNotFoundError(f"no table {table} in {self.root}")
         return loads
 
+    def _schema(self, table: str, version: int) -> StructType:
+        """A version's schema is that of its first load and never changes, so it is looked up once."""
+        if (table, version) not in self._schemas:
+            first = self._find(table, f"{_FIRST_LOAD}~*", version)[0]
+            self._schemas[table, version] = self.spark.read.parquet(_literal(first.folder)).schema
+        return self._schemas[table, version]
+
     def read_loads(self, loads: list[Load]) -> DataFrame:
-        return self.spark.read.parquet(*(_literal(load.folder) for load in loads))
+        """The rows of some loads of one version."""
+        reader = self.spark.read.schema(self._schema(loads[0].table, loads[0].version))
+        return reader.parquet(*(_literal(load.folder) for load in loads))
 
     def size_in_bytes(self, folder: str) -> int:
         file_system, location = hadoop_path(self.spark, folder)
@@ -85,6 +97,7 @@ class ParquetTarget(Target):
         written = Observation()
         folder = f"{self.root}/{table}/version={version}/load={label}~{uuid4().hex[:12]}"
         df.observe(written, F.count("*").alias("n_rows")).write.parquet(folder)
+        self._schemas[table, version] = df.schema
         return written.get["n_rows"]
 
     def replace(self, table: str, df: DataFrame) -> int:
@@ -92,6 +105,8 @@ class ParquetTarget(Target):
 
     def append(self, table: str, df: DataFrame, load_id: str | None = None) -> int:
         version = self.version(table)
+        if version and (columns := self._schema(table, version).simpleString()) != df.schema.simpleString():
+            raise ValueError(f"table {table} holds {columns}, not {df.schema.simpleString()}")
         label = "added" if version else _FIRST_LOAD
         if load_id is not None:
             tag = quote(load_id, safe="").replace("~", "%7E")

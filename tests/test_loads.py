@@ -95,6 +95,8 @@ def test_a_first_load_screens_indexes_and_cannot_be_repeated(spark, paths, targe
     "stage, damage",
     [
         ("read infoboxes", lambda folder: (folder / "pages.json").write_text(json.dumps(PAGES)[:-9])),
+        ("read infoboxes", lambda folder: (folder / "pages.json").write_text("")),
+        ("read metadata", lambda folder: (folder / "films.csv").write_text("")),
         ("read metadata", lambda folder: write_metadata(folder / "films.csv", ["id", "adult"])),
         ("read ratings", lambda folder: (folder / "scores.csv").write_text("\n".join([*RATINGS, "1,2,good,4"]))),
         ("read ratings", lambda folder: (folder / "scores.csv").write_text("\n".join([*RATINGS, "1,2"]))),

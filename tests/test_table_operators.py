@@ -89,7 +89,7 @@ def test_a_salted_join_spreads_the_hot_key_and_gives_the_plain_result(spark):
     many = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS k")
     one = spark.range(3000).selectExpr("id AS k", "-id AS v")
     salted = joins.SaltedKey.measure(many, "k", n_partitions=8)
-    spread = salted.spread(many, by="id")
+    spread = salted.spread(many)
     assert list(salted.parts) == [0]
     assert spread.groupBy(salted.columns).count().agg(F.max("count")).first()[0] < 3000 / 8
     assert rows(spread.join(salted.replicate(one), salted.columns).drop(joins.SALT)) == rows(many.join(one, "k"))

@@ -53,6 +53,13 @@ def test_append_creates_and_then_adds(spark, any_target):
     assert rows(any_target.read("t")) == [(0,), (0,), (1,), (1,)]
 
 
+def test_rows_of_another_shape_are_not_appended(spark, any_target):
+    any_target.create("t", spark.range(1))
+    with pytest.raises(Exception, match="extra"):
+        any_target.append("t", spark.range(1).selectExpr("id", "id AS extra"))
+    assert rows(any_target.read("t")) == [(0,)]
+
+
 def test_a_replayed_load_is_stored_once(spark, any_target):
     for load_id in ["a~1", "a~1", "1", "*/x", "1"]:
         assert any_target.append("t", spark.range(2), load_id) == 2
@@ -64,6 +71,7 @@ def test_the_current_version_is_plain_parquet(spark, target):
     target.replace("t", spark.range(2))
     target.append("t", spark.range(1))
     assert rows(spark.read.parquet(target.location("t")).select("id")) == [(0,), (0,), (1,)]
+    assert rows(ParquetTarget(spark, target.root).read("t")) == [(0,), (0,), (1,)]
 
 
 def test_the_database_keeps_long_text_and_stores_arrays_as_json(spark):
