@@ -3,13 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
-from functools import reduce
+from functools import cache, reduce, wraps
 from operator import and_, or_
-from typing import Any
+from typing import Any, TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Reuse the expressions that ``build`` returns, for as long as the JVM that holds them lives.
+
+    Every node of an expression costs a call into the JVM, which adds up to seconds for wide projections.
+    """
+    per_jvm = cache(lambda _gateway, *args: build(*args))
+    return wraps(build)(lambda *args: per_jvm(SparkContext._gateway, *args))
+
 
 def quoted(name: str) -> str:
     """``name`` as an SQL identifier."""

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelsmith.functions.basics import let
+from reelsmith.functions.basics import built_once, let
 
 # The texts by which spreadsheets and CSV exports say "no value".
 MISSING_MARKERS = (
@@ -22,7 +20,7 @@ _DECIMAL_TEXT = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
 _JAVA_NUMBER_SUFFIX = r"[\d.][dDfF]\s*\z"
 
 
-@cache
+@built_once
 def _markers() -> Column:
     return F.lit(list(MISSING_MARKERS))
 
@@ -80,5 +78,8 @@ def cast_strict(text: Column, dtype: str, label: str = "value") -> Column:
     converted = text.try_cast(dtype)
     if dtype in ("double", "float"):
         converted = F.when(~text.rlike(_JAVA_NUMBER_SUFFIX), converted)
+    elif dtype in ("bigint", "int"):
+        # Exports write the integers of a column that has gaps as "12.0".
+        converted = F.coalesce(converted, F.regexp_replace(text, r"\.0*\z", "").try_cast(dtype))
     refusal = F.raise_error(F.concat(F.lit(f"{label} is no {dtype}: "), text))
     return F.coalesce(converted, F.when(null_if_missing(text).isNotNull(), refusal))

@@ -4,13 +4,12 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
-from functools import cache
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsmith.functions.basics import any_of, labelled_rows, named
+from reelsmith.functions.basics import any_of, built_once, labelled_rows, named
 from reelsmith.functions.casts import coerce_integer, coerce_numeric, coerce_whole, is_missing_marker
 from reelsmith.functions.dates import parse_iso_date
 
@@ -35,7 +34,7 @@ class Conversion(NamedTuple):
 CONVERSION_SCHEMA = "column_name string, n_values long, n_failed long, first_failed string, result_type string"
 
 
-@cache
+@built_once
 def _converts() -> Column:
     """Whether column ``text`` converts to the kind named in column ``kind``."""
     return any_of((F.col("kind") == kind) & convert(F.col("text")).isNotNull() for kind, convert in CONVERTERS.items())

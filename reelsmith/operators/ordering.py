@@ -43,6 +43,7 @@ def with_row_index(df: DataFrame, order_by: Sequence[Column | str], name: str =
         ),
         "ranges",
     )
+    # One number per range is all that leaves the cluster.
     sizes = dict(numbered.groupBy(_RANGE).count().collect())
     starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
     start = F.lit(list(starts))[F.col(_RANGE)]

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
-from functools import cache
 from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from reelsmith.functions import basics
-from reelsmith.functions.basics import fenced, let, named
+from reelsmith.functions.basics import built_once, fenced, let, named
 from reelsmith.functions.cells import cell_kind
 from reelsmith.functions.json_text import parse_json_object
 from reelsmith.operators.grouping import distinct_values
@@ -24,7 +23,7 @@ from reelsmith.operators.grouping import distinct_values
 RECORD = "record"
 
 
-@cache
+@built_once
 def _parsed(col: str) -> Column:
     return parse_json_object(named(col))
 

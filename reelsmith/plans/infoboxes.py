@@ -1,17 +1,18 @@
 """From ragged infobox records to one typed row per film.
 
 All functions take records: a ``record`` map and a ``record_pos`` of any orderable type that gives
-the order of the crawl. The column lists are built once per process, as they never change.
+the order of the crawl.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache, partial
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsmith.functions.basics import built_once
 from reelsmith.functions.cells import as_list, as_string, cell_kind, flatten_text
 from reelsmith.functions.dates import extract_date, parse_minutes, parse_mixed_date
 from reelsmith.functions.money import find_dollars
@@ -37,13 +38,15 @@ def cell_of(field: str) -> Column:
     return field_cell(F.col(RECORD), field, SYNONYMS)
 
 
-@cache
+@built_once
 def string_of(field: str) -> Column:
+    """A field's cell if it is a string, under the field's name."""
     return as_string(cell_of(field)).alias(field)
 
 
-@cache
+@built_once
 def text_of(field: str) -> Column:
+    """A field's string-or-list cell as flat text."""
     return flatten_text(cell_of(field))
 
 
@@ -100,7 +103,7 @@ def alternate_titles(records: DataFrame) -> DataFrame:
     return entries.select("record_pos", "alt_key", as_list(F.col("cell")).alias("titles"))
 
 
-@cache
+@built_once
 def _parsed(col: str) -> Column:
     return PARSERS[col](F.col(col))
 
@@ -112,7 +115,7 @@ def with_parsed_fields(records: DataFrame, *cols: str) -> DataFrame:
     return texts.withColumns({col: _parsed(col) for col in cols})
 
 
-@cache
+@built_once
 def _film_columns() -> list[Column | str]:
     strings = [string_of(field) for field in ("url", "title", vocabulary.LINK_KEY)]
     lists = [as_list(cell_of(field)).alias(col) for col, field in LIST_FIELDS.items()]

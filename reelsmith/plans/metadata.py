@@ -6,11 +6,10 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsmith.functions.basics import built_once
 from reelsmith.functions.casts import coerce_integer, coerce_numeric, flag_to_boolean, null_if_missing
 from reelsmith.functions.dates import parse_iso_date
 from reelsmith.operators.conversion import (
@@ -61,7 +60,7 @@ def _kinds_to_convert(metadata: DataFrame) -> dict[str, Kind]:
     return {col: FIELD_KINDS[col] for col in _text_fields(metadata) if col in FIELD_KINDS}
 
 
-@cache
+@built_once
 def _converted(field: str) -> Column:
     if field == "video":
         return flag_to_boolean(F.col(field))

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from reelsmith.functions.basics import labelled_rows
 from reelsmith.functions.csv_text import csv_fields
 from reelsmith.operators.ordering import with_totals_before
-from reelsmith.operators.profile import stack_tables, value_counts
-from reelsmith.plans.metadata import listed_rows
+from reelsmith.operators.profile import stack_tables
+from reelsmith.plans.metadata import is_listed
 from reelsmith.plans.rating_files import line_counts
 from reelsmith.plans.ratings import SCORES, has_ids, is_timed
 from reelsmith.sources import delivery
@@ -21,11 +21,9 @@ def flag_counts(metadata: DataFrame) -> DataFrame:
 
     Broken records put free text into the flags, so there may be any number of values to rank.
     """
-    counted = {"adult": metadata, "video": listed_rows(metadata)}
-    counts = stack_tables(
-        {col: value_counts(rows, col).withColumnRenamed(col, "flag_value") for col, rows in counted.items()},
-        "column_name",
-    )
+    flags = {"adult": ["adult"], "video": [F.when(is_listed(), F.col("video"))]}
+    values = metadata.select(labelled_rows("column_name", ["flag_value"], flags)).dropna()
+    counts = values.groupBy("column_name", "flag_value").agg(F.count("*").alias("n_rows"))
     ranked = with_totals_before(counts, [F.desc("n_rows"), "flag_value"], {"place": F.lit(1)}, ["column_name"])
     return ranked.withColumn("place", F.col("place") + 1)
 

@@ -7,6 +7,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from reelsmith import cli
 from reelsmith.plans import upserts
 from reelsmith.plans.loads import REJECTED_RATING_LINES, LoadError
 from reelsmith.sources.jdbc import JdbcTarget
@@ -76,6 +77,20 @@ def test_a_late_rating_counts_towards_its_own_day(feed, target):
     ]
 
 
+def test_a_job_with_an_interval_keeps_running(spark, tmp_path, target):
+    inbox = str(tmp_path / "inbox")
+    table(spark, "ratings", []).write.parquet(inbox)
+    stream = spark.readStream.schema(SCHEMAS["ratings"]).parquet(inbox)
+    query = ratings.monitor_daily_ratings(stream, target, StreamOptions(str(tmp_path / "checkpoint"), "0.1 seconds", 1))
+    try:
+        for n_rows in (1, 2):
+            table(spark, "ratings", [(1, 1, 4.0, 1)]).write.parquet(inbox, mode="append")
+            query.processAllAvailable()
+            assert ratings.daily_ratings_table(target).read().first().n_rows == n_rows
+    finally:
+        query.stop()
+
+
 def test_repeats_are_recognized_after_a_restart(feed, target):
     feed(
         "rating_lines",
@@ -163,6 +178,7 @@ def test_a_chunked_load_stops_at_a_faulty_file_and_resumes_once_it_is_mended(spa
 
 def test_a_new_checkpoint_is_a_new_load(spark, tmp_path, target, deliver):
     deliver(1, "1,1,1,1")
-    for checkpoint in ("one", "two"):
-        load_rating_chunks(spark, str(tmp_path / "inbox"), target, str(tmp_path / checkpoint))
+    command = ["load-ratings", "--source", str(tmp_path / "inbox"), "--target", target.root]
+    for checkpoint in ("one", "one", "two"):
+        assert cli.main([*command, "--checkpoint", str(tmp_path / checkpoint)]) == 0
     assert target.read("ratings").count() == 2

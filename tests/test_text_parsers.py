@@ -157,7 +157,7 @@ def test_flags(check):
 
 
 def test_strict_cast_lets_only_missing_values_pass(spark, check):
-    check(partial(casts.cast_strict, dtype="bigint"), {"12": 12, "NA": None, None: None})
+    check(partial(casts.cast_strict, dtype="bigint"), {"12": 12, "12.0": 12, "NA": None, None: None})
     for dtype, junk in (("bigint", "1.5"), ("double", "12d")):
         with pytest.raises(SparkRuntimeException, match=f"budget is no {dtype}: {junk}"):
             evaluate(spark, partial(casts.cast_strict, dtype=dtype, label="budget"), [junk])
