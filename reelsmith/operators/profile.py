@@ -43,12 +43,20 @@ def row_counts(stages: Mapping[str, DataFrame]) -> DataFrame:
     return stack_tables({name: df.agg(F.count("*").alias("n_rows")) for name, df in stages.items()}, "stage")
 
 
+def _per_column(df: DataFrame, **figures: Iterable[Column]) -> DataFrame:
+    """``column_name``, the table's ``n_rows``, and the named ``figures``, each given as one aggregate per column."""
+    totals = df.agg(
+        F.count("*").alias("n_rows"),
+        F.lit(df.columns).alias("column_name"),
+        *(F.array(*aggregates).alias(name) for name, aggregates in figures.items()),
+    )
+    return totals.select(F.inline(F.arrays_zip("column_name", *figures)), "n_rows")
+
+
 def null_counts(df: DataFrame) -> DataFrame:
     """``column_name``, ``n_filled`` and ``n_null`` for every column."""
-    filled = F.array(*(F.count_if(is_filled(df, col)) for col in df.columns))
-    totals = df.agg(F.count("*").alias("n_rows"), F.map_from_arrays(F.lit(df.columns), filled).alias("filled"))
-    by_column = totals.select(F.explode("filled").alias("column_name", "n_filled"), "n_rows")
-    return by_column.selectExpr("column_name", "n_filled", "n_rows - n_filled AS n_null")
+    counts = _per_column(df, n_filled=(F.count_if(is_filled(df, col)) for col in df.columns))
+    return counts.selectExpr("column_name", "n_filled", "n_rows - n_filled AS n_null")
 
 
 def schema_profile(df: DataFrame) -> DataFrame:
@@ -86,20 +94,14 @@ def constant_columns(df: DataFrame) -> DataFrame:
     A column is constant if it has exactly one distinct value, null counting as a value. Comparing
     the extremes shows that without shuffling any values.
     """
-    n_rows = F.count("*")
-    findings = []
-    for col in df.columns:
-        value = _comparable(df, col)
-        n_null = n_rows - F.count(value)
-        one_value = (n_null == n_rows) | ((n_null == 0) & (F.min(value) == F.max(value)))
-        findings.append(
-            F.struct(
-                F.lit(col).alias("column_name"),
-                ((n_rows > 0) & one_value).alias("is_constant"),
-                n_null.alias("n_null"),
-            )
-        )
-    return df.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    values = [_comparable(df, col) for col in df.columns]
+    return _per_column(
+        df, n_filled=map(F.count, values), one_value=(F.min(value) == F.max(value) for value in values)
+    ).selectExpr(
+        "column_name",
+        "n_rows > 0 AND (n_filled = 0 OR (n_filled = n_rows AND one_value)) AS is_constant",
+        "n_rows - n_filled AS n_null",
+    )
 
 
 def pattern_coverage(df: DataFrame, patterns: Mapping[str, Mapping[str, str]]) -> DataFrame:

@@ -62,7 +62,7 @@ def store_wide_table(records: DataFrame, target: Target) -> DataFrame:
     n_rows = target.replace(WIDE_INFOBOXES, records_to_table(records, keys, as_json=True))
 
     wide = target.read(WIDE_INFOBOXES)
-    names = [col for col in wide.columns if col not in records.columns]
+    names = wide.columns[len(wide.columns) - len(keys) :]
     filled = ", ".join(f"{quoted(name)} IS NOT NULL" for name in names)
     usage = (
         wide.selectExpr("record_pos", f"posexplode(CAST(array({filled}) AS ARRAY<BOOLEAN>)) AS (place, filled)")

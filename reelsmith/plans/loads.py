@@ -105,6 +105,9 @@ def run_catalog_load(
     if options.rating_counts and sources.ratings is None:
         raise ValueError("counting ratings needs the ratings source")
     report = report or LoadReport()
+    if options.first_load:
+        with report.stage("check target"):
+            target.require_absent(MOVIES)
     with report.stage("build catalog"):
         catalog = build_catalog(sources.records, sources.metadata, options.drop_bad_matches)
         warn_of_lost_values(sources.metadata)

@@ -10,16 +10,12 @@ from reelsmith.plans import loads, rating_files, source_audit
 from reelsmith.plans.infoboxes import string_of
 from reelsmith.sources import delivery
 from reelsmith.sources.parquet import ParquetTarget
-from reelsmith.sources.tables import read_table
-
-
-def _delivery(spark: SparkSession, data_dir: str) -> delivery.Delivery:
-    return delivery.Delivery(*(read_table(spark, data_dir, name) for name in delivery.Delivery._fields))
+from reelsmith.sources.tables import read_for_parsing, read_table
 
 
 def read_infobox_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all readable JSON files, with their places. Unreadable files are quarantined."""
-    files = delivery.open_infobox_files(read_table(spark, data_dir, "infobox_files"))
+    files = delivery.open_infobox_files(read_for_parsing(spark, data_dir, "infobox_files"))
     ParquetTarget.in_scratch(spark).append(loads.REJECTED_INFOBOX_FILES, delivery.infobox_file_rejects(files))
     identity = [string_of(key) for key in ("url", "title", "imdb_link")]
     return delivery.infobox_file_records(files).select(
@@ -29,7 +25,8 @@ def read_infobox_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_metadata_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all metadata CSV files as text, whatever the order of each file's columns."""
-    return delivery.metadata_file_rows(delivery.open_metadata_files(read_table(spark, data_dir, "metadata_files")))
+    files = delivery.open_metadata_files(read_for_parsing(spark, data_dir, "metadata_files"))
+    return delivery.metadata_file_rows(files)
 
 
 def read_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,13 +38,13 @@ def read_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every delivered file: whether it can be loaded, its records and its damaged parts."""
-    return source_audit.validate_delivery(_delivery(spark, data_dir))
+    return source_audit.validate_delivery(delivery.read_delivery(spark, data_dir))
 
 
 def raw_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery from end to end, and return the stored films with their numbers of stored ratings."""
     target = ParquetTarget.in_scratch(spark)
-    loads.run_delivery_load(_delivery(spark, data_dir), target)
+    loads.run_delivery_load(delivery.read_delivery(spark, data_dir), target)
     movies = target.read(loads.MOVIES).selectExpr(
         "imdb_id", "kaggle_id", "title", "wikipedia_url", "runtime", "budget", "revenue", "release_date",
         "overview", "director", "writers",

@@ -8,7 +8,7 @@ from reelsmith.models import false_matches, key_synonyms, rating_bias, recommend
 from reelsmith.models.evaluation import START_OF_2018, split_by_time
 from reelsmith.plans.catalog import match_sources
 from reelsmith.plans.metadata import clean_metadata
-from reelsmith.sources import delivery
+from reelsmith.sources.delivery import read_delivered_records
 from reelsmith.sources.tables import read_film_sources, read_records, read_table
 
 
@@ -37,8 +37,7 @@ def estimate_missing_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_key_synonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The known fields that each new key of the later crawl most likely stands for."""
-    later = delivery.crawl_records(delivery.open_infobox_files(read_table(spark, data_dir, "infobox_files")))
-    return key_synonyms.suggest_key_synonyms(read_records(spark, data_dir), later)
+    return key_synonyms.suggest_key_synonyms(read_records(spark, data_dir), read_delivered_records(spark, data_dir))
 
 
 def score_false_matches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from reelsmith.operators.ordering import sample_rows
 from reelsmith.operators.profile import schema_profile, stack_tables
 from reelsmith.operators.sketches import approx_quartiles, frequent_values
 from reelsmith.plans import infobox_audit, metadata, source_audit
-from reelsmith.sources import delivery
+from reelsmith.sources.delivery import read_delivered_records
 from reelsmith.sources.tables import read_records, read_table, table_path
 
 SAMPLE_SIZE = 5
@@ -49,8 +49,7 @@ def synonym_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infobox_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of the later crawl against those of the current one; data under a new key goes unread."""
-    later = delivery.crawl_records(delivery.open_infobox_files(read_table(spark, data_dir, "infobox_files")))
-    return infobox_audit.key_drift(read_records(spark, data_dir), later)
+    return infobox_audit.key_drift(read_records(spark, data_dir), read_delivered_records(spark, data_dir))
 
 
 def approx_field_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelsmith.operators import columns, conversion, distributions, filters, grouping, joins, ordering, profile
 from reelsmith.plans import catalog, infoboxes, loads, metadata, rating_files, ratings, upserts
-from reelsmith.sources import delivery
+from reelsmith.sources.delivery import read_delivered_ratings
 from reelsmith.sources.parquet import ParquetTarget
 from reelsmith.sources.tables import RATING_TYPES, read_film_sources, read_records, read_sources, read_table
 
@@ -29,10 +29,6 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.match_sources(*read_film_sources(spark, data_dir))
 
 
-def _delivered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return delivery.rating_line_rows(delivery.open_rating_lines(read_table(spark, data_dir, "rating_lines")))
-
-
 def _rows_written(spark: SparkSession, report: loads.LoadReport) -> DataFrame:
     return profile.report_table(spark, report.writes, "table_name string, n_rows long")
 
@@ -215,7 +211,7 @@ def sample_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered ratings, numbered from 0 in the order of their files and lines."""
-    return ordering.with_row_index(_delivered_ratings(spark, data_dir), ["file_id", "line_no"])
+    return ordering.with_row_index(read_delivered_ratings(spark, data_dir), ["file_id", "line_no"])
 
 
 def sink_create(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,7 +234,7 @@ def sink_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the ratings and then the delivered ones to one table, and read it back."""
     target = ParquetTarget.in_scratch(spark)
     target.append(loads.RATINGS, read_table(spark, data_dir, "ratings"))
-    target.append(loads.RATINGS, _delivered_ratings(spark, data_dir).select(*RATING_TYPES))
+    target.append(loads.RATINGS, read_delivered_ratings(spark, data_dir).select(*RATING_TYPES))
     return target.read(loads.RATINGS)
 
 

@@ -16,7 +16,7 @@ from reelsmith.operators import columns, filters, profile, records
 from reelsmith.operators.records import RECORD
 from reelsmith.plans import infoboxes, metadata, vocabulary
 from reelsmith.plans.infoboxes import ALT_TITLES, cell_of
-from reelsmith.sources import delivery
+from reelsmith.sources.delivery import read_delivered_records
 from reelsmith.sources.tables import read_records, read_table
 
 _FULL_DATES = {"month_day_year": dates.DATE_FORMS[0], "year_month_day": dates.DATE_FORMS[1]}
@@ -164,8 +164,8 @@ def parse_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_infobox(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per film of the later crawl, with the file and the place that it comes from."""
-    files = delivery.open_infobox_files(read_table(spark, data_dir, "infobox_files"))
-    return infoboxes.clean_infobox(delivery.crawl_records(files)).select("record_pos.*", "*").drop("record_pos")
+    films = infoboxes.clean_infobox(read_delivered_records(spark, data_dir))
+    return films.select("record_pos.*", "*").drop("record_pos")
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsmith.functions.basics import all_of, fenced, holds
@@ -17,7 +17,7 @@ from reelsmith.functions.casts import is_missing_marker, null_if_missing
 from reelsmith.functions.csv_text import csv_fields, csv_records
 from reelsmith.functions.json_text import split_json_array
 from reelsmith.operators.records import RECORD, parse_records
-from reelsmith.sources.tables import METADATA_FIELDS, RATING_HEADER, RATING_TYPES
+from reelsmith.sources.tables import METADATA_FIELDS, RATING_HEADER, RATING_TYPES, read_for_parsing, read_table
 
 GOOD, BAD, SKIPPED = "good", "bad", "skipped"
 
@@ -109,7 +109,8 @@ def open_rating_lines(lines: DataFrame) -> DataFrame:
         .otherwise(BAD)
     )
     parsed = lines.withColumn("fields", F.split(unquoted, ",")).withColumns(values)
-    return parsed.select("*", fenced(status).alias("status")).drop("fields")
+    judged = parsed.withColumn("judged", fenced(F.struct(*RATING_TYPES, status.alias("status"))))
+    return judged.select(*lines.columns, "judged.*")
 
 
 def has_status(status: str) -> Column:
@@ -126,3 +127,22 @@ def rating_line_rejects(opened: DataFrame) -> DataFrame:
     complete = F.size(F.split("line_text", ",")) == len(RATING_TYPES)
     reason = F.when(complete, "malformed field").otherwise("wrong number of fields")
     return opened.where(has_status(BAD)).select("file_id", "line_no", "line_text", reason.alias("reason"))
+
+
+def read_delivery(spark: SparkSession, data_dir: str) -> Delivery:
+    """The delivery tables of a folder of source tables."""
+    return Delivery(
+        read_for_parsing(spark, data_dir, "infobox_files"),
+        read_for_parsing(spark, data_dir, "metadata_files"),
+        read_table(spark, data_dir, "rating_lines"),
+    )
+
+
+def read_delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`crawl_records` of table ``infobox_files``."""
+    return crawl_records(open_infobox_files(read_for_parsing(spark, data_dir, "infobox_files")))
+
+
+def read_delivered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The :func:`rating_line_rows` of table ``rating_lines``."""
+    return rating_line_rows(open_rating_lines(read_table(spark, data_dir, "rating_lines")))

@@ -89,7 +89,7 @@ class JdbcTarget(Target):
         # Without this, Derby leaves a log file in the working folder.
         system_properties = spark._jvm.java.lang.System.getProperties()
         system_properties.putIfAbsent("derby.stream.error.method", "java.io.Writer.nullWriter")
-        return cls(spark, f"jdbc:derby:memory:reelsmith-{uuid4().hex};create=true", max_connections=4)
+        return cls(spark, f"jdbc:derby:memory:reelsmith-{uuid4().hex};create=true", max_connections=2)
 
     def _options(self, table: str) -> Any:
         settings = self.spark._jvm.PythonUtils.toScalaMap(self.properties)

@@ -21,6 +21,7 @@ from reelsmith.scratch import hadoop_path, scratch_path
 from reelsmith.sources.targets import Target
 
 _FIRST_LOAD = "base"
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class Load(NamedTuple):
@@ -40,6 +41,8 @@ def _literal(path: str) -> str:
 
 
 class ParquetTarget(Target):
+    """The tables in the folder ``root``."""
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -96,7 +99,7 @@ class ParquetTarget(Target):
     def _write(self, table: str, df: DataFrame, version: int, label: str) -> int:
         written = Observation()
         folder = f"{self.root}/{table}/version={version}/load={label}~{uuid4().hex[:12]}"
-        df.observe(written, F.count("*").alias("n_rows")).write.parquet(folder)
+        df.observe(written, F.count("*").alias("n_rows")).write.option(_MARK_COMPLETE, True).parquet(folder)
         self._schemas[table, version] = df.schema
         return written.get["n_rows"]
 

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from reelsmith.operators.records import parse_records
+from reelsmith.scratch import hadoop_path
 
 # The fields of the metadata export, in its usual order.
 METADATA_FIELDS = (
@@ -32,6 +33,9 @@ SCHEMAS = {
     "rating_lines": "file_id bigint, line_no bigint, line_text string",
 }
 
+_BYTES_PER_ROW_GROUP = 128 << 20
+_MIN_BYTES_PER_TASK = 256 << 10
+
 
 class Sources(NamedTuple):
     """The inputs of a load: infobox records, raw metadata and, unless only the catalog is loaded, ratings."""
@@ -50,6 +54,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, for tables of long texts that cost far more to parse than to move.
+
+    A table stored in too few pieces to occupy the cluster is dealt out first. A large one never is.
+    """
+    table = read_table(spark, data_dir, name)
+    file_system, location = hadoop_path(spark, table_path(data_dir, name))
+    stored = file_system.getContentSummary(location)
+    n_pieces = max(stored.getFileCount(), stored.getLength() // _BYTES_PER_ROW_GROUP)
+    n_tasks = min(spark.sparkContext.defaultParallelism, stored.getLength() // _MIN_BYTES_PER_TASK)
+    return table.repartition(n_tasks, table.columns[0]) if n_tasks >= 2 * n_pieces > 0 else table
+
+
 def infobox_records(infoboxes: DataFrame) -> DataFrame:
     """``record_pos`` and the parsed ``record`` of a table or stream of infoboxes."""
     return parse_records(infoboxes, "infobox").drop("infobox")
@@ -57,7 +74,7 @@ def infobox_records(infoboxes: DataFrame) -> DataFrame:
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The :func:`infobox_records` of table ``infoboxes``."""
-    return infobox_records(read_table(spark, data_dir, "infoboxes"))
+    return infobox_records(read_for_parsing(spark, data_dir, "infoboxes"))
 
 
 def read_film_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -30,8 +30,11 @@ class Target(ABC):
     def append(self, table: str, df: DataFrame, load_id: str | None = None) -> int:
         """Add rows, creating the table if needed. However often a ``load_id`` is sent, it is stored once."""
 
-    def create(self, table: str, df: DataFrame) -> int:
-        """Write a new table; refuse if it exists."""
+    def require_absent(self, table: str) -> None:
         if self.exists(table):
             raise TableExistsError(f"table {table} already exists")
+
+    def create(self, table: str, df: DataFrame) -> int:
+        """Write a new table; refuse if it exists."""
+        self.require_absent(table)
         return self.replace(table, df)

@@ -64,7 +64,7 @@ RAW_INFOBOXES = [
     '[{"Director": "In a list", "imdb_link": "tt0000001"}]', '{"a": 1}, {"b": 2}',
     ' {"Director": "First", "Budget": "$1 million", "imdb_link": "tt0000098", "Director": "Last", "Budget": null} ',
     '{"Dir\\u0065ctor": null, "imdb_link": "tt0000099", "imdb_id": "own", "alt_titles": 1,'
-    ' "record_pos": 2, "": 3, "a.`b": 4}',
+    ' "record_pos": 2, "": 3, "a.`b": 4, "record": 5, "place": null, "filled": 6, "${x}": 7}',
 ]
 RATING_LINES = [
     None, "", " ", "userId,movieId,rating,timestamp", "userId,movieId,rating,timestamp ", ",,,", "NA,null,NaN,#N/A N/A",

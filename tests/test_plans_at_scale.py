@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from reelsmith.operators.grouping import dedupe_first
 from reelsmith.operators.joins import join_with_suffixes, left_lookup
+from reelsmith.plans.ratings import valid_ratings
 from reelsmith.queries import analytics, cleaning, deliveries, matching
 from reelsmith.session import settings
 from tests.support import plan_of
@@ -64,7 +65,7 @@ def test_a_narrow_audit_reads_and_parses_only_what_it_shows(spark, sample_dir):
 
 
 def test_rating_lines_are_split_once_and_never_shuffled(spark, sample_dir):
-    plan = plan_of(deliveries.read_rating_lines(spark, sample_dir))
+    plan = plan_of(valid_ratings(deliveries.read_rating_lines(spark, sample_dir)))
     assert plan.count("split(") == 1
     assert "Exchange" not in plan
 
