@@ -17,8 +17,12 @@ from reelsmith.functions.basics import let
 RECORD_TYPE = "map<string,variant>"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A value that no source contains, appended to each text to see whether the parser gets there.
 _END = "end-of-text-7c41d9"
 _END_OBJECT = f'{{"{_END}":""}}'
+
+# What can follow a closing quote, and what makes a string look like an object.
 _AFTER_STRING = r"\s*[,:}\]]"
 _BRACE_AHEAD = r"(?= *(?:\{|\\u007[bB]))"
 

@@ -105,7 +105,13 @@ def suggest_key_synonyms(old: DataFrame, new: DataFrame, k: int = 3) -> DataFram
     scored = evidence.withColumn("score", F.round(likeness * (1 - F.col("share_beside_field")), 6))
     best = top_per_group(scored, ["key"], [F.desc("score"), "field"], k).withColumnRenamed("key", "new_key")
     return best.select(
-        *("new_key", "n_records", "place", "field", "name_similarity", "content_similarity", "share_beside_field"),
+        "new_key",
+        "n_records",
+        "place",
+        "field",
+        "name_similarity",
+        "content_similarity",
+        "share_beside_field",
         "score",
         ((F.col("place") == 1) & (F.col("score") >= MIN_SCORE)).alias("suggested"),
     )

@@ -21,11 +21,11 @@ from reelsmith.scratch import materialize
 # Up to this position a slice is a top-k query; beyond it the whole table is numbered.
 SHALLOW_SLICE_END = 10_000
 
+_CARRY = "_carry"
 _ONE_GROUP = "_one_group"
 _ORIGIN = "_origin"
 _POSITION = "_position"
 _RANGE = "_range"
-_ROWS = "_rows"
 
 # The low 33 bits of monotonically_increasing_id() count the rows of a partition.
 _ROW_IN_PARTITION = (1 << 33) - 1
@@ -50,6 +50,11 @@ def with_row_index(df: DataFrame, order_by: Sequence[Column | str], name: str =
     return numbered.select((start + F.col(_POSITION)).alias(name), *map(named, df.columns))
 
 
+def _sum_before(weight: Column | str, partition: Sequence[Column | str], order: Sequence[Column | str]) -> Column:
+    earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(weight).over(earlier), F.lit(0))
+
+
 def with_totals_before(
     df: DataFrame,
     order_by: Sequence[Column | str],
@@ -65,22 +70,15 @@ def with_totals_before(
     in_ranges = df.repartitionByRange(*map(named, group_by), *order_by)
     marks = {_RANGE: F.spark_partition_id(), _ONE_GROUP: F.lit(0)}
     ranged = materialize(in_ranges.withColumns({**marks, **weights}), "ranges")
-
-    def sum_before(name: str, partition: Sequence[Column | str], order: Sequence[Column | str]) -> Column:
-        earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.coalesce(F.sum(name).over(earlier), F.lit(0))
-
-    # Only the group that a range starts in has earlier rows elsewhere: at most one row per range.
-    subtotals = ranged.groupBy(_RANGE, *groups).agg(
-        F.count("*").alias(_ROWS), *(F.sum(name).alias(name) for name in weights)
-    )
-    carried = subtotals.select(
-        _RANGE, *groups, *(sum_before(name, groups, [_RANGE]).alias(f"_{name}") for name in (_ROWS, *weights))
-    ).where(F.col(f"_{_ROWS}") > 0)
-
-    local = ranged.withColumns({name: sum_before(name, [_RANGE, *groups], order_by) for name in weights})
-    linked = join_null_safe(local, F.broadcast(carried), [_RANGE, *keys], "left")
-    totals = [(F.col(name) + F.coalesce(f"_{name}", F.lit(0))).alias(name) for name in weights]
+    within_range = ranged.withColumns({name: _sum_before(name, [_RANGE, *groups], order_by) for name in weights})
+
+    subtotals = ranged.groupBy(_RANGE, *groups).agg(*(F.sum(name).alias(name) for name in weights))
+    from_earlier_ranges = F.struct(*(_sum_before(name, groups, [_RANGE]).alias(name) for name in weights))
+    continues = _sum_before(F.lit(1), groups, [_RANGE]) > 0
+    carries = subtotals.select(_RANGE, *groups, F.when(continues, from_earlier_ranges).alias(_CARRY))
+    # Only the group that a range starts in can continue from another, so there is at most one carry per range.
+    linked = join_null_safe(within_range, F.broadcast(carries.dropna(subset=_CARRY)), [_RANGE, *keys], "left")
+    totals = [(F.col(name) + F.coalesce(F.col(_CARRY)[name], F.lit(0))).alias(name) for name in weights]
     return linked.select(*map(named, df.columns), *totals)
 
 

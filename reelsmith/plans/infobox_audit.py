@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsmith.functions.basics import fenced, labelled_rows, quoted
+from reelsmith.functions.basics import labelled_rows, quoted
 from reelsmith.functions.cells import cell_kind, cell_value, flatten_text
 from reelsmith.functions.money import GROUPED_AMOUNT, SCALED_AMOUNT, collapse_range, extract_money
 from reelsmith.functions.patterns import matches_pattern, text_shape
@@ -201,7 +201,8 @@ def key_drift(old: DataFrame, new: DataFrame) -> DataFrame:
 def field_cardinality(records: DataFrame) -> DataFrame:
     """Per field its texts and about how many differ, which tells keys, categories and constants apart."""
     cells = record_cells(infoboxes.normalize_records(records))
-    texts = drop_nulls(cells.select("field", fenced(flatten_text(F.col("cell"))).alias("text")), "text")
-    n_values = F.count("*")
+    texts = cells.select("field", flatten_text(F.col("cell")).alias("text"))
+    n_values = F.count("text")
     estimate = distinct_estimate(distinct_sketch(F.col("text")), n_values)
-    return texts.groupBy("field").agg(n_values.alias("n_values"), estimate.alias("approx_distinct"))
+    fields = texts.groupBy("field").agg(n_values.alias("n_values"), estimate.alias("approx_distinct"))
+    return fields.where("n_values > 0")

@@ -40,6 +40,7 @@ def is_timed() -> Column:
 
 
 def valid_ratings(ratings: DataFrame) -> DataFrame:
+    """The rows that are both scored and timed."""
     return ratings.where(is_scored() & is_timed())
 
 
@@ -67,14 +68,13 @@ def on_fixed_scale(counts: DataFrame, absent: int | None) -> DataFrame:
 
     A score that the table has no column for is filled with ``absent``.
     """
-    stored = counts.columns
-    scale = [
-        (named(col) if (col := f"{_PREFIX}{score}") in stored else F.lit(absent).cast("long")).alias(
-            plain_score_name(score)
-        )
-        for score in SCORES
-    ]
-    return counts.select(*(col for col in stored if not col.startswith(_PREFIX)), *scale)
+
+    def count_of(score: float) -> Column:
+        col = f"{_PREFIX}{score}"
+        return named(col) if col in counts.columns else F.lit(absent).cast("long")
+
+    others = [col for col in counts.columns if not col.startswith(_PREFIX)]
+    return counts.select(*others, *(count_of(score).alias(plain_score_name(score)) for score in SCORES))
 
 
 def indexed_ratings(ratings: DataFrame) -> DataFrame:

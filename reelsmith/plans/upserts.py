@@ -41,6 +41,7 @@ def _versions(rows: DataFrame, origin: Column) -> DataFrame:
 
 
 def metadata_table(target: ParquetTarget) -> KeyedTable:
+    """The newest version of each film, removed films included."""
     return KeyedTable(target, CURRENT_METADATA, ["id"], _newest_first())
 
 

@@ -37,6 +37,7 @@ class Load(NamedTuple):
 
 
 def _literal(path: str) -> str:
+    """``path`` with the characters escaped that would be read as a glob."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
@@ -54,7 +55,7 @@ class ParquetTarget(Target):
         return cls(spark, scratch_path(spark, "tables"))
 
     def _find(self, table: str, load_pattern: str, version: int | str = "*") -> list[Load]:
-        pattern = f"{_literal(f'{self.root}/{table}')}/version={version}/load={load_pattern}/_SUCCESS"
+        pattern = f"{_literal(self.root)}/{_literal(table)}/version={version}/load={load_pattern}/_SUCCESS"
         file_system, markers = hadoop_path(self.spark, pattern)
         folders = (status.getPath().getParent().toString() for status in file_system.globStatus(markers) or ())
         return sorted(Load(table, int(folder.split("/")[-2].removeprefix("version=")), folder) for folder in folders)

@@ -20,6 +20,7 @@ FILM_RECORDS = "film_records"
 
 
 def film_records_table(target: ParquetTarget) -> KeyedTable:
+    """The table that :func:`maintain_film_records` maintains."""
     return KeyedTable(target, FILM_RECORDS, ["imdb_id"], ["record_pos"])
 
 

@@ -30,6 +30,7 @@ DISTINCT_RATINGS = "distinct_ratings"
 
 
 def rating_counts_table(target: ParquetTarget) -> KeyedTable:
+    """The table that :func:`count_catalog_ratings` maintains."""
     n_ratings = sum(F.col(plain_score_name(score)) for score in SCORES)
     return KeyedTable(target, RATING_COUNTS, ["kaggle_id"], [n_ratings.desc()])
 
@@ -57,6 +58,7 @@ def count_catalog_ratings(
 
 
 def daily_ratings_table(target: ParquetTarget) -> KeyedTable:
+    """The table that :func:`monitor_daily_ratings` maintains."""
     return KeyedTable(target, DAILY_RATINGS, ["rated_day"], [F.desc("n_rows")])
 
 
