@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.sql.warehouse.dir": str(folder / "warehouse"),
+        "spark.sql.maxMetadataStringLength": "10000",
+        "spark.sql.debug.maxToStringFields": "1000",
         # Far from UTC, to expose any result that depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

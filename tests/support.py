@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import json
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -17,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelsmith.session import settings
 from reelsmith.sources.tables import SCHEMAS, infobox_records, table_path
 
 _ARROW_TYPES = {"bigint": "int64", "double": "float64", "string": "string", "timestamp_ntz": "timestamp[us]"}
@@ -73,12 +70,12 @@ def _same(a, b) -> bool:
     return a == b
 
 
-def assert_rows(df: DataFrame, expected: Iterable[Sequence]) -> None:
+def assert_rows(df: DataFrame, expected: Iterable[Sequence], label: str = "result") -> None:
     """``df`` has exactly the expected rows, in any order, floating-point noise aside."""
     actual, expected = rows(df), sorted(map(tuple, expected), key=_sort_key)
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"got {got}, wanted {wanted}"
-    assert len(actual) == len(expected), f"got {len(actual)} rows, wanted {len(expected)}"
+        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{label}: got {got}, wanted {wanted}"
+    assert len(actual) == len(expected), f"{label}: got {len(actual)} rows, wanted {len(expected)}"
 
 
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
@@ -93,12 +90,9 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
 def assert_matches_sql(df: DataFrame, data_dir: str, statement: str) -> None:
     columns, expected = run_sql(data_dir, statement)
     assert df.columns == columns, f"got {df.columns}, wanted {columns}"
-    assert_rows(df, expected)
+    assert_rows(df, expected, data_dir)
 
 
 def plan_of(df: DataFrame) -> str:
-    """The physical plan as text, with nothing abbreviated."""
-    unabridged = {"spark.sql.maxMetadataStringLength": "10000", "spark.sql.debug.maxToStringFields": "1000"}
-    with settings(df.sparkSession, unabridged), redirect_stdout(io.StringIO()) as text:
-        df.explain()
-    return text.getvalue()
+    """The physical plan as text."""
+    return df._jdf.queryExecution().executedPlan().toString()

@@ -1,6 +1,7 @@
 """Every query with an exact result gives what its SQL states: on sample data, on oddities and on nothing."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -14,10 +15,13 @@ QUERIES = all_queries()
 UNSCALABLE = re.compile(r"Python|Pandas|Cartesian|NestedLoop|Window .*\n.*Sort .*\n.*Exchange SinglePartition")
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_expected_sql(name)])
-def test_query_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    result = QUERIES[name](spark, data_dir)
-    assert not UNSCALABLE.search(plan_of(result))
-    assert_matches_sql(result, data_dir, expected_sql(name))
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    def check(data_dir: str) -> None:
+        result = QUERIES[name](spark, data_dir)
+        assert not UNSCALABLE.search(plan_of(result))
+        assert_matches_sql(result, data_dir, expected_sql(name))
+
+    # On tables this small the time goes into planning, which leaves cores free for the other folders.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, [sample_dir, awkward_dir, empty_dir]))
