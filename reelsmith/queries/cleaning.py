@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelsmith.functions.dates import duration_parts, extract_date, parse_mixed_date, total_minutes
 from reelsmith.operators.conversion import CONVERSION_SCHEMA
 from reelsmith.operators.profile import report_table, stack_tables
-from reelsmith.plans import catalog, infobox_audit, infoboxes, metadata
+from reelsmith.plans import catalog, infobox_audit, infoboxes, metadata, salvage
 from reelsmith.sources.parquet import ParquetTarget
 from reelsmith.sources.tables import read_film_sources, read_records, read_table
 
@@ -98,3 +98,18 @@ def join_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 31-column film catalog: the metadata, its zeros filled and its credits added from the infoboxes."""
     return catalog.build_catalog(*read_film_sources(spark, data_dir))
+
+
+def repair_broken_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metadata records that were broken in two, put together again where the title leaves no doubt."""
+    return salvage.repair_broken_records(read_table(spark, data_dir, "film_metadata"))
+
+
+def catalog_nested_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each catalog film's collection, genres, companies, countries and languages as rows of a link table."""
+    return salvage.nested_entries(catalog.distinct_films(catalog.match_sources(*read_film_sources(spark, data_dir))))
+
+
+def metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of days over which the later exports gave each film the same title, amounts and date."""
+    return salvage.version_history(read_table(spark, data_dir, "metadata_updates"))
