@@ -2,7 +2,7 @@
 
 Spark commits each partition on its own, so a failed job leaves part of its rows behind and a retried
 task can send its rows twice. Rows therefore go to a staging table first, are counted there, and only
-then enter the real table, in one transaction.
+then enter the real table, in one transaction where the database allows it.
 """
 
 from __future__ import annotations
@@ -95,10 +95,14 @@ class JdbcTarget(Target):
         settings = self.spark._jvm.PythonUtils.toScalaMap(self.properties)
         return self._spark_jdbc.JdbcOptionsInWrite(self.url, table, settings)
 
+    def _connect(self, table: str) -> closing:
+        """A connection opened the way Spark opens its own."""
+        return closing(self._dialect.createConnectionFactory(self._options(table)).apply(-1))
+
     @contextmanager
     def _transaction(self, table: str) -> Iterator[Any]:
-        """A connection opened the way Spark opens its own. Its work is committed, or undone on failure."""
-        with closing(self._dialect.createConnectionFactory(self._options(table)).apply(-1)) as connection:
+        """A connection whose work is committed at the end of the block, or undone on failure."""
+        with self._connect(table) as connection:
             connection.setAutoCommit(False)
             try:
                 yield connection
@@ -119,7 +123,7 @@ class JdbcTarget(Target):
             return [result.getLong(place + 1) for place in range(len(aggregates))]
 
     def exists(self, table: str) -> bool:
-        with self._transaction(table) as connection:
+        with self._connect(table) as connection:
             return self._spark_jdbc.JdbcUtils.tableExists(connection, self._options(table))
 
     def read(self, table: str, split_on: str | None = None) -> DataFrame:
@@ -150,7 +154,7 @@ class JdbcTarget(Target):
                 self._execute(staging, f"DROP TABLE {staging}")
 
     def _rename_statement(self, table: str, new_name: str) -> str:
-        with self._transaction(table) as connection:
+        with self._connect(table) as connection:
             about = connection.getMetaData()
             upper, lower = about.storesUpperCaseIdentifiers(), about.storesLowerCaseIdentifiers()
         # The dialect quotes these names, so they must be spelt the way the database keeps unquoted ones.
