@@ -74,7 +74,7 @@ def coerce_whole(text: Column) -> Column:
 
 
 def cast_strict(text: Column, dtype: str, label: str = "value") -> Column:
-    """``text`` as ``dtype``. Missing markers become null; junk fails the job and is named."""
+    """``text`` as ``dtype``. Junk fails the job and is named; a missing marker is null, or NaN if it says so."""
     converted = text.try_cast(dtype)
     if dtype in ("double", "float"):
         converted = F.when(~text.rlike(_JAVA_NUMBER_SUFFIX), converted)

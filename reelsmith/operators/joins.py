@@ -24,6 +24,9 @@ SALT = "_salt"
 # Bounds the list of hot keys, which is part of the plan, at about this many entries.
 _MAX_SHARES = 1_000
 
+# Parts are hashed to partitions, so they must be well below a partition's size to even out.
+_PARTS_PER_PARTITION = 16
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named ``keys``, nulls matching each other, and keep the left side's keys."""
@@ -70,7 +73,8 @@ class SaltedKey:
     def measure(cls, df: DataFrame, key: str, n_partitions: int) -> SaltedKey:
         """Find, in one pass, the values that hold more rows than one of ``n_partitions`` should."""
         hot = frequent_values(df, key, min_share=1 / min(2 * n_partitions, _MAX_SHARES)).collect()
-        return cls(key, {row[key]: 1 + 2 * n_partitions * row.approx_count // row.n_total for row in hot})
+        n_parts = _PARTS_PER_PARTITION * n_partitions
+        return cls(key, {row[key]: 1 + n_parts * row.approx_count // row.n_total for row in hot})
 
     @property
     def columns(self) -> list[str]:

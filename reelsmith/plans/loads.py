@@ -126,6 +126,8 @@ def run_full_load(
     sources: Sources, target: Target, options: LoadOptions = PLAIN_LOAD, report: LoadReport | None = None
 ) -> LoadReport:
     """Run the catalog load, then append the raw ratings. Running it again appends them again."""
+    if sources.ratings is None:
+        raise ValueError("the full load needs the ratings source")
     report = run_catalog_load(sources, target, options, report)
     with report.stage("prepare ratings"):
         ratings = indexed_ratings(sources.ratings) if options.row_index else sources.ratings

@@ -1,8 +1,8 @@
 """Ready-made queries. Each takes ``(spark, data_dir)``, a folder of the source tables, and returns a DataFrame.
 
-A query that stores tables does so in scratch space; to keep them, call the job that it wraps with a
-target of your own. The ``sql`` folder states the exact results a second time, for DuckDB, and the
-tests compare the two.
+A query that stores Parquet tables does so in scratch space; to keep them, call the job that it wraps
+with a target of your own. The ``sql`` folder states the exact results a second time, for DuckDB,
+and the tests compare the two.
 """
 
 from __future__ import annotations

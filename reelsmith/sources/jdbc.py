@@ -173,12 +173,14 @@ class JdbcTarget(Target):
         """See :meth:`Target.append`. A ``load_id`` is stored with its rows, and cleared before a replay."""
         if load_id is not None:
             df = df.withColumn(LOAD_ID, F.xxhash64(F.lit(load_id)))
-        if not self.exists(table):
-            return self.replace(table, df)
         cols = ", ".join(map(self._dialect.quoteIdentifier, df.columns))
         tag = self._dialect.quoteIdentifier(LOAD_ID)
         with self._staged(df) as (staging, n_rows):
-            undo = f"DELETE FROM {table} WHERE {tag} = (SELECT MAX({tag}) FROM {staging})"
-            insert = f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}"
-            self._execute(table, *([insert] if load_id is None else [undo, insert]))
+            if self.exists(table):
+                for_replays = f"DELETE FROM {table} WHERE {tag} = (SELECT MAX({tag}) FROM {staging})"
+                publish = f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}"
+            else:
+                for_replays = f"CREATE INDEX {staging}_{LOAD_ID} ON {staging} ({tag})"
+                publish = self._rename_statement(staging, table)
+            self._execute(table, *([publish] if load_id is None else [for_replays, publish]))
         return n_rows

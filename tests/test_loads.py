@@ -110,6 +110,24 @@ def test_an_unreadable_source_fails_before_any_write(spark, paths, target, tmp_p
     assert not target.exists("movies") and not target.exists("ratings")
 
 
+def test_a_load_that_lacks_its_ratings_writes_nothing(spark, paths, target):
+    sources = files.load_sources(spark, *paths)._replace(ratings=None)
+    with pytest.raises(ValueError, match="needs the ratings"):
+        loads.run_full_load(sources, target)
+    with pytest.raises(ValueError, match="needs the ratings"):
+        loads.run_catalog_load(sources, target, loads.LoadOptions(rating_counts=True))
+    assert not target.exists("movies")
+
+
+def test_a_catalog_that_fails_to_build_leaves_the_old_one_and_stops_the_load(spark, paths, target, tmp_path):
+    target.create("movies", spark.range(1))
+    (tmp_path / "pages.json").write_text(json.dumps(PAGES)[:-9])
+    with pytest.raises(loads.LoadError, match="write movies"):
+        loads.run_full_load(files.load_sources(spark, *paths), target)
+    assert rows(target.read("movies")) == [(0,)]
+    assert not target.exists("ratings")
+
+
 def test_a_failed_database_write_names_its_table(spark, paths):
     database = JdbcTarget.embedded(spark)
     database.create("ratings", spark.range(1))

@@ -25,3 +25,11 @@ def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
     # On tables this small the time goes into planning, which leaves cores free for the other folders.
     with ThreadPoolExecutor() as pool:
         list(pool.map(check, [sample_dir, awkward_dir, empty_dir]))
+
+
+@pytest.mark.parametrize(
+    "statement",
+    ["SELECT * FROM range(9) CROSS JOIN range(9)", "SELECT row_number() OVER (ORDER BY id) FROM range(0, 9, 1, 3)"],
+)
+def test_an_unscalable_plan_would_be_noticed(spark, statement):
+    assert UNSCALABLE.search(plan_of(spark.sql(statement)))
