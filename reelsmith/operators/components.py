@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelsmith.operators.joins import join_null_safe
-from reelsmith.scratch import materialize
+from reelsmith.scratch import materialize, release
 
 
 def _with_lowest_parent(edges: DataFrame, of: str) -> DataFrame:
@@ -47,5 +47,6 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     directed = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("parent"))
     edges = materialize(directed.where("node != parent"), "edges")
     while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "edges")
+        previous, edges = edges, materialize(_small_star(_large_star(edges)), "edges")
+        release(previous)
     return edges.withColumnRenamed("parent", "component")

@@ -9,14 +9,22 @@ from __future__ import annotations
 import tempfile
 from typing import Any
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from reelsmith.session import settings
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _RUN_FOLDER = f"reelsmith-{uuid4().hex}"
 
+# Once a table is written, nothing reads the shuffles that led to it.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_TABLE_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that serves ``path``, and the path in its terms."""
@@ -28,7 +36,7 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
     return f"file:{tempfile.gettempdir()}"
 
@@ -50,8 +58,18 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     true size of the data, on which it decides between broadcasting and shuffling.
     """
     path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    with settings(df.sparkSession, _FREE_SHUFFLES):
+        df.write.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _TABLE_PATHS[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables that :func:`materialize` returned and that nothing will read again."""
+    for table in tables:
+        file_system, location = hadoop_path(table.sparkSession, _TABLE_PATHS.pop(table))
+        file_system.delete(location, True)
 
 
 def materialize_measured(df: DataFrame, measure: Column, label: str = "step") -> tuple[DataFrame, Any]:

@@ -54,17 +54,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, for tables of long texts that cost far more to parse than to move.
-
-    A table stored in too few pieces to occupy the cluster is dealt out first. A large one never is.
-    """
-    table = read_table(spark, data_dir, name)
-    file_system, location = hadoop_path(spark, table_path(data_dir, name))
+def spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    """Deal out the table read from ``path`` if it has too few pieces to occupy the cluster. A large one never has."""
+    file_system, location = hadoop_path(table.sparkSession, path)
     stored = file_system.getContentSummary(location)
     n_pieces = max(stored.getFileCount(), stored.getLength() // _BYTES_PER_ROW_GROUP)
-    n_tasks = min(spark.sparkContext.defaultParallelism, stored.getLength() // _MIN_BYTES_PER_TASK)
-    return table.repartition(n_tasks, table.columns[0]) if n_tasks >= 2 * n_pieces > 0 else table
+    n_tasks = min(table.sparkSession.sparkContext.defaultParallelism, stored.getLength() // _MIN_BYTES_PER_TASK)
+    return table.repartition(n_tasks, table[0]) if n_tasks >= 2 * n_pieces > 0 else table
+
+
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_table`, for tables of long texts that cost far more to parse than to move."""
+    return spread_if_small(read_table(spark, data_dir, name), table_path(data_dir, name))
 
 
 def infobox_records(infoboxes: DataFrame) -> DataFrame:
