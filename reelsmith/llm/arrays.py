@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # 2^64 divided by the golden ratio: an odd step that spreads counters over all 64-bit values.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -72,6 +73,12 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data_buffer or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`text_bytes`, in characters. The texts must be valid UTF-8."""
+    wide = text_bytes(texts)[0].tobytes().decode().encode("utf-32-le")
+    return np.frombuffer(wide, "<u4"), offsets_of(pc.utf8_length(texts).fill_null(0).to_numpy())
+
+
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The inverse of :func:`text_bytes`."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))]

@@ -2,13 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelsmith.llm.chat import format_conversations, read_back, text_parts
+from reelsmith.llm.chat_template import ChatTemplate
+from reelsmith.llm.decontamination import flag_contamination
+from reelsmith.llm.language import fit_language_model, identify_language
+from reelsmith.llm.main_text import extract_main_text, fit_content_model, labelled_by_markup
 from reelsmith.llm.near_duplicates import near_duplicate_groups
+from reelsmith.llm.neighbours import nearest_neighbours
+from reelsmith.llm.page_layouts import varied_layouts
+from reelsmith.llm.pieces import PieceModel, encode_pieces
+from reelsmith.llm.quality import fit_quality_model, score_quality
 from reelsmith.llm.repeated_spans import remove_repeated_spans
 from reelsmith.llm.tables import read_corpus_table
 
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
+
+
+def load_piece_model(tokenizer_dir: str | None = None) -> PieceModel:
+    """The 32,000-piece vocabulary in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names."""
+    return PieceModel.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+
+
+def _held_out(n_folds: int, fold: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold).alias("held_out")
+
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, by 4-word shingles and a similarity of 0.8."""
@@ -21,3 +43,50 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     kept_words = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     digest = F.sha2(F.coalesce(kept_words, F.lit("")), 256)
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of good quality. A fifth of the labels is held out, to judge the model by."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~_held_out(5, 0)))
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", _held_out(5, 0), "score", predicted)
+
+
+def sampled_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sampled segmentation of each document, and whether it decodes to the text."""
+    encoded = encode_pieces(read_corpus_table(spark, data_dir, "documents"), load_piece_model())
+    return encoded.select("doc_id", "piece_ids", "n_pieces", "lossless")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page, by a model of the pages that mark their article and of many other layouts."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    model = fit_content_model(labelled_by_markup(pages) + varied_layouts())
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extract_main_text(pages, model).select("page_id", "url", "text", n_chars)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's predicted language. A quarter of the documents is held out, to judge the model by."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = fit_language_model(docs.where(~_held_out(4, 2)))
+    return identify_language(docs, model).select("doc_id", _held_out(4, 2), "lang_pred", "score")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors of largest inner product with each vector whose id is divisible by 20."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20).table
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a passage of the benchmark, and of which items."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return flag_contamination(docs, benchmark).select("doc_id", "contaminated", "leaked_items", "min_edits")
+
+
+def formatting_audit(conversations: DataFrame) -> DataFrame:
+    """Format plain-text conversations, and digest the turns and the loss mask that can be read back from the result."""
+    template = ChatTemplate()
+    return read_back(format_conversations(conversations.withColumn("parts", text_parts("text")), template), template)

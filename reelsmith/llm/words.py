@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from reelsmith.llm.arrays import GOLDEN, mix, offsets_of, ranges, text_bytes
+from reelsmith.llm.arrays import GOLDEN, binary_array, mix, offsets_of, ranges, text_bytes
 
 # By byte value: everything but the space and the controls from tab to carriage return.
 NOT_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
@@ -29,6 +29,16 @@ class Words(NamedTuple):
     def counts(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def only(self, numbers: np.ndarray) -> Words:
+        """Just the words with these ascending numbers."""
+        bounds = np.searchsorted(numbers, self.bounds)
+        return Words(self.data, self.offsets, self.starts[numbers], self.ends[numbers], bounds)
+
+    def to_arrow(self) -> pa.Array:
+        """The words as binary values."""
+        cuts = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        return binary_array(self.data, cuts).take(np.arange(0, len(cuts) - 1, 2))
+
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, from its bytes taken eight at a time."""
         if not len(self.starts):
@@ -37,13 +47,13 @@ class Words(NamedTuple):
         step = ranges(0, n_loads)
         at = np.repeat(self.starts, n_loads) + 8 * step
         n_bytes = np.minimum(np.repeat(self.ends, n_loads) - at, 8)
-        loads = eight_bytes(self.data)[at] & _LOW_BYTES[n_bytes]
+        loads = _eight_bytes(self.data)[at] & _LOW_BYTES[n_bytes]
         loads += (8 * step + n_bytes).view(np.uint64) * GOLDEN
         totals = np.cumsum(mix(loads))[offsets_of(n_loads)[1:] - 1]
         return np.diff(totals, prepend=np.uint64(0))
 
 
-def eight_bytes(data: np.ndarray) -> np.ndarray:
+def _eight_bytes(data: np.ndarray) -> np.ndarray:
     """For each position, the eight bytes from there on as one little-endian integer, with zeros past the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data), "<u8", padded, strides=(1,))
@@ -61,7 +71,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
 
 
 class RunHasher:
-    """Polynomial prefix sums, from which the hash of any run of words follows in constant time."""
+    """Polynomial prefix sums, from which the hash of any run of words or characters follows in constant time."""
 
     def __init__(self, word_hashes: np.ndarray) -> None:
         n_words = len(word_hashes)
