@@ -22,10 +22,15 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "end-of-text-7c41d9"
 _END_OBJECT = f'{{"{_END}":""}}'
 
-# What can follow a closing quote, and what makes a string look like an object.
-_AFTER_STRING = r"\s*[,:}\]]"
+# What makes a string look like an object.
 _BRACE_AHEAD = r"(?= *(?:\{|\\u007[bB]))"
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_TOKEN = rf"{_STRING}|[\[\]{{}}]|[^\s,:\[\]{{}}]++"
+
+# All text up to the next number with a fraction or exponent that stands outside a string, and that number.
+_UP_TO_DECIMAL = rf'\G((?:[^"\d-]++|{_STRING}|-?\d++(?![.eE]))*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)'
+
 
 def _parse_whole(text: Column, dtype: str, end_mark: str, finish: Callable[[Column], Column]) -> Column:
     """``finish`` of the parsed text. The parser must reach ``end_mark``, which is put right behind it."""
@@ -33,36 +38,60 @@ def _parse_whole(text: Column, dtype: str, end_mark: str, finish: Callable[[Colu
     return let(values, lambda both: F.when(F.to_json(F.get(both, 1)) == end_mark, finish(both[0])))
 
 
+def _is_last(keys: Column, key: Column, place: Column) -> Column:
+    return ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), key)
+
+
 def _keep_last_of_repeated_keys(record: Column) -> Column:
     keys = F.map_keys(record)
-    last_entries = F.filter(
-        F.map_entries(record),
-        lambda entry, place: ~F.array_contains(F.slice(keys, place + 2, F.size(keys)), entry["key"]),
-    )
+    last_entries = F.filter(F.map_entries(record), lambda entry, place: _is_last(keys, entry["key"], place))
     all_distinct = F.size(F.array_distinct(keys)) == F.size(keys)
     return F.when(all_distinct, record).otherwise(F.map_from_entries(last_entries))
 
 
-def _unmarked_cell(_: Column, raw: Column) -> Column:
-    kind_only = F.when(raw.startswith("{"), "{}").when(raw.startswith("["), "[{}]").otherwise("null")
-    other = F.coalesce(F.try_parse_json(F.regexp_replace(raw, r'(:\s*")~', "$1")), F.parse_json(kind_only))
-    string = F.regexp_replace(raw, "^~", "").cast("variant")
-    return F.when(raw.rlike(f"^(?:~|{_AFTER_STRING})"), string).otherwise(other)
+def _object_text(items: Column) -> Column:
+    """The text of an object from the texts of its keys and values in turn, with the last value of each key."""
+    keys = F.transform(F.filter(items, lambda _, place: place % 2 == 0), lambda key: F.to_json(F.parse_json(key)))
+
+    def members(spelt: Column) -> Column:
+        def member(key: Column, place: Column) -> Column:
+            return F.when(_is_last(spelt, key, place), F.concat(key, F.lit(":"), items[2 * place + 1]))
 
+        return F.transform(spelt, member)
 
-def _parse_cell_by_cell(text: Column) -> Column:
-    """The slow way, for a record that repeats a key inside one of its cells, which no variant can hold.
+    return F.concat(F.lit("{"), F.array_join(let(keys, members), ","), F.lit("}"))
 
-    That cell keeps only its kind, and the others are unharmed. Cells come back with strings
-    unquoted, so the strings that could pass for other JSON are marked with a tilde beforehand.
+
+def _without_repeated_keys(text: Column) -> Column:
+    """Well-formed JSON text with only the last value of each key, at any depth, as a variant can hold no other.
+
+    The tokens are folded into a stack that has, innermost first, the items of every open list and object.
     """
-    marked = F.regexp_replace(text, rf':\s*"(?!{_AFTER_STRING})', "$0~")
-    return _parse_whole(marked, "map<string,string>", _END_OBJECT, lambda raw: F.transform_values(raw, _unmarked_cell))
+
+    def add(stack: Column, level: int, item: Column) -> Column:
+        return F.array_prepend(F.slice(stack, level + 2, F.size(stack)), F.array_append(stack[level], item))
+
+    def read(stack: Column, token: Column) -> Column:
+        list_text = F.concat(F.lit("["), F.array_join(stack[0], ","), F.lit("]"))
+        closed = F.when(token == "]", list_text).otherwise(_object_text(stack[0]))
+        return (
+            F.when(token.isin("[", "{"), F.concat(no_items, stack))
+            .when(token.isin("]", "}"), add(stack, 1, closed))
+            .otherwise(add(stack, 0, token))
+        )
+
+    no_items = F.array(F.array()).cast("array<array<string>>")
+    return F.aggregate(F.regexp_extract_all(text, F.lit(_TOKEN), 0), no_items, read)[0][0]
 
 
 def parse_json_object(text: Column) -> Column:
     """A JSON object as a map from its keys to variant cells; null for any other text."""
-    record = F.coalesce(_parse_whole(text, RECORD_TYPE, _END_OBJECT, lambda cells: cells), _parse_cell_by_cell(text))
+    # The slow way is only taken by a record that repeats a key inside one of its cells.
+    slowly = F.from_json(_without_repeated_keys(text), RECORD_TYPE)
+    record = F.coalesce(
+        _parse_whole(text, RECORD_TYPE, _END_OBJECT, lambda cells: cells),
+        _parse_whole(text, "map<string,string>", _END_OBJECT, lambda raw: F.when(raw.isNotNull(), slowly)),
+    )
     return let(record, _keep_last_of_repeated_keys)
 
 
@@ -71,8 +100,11 @@ def split_json_array(text: Column) -> Column:
     # Elements come back with strings unquoted. A string that starts with a brace is padded with a
     # space so that it cannot pass for an object, and the padding is taken out of real objects again.
     padded = F.regexp_replace(text, '"' + _BRACE_AHEAD, '" ')
+    # Decimal numbers would come back rounded to doubles, so they travel as strings inside marked lists.
+    wrapped = F.regexp_replace(padded, _UP_TO_DECIMAL, f'$1["{_END}$2"]')
 
     def object_text(element: Column) -> Column:
-        return F.when(element.startswith("{"), F.regexp_replace(element, '" ' + _BRACE_AHEAD, '"'))
+        unwrapped = F.regexp_replace(element, rf'\["{_END}([^"]++)"\]', "$1")
+        return F.when(element.startswith("{"), F.regexp_replace(unwrapped, '" ' + _BRACE_AHEAD, '"'))
 
-    return _parse_whole(padded, "array<string>", f'["{_END}"]', lambda items: F.transform(items, object_text))
+    return _parse_whole(wrapped, "array<string>", f'["{_END}"]', lambda items: F.transform(items, object_text))

@@ -42,7 +42,19 @@ def test_a_repeated_key_keeps_its_last_value(spark):
 @given(st.lists(st.dictionaries(TRICKY_TEXT, JSON_VALUES | st.just("7"), max_size=4), min_size=20, max_size=20))
 def test_a_key_repeated_inside_a_cell_harms_no_other_cell(spark, objects):
     texts = [json.dumps({**cells, "odd": "hole"}).replace('"hole"', '{"k": 1, "k": 2}') for cells in objects]
-    assert parsed_objects(spark, texts) == [{**cells, "odd": {}} for cells in objects]
+    assert parsed_objects(spark, texts) == [{**cells, "odd": {"k": 2}} for cells in objects]
+
+
+def test_a_cell_that_repeats_a_key_keeps_its_content_at_any_depth(spark):
+    cells = ['{"x":1,"x":2,"y":3}', '["p",{"x":1,"x":2}]', '[[{"x": [{"a": 1, "\\u0061": {"b": [], "b": null}}]}], {}]']
+    texts = [f'{{"cell": {cell}, "n": 1, "n": "]"}}' for cell in cells]
+    assert parsed_objects(spark, texts) == list(map(json.loads, texts))
+
+
+def test_splitting_an_array_keeps_the_text_of_its_numbers(spark):
+    element = '{"a":12345678901234567.25,"b":[1e400,-0.10,7,1E+2],"c":"1.50 \\" 2e3","4.5":true}'
+    assert evaluate(spark, split_json_array, [f"[1.5, {element}]"]) == [[None, element]]
+    assert evaluate(spark, split_json_array, ["[{1.5: 2}]", "[01.5]", "[1.]", "[1.5.5]"]) == [None] * 4
 
 
 @given(st.lists(st.lists(JSON_VALUES, max_size=5), min_size=20, max_size=20), st.sampled_from([None, 1]))
@@ -113,6 +125,10 @@ def test_records_become_one_column_per_key(spark, as_json):
     assert rows(texts) == [(0, '"x"', '["x"]', None), (1, None, None, "1"), (2, None, None, None)]
 
 
+def test_a_key_may_have_the_name_that_spark_keeps_for_corrupt_records(spark):
+    assert rows(records_to_table(records(spark, [{"_corrupt_record": "x"}]), as_json=True)) == [(0, '"x"')]
+
+
 def test_a_money_column_may_be_replaced_by_its_lower_case_name(spark):
     raw = records(spark, [{"Budget": ["$4", "[2]", "million"]}]).select(F.col("record")["Budget"].alias("Budget"))
     cleaned = clean_money_column(raw, "Budget", "budget", citations=True)
