@@ -8,12 +8,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelsmith.functions.basics import all_of, named
+from reelsmith.functions.basics import all_of, named, quoted
 from reelsmith.operators.profile import is_filled
 from reelsmith.scratch import materialize
 
-MAX_COLUMNS = 10_000
-
 _PLACE = "_place"
 
 
@@ -40,12 +38,9 @@ def group_count(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> Data
     return keyed.groupBy(*map(named, keys)).agg(*(F.count_if(is_filled(df, col)).alias(col) for col in cols))
 
 
-def distinct_values(df: DataFrame, col: str, at_most: int = MAX_COLUMNS) -> list[Any]:
-    """The values of ``col``, ascending, for use as column names. Fails if there are over ``at_most``."""
-    rows = df.where(is_filled(df, col)).select(named(col)).distinct().limit(at_most + 1).collect()
-    if len(rows) > at_most:
-        raise ValueError(f"{col} has more than {at_most} different values, too many for one column each")
-    return sorted(row[0] for row in rows)
+def distinct_values(df: DataFrame, col: str) -> list[Any]:
+    """All values of ``col``, ascending. They are collected because they become a schema."""
+    return sorted(row[0] for row in df.where(is_filled(df, col)).select(named(col)).distinct().collect())
 
 
 def pivot_counts(
@@ -62,5 +57,6 @@ def pivot_counts(
         values = distinct_values(counts, column)
     if not values:
         return counts.select(named(index)).distinct()
-    cells = [F.max(F.when(named(column) == value, named(counted))).alias(str(value)) for value in values]
-    return counts.groupBy(named(index)).agg(*cells)
+    # A pivot aggregates twice; with the rows of an index together, neither step needs a shuffle of its own.
+    wide = counts.repartition(named(index)).groupBy(named(index)).pivot(quoted(column), list(values))
+    return wide.agg(F.max(named(counted))).toDF(index, *map(str, values))

@@ -67,7 +67,7 @@ def non_string_rows(df: DataFrame, col: str) -> DataFrame:
 
 
 def record_keys(df: DataFrame) -> list[str]:
-    """All keys that occur, ascending. Fails if there are more than a table can have columns."""
+    """All keys that occur, ascending."""
     return distinct_values(df.select(F.explode(F.map_keys(RECORD)).alias("key")), "key")
 
 
@@ -96,5 +96,6 @@ def records_to_table(df: DataFrame, keys: Sequence[str] | None = None, as_json:
         cells = F.transform_values(cells, lambda _, cell: F.to_json(cell))
     # Parsing into a struct places each entry once; a lookup per column would search the record for every key.
     layout = StructType([StructField(key, StringType() if as_json else VariantType()) for key in keys])
-    row = [F.inline(F.array(F.from_json(F.to_json(cells), layout)))] if keys else []
+    no_key = {"columnNameOfCorruptRecord": "_" * (max(map(len, keys), default=0) + 1)}
+    row = [F.inline(F.array(F.from_json(F.to_json(cells), layout, no_key)))] if keys else []
     return df.select(*map(named, others), *row).toDF(*others, *column_names(keys, others).values())

@@ -102,11 +102,6 @@ def test_a_cross_tab_tells_no_rows_from_no_values(spark):
     assert rows(counts) == [(11, 0, 2, None), (12, None, None, 1)]
 
 
-def test_too_many_values_for_columns_are_refused_rather_than_cut(spark):
-    with pytest.raises(ValueError, match="more than 3 different values"):
-        grouping.distinct_values(spark.range(4), "id", at_most=3)
-
-
 def test_null_counts_as_a_value_of_a_constant_column(spark):
     df = spark.range(2).selectExpr(
         "CAST(NULL AS INT) AS all_null",
