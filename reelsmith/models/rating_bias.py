@@ -19,7 +19,7 @@ from reelsmith.models.evaluation import START_OF_2018, HeldOutError, report_erro
 from reelsmith.operators.joins import SaltedKey, left_lookup
 from reelsmith.operators.partitions import partitions_for
 from reelsmith.plans.ratings import HIGHEST_SCORE, LOWEST_SCORE, is_scored
-from reelsmith.scratch import materialize, materialize_measured
+from reelsmith.scratch import materialize, materialize_measured, release
 
 # An offset is pulled towards 0 as if this many more ratings had been exactly average.
 DAMPING = 5
@@ -106,8 +106,11 @@ def fit_biases(
         weight = F.col("n_ratings") / (F.col("n_ratings") + damping)
         films = plain.withColumn("offset", (F.col("mean_rating") - mean) * weight)
         users = with_film_offsets(films).groupBy(_USER).agg(refitted)
+        previous = plain
         for _ in range(sweeps - 1):
             films = materialize(by_user.with_offsets(users).groupBy(_FILM).agg(n_ratings, mean_rating, refitted))
+            release(previous)
+            previous = films
             users = with_film_offsets(films).groupBy(_USER).agg(refitted)
         return BiasModel(mean, films, materialize(users, "users"))
 

@@ -1,82 +1,102 @@
-"""Recommending unrated films from what is liked lately and what the fans of a user's favourites like.
+"""Recommending unrated films from what is liked lately and from each user's own taste.
 
-A score estimates the chance that the user becomes a fan of the film. It starts from the film's trend:
-the share of users who became its fans, recent ones counting most. It rises for each favourite of the
-user whose fans like the film unusually often, and is scaled by how readily this user likes anything.
+A score is the logarithm of the film's trend, the share of users who became its fans with recent ones counting
+most, plus how far above neutral the user is expected to rate it. That expectation is the product of a user's and
+a film's factors, which alternating least squares fits to all ratings, so dislikes tell as much as likes.
 
-No user is scored against all films. A film that no favourite vouches for is ranked by its trend alone,
-so the vouched-for films plus enough of the trending ones contain the exact top of every list.
+No user is scored against all films. Users whose factors have the same signs form a camp, each camp ranks the
+films once by its mean taste, and a user's own scores are taken of the head of that ranking: as many films as
+the user has rated, and a margin more.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsmith.operators.grouping import top_per_group
 from reelsmith.operators.joins import join_null_safe
-from reelsmith.operators.ordering import with_row_index
-from reelsmith.operators.overlap import top_overlaps
+from reelsmith.operators.ordering import with_row_index, with_totals_before
+from reelsmith.operators.partitions import partitions_for
 from reelsmith.plans.ratings import FAN_SCORE
 from reelsmith.scratch import materialize, materialize_counted
 
-NEIGHBOURS = 10
-MIN_COMMON_FANS = 3
 HALF_LIFE_SECONDS = 365 * 86_400
 
-# Imagined counts that keep chance from ruling where the real ones are small.
-OVERLAP_DAMPING = 10
+# An imagined count that keeps the trend of a film without fans finite.
 UNSEEN_FANS = 0.1
 
-_RANKS_PER_BLOCK = 10_000
+# Between two steps of the scale, so that every rating speaks for or against.
+NEUTRAL_SCORE = 3.25
 
+N_FACTORS = 4
+REGULARIZATION = 0.2
+SWEEPS = 5
 
-def _trending_candidates(users: DataFrame, films: DataFrame, k: int) -> DataFrame:
-    """For each user the films of highest trend, as many as leave ``k`` once the user's own are taken out."""
-    first, last = F.col("first_of_block"), F.col("n_rated") + k - 1
-    blocks = users.withColumn("first_of_block", F.explode(F.sequence(F.lit(0), last, F.lit(_RANKS_PER_BLOCK))))
-    ranks = blocks.withColumn("rank", F.explode(F.sequence(first, F.least(first + _RANKS_PER_BLOCK - 1, last))))
-    return join_null_safe(ranks, films, ["rank"]).select("user_id", "movie_id", "trend")
+# By how much one star of expected rating raises the logarithm of a film's chance.
+TASTE_WEIGHT = 1.5
 
+_CANDIDATES_PER_PICK = 2
+_FILMS_PER_PAGE = 32
 
-def _vouched_candidates(rated: DataFrame, films: DataFrame, n_users: int) -> DataFrame:
-    """The neighbours of each favourite, with the ``lift`` by which its fans like them more than users at large."""
-    favourites = rated.where("liked").select("user_id", F.col("movie_id").alias("item"))
-    neighbours = top_overlaps(favourites, "item", "user_id", NEIGHBOURS, MIN_COMMON_FANS)
-    by_chance = F.col("size") / n_users * F.col("other_size")
-    lift = (F.col("n_common") - by_chance) / (by_chance + OVERLAP_DAMPING)
-    lifts = neighbours.select("item", F.col("other").alias("movie_id"), lift.alias("lift")).where("lift > 0")
-    vouchers = materialize(join_null_safe(lifts, films.drop("rank"), ["movie_id"]), "vouchers")
-    return join_null_safe(favourites, vouchers, ["item"]).drop("item")
+
+def _fit_factors(rated: DataFrame, n_rated: int, users: DataFrame, films: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``users`` with their ``taste`` and ``films`` with their ``traits``. Both are numbered, as ALS takes 32-bit ids."""
+    users, films = with_row_index(users, ["user_id"], "user"), with_row_index(films, ["movie_id"], "item")
+    numbered = join_null_safe(join_null_safe(rated, users, ["user_id"]), films, ["movie_id"])
+    n_blocks = partitions_for(rated, n_rated)
+    solver = ALS(rank=N_FACTORS, maxIter=SWEEPS, regParam=REGULARIZATION, seed=0).setNumBlocks(n_blocks)
+    model = solver.fit(materialize(numbered.select("user", "item", (F.col("rating") - NEUTRAL_SCORE).alias("rating"))))
+    return (
+        materialize(users.join(model.userFactors.toDF("user", "taste"), "user").drop("user"), "users"),
+        materialize(films.join(model.itemFactors.toDF("item", "traits"), "item").drop("item"), "films"),
+    )
+
+
+def _score() -> Column:
+    liking = sum(F.col("taste")[factor] * F.col("traits")[factor].cast("double") for factor in range(N_FACTORS))
+    return F.log("trend") + TASTE_WEIGHT * liking
+
+
+def _camp() -> Column:
+    return sum((F.col("taste")[factor] > 0).cast("int") * 2**factor for factor in range(N_FACTORS)).alias("camp")
+
+
+def _ranked_pages(users: DataFrame, films: DataFrame) -> DataFrame:
+    """Each camp's ranking of all films, in pages. There are at most 2 ** N_FACTORS camps."""
+    mean_taste = F.array(*(F.avg(F.col("taste")[factor]) for factor in range(N_FACTORS)))
+    camps = users.groupBy(_camp()).agg(mean_taste).collect()
+    every_camp = F.array(*(F.struct(F.lit(camp).alias("camp"), F.lit(taste).alias("taste")) for camp, taste in camps))
+    scored = films.select("*", F.inline(every_camp)).withColumn("score", _score())
+    ranked = with_totals_before(scored, [F.desc("score"), "movie_id"], {"rank": F.lit(1)}, ["camp"])
+    pages = ranked.groupBy("camp", F.expr(f"rank DIV {_FILMS_PER_PAGE}").alias("page"))
+    return materialize(pages.agg(F.collect_list(F.struct(*films.columns)).alias("films")), "pages")
+
+
+def _candidates(users: DataFrame, pages: DataFrame, k: int) -> DataFrame:
+    """Each user with enough films of the camp's ranking that ``k`` and more are left without the user's own."""
+    members = users.withColumn("camp", _camp())
+    # Everyone needs the first page, which is of fixed size; only users with many ratings join on for more.
+    first = members.join(F.broadcast(pages.where("page = 0")), "camp")
+    last_page = F.expr(f"(n_rated + {_CANDIDATES_PER_PICK * k - 1}) DIV {_FILMS_PER_PAGE}")
+    readers = members.where(last_page > 0).withColumn("page", F.explode(F.sequence(F.lit(1), last_page)))
+    further = join_null_safe(readers, pages, ["camp", "page"])
+    return first.unionByName(further).select("user_id", "taste", F.inline("films"))
 
 
 def recommend_films(ratings: DataFrame, now: int, k: int = 10) -> DataFrame:
-    """For every user the ``k`` best-scored films among those that only others rated, as of epoch second ``now``."""
-    rated = materialize(
-        ratings.groupBy("user_id", "movie_id").agg(
-            (F.max("rating") >= FAN_SCORE).alias("liked"), F.max("rated_at").alias("rated_at")
-        ),
-        "rated",
-    )
-    readiness = (F.count_if("liked") + 1) / (F.count("*") + 2)
-    users, n_users = materialize_counted(
-        rated.groupBy("user_id").agg(F.count("*").alias("n_rated"), readiness.alias("readiness")), "users"
-    )
-    freshness = F.pow(0.5, F.greatest(now - F.col("rated_at"), F.lit(0)) / HALF_LIFE_SECONDS)
-    trend = (F.sum(F.when(F.col("liked"), freshness).otherwise(0)) + UNSEEN_FANS) / (n_users + 1)
-    films = with_row_index(rated.groupBy("movie_id").agg(trend.alias("trend")), [F.desc("trend"), "movie_id"], "rank")
-
-    # The user's own films are one more kind of evidence, so that no further join has to remove them.
-    evidence = (
-        _vouched_candidates(rated, films, n_users)
-        .unionByName(_trending_candidates(users, films, k), allowMissingColumns=True)
-        .unionByName(rated, allowMissingColumns=True)
-        .groupBy("user_id", "movie_id")
-        .agg(F.max("trend").alias("trend"), F.sum("lift").alias("lift"), F.count("liked").alias("n_own"))
-    )
-    taste = 1 + F.coalesce("lift", F.lit(0)) / F.sqrt("n_rated")
-    scored = join_null_safe(evidence.where("n_own = 0"), users, ["user_id"]).select(
-        "user_id", "movie_id", (F.col("readiness") * F.col("trend") * taste).alias("score")
-    )
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], k)
+    """For every user ``k`` well-scored films among those that only others rated, as of epoch second ``now``."""
+    by_pair = ratings.groupBy("user_id", "movie_id")
+    rated, n_rated = materialize_counted(by_pair.agg(F.avg("rating").alias("rating"), F.max("rated_at").alias("at")))
+    if n_rated:
+        users, n_users = materialize_counted(rated.groupBy("user_id").agg(F.count("*").alias("n_rated")), "users")
+        freshness = F.pow(0.5, F.greatest(now - F.col("at"), F.lit(0)) / HALF_LIFE_SECONDS)
+        trend = (F.sum(F.when(F.col("rating") >= FAN_SCORE, freshness).otherwise(0)) + UNSEEN_FANS) / (n_users + 1)
+        users, films = _fit_factors(rated, n_rated, users, rated.groupBy("movie_id").agg(trend.alias("trend")))
+        scored = _candidates(users, _ranked_pages(users, films), k).withColumn("score", _score())
+    else:
+        scored = rated.withColumnRenamed("rating", "score")
+    unrated = scored.select("user_id", "movie_id", "score").join(rated, ["user_id", "movie_id"], "left_anti")
+    best = top_per_group(unrated, ["user_id"], [F.desc("score"), "movie_id"], k)
     return best.select("user_id", "place", "movie_id", "score")

@@ -1,135 +1,112 @@
 """For every set, the other sets that overlap it most, by exact Jaccard similarity.
 
-The input has one row per item and member, such as a film and one of its fans. Only items that share
-a member are ever paired, and the two kinds of member that would make this explode are taken apart:
+The input has one row per item and member, such as a film and one of its fans. The overlaps are the product
+of that sparse matrix with itself, which is computed a block of rows at a time (Gustavson, 1978). No pair
+becomes a row of its own:
 
-* The most active members pair nothing. Each is one bit in a mask that every item carries, and what
-  they add to an overlap is a bit count. Items with equal masks look alike to them, so only the few
-  smallest items of each mask can reach anyone's top list through these members alone.
-* Any other member's items are cut into tiles of bounded size, which spread over the cluster.
+* Items with too few members to compete are removed first.
+* The others are dealt to blocks of about equal work. A block receives the item list of each member that it
+  concerns once, however many of its items that member has, so a very active member costs one list per block.
+* Each block counts its overlaps in memory and emits only the top list of each item.
+* An item whose members' lists are too much for one block is spread over several, which emit partial counts.
 
-A popular item needs no care: its overlaps are summed, and its top list cut, before each shuffle.
+The arithmetic is still the sum of the members' squared list lengths, as exact results need in the worst case.
 """
 
 from __future__ import annotations
 
+import math
+import sys
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsmith.functions.basics import literal_map, named
+from reelsmith.functions.basics import named
 from reelsmith.operators.grouping import top_per_group
-from reelsmith.operators.joins import join_null_safe, left_lookup
+from reelsmith.operators.joins import join_null_safe
 from reelsmith.operators.partitions import partitions_for
-from reelsmith.scratch import materialize, materialize_counted
-
-# A member with more items than this is masked or, once all bits are taken, tiled.
-TILE_SIZE = 256
-MASK_BITS = 64
-
-_MEMBERSHIPS_PER_TASK = 500_000
-
-
-def _active_members(rows: DataFrame, tile_size: int) -> DataFrame:
-    return rows.groupBy("member").agg(F.count("*").alias("n_items")).where(F.col("n_items") > tile_size)
-
-
-def _shared_memberships(rows: DataFrame, active: DataFrame, tile_size: int, n_partitions: int) -> DataFrame:
-    """One row (``item``, ``other``) per member of both, the lower item first."""
-    n_blocks = F.coalesce(F.ceil(F.col("n_items") / tile_size), F.lit(1))
-    item, other, block, partner = F.col("item"), F.col("other"), F.col("block"), F.col("partner")
-    placed = left_lookup(rows, active, "member").select(
-        "member",
-        item,
-        F.pmod(F.xxhash64(item), n_blocks).alias("block"),
-        F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("partner"),
-    )
-    # A tile is small but unfolds a lot, so the partitions are kept from being merged by their bytes.
-    tiles = (
-        placed.withColumns({"low": F.least(block, partner), "high": F.greatest(block, partner)})
-        .repartition(n_partitions, "member", "low", "high")
-        .groupBy("member", "low", "high")
-        .agg(
-            F.collect_list(F.when(block == F.col("low"), item)).alias("items"),
-            F.collect_list(F.when(block == F.col("high"), item)).alias("others"),
-        )
-    )
-    return (
-        tiles.withColumn("item", F.explode("items"))
-        .withColumn("other", F.explode("others"))
-        .where((F.col("low") < F.col("high")) | (item < other))
-        .select(F.least(item, other).alias("item"), F.greatest(item, other).alias("other"))
-    )
-
-
-def _mask_candidates(items: DataFrame, k: int, min_common: int, tile_size: int, n_partitions: int) -> DataFrame:
-    """The pairs that could enter a top list without any member besides the masked ones."""
-    eligible = items.where(F.bit_count("mask") >= min_common)
-    masks = eligible.select(F.col("mask").alias("item")).distinct()
-    every_bit = F.explode(F.sequence(F.lit(0), F.lit(MASK_BITS - 1)))
-    bits = masks.withColumn("member", every_bit).where(F.getbit("item", "member") == 1)
-    overlapping = (
-        _shared_memberships(bits, _active_members(bits, tile_size), tile_size, n_partitions)
-        .where(F.bit_count(F.col("item").bitwiseAND(F.col("other"))) >= min_common)
-        .distinct()
-        .selectExpr("stack(2, item, other, other, item) AS (item, other)")
-        .unionByName(masks.withColumn("other", F.col("item")))
-        .toDF("mask", "other_mask")
-    )
-    # One more than k, since an item may be among the smallest of its own mask.
-    smallest = top_per_group(eligible, ["mask"], ["size", "item"], k + 1)
-    partners = join_null_safe(overlapping, smallest.selectExpr("mask AS other_mask", "item AS other"), ["other_mask"])
-    return (
-        join_null_safe(eligible, partners, ["mask"])
-        .where("item != other")
-        .select(F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other"))
-    )
+from reelsmith.scratch import materialize, materialize_measured, release
+
+# The task function travels with the job, so executors need no copy of this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# About so many pairs of items are counted in memory at once.
+BLOCK_PAIRS = 4_000_000
+
+# An item takes at most this share of a block, so that blocks dealt by hash come out even.
+_PARTS_PER_BLOCK = 4
+_ITEMS_PER_LIST = 1 << 16
+
+
+def _count_block(block: pa.Table, k: int, min_common: int) -> pa.Table:
+    """The overlaps of the ``own`` items of a block: the best ``k`` of a whole item, and all of a split one."""
+    own_lists, other_lists = block["own"].combine_chunks(), block["others"].combine_chunks()
+    items, sizes, is_split = (field.to_numpy(zero_copy_only=False) for field in own_lists.flatten().flatten())
+    others, other_sizes = (field.to_numpy(zero_copy_only=False) for field in other_lists.flatten().flatten())
+    _, first_of_item, item_codes = np.unique(items, return_index=True, return_inverse=True)
+    _, first_of_other, other_codes = np.unique(others, return_index=True, return_inverse=True)
+
+    offsets = other_lists.offsets.to_numpy()
+    met = pa.ListArray.from_arrays(offsets - offsets[0], other_codes).take(own_lists.value_parent_indices())
+    cells = item_codes.repeat(met.value_lengths()) * len(first_of_other) + met.flatten().to_numpy()
+    cells, n_common = np.unique(cells, return_counts=True)
+    own, other = first_of_item[cells // len(first_of_other)], first_of_other[cells % len(first_of_other)]
+
+    competes = (items[own] != others[other]) & (is_split[own] | (n_common >= min_common))
+    own, other, n_common = own[competes], other[competes], n_common[competes]
+    # The sort is stable, and the cells of an item are in the order of their others.
+    order = np.lexsort((-n_common, -n_common / (sizes[own] + other_sizes[other] - n_common), own))
+    place = np.arange(len(order)) - np.searchsorted(own[order], own[order])
+    best = order[(place < k) | is_split[own[order]]]
+    own, other = own_lists.flatten().take(own[best]).flatten(), other_lists.flatten().take(other[best]).flatten()
+    return pa.table([*own[:2], *other, n_common[best]], ["item", "size", "other", "other_size", "n_common"])
+
+
+def _block_counts(rows: DataFrame, k: int, min_common: int, block_pairs: int) -> DataFrame:
+    """The results of :func:`_count_block`, from memberships that know their item's ``size`` and member's ``n_items``."""
+    work = rows.groupBy("item").agg(F.sum("n_items").alias("n_pairs"))
+    work, n_pairs = materialize_measured(work, F.coalesce(F.sum("n_pairs"), F.lit(0)), "work")
+    n_blocks = partitions_for(rows, n_pairs, block_pairs)
+
+    n_parts = F.ceil(F.col("n_pairs") / math.ceil(block_pairs / _PARTS_PER_BLOCK))
+    block = (F.pmod(F.xxhash64("item"), F.lit(n_blocks)) + F.pmod(F.xxhash64("member"), n_parts)) % n_blocks
+    own = join_null_safe(rows, work, ["item"]).groupBy("member", block.alias("block"))
+    own = own.agg(F.collect_list(F.struct("item", "size", (n_parts > 1).alias("is_split"))).alias("own"))
+    piece = F.pmod(F.xxhash64("item"), F.ceil(F.col("n_items") / _ITEMS_PER_LIST))
+    lists = rows.groupBy("member", piece).agg(F.collect_list(F.struct("item", "size")).alias("others"))
+
+    # Lists are small but unfold a lot, so the partitions are kept from being merged by their bytes.
+    n_partitions = min(n_blocks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    blocks = join_null_safe(own, lists, ["member"]).select("block", "own", "others").repartition(n_partitions, "block")
+    item_type = rows.schema["item"].dataType.simpleString()
+    schema = f"item {item_type}, size long, other {item_type}, other_size long, n_common long"
+    return blocks.groupBy("block").applyInArrow(lambda one: _count_block(one, k, min_common), schema)
+
+
+def _with_count(rows: DataFrame, key: str, name: str, at_least: int) -> DataFrame:
+    counts = rows.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) >= at_least)
+    return join_null_safe(rows, counts, [key])
 
 
 def top_overlaps(
-    memberships: DataFrame,
-    item: str,
-    member: str,
-    k: int,
-    min_common: int = 1,
-    tile_size: int = TILE_SIZE,
-    mask_bits: int = MASK_BITS,
+    memberships: DataFrame, item: str, member: str, k: int, min_common: int = 1, block_pairs: int = BLOCK_PAIRS
 ) -> DataFrame:
     """For each item the ``k`` most similar others among those with ``min_common`` members in common.
 
     Returns ``item``, ``place``, ``other``, ``n_common``, ``similarity`` and the two sets' ``size`` and
     ``other_size``. Places go by similarity, then by members in common, then to the lower other.
-    Repeated rows count once. The result is exact, whatever ``tile_size`` and ``mask_bits`` are.
+    Repeated rows count once. The result is exact, whatever ``block_pairs`` is.
     """
     distinct = memberships.select(named(item).alias("item"), named(member).alias("member")).dropna().distinct()
-    rows, n_rows = materialize_counted(distinct, "memberships")
-    active = materialize(_active_members(rows, tile_size), "active-members")
-    most_active = active.orderBy(F.desc("n_items"), "member").limit(min(mask_bits, MASK_BITS)).collect()
-    bits = {row.member: place for place, row in enumerate(most_active)}
-    bit = literal_map(bits)[F.col("member")] if bits else F.lit(None).cast("int")
-
-    flag = F.coalesce(F.call_function("shiftleft", F.lit(1).cast("long"), bit), F.lit(0))
-    sizes = rows.groupBy("item").agg(F.count("*").alias("size"), F.bit_or(flag).alias("mask"))
-    items = materialize(sizes.where(F.col("size") >= min_common), "items")
-
-    n_partitions = partitions_for(rows, n_rows, _MEMBERSHIPS_PER_TASK)
-    shared = _shared_memberships(rows.where(bit.isNull()), active, tile_size, n_partitions).withColumn("n", F.lit(1))
-    if len(bits) >= min_common:
-        candidates = _mask_candidates(items, k, min_common, tile_size, n_partitions)
-        shared = shared.unionByName(candidates.withColumn("n", F.lit(0)))
-    pairs = shared.groupBy("item", "other").agg(F.sum("n").alias("n")).where(F.col("n") + len(bits) >= min_common)
-
-    others = items.toDF("other", "other_size", "other_mask")
-    n_common = F.col("n") + F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
-    scored = (
-        join_null_safe(join_null_safe(pairs, items, ["item"]), others, ["other"])
-        .withColumn("n_common", n_common)
-        .where(F.col("n_common") >= min_common)
-        .withColumn("similarity", F.expr("n_common / (size + other_size - n_common)"))
-        .selectExpr(
-            "stack(2, item, other, size, other_size, other, item, other_size, size) AS (item, other, size, other_size)",
-            "n_common",
-            "similarity",
-        )
-    )
+    distinct = materialize(distinct, "memberships")
+    rows = materialize(_with_count(_with_count(distinct, "item", "size", min_common), "member", "n_items", 2))
+    release(distinct)
+
+    pairs = _block_counts(rows, k, min_common, block_pairs).groupBy("item", "size", "other", "other_size")
+    summed = pairs.agg(F.sum("n_common").alias("n_common")).where(F.col("n_common") >= min_common)
+    scored = summed.withColumn("similarity", F.expr("n_common / (size + other_size - n_common)"))
     top = top_per_group(scored, ["item"], [F.desc("similarity"), F.desc("n_common"), "other"], k)
     return top.select("item", "place", "other", "n_common", "similarity", "size", "other_size")

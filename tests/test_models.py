@@ -112,6 +112,14 @@ def test_recommendations_follow_the_users_taste_and_end_when_films_do(spark):
     assert [row[:3] for row in lists] == [(100, 1, 2), (100, 2, 3), (100, 3, 4), (101, 1, 4), (101, 2, 1), (101, 3, 2)]
 
 
+def test_recommendations_tell_opposite_opinions_and_dislikes_apart(spark):
+    # Two camps disagree on the odd and the even films, and the camp of the odd ones is larger.
+    camps = [(user, film, 5.0 if (user < 40) == film % 2 else 1.0, 1) for user in range(70) for film in range(1, 7)]
+    opposites = [(100, 1, 5.0, 1), (100, 2, 1.0, 1), (101, 1, 1.0, 1), (101, 2, 5.0, 1), (102, 1, 0.5, 1)]
+    best = recommend_films(table(spark, "ratings", camps + opposites), now=1).where("user_id >= 100 AND place <= 2")
+    assert rows(best.selectExpr("user_id", "movie_id % 2")) == [(100, 1)] * 2 + [(101, 0)] * 2 + [(102, 0)] * 2
+
+
 def test_estimated_revenues_beat_the_training_mean(spark, sample_dir):
     estimates, error = estimate_revenue(clean_metadata(read_table(spark, sample_dir, "film_metadata")))
     misses = [math.log(row.revenue / row.predicted_revenue) for row in estimates.where("role = 'held_out'").collect()]

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from reelsmith.operators import overlap
 from reelsmith.operators.components import connected_components
 from reelsmith.operators.near_match import join_within_one_edit
 from reelsmith.operators.overlap import top_overlaps
@@ -62,15 +63,7 @@ def test_all_texts_within_one_edit_are_paired_at_any_length(spark):
     assert_rows(result.select("a", "year", "distance", "b"), expected)
 
 
-@pytest.mark.parametrize(
-    "tile_size, mask_bits, min_common",
-    [(1000, 64, 3), (4, 0, 3), (4, 2, 3), (4, 5, 3), (4, 64, 3), (4, 3, 1)],
-    ids=["plain", "tiles", "two_masked", "five_masked", "all_bits", "one_in_common"],
-)
-def test_top_overlaps_are_exact_however_members_are_split(spark, tile_size, mask_bits, min_common):
-    rng = random.Random(7)
-    sizes = [150, 150, 140, 130, 75] + [rng.randint(1, 9) for _ in range(140)]
-    memberships = [(item, member) for member, size in enumerate(sizes) for item in rng.sample(range(150), size)]
+def plain_top_overlaps(memberships, min_common):
     members = defaultdict(set)
     for item, member in memberships:
         members[item].add(member)
@@ -83,7 +76,34 @@ def test_top_overlaps_are_exact_however_members_are_split(spark, tile_size, mask
             if other != item and len(own & theirs) >= min_common
         )
         expected += [(item, place, other, -n, -share) for place, (share, n, other) in enumerate(ranked[:4], start=1)]
+    return expected
+
 
+@pytest.mark.parametrize(
+    "block_pairs, min_common",
+    [(10**6, 3), (2500, 3), (300, 3), (300, 6), (2500, 1)],
+    ids=["whole_items", "some_split", "all_split", "some_pruned", "one_in_common"],
+)
+def test_top_overlaps_are_exact_however_items_are_split(spark, block_pairs, min_common):
+    rng = random.Random(7)
+    sizes = [150, 150, 140, 130, 75] + [rng.randint(1, 9) for _ in range(140)]
+    memberships = [(item, member) for member, size in enumerate(sizes) for item in rng.sample(range(150), size)]
     df = table(spark, "i int, m int", [*memberships, *memberships[:50], (None, 1), (1, None)])
-    result = top_overlaps(df, "i", "m", 4, min_common, tile_size, mask_bits)
-    assert_rows(result.drop("size", "other_size"), expected)
+    result = top_overlaps(df, "i", "m", 4, min_common, block_pairs)
+    assert_rows(result.drop("size", "other_size"), plain_top_overlaps(memberships, min_common))
+
+
+def test_very_active_members_give_far_fewer_rows_than_they_have_pairs(spark, monkeypatch):
+    rng, count_blocks, n_rows = random.Random(8), overlap._block_counts, []
+    sizes = [300] * 64 + [rng.randint(1, 9) for _ in range(2000)]
+    memberships = [(f"i{item}", member) for member, size in enumerate(sizes) for item in rng.sample(range(1000), size)]
+
+    def counting(*arguments):
+        counts = count_blocks(*arguments)
+        n_rows.append(counts.count())
+        return counts
+
+    monkeypatch.setattr(overlap, "_block_counts", counting)
+    result = top_overlaps(table(spark, "i string, m int", memberships), "i", "m", 4, 3)
+    assert_rows(result.drop("size", "other_size"), plain_top_overlaps(memberships, 3))
+    assert n_rows[0] <= 4 * 1000 < sum(size * (size - 1) // 2 for size in sizes) / 500
