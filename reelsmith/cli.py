@@ -9,7 +9,7 @@ from dataclasses import fields
 
 from pyspark.sql import SparkSession
 
-from reelsmith.plans import loads
+from reelsmith.plans import loads, refresh
 from reelsmith.queries import all_queries
 from reelsmith.session import build_session
 from reelsmith.sources.files import load_delivery
@@ -33,9 +33,15 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--target", required=True, help=_TARGET_HELP)
     load.add_argument("--quarantine", action="store_true", help="set damaged files and lines aside instead of failing")
     for option in fields(loads.LoadOptions):
-        load.add_argument(f"--{option.name.replace('_', '-')}", action="store_true", help=option.metadata["help"])
+        load.add_argument(f"--{option.name.replace('_', '-')}", **option.metadata)
     load.set_defaults(run=_load)
 
+    update = commands.add_parser("refresh", help="merge a partial delivery into what earlier refreshes have stored")
+    for source in ("infoboxes", "metadata", "ratings"):
+        update.add_argument(f"--{source}", required=True, help=f"the delivered {source} files")
+    update.add_argument("--target", required=True, help="a folder for Parquet tables")
+    update.set_defaults(run=_refresh)
+
     chunks = commands.add_parser("load-ratings", help="append the ratings CSV files that are new since the last run")
     chunks.add_argument("--source", required=True, help="the folder in which the files arrive")
     chunks.add_argument("--target", required=True, help=_TARGET_HELP)
@@ -62,6 +68,8 @@ def _target(spark: SparkSession, location: str) -> Target:
 def _print_report(report: loads.LoadReport) -> None:
     for write in report.writes:
         print(f"{write.table_name}: {write.n_rows} rows in {write.seconds:.1f} s")
+    for chunk in report.chunks:
+        print(f"ratings: rows {chunk.rows_from} to {chunk.rows_to} stored after {chunk.seconds:.1f} s")
     print(f"done in {report.seconds:.1f} s")
 
 
@@ -75,6 +83,11 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
         _print_report(loads.run_file_load(spark, *paths, target, options))
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    raw = load_delivery(spark, args.infoboxes, args.metadata, args.ratings)
+    _print_report(refresh.apply_delivery(raw, ParquetTarget(spark, args.target)))
+
+
 def _load_ratings(spark: SparkSession, args: argparse.Namespace) -> None:
     target = _target(spark, args.target)
     _print_report(load_rating_chunks(spark, args.source, target, args.checkpoint, args.files_per_chunk))

@@ -13,6 +13,22 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 
+# Where a reader stands at the end of a line. It is lost once text follows what should be a closing quote.
+BETWEEN_RECORDS, IN_QUOTES, LOST = QUOTING_STATES = range(3)
+
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_WHOLE_FIELD = rf'(?:{_OPEN_FIELD}"|[^",][^,]*+)?+'
+
+
+def quoting_moves(line: Column) -> Column:
+    """For each of the :data:`QUOTING_STATES` before a line, the state after it."""
+
+    def state_after(text: Column) -> Column:
+        closes, stays_open = rf"\A{_WHOLE_FIELD}(?:,{_WHOLE_FIELD})*+\z", rf"\A(?:{_WHOLE_FIELD},)*+{_OPEN_FIELD}\z"
+        return F.when(text.rlike(closes), BETWEEN_RECORDS).when(text.rlike(stays_open), IN_QUOTES).otherwise(LOST)
+
+    return F.array(state_after(line), state_after(F.concat(F.lit('"'), line)), F.lit(LOST))
+
 
 def csv_records(text: Column) -> Column:
     """The records of a whole CSV file as an array of texts, without the empty lines."""

@@ -16,8 +16,8 @@ from reelsmith.scratch import materialize_counted
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
-# Spark's exact percentile holds a group's distinct values in one task. It is used while the whole
-# table has no more than this many; beyond that the values are ranked across tasks.
+# Spark's exact percentile holds a group's distinct values in one task. It is used while no group
+# has more than this many; beyond that the values are ranked across tasks.
 MAX_VALUES_IN_TASK = 1_000_000
 
 _ALL = "_all"
@@ -57,7 +57,8 @@ def describe_numeric(
     centres = counts.groupBy(*map(named, keys)).agg(
         F.sum(n).alias("n_values"), (F.sum(n * value) / F.sum(n)).alias("mean")
     )
-    if n_distinct <= max_values_in_task:
+    group_sizes = counts.groupBy(*map(named, keys)).agg(F.count("*").alias("_n"))
+    if n_distinct <= max_values_in_task or group_sizes.where(n > max_values_in_task).isEmpty():
         picks = [F.percentile(value, share, n).alias(name) for name, share in quantiles.items()]
     else:
         counts = with_totals_before(counts, [value], {"_before": n}, keys)

@@ -6,13 +6,14 @@ the credits, and stands in where the metadata says 0 for unknown.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelsmith.functions.dates import parse_iso_date
 from reelsmith.operators.columns import fallback_on_zero, rename_columns, select_ordered
 from reelsmith.operators.filters import drop_nulls, drop_where, within_bounds
 from reelsmith.operators.grouping import dedupe_first
@@ -56,14 +57,17 @@ def pair_up(films: DataFrame, cleaned_metadata: DataFrame) -> DataFrame:
     return join_with_suffixes(films, cleaned_metadata, "imdb_id", _SUFFIXES)
 
 
-def match_sources(records: DataFrame, metadata: DataFrame) -> DataFrame:
+def match_sources(records: DataFrame, metadata: DataFrame, keep_text: Collection[str] = ()) -> DataFrame:
     """Clean both raw sources and :func:`pair_up` their rows."""
-    return pair_up(clean_infobox(records), clean_metadata(metadata))
+    return pair_up(clean_infobox(records), clean_metadata(metadata, keep_text))
 
 
 def without_bad_matches(pairs: DataFrame) -> DataFrame:
-    """Drop the pairs that join a recent page to an old film. A pair that lacks a date stays."""
-    return drop_where(pairs, within_bounds(RECENT_PAGE, OLD_METADATA))
+    """Drop the pairs that join a recent page to an old film. A pair that lacks a readable date stays."""
+    is_old = within_bounds({}, OLD_METADATA)
+    if ("release_date_kaggle", "string") in pairs.dtypes:
+        is_old = parse_iso_date(F.col("release_date_kaggle")) < OLD_METADATA["release_date_kaggle"]
+    return drop_where(pairs, within_bounds(RECENT_PAGE, {}) & is_old)
 
 
 def reconcile(pairs: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
@@ -75,9 +79,11 @@ def reconcile(pairs: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     return select_ordered(named, [*CATALOG_COLUMNS, *extra])
 
 
-def build_catalog(records: DataFrame, metadata: DataFrame, drop_bad_matches: bool = False) -> DataFrame:
-    """The film catalog from infobox records and raw metadata."""
-    pairs = match_sources(records, metadata)
+def build_catalog(
+    records: DataFrame, metadata: DataFrame, drop_bad_matches: bool = False, keep_text: Collection[str] = ()
+) -> DataFrame:
+    """The film catalog from infobox records and raw metadata, whose ``keep_text`` fields are not converted."""
+    pairs = match_sources(records, metadata, keep_text)
     return reconcile(without_bad_matches(pairs) if drop_bad_matches else pairs)
 
 

@@ -8,23 +8,26 @@ from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
-from typing import NamedTuple
+from functools import partial
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelsmith.operators.chunks import describe_content, stored_chunks
 from reelsmith.operators.columns import fill_nulls
 from reelsmith.operators.joins import left_lookup
 from reelsmith.operators.ordering import with_row_index
 from reelsmith.plans.catalog import build_catalog
-from reelsmith.plans.metadata import warn_of_lost_values
+from reelsmith.plans.metadata import columns_to_keep_as_text, warn_of_lost_values
 from reelsmith.plans.ratings import catalog_with_ratings, indexed_ratings
 from reelsmith.scratch import materialize
 from reelsmith.sources import delivery
-from reelsmith.sources.files import scan_infoboxes, scan_metadata, scan_ratings
+from reelsmith.sources.files import scan_infoboxes, scan_metadata, scan_numbered_ratings, scan_ratings
 from reelsmith.sources.tables import RATING_TYPES, Sources
 from reelsmith.sources.targets import Target
 
@@ -37,6 +40,9 @@ REJECTED_INFOBOX_FILES = "rejected_infobox_files"
 REJECTED_METADATA_FILES = "rejected_metadata_files"
 REJECTED_RATING_LINES = "rejected_rating_lines"
 
+# A rating's gapless place in its source. It orders the chunks of a load and is not stored.
+POSITION = "source_position"
+
 
 class LoadError(RuntimeError):
     """A load failed in ``stage``. The original error is its cause."""
@@ -52,11 +58,20 @@ class TableWrite(NamedTuple):
     seconds: float
 
 
+class ChunkWrite(NamedTuple):
+    """A chunk's span among the rows of its source, and the seconds of the load that had passed once it was stored."""
+
+    rows_from: int
+    rows_to: int
+    seconds: float
+
+
 @dataclass
 class LoadReport:
     """Runs the stages of one load, and keeps the rows written and the time taken."""
 
     writes: list[TableWrite] = field(default_factory=list)
+    chunks: list[ChunkWrite] = field(default_factory=list)
     seconds: float = 0.0
 
     @property
@@ -72,9 +87,20 @@ class LoadReport:
             raise LoadError(name, error) from error
         self.seconds += time.monotonic() - started
 
-    def write(self, action: Callable[[str, DataFrame], int], table: str, df: DataFrame) -> int:
+    def together(self, stages: Mapping[str, Callable[[], Any]]) -> list[Any]:
+        """Run stages that do not depend on each other at the same time, and return their results in order."""
+        started = time.monotonic()
+        with ThreadPoolExecutor(len(stages)) as pool:
+            outcomes = {name: pool.submit(stage) for name, stage in stages.items()}
+        for name, outcome in outcomes.items():
+            if error := outcome.exception():
+                raise LoadError(name, error) from error
+        self.seconds += time.monotonic() - started
+        return [outcome.result() for outcome in outcomes.values()]
+
+    def write(self, action: Callable[[str, DataFrame], int], table: str, df: DataFrame, detail: str = "") -> int:
         before = self.seconds
-        with self.stage(f"write {table}"):
+        with self.stage(f"write {table} {detail}".rstrip()):
             n_rows = action(table, df)
         self.writes.append(TableWrite(table, n_rows, self.seconds - before))
         logger.info("wrote %d rows to %s, %.1f s into the load", n_rows, table, self.seconds)
@@ -82,7 +108,7 @@ class LoadReport:
 
 
 def _switch(meaning: str) -> bool:
-    return field(default=False, metadata={"help": meaning})
+    return field(default=False, metadata={"help": meaning, "action": "store_true"})
 
 
 @dataclass(frozen=True)
@@ -93,6 +119,15 @@ class LoadOptions:
     first_load: bool = _switch("refuse to run if table movies exists")
     row_index: bool = _switch("give movies and ratings a gapless index column, at the cost of a sort each")
     rating_counts: bool = _switch("also replace table movies_with_ratings")
+    keep_text: bool = _switch("store a metadata column as text if some value in it does not convert")
+    chunk_rows: int | None = field(
+        default=None,
+        metadata={"help": "append the ratings so many at a time; a rerun resumes after the stored chunks", "type": int},
+    )
+
+    def __post_init__(self) -> None:
+        if self.chunk_rows is not None and self.chunk_rows < 1:
+            raise ValueError("chunk_rows must be positive")
 
 
 PLAIN_LOAD = LoadOptions()
@@ -109,8 +144,10 @@ def run_catalog_load(
         with report.stage("check target"):
             target.require_absent(MOVIES)
     with report.stage("build catalog"):
-        catalog = build_catalog(sources.records, sources.metadata, options.drop_bad_matches)
-        warn_of_lost_values(sources.metadata)
+        as_text = columns_to_keep_as_text(sources.metadata) if options.keep_text else ()
+        catalog = build_catalog(sources.records, sources.metadata, options.drop_bad_matches, as_text)
+        if not options.keep_text:
+            warn_of_lost_values(sources.metadata)
         if options.row_index or options.rating_counts:
             catalog = materialize(catalog, "catalog")
         movies = with_row_index(catalog, ["imdb_id", "kaggle_id"]) if options.row_index else catalog
@@ -122,35 +159,51 @@ def run_catalog_load(
     return report
 
 
+def _append_in_chunks(numbered: DataFrame, target: Target, chunk_rows: int, report: LoadReport) -> None:
+    """Append ratings in the order of their position, from where an earlier run on the same rows stopped.
+
+    Each chunk is stored under an id that names the source and the chunk's end, so progress cannot disagree
+    with the table, and the size of the chunks may change between runs.
+    """
+    with report.stage("find progress"):
+        source = describe_content(numbered)
+        stored = (load_id.partition("-to-") for load_id in target.load_ids(RATINGS))
+        n_stored = max((int(end) for name, _, end in stored if name == source.fingerprint), default=0)
+        chunks = stored_chunks(numbered, POSITION, n_stored, source.n_rows, chunk_rows)
+        chunk = next(chunks, None)
+    if not source.n_rows and not target.exists(RATINGS):
+        report.write(target.append, RATINGS, numbered.drop(POSITION))
+    while chunk:
+        append = partial(target.append, load_id=f"{source.fingerprint}-to-{chunk.stop}")
+        report.write(append, RATINGS, chunk.rows, f"after {chunk.start} rows")
+        report.chunks.append(ChunkWrite(chunk.start, chunk.stop, report.seconds))
+        logger.info("imported rows %d to %d of %d", chunk.start, chunk.stop, source.n_rows)
+        chunk = next(chunks, None)
+
+
 def run_full_load(
     sources: Sources, target: Target, options: LoadOptions = PLAIN_LOAD, report: LoadReport | None = None
 ) -> LoadReport:
-    """Run the catalog load, then append the raw ratings. Running it again appends them again."""
+    """Run the catalog load, then append the raw ratings. Running it again appends them again, unless in chunks.
+
+    Chunks follow the ratings' column :data:`POSITION` if they have one, and else the order of their row index.
+    """
     if sources.ratings is None:
         raise ValueError("the full load needs the ratings source")
     report = run_catalog_load(sources, target, options, report)
     with report.stage("prepare ratings"):
-        ratings = indexed_ratings(sources.ratings) if options.row_index else sources.ratings
-    report.write(target.append, RATINGS, ratings)
+        ratings = indexed_ratings(sources.ratings.drop(POSITION)) if options.row_index else sources.ratings
+        if options.chunk_rows and options.row_index:
+            ratings = ratings.withColumn(POSITION, F.col("index"))
+        elif options.chunk_rows and POSITION not in ratings.columns:
+            ratings = indexed_ratings(ratings).withColumnRenamed("index", POSITION)
+    if options.chunk_rows:
+        _append_in_chunks(ratings, target, options.chunk_rows, report)
+    else:
+        report.write(target.append, RATINGS, ratings)
     return report
 
 
-def read_source_files(
-    spark: SparkSession, infobox_path: str, metadata_path: str, ratings_path: str | None, report: LoadReport
-) -> Sources:
-    """Parse each source once, to its end, so that an unreadable one fails the load before any write."""
-
-    def land(name: str, scan: Callable[[SparkSession, str], DataFrame], path: str) -> DataFrame:
-        with report.stage(f"read {name}"):
-            return materialize(scan(spark, path), name)
-
-    return Sources(
-        land("infoboxes", scan_infoboxes, infobox_path),
-        land("metadata", scan_metadata, metadata_path),
-        land("ratings", scan_ratings, ratings_path) if ratings_path else None,
-    )
-
-
 def run_file_load(
     spark: SparkSession,
     infobox_path: str,
@@ -159,34 +212,75 @@ def run_file_load(
     target: Target,
     options: LoadOptions = PLAIN_LOAD,
 ) -> LoadReport:
-    """The full load from JSON arrays of infoboxes, metadata CSV and ratings CSV; without ratings, the catalog load."""
+    """The full load from JSON arrays of infoboxes, metadata CSV and ratings CSV; without ratings, the catalog load.
+
+    Each source is parsed once, to its end, so that an unreadable one fails the load before any table changes.
+    """
     report = LoadReport()
-    sources = read_source_files(spark, infobox_path, metadata_path, ratings_path, report)
-    return (run_full_load if ratings_path else run_catalog_load)(sources, target, options, report)
+    with ExitStack() as staged:
+
+        def read_ratings() -> DataFrame:
+            if options.chunk_rows:
+                return scan_numbered_ratings(spark, ratings_path, POSITION)
+            return staged.enter_context(target.staged(RATINGS, scan_ratings(spark, ratings_path)))
+
+        reads = {
+            "read infoboxes": lambda: materialize(scan_infoboxes(spark, infobox_path), "infoboxes"),
+            "read metadata": lambda: materialize(scan_metadata(spark, metadata_path), "metadata"),
+            **({"read ratings": read_ratings} if ratings_path else {}),
+        }
+        sources = Sources(*report.together(reads))
+        return (run_full_load if ratings_path else run_catalog_load)(sources, target, options, report)
+
+
+def admit_delivery(raw: delivery.Delivery, target: Target, report: LoadReport, once: bool = False) -> Sources:
+    """Parse each source of a delivery once, quarantine what cannot be read, and return the rest with its places.
+
+    With ``once``, the same rejects are not quarantined a second time.
+    """
+
+    def read_infoboxes() -> tuple[DataFrame, DataFrame]:
+        files = delivery.store_infobox_files(raw.infobox_files)
+        return delivery.crawl_records(files), delivery.infobox_file_rejects(files)
+
+    def read_metadata() -> tuple[DataFrame, DataFrame]:
+        files = delivery.store_metadata_files(raw.metadata_files)
+        rows = materialize(delivery.metadata_file_rows(files.where("has_key")), "metadata")
+        return rows, delivery.metadata_file_rejects(files)
+
+    def read_ratings() -> tuple[DataFrame, DataFrame]:
+        lines = delivery.store_rating_lines(raw.rating_lines)
+        return delivery.rating_line_rows(lines), delivery.rating_line_rejects(lines)
+
+    reads = {"read infoboxes": read_infoboxes, "read metadata": read_metadata}
+    if raw.rating_lines is not None:
+        reads["read ratings"] = read_ratings
+    accepted, rejected = zip(*report.together(reads))
+    for table, rejects in zip((REJECTED_INFOBOX_FILES, REJECTED_METADATA_FILES, REJECTED_RATING_LINES), rejected):
+        report.write(partial(append_once, target) if once else target.append, table, rejects)
+    return Sources(*accepted)
+
+
+def append_once(target: Target, table: str, rows: DataFrame) -> int:
+    """Append rows unless exactly these were appended in this way before."""
+    return target.append(table, rows, describe_content(rows).fingerprint)
 
 
 def run_delivery_load(raw: delivery.Delivery, target: Target, options: LoadOptions = PLAIN_LOAD) -> LoadReport:
     """The full load from a partly damaged delivery. What cannot be read is quarantined with a reason."""
     report = LoadReport()
-    with report.stage("read delivery"):
-        infobox_files = delivery.open_infobox_files(raw.infobox_files)
-        metadata_files = delivery.open_metadata_files(raw.metadata_files)
-        rating_lines = delivery.open_rating_lines(raw.rating_lines)
-        sources = Sources(
-            delivery.crawl_records(infobox_files),
-            materialize(delivery.metadata_file_rows(metadata_files.where("has_key")), "metadata"),
-            delivery.rating_line_rows(rating_lines).select(*RATING_TYPES),
-        )
-    report.write(target.append, REJECTED_INFOBOX_FILES, delivery.infobox_file_rejects(infobox_files))
-    report.write(target.append, REJECTED_METADATA_FILES, delivery.metadata_file_rejects(metadata_files))
-    report.write(target.append, REJECTED_RATING_LINES, delivery.rating_line_rejects(rating_lines))
-    return run_full_load(sources, target, options, report)
+    sources = admit_delivery(raw, target, report)
+    return run_full_load(sources._replace(ratings=sources.ratings.select(*RATING_TYPES)), target, options, report)
+
+
+def with_rating_counts(movies: DataFrame, counts: DataFrame) -> DataFrame:
+    """Every row of ``movies`` with the ``stored_ratings`` that ``counts`` has for its ``movie_id``, or 0."""
+    return fill_nulls(left_lookup(movies, counts, "kaggle_id", "movie_id"), 0, ["stored_ratings"])
 
 
 def with_stored_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Check a load: every row of ``movies`` with the number of rating rows stored for its film."""
-    counts = ratings.groupBy("movie_id").agg(F.count("*").alias("stored_ratings"))
-    return fill_nulls(left_lookup(movies, counts, "kaggle_id", "movie_id"), 0, ["stored_ratings"])
+    return with_rating_counts(movies, ratings.groupBy("movie_id").agg(F.count("*").alias("stored_ratings")))
 
 
 def table_sizes(target: Target) -> DataFrame:

@@ -19,7 +19,7 @@ from reelsmith.operators.outliers import clip_outliers
 from reelsmith.operators.profile import condition_counts, constant_columns, row_counts
 from reelsmith.operators.records import has_keys
 from reelsmith.plans import infoboxes
-from reelsmith.plans.catalog import MEASURES, OLD_METADATA, RECENT_PAGE, match_sources, pair_up, reconcile
+from reelsmith.plans.catalog import MEASURES, OLD_METADATA, RECENT_PAGE, pair_up, reconcile
 from reelsmith.plans.metadata import clean_metadata, is_listed
 from reelsmith.plans.vocabulary import DIRECTOR_KEYS, LINK_KEY, SERIES_KEY
 from reelsmith.scratch import materialize
@@ -34,18 +34,24 @@ CLOSE_PARTS = 20
 def filter_funnel(records: DataFrame, metadata: DataFrame, ratings: DataFrame) -> DataFrame:
     """The ``n_rows`` that survive each ``stage`` from the raw sources to the screened matches."""
     linked = has_keys(DIRECTOR_KEYS, [LINK_KEY])
-    is_film = linked & has_keys(none_of=[SERIES_KEY])
-    # The struct makes a missing id a value of its own, as it is when films are de-duplicated.
-    film_id = F.when(is_film, F.struct(infoboxes.extract_id(infoboxes.string_of(LINK_KEY))))
-    pages = records.agg(
+    parsed = infoboxes.with_parsed_fields(records, "release_date").select(
+        "record_pos",
+        "release_date",
+        infoboxes.extract_id(infoboxes.string_of(LINK_KEY)).alias("imdb_id"),
+        linked.alias("linked"),
+        (linked & has_keys(none_of=[SERIES_KEY])).alias("is_film"),
+    )
+    parsed = materialize(parsed, "pages")
+    pages = parsed.agg(
         F.count("*").alias("infobox_raw"),
-        F.count_if(linked).alias("infobox_linked"),
-        F.count_if(is_film).alias("infobox_films"),
-        F.count_distinct(film_id).alias("infobox_kept"),
+        F.count_if("linked").alias("infobox_linked"),
+        F.count_if("is_film").alias("infobox_films"),
+        # The struct makes a missing id a value of its own, as it is when films are de-duplicated.
+        F.count_distinct(F.when(F.col("is_film"), F.struct("imdb_id"))).alias("infobox_kept"),
     )
     every_row = F.lit(True)
     plausible = ~holds(within_bounds(RECENT_PAGE, OLD_METADATA))
-    pairs = match_sources(records, metadata)
+    pairs = pair_up(infoboxes.keep_first_per_film(parsed.where("is_film")), clean_metadata(metadata))
     return (
         pages.unpivot([], pages.columns, "stage", "n_rows")
         .unionByName(condition_counts(metadata, {"metadata_raw": every_row, "metadata_kept": is_listed()}, "stage"))

@@ -1,11 +1,14 @@
 """From the all-text metadata export to typed rows, under three policies for values that do not convert.
 
-:func:`clean_metadata` nulls the value, :func:`clean_metadata_lossless` leaves its column as text, and
+:func:`clean_metadata` nulls the value, unless told to keep its column as text; :func:`clean_metadata_lossless`
+leaves every such column as text and gives the others their narrowest types; and
 :func:`convert_exports_strictly` refuses the export it came in.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,21 +70,31 @@ def _converted(field: str) -> Column:
     return CONVERTERS.get(FIELD_KINDS.get(field), null_if_missing)(F.col(field))
 
 
-def convert_fields(metadata: DataFrame) -> DataFrame:
-    """Type the metadata fields that are still text. Missing markers and junk become null."""
-    return metadata.withColumns({field: _converted(field) for field in _text_fields(metadata)})
+def convert_fields(metadata: DataFrame, keep_text: Collection[str] = ()) -> DataFrame:
+    """Type the metadata fields that are still text, but for ``keep_text``. Missing markers and junk become null."""
+    converted = {field: _converted(field) for field in _text_fields(metadata)}
+    return metadata.withColumns({**converted, **{field: null_if_missing(F.col(field)) for field in keep_text}})
 
 
-def clean_metadata(metadata: DataFrame) -> DataFrame:
-    """The listed rows with fixed types. Repeated films stay. Works on a table or a stream."""
-    return convert_fields(listed_rows(metadata))
+def clean_metadata(metadata: DataFrame, keep_text: Collection[str] = ()) -> DataFrame:
+    """The listed rows with fixed types, but for ``keep_text``. Repeated films stay. Works on a table or a stream."""
+    return convert_fields(listed_rows(metadata), keep_text)
 
 
-def warn_of_lost_values(metadata: DataFrame) -> list[Conversion]:
-    """Log a warning for each column in which :func:`clean_metadata` nulls a value. Costs one pass."""
+def _unconvertible_columns(metadata: DataFrame, consequence: str) -> list[str]:
     conversions = check_conversions(listed_rows(metadata), _kinds_to_convert(metadata))
-    warn_of_failures(conversions, "they become null")
-    return conversions
+    warn_of_failures(conversions, consequence)
+    return [found.column_name for found in conversions if found.n_failed]
+
+
+def warn_of_lost_values(metadata: DataFrame) -> None:
+    """Log a warning for each column in which :func:`clean_metadata` nulls a value. Costs one pass."""
+    _unconvertible_columns(metadata, "they become null")
+
+
+def columns_to_keep_as_text(metadata: DataFrame) -> list[str]:
+    """The columns in which :func:`clean_metadata` would null a value, with a warning for each. Costs one pass."""
+    return _unconvertible_columns(metadata, "the column stays text")
 
 
 def clean_metadata_lossless(metadata: DataFrame, order_by: str | None = None) -> tuple[DataFrame, list[Conversion]]:

@@ -1,18 +1,22 @@
 """Loading delivered rating files in order of ``file_id``, so that a load can stop and resume.
 
 The order decides what is stored, not how: all files that a run may load go in one parallel write,
-which is stored whole or not at all. Progress is the highest ``file_id`` in the stored table itself,
-so it cannot disagree with the data, wherever a run breaks off.
+which is stored whole or not at all. Before it, the files are entered in a register under the id of
+that write. An entry counts only once the write is stored, so progress cannot disagree with the data,
+wherever a run breaks off, and a file that arrives late is loaded like any other.
 """
 
 from __future__ import annotations
 
 import logging
+from functools import partial
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelsmith.operators.joins import join_null_safe
 from reelsmith.operators.ordering import with_totals_before
 from reelsmith.plans.loads import RATINGS, REJECTED_RATING_LINES, LoadReport
 from reelsmith.sources import delivery
@@ -22,8 +26,9 @@ from reelsmith.sources.targets import Target
 logger = logging.getLogger(__name__)
 
 LOAD_LOG = "rating_load_log"
+FILE_REGISTER = "rating_files"
 
-# A number or a path; either way, later files must sort after earlier ones.
+# A number or a path.
 FileId = int | str
 
 
@@ -35,15 +40,25 @@ class RunOutcome(NamedTuple):
     failed_file: FileId | None
 
 
-def _progress(target: Target, table: str) -> tuple[FileId | None, int]:
-    """The last file in a stored table, and the table's number of rows."""
-    if not target.exists(table):
-        return None, 0
-    return tuple(target.read(table).agg(F.max("file_id"), F.count("*")).first())
+def loaded_files(target: Target) -> DataFrame | None:
+    """The :func:`line_counts` of the files whose ratings are stored, or None before the first run."""
+    if not target.exists(FILE_REGISTER):
+        return None
+    return target.read(FILE_REGISTER).where(F.col("load_id").isin(list(target.load_ids(RATINGS)))).drop("load_id")
 
 
-def _after(df: DataFrame, file_id: FileId | None) -> DataFrame:
-    return df if file_id is None else df.where(F.col("file_id") > file_id)
+def _except_files(df: DataFrame, known: DataFrame | None) -> DataFrame:
+    return df if known is None else join_null_safe(df, known.select("file_id").distinct(), ["file_id"], "left_anti")
+
+
+def _stored(target: Target, table: str) -> DataFrame | None:
+    return target.read(table) if target.exists(table) else None
+
+
+def _append_files(opened: DataFrame, rows: DataFrame, target: Target, report: LoadReport) -> int:
+    load_id = uuid4().hex
+    report.write(target.append, FILE_REGISTER, line_counts(opened).withColumn("load_id", F.lit(load_id)))
+    return report.write(partial(target.append, load_id=load_id), RATINGS, rows)
 
 
 def append_rating_files(lines: DataFrame, target: Target, run_no: int, strict: bool = True) -> RunOutcome:
@@ -53,19 +68,20 @@ def append_rating_files(lines: DataFrame, target: Target, run_no: int, strict: b
     lines and goes on to the end.
     """
     report = LoadReport()
-    last_file, n_before = _progress(target, RATINGS)
-    pending = delivery.open_rating_lines(_after(lines, last_file))
+    loaded = loaded_files(target)
+    n_before = 0 if loaded is None else loaded.agg(F.sum("n_rows")).first()[0] or 0
+    pending = delivery.store_rating_lines(_except_files(lines, loaded))
     failed_file = None
     if strict:
         failed_file = pending.where(has_status(BAD)).agg(F.min("file_id")).first()[0]
     else:
-        rejects = _after(delivery.rating_line_rejects(pending), _progress(target, REJECTED_RATING_LINES)[0])
+        rejects = _except_files(delivery.rating_line_rejects(pending), _stored(target, REJECTED_RATING_LINES))
         report.write(target.append, REJECTED_RATING_LINES, rejects)
     if failed_file is not None:
         pending = pending.where(F.col("file_id") < failed_file)
 
     rows = delivery.rating_line_rows(pending).withColumn("run_no", F.lit(run_no))
-    n_rows = report.write(target.append, RATINGS, rows)
+    n_rows = _append_files(pending, rows, target, report)
     if failed_file is not None:
         logger.warning("stopped at faulty file %s with %d rows imported so far", failed_file, n_before + n_rows)
     return RunOutcome(n_rows, n_before + n_rows, failed_file)
@@ -77,13 +93,13 @@ def line_counts(opened: DataFrame) -> DataFrame:
     return opened.groupBy("file_id").agg(*(F.count_if(has_status(key)).alias(name) for key, name in names.items()))
 
 
-def with_row_ranges(chunks: DataFrame, batch_col: str) -> DataFrame:
-    """Number the chunks of a load from 0, and give each the span of rows that its ``n_rows`` fill."""
+def with_row_ranges(chunks: DataFrame, batch_col: str, first_chunk: int = 0, first_row: int = 0) -> DataFrame:
+    """Number the chunks of a load, and give each the span of rows that its ``n_rows`` fill."""
     totals = {"chunk_no": F.lit(1), "rows_from": F.col("n_rows")}
+    continued = {"chunk_no": F.col("chunk_no") + first_chunk, "rows_from": F.col("rows_from") + first_row}
     counts = [col for col in chunks.columns if col != batch_col]
-    return with_totals_before(chunks, [batch_col], totals).select(
-        batch_col, "chunk_no", *counts, "rows_from", F.expr("rows_from + n_rows AS rows_to")
-    )
+    numbered = with_totals_before(chunks, [batch_col], totals).withColumns(continued)
+    return numbered.select(batch_col, "chunk_no", *counts, "rows_from", F.expr("rows_from + n_rows AS rows_to"))
 
 
 def load_audit(loaded: DataFrame, batch_col: str) -> DataFrame:
@@ -92,12 +108,15 @@ def load_audit(loaded: DataFrame, batch_col: str) -> DataFrame:
 
 
 def append_and_log(lines: DataFrame, target: Target) -> LoadReport:
-    """Append all good lines, and to the load log one row per file, with the seconds the load took."""
+    """Append the good lines of new files, and continue the log with one row per file and the seconds the load took."""
     report = LoadReport()
-    opened = delivery.open_rating_lines(lines)
-    report.write(target.append, RATINGS, delivery.rating_line_rows(opened))
+    with report.stage("read ratings"):
+        pending = delivery.store_rating_lines(_except_files(lines, loaded_files(target)))
+    _append_files(pending, delivery.rating_line_rows(pending), target, report)
     with report.stage("count lines"):
-        log = with_row_ranges(line_counts(opened), "file_id")
+        logged = _stored(target, LOAD_LOG)
+        n_chunks, n_rows = (0, 0) if logged is None else logged.agg(F.count("*"), F.max("rows_to")).first()
+        log = with_row_ranges(_except_files(loaded_files(target), logged), "file_id", n_chunks, n_rows or 0)
     stamps = {"loaded_at": F.current_timestamp(), "elapsed_seconds": F.lit(report.seconds)}
     report.write(target.append, LOAD_LOG, log.withColumns(stamps))
     return report

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsmith.functions.basics import named
+from reelsmith.functions.casts import coerce_whole
 from reelsmith.functions.dates import MAX_EPOCH_SECONDS
 from reelsmith.operators.columns import fill_nulls, prefix_columns
 from reelsmith.operators.grouping import pivot_counts
@@ -55,7 +56,9 @@ def score_crosstab(ratings: DataFrame, scores: Sequence[float] | None = None) ->
 def catalog_with_ratings(catalog: DataFrame, ratings: DataFrame, scores: Sequence[float] | None = None) -> DataFrame:
     """Every catalog row followed by its film's :func:`score_crosstab`, with zeros for no ratings."""
     counts = score_crosstab(ratings, scores)
-    return fill_nulls(left_lookup(catalog, counts, "kaggle_id", "movie_id"), 0, counts.columns[1:])
+    film = coerce_whole(F.col("kaggle_id")) if ("kaggle_id", "string") in catalog.dtypes else F.col("kaggle_id")
+    rated = left_lookup(catalog.withColumn("movie_id", film), counts, "movie_id").drop("movie_id")
+    return fill_nulls(rated, 0, counts.columns[1:])
 
 
 def plain_score_name(score: float) -> str:

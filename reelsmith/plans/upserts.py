@@ -110,5 +110,6 @@ def latest_ratings_table(target: ParquetTarget) -> KeyedTable:
 
 
 def merge_ratings(table: KeyedTable, ratings: DataFrame, origin: str) -> None:
-    """Merge the valid ones among ``ratings``, marked with their ``origin``."""
+    """Merge the valid ones among ``ratings``, marked with their ``origin``, and leave one stored row per key."""
     table.merge(valid_ratings(ratings).select(*RATING_TYPES, F.lit(origin).alias("origin")))
+    table.fold()

@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelsmith.operators.records import RECORD
-from reelsmith.plans import loads, rating_files, source_audit
+from reelsmith.plans import loads, rating_files, refresh, salvage, source_audit
 from reelsmith.plans.infoboxes import string_of
 from reelsmith.sources import delivery
 from reelsmith.sources.parquet import ParquetTarget
-from reelsmith.sources.tables import read_for_parsing, read_table
+from reelsmith.sources.tables import read_for_parsing, read_sources, read_table
+
+# The catalog's columns that are converted from text, with their types.
+_CONVERTED_COLUMNS = {
+    "kaggle_id": "bigint", "runtime": "double", "budget": "double", "revenue": "double", "release_date": "date",
+    "popularity": "double", "vote_average": "double", "vote_count": "bigint",
+}
 
 
 def read_infobox_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,6 +58,39 @@ def raw_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.with_stored_ratings(movies, target.read(loads.RATINGS))
 
 
+def keep_text_catalog_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered catalog without losing a value. A column stored as text is returned with the suffix _text."""
+    target, report = ParquetTarget.in_scratch(spark), loads.LoadReport()
+    sources = loads.admit_delivery(delivery.read_film_delivery(spark, data_dir), target, report)
+    loads.run_catalog_load(sources, target, loads.LoadOptions(keep_text=True), report)
+    movies = target.read(loads.MOVIES)
+    both_forms = [
+        (F.col(col) if (col, dtype) in movies.dtypes else F.lit(None).cast(dtype)).alias(col + suffix)
+        for col, converted in _CONVERTED_COLUMNS.items()
+        for dtype, suffix in ((converted, ""), ("string", "_text"))
+    ]
+    return movies.select("imdb_id", "title", "wikipedia_url", *both_forms)
+
+
+def delivery_refresh_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the base tables, merge the delivery into them, and return the stored films with their origins."""
+    target = ParquetTarget.in_scratch(spark)
+    refresh.load_base(read_sources(spark, data_dir), target)
+    refresh.apply_delivery(delivery.read_delivery(spark, data_dir), target)
+    movies = target.read(loads.MOVIES).select(
+        "kaggle_id", "imdb_id", "title", "wikipedia_url", "runtime", "budget", "revenue", "release_date",
+        "vote_count", "director", "writers",
+    )
+    return loads.with_stored_ratings(refresh.with_origins(movies, target), target.read(loads.RATINGS))
+
+
+def repair_delivered_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered metadata records that were broken in two, put together again with their release dates."""
+    files = delivery.open_metadata_files(read_for_parsing(spark, data_dir, "metadata_files"))
+    rows = delivery.metadata_file_rows(files.where("has_key")).withColumn("row_pos", F.struct("file_id", "record_no"))
+    return salvage.repair_broken_records(rows).drop("row_pos", "second_row_pos")
+
+
 def rating_files_stop_and_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load rating files strictly up to the first faulty one, resume tolerantly, and return the stored rows."""
     lines = read_table(spark, data_dir, "rating_lines")

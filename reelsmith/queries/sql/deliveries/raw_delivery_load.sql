@@ -1,11 +1,5 @@
 WITH infoboxes AS ${delivered_infoboxes},
-film_metadata AS (
-    SELECT row_number() OVER (ORDER BY file_id, record_no) AS row_pos, * EXCLUDE (file_id, record_no)
-    FROM ${read_metadata_files}
-    WHERE file_id IN (
-        SELECT file_id FROM ${metadata_file_records} WHERE record_no = -1 AND list_contains(fields, 'imdb_id')
-    )
-),
+film_metadata AS ${delivered_metadata},
 ratings AS ${read_rating_lines}
 SELECT
     imdb_id, kaggle_id, title, wikipedia_url, runtime, budget, revenue, release_date, overview, director, writers,

@@ -1,3 +1,8 @@
-SELECT row_pos, nullif(regexp_extract(imdb_id, 'tt(\d{7})', 1), '') AS text, CAST(text AS BIGINT) AS result
-FROM film_metadata
-WHERE adult = 'False'
+SELECT
+    row_pos,
+    budget AS text,
+    CASE WHEN text = 'NaN' OR text = 'nan' OR text NOT IN ${missing_markers} THEN TRY_CAST(text AS DOUBLE) END AS result
+FROM metadata_updates
+WHERE text IS NULL
+    OR text IN ${missing_markers}
+    OR regexp_full_match(text, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AND isfinite(TRY_CAST(text AS DOUBLE))

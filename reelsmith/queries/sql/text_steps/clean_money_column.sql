@@ -1,5 +1 @@
-WITH rekeyed AS (
-    SELECT record_pos, CAST(json_object('Budget', value) AS VARCHAR) AS infobox
-    FROM infoboxes LEFT JOIN (FROM ${infobox_cells} WHERE key = 'budget') USING (record_pos)
-)
-SELECT record_pos, budget FROM (WITH infoboxes AS (FROM rekeyed) FROM ${parse_money_fields})
+SELECT record_pos, budget FROM ${parse_money_fields}

@@ -118,8 +118,8 @@ def parse_money(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_money_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The amounts under the lower-case key ``budget``, which the cleaning does not read."""
-    return columns.clean_money_column(_cells(spark, data_dir, "budget"), "cell", "budget", citations=True)
+    """Every page's budget cell as an amount."""
+    return columns.clean_money_column(_cells(spark, data_dir, "Budget"), "cell", "budget", citations=True)
 
 
 def extract_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,10 +184,10 @@ def parse_iso_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number in every listed film's link id, for the ids that are well-formed."""
-    rows = metadata.listed_rows(read_table(spark, data_dir, "film_metadata"))
-    digits = rows.select("row_pos", F.substr(infoboxes.extract_id(F.col("imdb_id")), F.lit(3)).alias("text"))
-    return _traced(digits, partial(casts.cast_strict, dtype="bigint"))
+    """Every exported budget that is a number or a missing marker, with its value. Junk would fail the job."""
+    text = F.col("text")
+    acceptable = casts.coerce_numeric(text).isNotNull() | casts.null_if_missing(text).isNull()
+    return _traced(_exported(spark, data_dir, "budget").where(acceptable), partial(casts.cast_strict, dtype="double"))
 
 
 def epoch_to_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:

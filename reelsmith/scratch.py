@@ -6,7 +6,12 @@ application makes a subfolder of its own there, and only that subfolder is remov
 
 from __future__ import annotations
 
+import re
 import tempfile
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 from typing import Any
 from uuid import uuid4
 from weakref import WeakKeyDictionary
@@ -22,6 +27,9 @@ _RUN_FOLDER = f"reelsmith-{uuid4().hex}"
 
 # Once a table is written, nothing reads the shuffles that led to it.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WRITERS_LOCK = Lock()
+_N_WRITERS: Counter[SparkSession] = Counter()
+_UNDO: dict[SparkSession, ExitStack] = defaultdict(ExitStack)
 
 _TABLE_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -32,6 +40,11 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal_path(path: str) -> str:
+    """``path`` with the characters escaped that would be read as a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if configured:
@@ -51,15 +64,32 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder}/{label}-{uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame, label: str = "step") -> DataFrame:
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Threads that write at the same time share one change of the setting, which the last of them undoes."""
+    with _WRITERS_LOCK:
+        if not _N_WRITERS[spark]:
+            _UNDO[spark].enter_context(settings(spark, _FREE_SHUFFLES))
+        _N_WRITERS[spark] += 1
+    try:
+        yield
+    finally:
+        with _WRITERS_LOCK:
+            _N_WRITERS[spark] -= 1
+            if not _N_WRITERS[spark]:
+                del _N_WRITERS[spark]
+                _UNDO.pop(spark).close()
+
+
+def materialize(df: DataFrame, label: str = "step", partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table.
 
     This cuts the lineage, fixes anything that depends on partitioning, and gives the optimizer the
     true size of the data, on which it decides between broadcasting and shuffling.
     """
     path = scratch_path(df.sparkSession, label)
-    with settings(df.sparkSession, _FREE_SHUFFLES):
-        df.write.parquet(path)
+    with _freeing_shuffles(df.sparkSession):
+        df.write.parquet(path, partitionBy=list(partition_by))
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _TABLE_PATHS[stored] = path
     return stored

@@ -17,6 +17,7 @@ from reelsmith.functions.casts import is_missing_marker, null_if_missing
 from reelsmith.functions.csv_text import csv_fields, csv_records
 from reelsmith.functions.json_text import split_json_array
 from reelsmith.operators.records import RECORD, parse_records
+from reelsmith.scratch import materialize
 from reelsmith.sources.tables import METADATA_FIELDS, RATING_HEADER, RATING_TYPES, read_for_parsing, read_table
 
 GOOD, BAD, SKIPPED = "good", "bad", "skipped"
@@ -26,11 +27,11 @@ _QUOTED_FIELD = r'(?<![^,])"([^,]*)"(?![^,])'
 
 
 class Delivery(NamedTuple):
-    """The three sources as text: JSON files, metadata CSV files and lines of ratings CSV files."""
+    """The three sources as text: JSON files, metadata CSV files and, if wanted, lines of ratings CSV files."""
 
     infobox_files: DataFrame
     metadata_files: DataFrame
-    rating_lines: DataFrame
+    rating_lines: DataFrame | None = None
 
 
 def open_infobox_files(files: DataFrame) -> DataFrame:
@@ -129,13 +130,32 @@ def rating_line_rejects(opened: DataFrame) -> DataFrame:
     return opened.where(has_status(BAD)).select("file_id", "line_no", "line_text", reason.alias("reason"))
 
 
+def store_infobox_files(files: DataFrame) -> DataFrame:
+    """The opened files as a stored table, from which rows and rejects can be taken without parsing again."""
+    opened = open_infobox_files(files)
+    return materialize(opened.withColumn("file_text", F.when(F.isnull("elements"), F.col("file_text"))), "infoboxes")
+
+
+def store_metadata_files(files: DataFrame) -> DataFrame:
+    """Like :func:`store_infobox_files`. Here too, only rejects keep their text."""
+    opened = open_metadata_files(files)
+    return materialize(opened.withColumn("file_text", F.when(~F.col("has_key"), F.col("file_text"))), "metadata")
+
+
+def store_rating_lines(lines: DataFrame) -> DataFrame:
+    """Like :func:`store_infobox_files`, partitioned by ``status``."""
+    opened = open_rating_lines(lines).withColumn("line_text", F.when(has_status(BAD), F.col("line_text")))
+    return materialize(opened, "rating-lines", ["status"])
+
+
+def read_film_delivery(spark: SparkSession, data_dir: str) -> Delivery:
+    """The delivered infoboxes and metadata of a folder of source tables."""
+    return Delivery(*(read_for_parsing(spark, data_dir, name) for name in ("infobox_files", "metadata_files")))
+
+
 def read_delivery(spark: SparkSession, data_dir: str) -> Delivery:
-    """The delivery tables of a folder of source tables."""
-    return Delivery(
-        read_for_parsing(spark, data_dir, "infobox_files"),
-        read_for_parsing(spark, data_dir, "metadata_files"),
-        read_table(spark, data_dir, "rating_lines"),
-    )
+    """All three delivery tables of a folder of source tables."""
+    return read_film_delivery(spark, data_dir)._replace(rating_lines=read_table(spark, data_dir, "rating_lines"))
 
 
 def read_delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:

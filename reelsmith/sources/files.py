@@ -6,19 +6,25 @@ coming in many files. JSON Lines and single-line CSV, which the ratings are, spl
 
 from __future__ import annotations
 
+import csv
 import re
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from reelsmith.functions.basics import named
 from reelsmith.functions.casts import cast_strict, null_if_missing
+from reelsmith.functions.csv_text import BETWEEN_RECORDS, QUOTING_STATES, quoting_moves
 from reelsmith.functions.json_text import split_json_array
 from reelsmith.operators.columns import require_columns
 from reelsmith.operators.ordering import with_totals_before
 from reelsmith.operators.records import RECORD, parse_records
-from reelsmith.scratch import materialize
+from reelsmith.scratch import literal_path, materialize
 from reelsmith.sources.delivery import Delivery
 from reelsmith.sources.tables import METADATA_FIELDS, RATING_HEADER, RATING_TYPES, Sources
 
@@ -35,24 +41,34 @@ def scan_file_texts(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path AS file_id", "value AS file_text")
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line: its file's path as ``file_id``, ``line_no`` from 1, and ``line_text``.
+def _numbered(scanned: DataFrame, columns: Sequence[Column], name: str, per_file: bool) -> DataFrame:
+    """``file_id``, each row's position from 0 as ``name``, and ``columns``, from a scan of files in order of path.
 
-    A large file is read in splits, and the lines in its earlier splits fix where a split's numbers start.
+    A large file is read in splits, and the rows of earlier splits fix where a split's numbers start.
     """
     split = ["file_id", "split_start"]
-    lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file_id",
-        "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS serial",
-        "value AS line_text",
-    )
+    place = [F.col("_metadata.file_path").alias("file_id"), F.col("_metadata.file_block_start").alias("split_start")]
     # Serial numbers depend on how splits are packed into tasks, so they are stored before they are used.
-    lines = materialize(lines, "lines")
-    sizes = lines.groupBy(*split).agg(F.min("serial").alias("first_serial"), F.count("*").alias("n_lines"))
-    starts = with_totals_before(sizes, ["split_start"], {"lines_before": F.col("n_lines")}, ["file_id"])
-    line_no = F.expr("lines_before + serial - first_serial + 1 AS line_no")
-    return lines.join(starts, split).select("file_id", line_no, "line_text")
+    rows = materialize(scanned.select(*place, F.monotonically_increasing_id().alias("serial"), *columns), "numbered")
+    sizes = rows.groupBy(*split).agg(F.min("serial").alias("first_serial"), F.count("*").alias("n_rows"))
+    starts = with_totals_before(sizes, split, {"rows_before": F.col("n_rows")}, ["file_id"] if per_file else [])
+    position = F.expr("rows_before + serial - first_serial").alias(name)
+    return rows.join(starts, split).select("file_id", position, *map(named, rows.columns[-len(columns) :]))
+
+
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line: its file's path as ``file_id``, ``line_no`` from 1, and ``line_text``."""
+    lines = _numbered(spark.read.text(path), [F.col("value").alias("line_text")], "line_no", per_file=True)
+    return lines.withColumn("line_no", F.col("line_no") + 1)
+
+
+def _refuse_empty_files(spark: SparkSession, path: str) -> int:
+    """The number of files. Spark gives no row for a file of no bytes, so a failed transfer would pass for no data."""
+    files = spark.read.format("binaryFile").load(path)
+    n_files = len(files.inputFiles())
+    if files.count() < n_files:
+        raise ValueError(f"there is an empty file in {path}")
+    return n_files
 
 
 def _or_fail(parsed: Column, problem: str) -> Column:
@@ -66,10 +82,7 @@ def scan_json_records(spark: SparkSession, path: str) -> DataFrame:
     to occupy the cluster, their records are dealt out before they are parsed.
     """
     files = scan_file_texts(spark, path)
-    n_files = len(files.inputFiles())
-    # Spark lists a file of no bytes but gives no row for it, so a failed transfer would pass for no films.
-    if spark.read.format("binaryFile").load(path).count() < n_files:
-        raise ValueError(f"not a well-formed JSON array: an empty file in {path}")
+    n_files = _refuse_empty_files(spark, path)
     elements = _or_fail(split_json_array(F.col("file_text")), "not a well-formed JSON array")
     objects = files.select("file_id", F.posexplode(elements).alias("item_no", "text")).dropna(subset="text")
     if n_files < spark.sparkContext.defaultParallelism:
@@ -86,22 +99,76 @@ def scan_json_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def typed_columns(text: DataFrame, schema: Mapping[str, str]) -> DataFrame:
+def typed_columns(text: DataFrame, schema: Mapping[str, str]) -> list[Column]:
     """The columns of ``schema``, found by name and converted strictly from text."""
     require_columns(text, schema, "the CSV header")
-    return text.select(*(cast_strict(named(col), dtype, col).alias(col) for col, dtype in schema.items()))
+    return [cast_strict(named(col), dtype, col).alias(col) for col, dtype in schema.items()]
 
 
-def scan_csv(spark: SparkSession, path: str, schema: Mapping[str, str] | None = None) -> DataFrame:
-    """CSV files with one common header. Missing markers such as ``NA`` become null.
+def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The CSV files, grouped by their first line. Fails on one that is empty or has a quoted field that is not closed.
 
-    Without ``schema`` every column is text, quoted text may span lines, and short records are padded.
-    With a ``schema`` of column types, each line is a record, and one that does not fit fails the job.
+    Spark's reader would take such a field to run on over the records after it. Each split of a file is summed up
+    on its own, by the quoting state that it leads to from each state, and only these summaries are collected.
+    """
+    scanned, line = spark.read.text(path), F.col("value")
+    lines = scanned.selectExpr("_metadata.*", "monotonically_increasing_id() AS serial", "value").where("value != ''")
+    step = F.when(line.contains('"'), F.struct("serial", quoting_moves(line).alias("to")))
+    moves = F.aggregate(F.sort_array(F.collect_list(step)), F.lit(list(QUOTING_STATES)).cast("array<int>"), _then)
+    splits = lines.groupBy("file_path", "file_block_start").agg(F.min_by(line, "serial"), moves).collect()
+
+    headers, states = {}, defaultdict(lambda: BETWEEN_RECORDS)
+    for file, _, first_line, leads_to in sorted(splits):
+        headers.setdefault(file, first_line)
+        states[file] = leads_to[states[file]]
+    if len(headers) < len(scanned.inputFiles()) or not headers:
+        raise ValueError(f"there is an empty file, or none, in {path}")
+    groups = defaultdict(list)
+    for file, header in headers.items():
+        if states[file] != BETWEEN_RECORDS:
+            raise ValueError(f"a quoted field is not closed properly: {file}")
+        groups[header].append(literal_path(unquote(file)))
+    return groups
+
+
+def _then(states: Column, step: Column) -> Column:
+    return F.transform(states, lambda state: step["to"][state])
+
+
+def _text_schema(header: str) -> StructType:
+    """A text column for each name of a header line. Empty and repeated names are told apart by their place."""
+    names = {}
+    for place, name in enumerate(next(csv.reader([header]))):
+        unique = name if name and name.lower() not in names else f"{name}_c{place}"
+        names[unique.lower()] = unique
+    return StructType([StructField(name, StringType()) for name in names.values()])
+
+
+def _scan_single_line_csv(spark: SparkSession, path: str) -> DataFrame:
+    _refuse_empty_files(spark, path)
+    return spark.read.options(**CSV_OPTIONS).csv(path, mode="FAILFAST")
+
+
+def scan_csv(
+    spark: SparkSession, path: str, schema: Mapping[str, str] | None = None, required: Sequence[str] = ()
+) -> DataFrame:
+    """CSV files with headers. Missing markers such as ``NA`` become null, and an empty file fails the job.
+
+    Without ``schema`` every column is text, and each file is read by its own header, which must have the
+    ``required`` columns. Quoted text may span lines but must be closed, and short records are padded.
+    With a ``schema`` of column types, files share one header, each line is a record, and one that does not
+    fit fails the job.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
     if schema is not None:
-        return typed_columns(reader.csv(path, mode="FAILFAST"), schema)
-    text = reader.csv(path, multiLine=True)
+        text = _scan_single_line_csv(spark, path)
+        return text.select(*typed_columns(text, schema))
+    groups = _files_by_header(spark, path)
+    parts = []
+    for header, files in groups.items():
+        reader = spark.read.schema(_text_schema(header)).options(**CSV_OPTIONS)
+        parts.append(reader.csv(files if len(groups) > 1 else path, multiLine=True, enforceSchema=True))
+        require_columns(parts[-1], required, files[0])
+    text = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     return text.select(*(null_if_missing(named(col)).alias(col) for col in text.columns))
 
 
@@ -114,9 +181,7 @@ def scan_infoboxes(spark: SparkSession, path: str) -> DataFrame:
 
 def scan_metadata(spark: SparkSession, path: str) -> DataFrame:
     """The metadata fields as text. Other columns are ignored; a missing one is an error."""
-    metadata = scan_csv(spark, path)
-    require_columns(metadata, METADATA_FIELDS, "the metadata")
-    return metadata.select(*METADATA_FIELDS)
+    return scan_csv(spark, path, required=METADATA_FIELDS).select(*METADATA_FIELDS)
 
 
 def scan_ratings(spark: SparkSession, path: str) -> DataFrame:
@@ -124,6 +189,13 @@ def scan_ratings(spark: SparkSession, path: str) -> DataFrame:
     return scan_csv(spark, path, RATING_FILE_SCHEMA).toDF(*RATING_TYPES)
 
 
+def scan_numbered_ratings(spark: SparkSession, path: str, position: str) -> DataFrame:
+    """Like :func:`scan_ratings`, read to the end at once, behind a ``position`` from 0 in the order of the files."""
+    text = _scan_single_line_csv(spark, path)
+    numbered = _numbered(text, typed_columns(text, RATING_FILE_SCHEMA), position, per_file=False)
+    return numbered.drop("file_id").toDF(position, *RATING_TYPES)
+
+
 def load_sources(spark: SparkSession, infobox_path: str, metadata_path: str, ratings_path: str) -> Sources:
     """The three sources, each from a file, a folder or a glob."""
     return Sources(

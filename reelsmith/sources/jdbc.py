@@ -2,33 +2,48 @@
 
 Spark commits each partition on its own, so a failed job leaves part of its rows behind and a retried
 task can send its rows twice. Rows therefore go to a staging table first, are counted there, and only
-then enter the real table, in one transaction where the database allows it.
+then enter the real table. An append does so chunk by chunk, each in a transaction of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import logging
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, FloatType, MapType, StructField, StructType, VariantType
 
 from reelsmith.functions.basics import named
 from reelsmith.functions.casts import is_finite
-from reelsmith.scratch import materialize_counted
+from reelsmith.operators.chunks import Chunk, stored_chunks
+from reelsmith.operators.ordering import with_row_index
+from reelsmith.scratch import materialize_counted, release
 from reelsmith.sources.targets import Target
 
+logger = logging.getLogger(__name__)
+
 # Session settings with this prefix describe the database: ``url``, ``user``, ``password`` and so on.
 SETTINGS_PREFIX = "spark.reelsmith.jdbc."
 
 MAX_CHUNK_ROWS = 1_000_000
-LOAD_ID = "load_id"
+
+# The table that notes which chunks of the appends with an id are stored.
+LEDGER = "reelsmith_loads"
+_LEDGER_COLUMNS = """
+    table_name VARCHAR(128) NOT NULL, load_id VARCHAR(255) NOT NULL, rows_to DECIMAL(19) NOT NULL,
+    n_rows DECIMAL(19) NOT NULL, PRIMARY KEY (table_name, load_id, rows_to)
+"""
+
+# The databases whose floating-point columns hold NaN and the infinities. Standard SQL has none of them.
+_HOLD_NON_FINITE = ("jdbc:postgresql:", "jdbc:h2:", "jdbc:duckdb:", "jdbc:snowflake:", "jdbc:databricks:")
 
 _ROWS_PER_STATEMENT = 10_000
 _SEND_ATTEMPTS = 3
+_PLACE = "_place_in_load"
 
 
 def connection_settings(spark: SparkSession) -> tuple[str | None, dict[str, str]]:
@@ -41,20 +56,22 @@ def connection_settings(spark: SparkSession) -> tuple[str | None, dict[str, str]
     return settings.pop("url", None), settings
 
 
-def _storable(field: StructField) -> Column:
-    """Nested values become JSON text, and NaN and infinities null, as standard SQL has none of them."""
-    value = named(field.name)
-    if isinstance(field.dataType, ArrayType | MapType | StructType | VariantType):
-        return F.to_json(value).alias(field.name)
-    if isinstance(field.dataType, DoubleType | FloatType):
-        return F.when(is_finite(value), value).alias(field.name)
-    return value
+def _as_json_if_nested(field: StructField) -> Column:
+    nested = isinstance(field.dataType, ArrayType | MapType | StructType | VariantType)
+    return F.to_json(named(field.name)).alias(field.name) if nested else named(field.name)
+
+
+def _prepare(connection: Any, statement: str, *parameters: str) -> Any:
+    prepared = connection.prepareStatement(statement)
+    for place, parameter in enumerate(parameters, start=1):
+        prepared.setString(place, parameter)
+    return prepared
 
 
 class JdbcTarget(Target):
     """A database at ``url``. ``properties`` holds the credentials and any of Spark's JDBC options.
 
-    Rows are sent in chunks of ``chunk_rows``, over at most ``max_connections`` at a time.
+    No commit holds more than ``chunk_rows``, and at most ``max_connections`` are open at a time.
     """
 
     def __init__(
@@ -62,7 +79,7 @@ class JdbcTarget(Target):
         spark: SparkSession,
         url: str,
         properties: Mapping[str, str] | None = None,
-        chunk_rows: int = _ROWS_PER_STATEMENT,
+        chunk_rows: int = MAX_CHUNK_ROWS,
         max_connections: int = 16,
     ):
         if not 0 < chunk_rows <= MAX_CHUNK_ROWS:
@@ -111,16 +128,23 @@ class JdbcTarget(Target):
                 raise
             connection.commit()
 
-    def _execute(self, table: str, *statements: str) -> None:
+    def _execute(self, table: str, *statements: str | tuple) -> None:
+        """Run statements in one transaction. A tuple is a statement followed by its parameters."""
         with self._transaction(table) as connection:
             for statement in statements:
-                connection.createStatement().executeUpdate(statement)
+                _prepare(connection, *(statement if isinstance(statement, tuple) else [statement])).executeUpdate()
 
-    def _aggregate(self, table: str, *aggregates: str) -> list[int]:
-        with self._transaction(table) as connection:
-            result = connection.createStatement().executeQuery(f"SELECT {', '.join(aggregates)} FROM {table}")
-            result.next()
-            return [result.getLong(place + 1) for place in range(len(aggregates))]
+    def _select(self, query: str, *parameters: str) -> list[list[str | None]]:
+        with self._transaction(LEDGER) as connection:
+            result, rows = _prepare(connection, query, *parameters).executeQuery(), []
+            places = range(1, result.getMetaData().getColumnCount() + 1)
+            while result.next():
+                rows.append([result.getString(place) for place in places])
+            return rows
+
+    def _numbers(self, query: str, *parameters: str) -> list[int]:
+        """The one row of a query of integer aggregates, with 0 for null."""
+        return [int(value or 0) for value in self._select(query, *parameters)[0]]
 
     def exists(self, table: str) -> bool:
         with self._connect(table) as connection:
@@ -131,27 +155,72 @@ class JdbcTarget(Target):
         if split_on is None:
             return self.spark.read.jdbc(self.url, table, properties=self.properties)
         col = self._dialect.quoteIdentifier(split_on)
-        low, high = self._aggregate(table, f"MIN({col})", f"MAX({col})")
+        low, high = self._numbers(f"SELECT MIN({col}), MAX({col}) FROM {table}")
         return self.spark.read.jdbc(self.url, table, split_on, low, high, self.max_connections, None, self.properties)
 
+    def count_by(self, table: str, key: str, name: str) -> DataFrame:
+        """The number of rows per value of an integer column, as ``name``. The database does the counting."""
+        col, count = map(self._dialect.quoteIdentifier, (key, name))
+        counts = self.read(f"(SELECT {col}, COUNT(*) AS {count} FROM {table} GROUP BY {col}) counts", split_on=key)
+        return counts.withColumn(name, named(name).cast("long"))
+
+    def load_ids(self, table: str) -> set[str]:
+        if not (self.exists(table) and self.exists(LEDGER)):
+            return set()
+        complete = self._select(f"SELECT load_id FROM {LEDGER} WHERE table_name = ? AND rows_to = n_rows", table)
+        return {load_id for load_id, in complete}
+
     @contextmanager
-    def _staged(self, df: DataFrame) -> Iterator[tuple[str, int]]:
-        """A temporary table that holds exactly the rows of ``df``, and their number."""
-        # The rows are computed beforehand, so that the limit on connections does not throttle that work.
-        rows, n_rows = materialize_counted(df.select(*map(_storable, df.schema)), "outbound")
-        writer = rows.write.options(batchsize=self.chunk_rows, numPartitions=self.max_connections)
-        staging = f"staging_{uuid4().hex[:16]}"
+    def _outbound(self, table: str, df: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+        """The rows as the database can hold them, and their number.
+
+        They are computed beforehand, so that the limit on connections does not throttle that work.
+        """
+        floats = [field.name for field in df.schema if isinstance(field.dataType, DoubleType | FloatType)]
+        limited = {} if self.url.startswith(_HOLD_NON_FINITE) else {col: named(col) for col in floats}
+        lost = Observation()
+        if limited:
+            df = df.observe(lost, *(F.count_if(~is_finite(value)).alias(col) for col, value in limited.items()))
+            df = df.withColumns({col: F.when(is_finite(value), value) for col, value in limited.items()})
+        rows, n_rows = materialize_counted(df.select(*map(_as_json_if_nested, df.schema)), "outbound")
+        for col, n_lost in lost.get.items() if limited and n_rows else ():
+            if n_lost:
+                logger.warning("the database cannot hold %d values of %s.%s; they become null", n_lost, table, col)
         try:
+            yield rows, n_rows
+        finally:
+            release(rows)
+
+    def _chunks(self, rows: DataFrame, start: int, n_rows: int) -> Iterable[Chunk]:
+        """The rows from position ``start`` on, in an order that a replay repeats."""
+        if not start and n_rows <= self.chunk_rows:
+            return [Chunk(rows, 0, n_rows)]
+        numbered = with_row_index(rows, list(map(named, rows.columns)), _PLACE)
+        return stored_chunks(numbered, _PLACE, start, n_rows, self.chunk_rows)
+
+    @contextmanager
+    def _temporary_table(self) -> Iterator[str]:
+        name = f"staging_{uuid4().hex[:16]}"
+        try:
+            yield name
+        finally:
+            if self.exists(name):
+                self._execute(name, f"DROP TABLE {name}")
+
+    def _add_chunk(self, table: str, chunk: Chunk, *in_same_transaction: tuple) -> None:
+        """Send a chunk to a staging table until that holds exactly its rows, and move them into ``table``."""
+        writer = chunk.rows.write.options(batchsize=_ROWS_PER_STATEMENT, numPartitions=self.max_connections)
+        cols, n_rows = ", ".join(map(self._dialect.quoteIdentifier, chunk.rows.columns)), chunk.stop - chunk.start
+        with self._temporary_table() as staging:
             for _ in range(_SEND_ATTEMPTS):
                 writer.jdbc(self.url, staging, "overwrite", self.properties)
-                if self._aggregate(staging, "COUNT(*)") == [n_rows]:
+                if self._numbers(f"SELECT COUNT(*) FROM {staging}") == [n_rows]:
                     break
             else:
                 raise RuntimeError(f"the database did not receive exactly the {n_rows} rows that were sent")
-            yield staging, n_rows
-        finally:
-            if self.exists(staging):
-                self._execute(staging, f"DROP TABLE {staging}")
+            insert = f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}"
+            publish = insert if self.exists(table) else self._rename_statement(staging, table)
+            self._execute(table, publish, *in_same_transaction)
 
     def _rename_statement(self, table: str, new_name: str) -> str:
         with self._connect(table) as connection:
@@ -164,23 +233,30 @@ class JdbcTarget(Target):
         return self._dialect.renameTable(*(identifier.of(no_schema, name) for name in names))
 
     def replace(self, table: str, df: DataFrame) -> int:
-        with self._staged(df) as (staging, n_rows):
+        with self._temporary_table() as successor, self._outbound(table, df) as (rows, n_rows):
+            for chunk in self._chunks(rows, 0, n_rows):
+                self._add_chunk(successor, chunk)
             make_way = [f"DROP TABLE {table}"] if self.exists(table) else []
-            self._execute(table, *make_way, self._rename_statement(staging, table))
+            self._execute(table, *make_way, self._rename_statement(successor, table))
         return n_rows
 
+    def _progress(self, table: str, load_id: str) -> tuple[int, bool]:
+        """How many rows of a load are stored, and whether that is all of them."""
+        if not self.exists(LEDGER):
+            self._execute(LEDGER, f"CREATE TABLE {LEDGER} ({_LEDGER_COLUMNS})")
+        query = f"SELECT COUNT(*), MAX(rows_to), MAX(n_rows) FROM {LEDGER} WHERE table_name = ? AND load_id = ?"
+        n_chunks, n_stored, n_rows = self._numbers(query, table, load_id)
+        return n_stored, n_chunks > 0 and n_stored == n_rows
+
     def append(self, table: str, df: DataFrame, load_id: str | None = None) -> int:
-        """See :meth:`Target.append`. A ``load_id`` is stored with its rows, and cleared before a replay."""
-        if load_id is not None:
-            df = df.withColumn(LOAD_ID, F.xxhash64(F.lit(load_id)))
-        cols = ", ".join(map(self._dialect.quoteIdentifier, df.columns))
-        tag = self._dialect.quoteIdentifier(LOAD_ID)
-        with self._staged(df) as (staging, n_rows):
-            if self.exists(table):
-                for_replays = f"DELETE FROM {table} WHERE {tag} = (SELECT MAX({tag}) FROM {staging})"
-                publish = f"INSERT INTO {table} ({cols}) SELECT {cols} FROM {staging}"
-            else:
-                for_replays = f"CREATE INDEX {staging}_{LOAD_ID} ON {staging} ({tag})"
-                publish = self._rename_statement(staging, table)
-            self._execute(table, *([publish] if load_id is None else [for_replays, publish]))
+        """See :meth:`Target.append`. If the database fails, earlier chunks stay; a replay of the id adds the rest."""
+        if not self.exists(table) and self.exists(LEDGER):
+            self._execute(LEDGER, (f"DELETE FROM {LEDGER} WHERE table_name = ?", table))
+        n_stored, complete = (0, False) if load_id is None else self._progress(table, load_id)
+        if complete:
+            return n_stored
+        with self._outbound(table, df) as (rows, n_rows):
+            for chunk in self._chunks(rows, n_stored, n_rows):
+                entry = f"INSERT INTO {LEDGER} VALUES (?, ?, {chunk.stop}, {n_rows})", table, load_id
+                self._add_chunk(table, chunk, *([] if load_id is None else [entry]))
         return n_rows

@@ -3,7 +3,7 @@
 A merge appends its rows as a load of changes, and reading picks each key's winner. Because the
 winner is decided by an order over the rows and not by their arrival, merges may come late, in any
 sequence or twice. Changes are folded into a new version once they have grown as large as the rest,
-or too many to list quickly.
+or too many to list quickly. A batch job folds when it ends, so that its readers merge nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from reelsmith.operators.grouping import dedupe_first
-from reelsmith.operators.joins import join_null_safe
 from reelsmith.sources.parquet import Load, ParquetTarget
 
 
@@ -48,16 +47,11 @@ class KeyedTable:
 
     def fold(self) -> None:
         """Store the current rows as a new version without changes, which plain Parquet readers can use."""
-        self.target.replace(self.name, self.read())
+        if self._base_and_changes()[1]:
+            self.target.replace(self.name, self.read())
 
     def read(self) -> DataFrame:
-        """The current rows. Keys without changes are not sorted, nor shuffled while changes are few."""
-        base_load, change_loads = self._base_and_changes()
-        base = self.target.read_loads([base_load])
-        if not change_loads:
-            return base
-        changes = self.target.read_loads(change_loads)
-        changed_keys = changes.select(*self.keys)
-        contested = join_null_safe(base, changed_keys, self.keys, "left_semi").unionByName(changes)
-        untouched = join_null_safe(base, changed_keys, self.keys, "left_anti")
-        return untouched.unionByName(dedupe_first(contested, self.keys, self.order_by))
+        """The current rows: a plain scan of a folded table, and else one scan and one shuffle."""
+        loads = self.target.loads(self.name)
+        rows = self.target.read_loads(loads)
+        return rows if len(loads) == 1 else dedupe_first(rows, self.keys, self.order_by)

@@ -3,21 +3,22 @@
 Every write goes to a new folder, ``<root>/<table>/version=<n>/load=<id>``, and counts once Spark has
 marked it complete. A table is the complete loads of its highest version. Replacing starts a version
 and appending adds a load, so a failed write is never seen, and a job may read the table that it is
-replacing. Nothing is deleted: how long old versions are kept is the owner's decision.
+replacing. No load is deleted: how long old versions are kept is the owner's decision.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelsmith.scratch import hadoop_path, scratch_path
+from reelsmith.scratch import hadoop_path, literal_path, scratch_path
 from reelsmith.sources.targets import Target
 
 _FIRST_LOAD = "base"
@@ -36,9 +37,10 @@ class Load(NamedTuple):
         return self.folder.rpartition("/")[2].startswith(f"load={_FIRST_LOAD}~")
 
 
-def _literal(path: str) -> str:
-    """``path`` with the characters escaped that would be read as a glob."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+def _write_files(df: DataFrame, folder: str, complete: bool) -> int:
+    written = Observation()
+    df.observe(written, F.count("*").alias("n_rows")).write.option(_MARK_COMPLETE, complete).parquet(folder)
+    return written.get["n_rows"]
 
 
 class ParquetTarget(Target):
@@ -48,6 +50,7 @@ class ParquetTarget(Target):
         self.spark = spark
         self.root = root.rstrip("/")
         self._schemas: dict[tuple[str, int], StructType] = {}
+        self._staged: dict[DataFrame, tuple[str, int]] = {}
 
     @classmethod
     def in_scratch(cls, spark: SparkSession) -> ParquetTarget:
@@ -55,7 +58,7 @@ class ParquetTarget(Target):
         return cls(spark, scratch_path(spark, "tables"))
 
     def _find(self, table: str, load_pattern: str, version: int | str = "*") -> list[Load]:
-        pattern = f"{_literal(self.root)}/{_literal(table)}/version={version}/load={load_pattern}/_SUCCESS"
+        pattern = f"{literal_path(self.root)}/{literal_path(table)}/version={version}/load={load_pattern}/_SUCCESS"
         file_system, markers = hadoop_path(self.spark, pattern)
         folders = (status.getPath().getParent().toString() for status in file_system.globStatus(markers) or ())
         return sorted(Load(table, int(folder.split("/")[-2].removeprefix("version=")), folder) for folder in folders)
@@ -79,13 +82,13 @@ class ParquetTarget(Target):
         """A version's schema is that of its first load and never changes, so it is looked up once."""
         if (table, version) not in self._schemas:
             first = self._find(table, f"{_FIRST_LOAD}~*", version)[0]
-            self._schemas[table, version] = self.spark.read.parquet(_literal(first.folder)).schema
+            self._schemas[table, version] = self.spark.read.parquet(literal_path(first.folder)).schema
         return self._schemas[table, version]
 
     def read_loads(self, loads: list[Load]) -> DataFrame:
         """The rows of some loads of one version."""
         reader = self.spark.read.schema(self._schema(loads[0].table, loads[0].version))
-        return reader.parquet(*(_literal(load.folder) for load in loads))
+        return reader.parquet(*(literal_path(load.folder) for load in loads))
 
     def size_in_bytes(self, folder: str) -> int:
         file_system, location = hadoop_path(self.spark, folder)
@@ -97,12 +100,40 @@ class ParquetTarget(Target):
     def read(self, table: str) -> DataFrame:
         return self.read_loads(self.loads(table))
 
+    def load_ids(self, table: str) -> set[str]:
+        return {unquote(load.folder.split("~")[-2]) for load in self._find(table, "*~*~*")}
+
+    @contextmanager
+    def staged(self, table: str, df: DataFrame) -> Iterator[DataFrame]:
+        """See :meth:`Target.staged`. The rows wait in a hidden folder, which appending them only renames."""
+        folder = f"{self.root}/{table}/_staged-{uuid4().hex[:12]}"
+        file_system, location = hadoop_path(self.spark, folder)
+        rows = None
+        try:
+            n_rows = _write_files(df, folder, complete=False)
+            rows = self.spark.read.schema(df.schema).parquet(f"{literal_path(folder)}/part-*")
+            self._staged[rows] = folder, n_rows
+            yield rows
+        finally:
+            self._staged.pop(rows, None)
+            file_system.delete(location, True)
+
+    def _publish(self, staged_folder: str, folder: str) -> None:
+        file_system, location = hadoop_path(self.spark, folder)
+        file_system.mkdirs(location.getParent())
+        if not file_system.rename(hadoop_path(self.spark, staged_folder)[1], location):
+            raise OSError(f"could not move {staged_folder} to {folder}")
+        file_system.create(hadoop_path(self.spark, f"{folder}/_SUCCESS")[1]).close()
+
     def _write(self, table: str, df: DataFrame, version: int, label: str) -> int:
-        written = Observation()
         folder = f"{self.root}/{table}/version={version}/load={label}~{uuid4().hex[:12]}"
-        df.observe(written, F.count("*").alias("n_rows")).write.option(_MARK_COMPLETE, True).parquet(folder)
+        if df in self._staged:
+            staged_folder, n_rows = self._staged.pop(df)
+            self._publish(staged_folder, folder)
+        else:
+            n_rows = _write_files(df, folder, complete=True)
         self._schemas[table, version] = df.schema
-        return written.get["n_rows"]
+        return n_rows
 
     def replace(self, table: str, df: DataFrame) -> int:
         return self._write(table, df, self.version(table) + 1, _FIRST_LOAD)

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
+from reelsmith.scratch import materialize, release
+
 
 class TableExistsError(RuntimeError):
     """A table that was to be created is already there."""
@@ -30,6 +34,19 @@ class Target(ABC):
     def append(self, table: str, df: DataFrame, load_id: str | None = None) -> int:
         """Add rows, creating the table if needed. However often a ``load_id`` is sent, it is stored once."""
 
+    @abstractmethod
+    def load_ids(self, table: str) -> set[str]:
+        """The ids of the appends that the table holds in full."""
+
+    @contextmanager
+    def staged(self, table: str, df: DataFrame) -> Iterator[DataFrame]:
+        """Compute ``df`` now, without changing any table. Within the block its rows can be read, and then appended."""
+        rows = materialize(df, table)
+        try:
+            yield rows
+        finally:
+            release(rows)
+
     def require_absent(self, table: str) -> None:
         if self.exists(table):
             raise TableExistsError(f"table {table} already exists")

@@ -46,7 +46,7 @@ def incremental_load(
     def append_chunk(chunk: DataFrame, chunk_id: str) -> None:
         report.write(lambda name, rows: target.append(name, rows, chunk_id), table, chunk)
 
-    typed = typed_columns(text, schema).toDF(*(names or schema))
+    typed = text.select(*typed_columns(text, schema)).toDF(*(names or schema))
     try:
         start(typed, append_chunk, StreamOptions(checkpoint)).awaitTermination()
     except StreamingQueryException as error:

@@ -16,6 +16,7 @@ from reelsmith.functions.dates import epoch_to_day
 from reelsmith.operators.filters import drop_nulls
 from reelsmith.plans.loads import REJECTED_RATING_LINES
 from reelsmith.plans.ratings import SCORES, has_ids, is_scored, is_timed, plain_score_name
+from reelsmith.scratch import materialize
 from reelsmith.sources import delivery
 from reelsmith.sources.delivery import BAD, GOOD, SKIPPED, has_status
 from reelsmith.sources.keyed import KeyedTable
@@ -43,7 +44,7 @@ def count_catalog_ratings(
     if not table.exists():
         films = drop_nulls(catalog, "kaggle_id").select("kaggle_id")
         table.merge(films.withColumns({plain_score_name(score): F.lit(0).cast("long") for score in SCORES}))
-    films = target.read(RATING_COUNTS).select("kaggle_id")
+    films = materialize(target.read(RATING_COUNTS).select("kaggle_id").distinct(), "catalog-films")
 
     counts = (
         ratings.where(has_ids() & F.col("rating").isin(*SCORES))
@@ -91,7 +92,9 @@ def append_distinct_ratings(lines: DataFrame, target: Target, options: StreamOpt
         batch.persist()
         try:
             target.append(DISTINCT_RATINGS, batch.where(has_status(GOOD)).select(*RATING_TYPES), batch_id)
-            target.append(REJECTED_RATING_LINES, delivery.rating_line_rejects(batch), batch_id)
+            rejects = delivery.rating_line_rejects(batch)
+            if not rejects.isEmpty():
+                target.append(REJECTED_RATING_LINES, rejects, batch_id)
         finally:
             batch.unpersist()
 

@@ -26,7 +26,7 @@ class StreamOptions:
     """Where a job keeps its progress, and how it runs.
 
     Without an ``interval``, such as "1 minute", the job works off what has arrived and stops.
-    ``state_partitions`` is fixed by the first start on a checkpoint, and defaults to one per core.
+    ``state_partitions`` is fixed by the first start on a checkpoint, and defaults to the session's shuffle partitions.
     """
 
     checkpoint: str
@@ -55,7 +55,7 @@ def start_aggregate(
     than on the heap, unless there can only ever be ``few_groups``.
     """
     spark = aggregate.sparkSession
-    n_partitions = options.state_partitions or spark.sparkContext.defaultParallelism
+    n_partitions = options.state_partitions or spark.conf.get("spark.sql.shuffle.partitions")
     # A query copies the session's settings as it starts.
     with settings(spark, {"spark.sql.shuffle.partitions": str(n_partitions), **({} if few_groups else _STATE_ON_DISK)}):
         return start(aggregate, write_batch, options)

@@ -6,11 +6,12 @@ import os
 
 import hypothesis
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from reelsmith.session import build_session
 from reelsmith.sources.parquet import ParquetTarget
 from tests import awkward_tables
-from tests.support import write_tables
+from tests.support import plan_of, write_tables
 
 # Each example is a whole batch of values and costs a Spark job, so few are needed.
 hypothesis.settings.register_profile(
@@ -45,6 +46,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
@@ -58,6 +61,19 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The physical plan of everything that is written as Parquet, to scratch space or to a target."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        return write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.fixture
 def target(spark, tmp_path) -> ParquetTarget:
     return ParquetTarget(spark, str(tmp_path / "tables"))

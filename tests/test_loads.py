@@ -7,14 +7,15 @@ import logging
 import pytest
 
 from reelsmith import cli
+from reelsmith.operators.chunks import describe_content
 from reelsmith.operators.columns import MissingColumnError
-from reelsmith.plans import catalog, loads, metadata, rating_files, upserts
+from reelsmith.plans import catalog, loads, metadata, rating_files, refresh, upserts
 from reelsmith.plans.infoboxes import clean_infobox
 from reelsmith.session import settings
 from reelsmith.sources import files
-from reelsmith.sources.delivery import Delivery
+from reelsmith.sources.delivery import Delivery, read_delivery
 from reelsmith.sources.jdbc import JdbcTarget
-from reelsmith.sources.tables import METADATA_FIELDS, read_table
+from reelsmith.sources.tables import METADATA_FIELDS, read_sources, read_table
 from tests.support import rows, table
 
 OVERVIEW = ' Says "no", twice\\\nand leaves 𠇁 '
@@ -50,11 +51,11 @@ FILMS = [
 RATINGS = [HEADER, "1,11,4.0,10", "2,11,4.0,NA", "3,11,0.5,30", "1,13,4.0,40", "1,99,5.0,50"]
 
 
-def write_metadata(path, fields=METADATA_FIELDS[::-1]):
+def write_metadata(path, fields=METADATA_FIELDS[::-1], films=FILMS):
     with path.open("w", newline="", encoding="utf-8") as file:
         writer = csv.DictWriter(file, fields, extrasaction="ignore")
         writer.writeheader()
-        writer.writerows(FILMS)
+        writer.writerows(films)
 
 
 @pytest.fixture
@@ -110,6 +111,88 @@ def test_an_unreadable_source_fails_before_any_write(spark, paths, target, tmp_p
     assert not target.exists("movies") and not target.exists("ratings")
 
 
+@pytest.mark.parametrize(
+    "name, text, stage",
+    [
+        ("films-2.csv", f'{",".join(METADATA_FIELDS)}\nFalse,"never closed\nFalse,x\n', "read metadata"),
+        ("films-2.csv", f'{",".join(METADATA_FIELDS)}\nFalse,"open\nFalse,"x"\nFalse,"open\n', "read metadata"),
+        ("films-2.csv", "id,adult\n1,False\n", "read metadata"),
+        ("films-2.csv", "", "read metadata"),
+        ("scores-2.csv", "", "read ratings"),
+    ],
+    ids=["unclosed_quote", "two_unclosed_quotes", "no_link_id", "empty_metadata", "empty_ratings"],
+)
+def test_one_damaged_file_among_good_ones_leaves_the_old_tables(spark, paths, target, tmp_path, name, text, stage):
+    target.create("movies", spark.range(100))
+    (tmp_path / name).write_text(text)
+    with pytest.raises(loads.LoadError) as failure:
+        loads.run_file_load(spark, *(path.replace(".csv", "*.csv") for path in paths), target)
+    assert failure.value.stage == stage
+    assert target.read("movies").count() == 100
+    assert not list(tmp_path.glob("tables/ratings/*"))
+
+
+def test_each_metadata_file_is_read_by_its_own_header(spark, paths, target, tmp_path):
+    folder = tmp_path / "odd [name] 100%"
+    folder.mkdir()
+    write_metadata(folder / "a.csv", METADATA_FIELDS, FILMS[:1])
+    write_metadata(folder / "b c.csv", METADATA_FIELDS[::-1], FILMS[1:2])
+    write_metadata(folder / "{d}.csv", ("status", *METADATA_FIELDS), FILMS[2:])
+    loads.run_file_load(spark, paths[0], str(tmp_path / "odd*"), None, target)
+    assert rows(target.read("movies")) == rows(catalog.build_catalog(*files.load_sources(spark, *paths)[:2]))
+
+
+def test_quoting_is_followed_across_the_splits_of_a_file(spark, tmp_path):
+    (tmp_path / "long.csv").write_text("n,text\n" + '5" disk,"one\n""two"", three\n"\n' * 100)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "333"}):
+        assert rows(files.scan_csv(spark, str(tmp_path))) == [('5" disk', 'one\n"two", three\n')] * 100
+
+
+def test_the_file_load_parses_each_source_once_and_writes_the_ratings_once(spark, paths, target, written_plans):
+    loads.run_file_load(spark, *paths, target)
+    assert [sum(path in plan for plan in written_plans) for path in paths] == [1, 1, 1]
+    assert sum("rated_at" in plan for plan in written_plans) == 1
+    assert rows(spark.read.parquet(target.location("ratings")).select("user_id")) == [(1,), (1,), (1,), (2,), (3,)]
+
+
+def test_the_delivery_load_parses_each_source_once(spark, awkward_dir, target, written_plans):
+    loads.run_delivery_load(read_delivery(spark, awkward_dir), target)
+    assert [sum(f"{name}.parquet" in plan for plan in written_plans) for name in Delivery._fields] == [1, 1, 1]
+
+
+@pytest.mark.parametrize("kind", ["parquet", "jdbc"])
+def test_a_chunked_load_keeps_its_chunks_and_resumes_at_any_chunk_size(spark, paths, target, monkeypatch, kind):
+    target = target if kind == "parquet" else JdbcTarget.embedded(spark)
+    append = target.append
+
+    def fail_second_chunk(name, df, load_id):
+        if target.exists(name):
+            raise OSError("disk full")
+        return append(name, df, load_id)
+
+    with monkeypatch.context() as patch, pytest.raises(loads.LoadError, match="write ratings after 2 rows"):
+        patch.setattr(target, "append", fail_second_chunk)
+        loads.run_file_load(spark, *paths, target, loads.LoadOptions(chunk_rows=2))
+    assert rows(target.read("ratings")) == [(1, 11, 4.0, 10), (2, 11, 4.0, None)]
+    reports = [loads.run_file_load(spark, *paths, target, loads.LoadOptions(chunk_rows=9)) for _ in range(2)]
+    assert [[chunk[:2] for chunk in report.chunks] for report in reports] == [[(2, 5)], []]
+    assert rows(target.read("ratings")) == rows(files.scan_ratings(spark, paths[2]))
+
+
+def test_a_refresh_can_be_repeated_and_refuses_a_catalog_that_it_could_not_rebuild(spark, awkward_dir, target):
+    raw = read_delivery(spark, awkward_dir)
+    target.create("movies", spark.range(1))
+    with pytest.raises(loads.LoadError, match="check target"):
+        refresh.apply_delivery(raw, target)
+    refresh.load_base(read_sources(spark, awkward_dir), target)
+
+    def after_delivery():
+        refresh.apply_delivery(raw, target)
+        return [describe_content(target.read(name)) for name in ("movies", "ratings", loads.REJECTED_RATING_LINES)]
+
+    assert after_delivery() == after_delivery()
+
+
 def test_a_load_that_lacks_its_ratings_writes_nothing(spark, paths, target):
     sources = files.load_sources(spark, *paths)._replace(ratings=None)
     with pytest.raises(ValueError, match="needs the ratings"):
@@ -191,10 +274,10 @@ def test_rating_files_stop_at_the_fault_and_resume_without_doubling(spark, targe
 
     append = target.append
 
-    def refuse_ratings(name, df):
+    def refuse_ratings(name, df, load_id=None):
         if name == loads.RATINGS:
             raise OSError("disk full")
-        return append(name, df)
+        return append(name, df, load_id)
 
     with monkeypatch.context() as patch, pytest.raises(loads.LoadError, match="write ratings"):
         patch.setattr(target, "append", refuse_ratings)
@@ -206,6 +289,22 @@ def test_rating_files_stop_at_the_fault_and_resume_without_doubling(spark, targe
     assert rows(target.read(loads.REJECTED_RATING_LINES).select("file_id", "line_no")) == [(5, 2)]
 
 
+def test_a_late_rating_file_with_a_lower_id_is_stored_once(spark, target):
+    lines = [(1, 1, "1,1,1,1"), (5, 1, "5,5,5,5"), (3, 1, "3,3,3,3")]
+    outcomes = [rating_files.append_rating_files(table(spark, "rating_lines", lines[:n]), target, n) for n in (2, 3, 4)]
+    assert outcomes == [(2, 2, None), (1, 3, None), (0, 3, None)]
+    assert rows(target.read(loads.RATINGS).select("file_id", "run_no")) == [(1, 2), (3, 3), (5, 2)]
+
+
+def test_the_load_log_goes_on_without_a_gap_over_two_deliveries(spark, target):
+    lines = [(4, 1, "1,1,1,1"), (4, 2, "2,2,2,2"), (6, 1, "bad"), (2, 1, "3,3,3,3"), (9, 1, "4,4,4,4")]
+    for delivered in (lines[:3], lines):
+        rating_files.append_and_log(table(spark, "rating_lines", delivered), target)
+    log = target.read(rating_files.LOAD_LOG).select("chunk_no", "file_id", "rows_from", "rows_to")
+    assert rows(log) == [(0, 4, 0, 2), (1, 6, 2, 2), (2, 2, 2, 3), (3, 9, 3, 4)]
+    assert target.read(loads.RATINGS).count() == 4
+
+
 def test_cleaning_warns_of_each_column_that_loses_values(spark, caplog):
     raw = table(spark, "film_metadata", [{"adult": "False", "budget": "12d", "revenue": "NA"}, {"runtime": "junk"}])
     with caplog.at_level(logging.WARNING):
@@ -265,6 +364,27 @@ def test_the_command_line_can_quarantine_what_would_fail_a_load(spark, paths, ta
     assert rows(target.read(loads.REJECTED_RATING_LINES).select("line_no", "line_text")) == [(8, "1,2")]
 
 
+def test_the_command_line_combines_text_columns_and_chunks_with_the_other_options(spark, paths, target, tmp_path):
+    junk = {**FILMS[0], "id": "eleven", "budget": "1,500", "release_date": "2019-02-30"}
+    write_metadata(tmp_path / "films.csv", films=[*FILMS, junk])
+    sources = ["--infoboxes", paths[0], "--metadata", paths[1], "--ratings", paths[2], "--target", target.root]
+    options = ["--keep-text", "--chunk-rows", "3", "--row-index", "--drop-bad-matches", "--rating-counts"]
+    assert cli.main(["load", *sources, *options]) == 0
+    rated = target.read("movies_with_ratings").select("kaggle_id", "budget", "runtime", "`rating_4.0`")
+    assert rows(rated) == [("11", "0", 102, 2), ("12", "0", 97, 0), ("eleven", "1,500", 102, 0)]
+    assert (len(target.loads("ratings")), target.read("ratings").select("index").distinct().count()) == (2, 5)
+
+
+def test_the_command_line_refreshes_with_one_delivery_after_another(spark, paths, target, tmp_path):
+    sources = ["--infoboxes", paths[0], "--metadata", paths[1], "--ratings", paths[2], "--target", target.root]
+    assert cli.main(["refresh", *sources]) == 0
+    (tmp_path / "pages.json").write_text(json.dumps([page(4)]))
+    write_metadata(tmp_path / "films.csv", films=[{**FILMS[1], "adult": "True"}])
+    assert cli.main(["refresh", *sources]) == 0
+    assert rows(target.read("movies").select("kaggle_id")) == [(11,), (13,), (14,)]
+    assert target.read("ratings").count() == 5
+
+
 def test_the_command_line_runs_a_query(spark, awkward_dir, tmp_path):
     assert cli.main(["query", "row_counts", "--data", awkward_dir, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3

@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelsmith.operators.distributions import describe_numeric
 from reelsmith.operators.grouping import dedupe_first
 from reelsmith.operators.joins import join_with_suffixes, left_lookup
 from reelsmith.plans.ratings import valid_ratings
 from reelsmith.queries import analytics, cleaning, deliveries, matching
 from reelsmith.session import settings
+from reelsmith.sources.keyed import KeyedTable
+from reelsmith.streaming.runner import StreamOptions, start_aggregate
 from tests.support import plan_of
 
 # Shrinks the sizes at which Spark broadcasts and splits to those of a test.
@@ -51,6 +54,32 @@ def test_repeats_are_dropped_before_the_shuffle(hot_rows):
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(dedupe_first(hot_rows, ["k"], ["id"])))
 
 
+def test_a_keyed_table_is_read_in_one_scan_and_without_a_shuffle_once_folded(hot_rows, target):
+    keyed = KeyedTable(target, "t", ["k"], ["id"])
+    keyed.merge(hot_rows)
+    keyed.merge(hot_rows.limit(9))
+    assert [plan_of(keyed.read()).count(node) for node in ("FileScan", "Exchange", "Join")] == [1, 1, 0]
+    keyed.fold()
+    assert "Exchange" not in plan_of(keyed.read())
+
+
+def test_quantiles_of_many_small_groups_need_no_range_shuffle(spark, written_plans):
+    scores = spark.range(1000).selectExpr("id DIV 10 AS film", "id % 10 AS score")
+    describe_numeric(scores, "score", ["film"], max_values_in_task=10)
+    assert "rangepartitioning" not in "".join(written_plans)
+    describe_numeric(scores, "score", ["film"], max_values_in_task=9)
+    assert "rangepartitioning" in "".join(written_plans)
+
+
+def test_streaming_state_has_as_many_partitions_as_the_session_asks_for(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "inbox"))
+    counts = spark.readStream.schema("id long").parquet(str(tmp_path / "inbox")).groupBy("id").count()
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        query = start_aggregate(counts, lambda batch, _: batch.count(), StreamOptions(str(tmp_path / "checkpoint")))
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 3
+
+
 def test_the_catalog_parses_each_record_once_and_filters_in_the_scan(spark, sample_dir):
     plan = plan_of(cleaning.build_catalog(spark, sample_dir))
     assert plan.count("from_json(ArrayType(MapType(StringType,VariantType") == 1

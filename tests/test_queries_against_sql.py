@@ -7,16 +7,17 @@ import pytest
 
 from reelsmith.queries import all_queries
 from reelsmith.queries.expected import expected_sql, has_expected_sql
+from reelsmith.scratch import materialize
 from tests.support import assert_matches_sql, plan_of
 
 QUERIES = all_queries()
 
-# Rows that pass through Python, joins without a key, and windows over one partition.
+# Rows that become Python objects, joins without a key, and windows over one partition.
 UNSCALABLE = re.compile(r"Python|Pandas|Cartesian|NestedLoop|Window .*\n.*Sort .*\n.*Exchange SinglePartition")
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_expected_sql(name)])
-def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, written_plans, name):
     def check(data_dir: str) -> None:
         result = QUERIES[name](spark, data_dir)
         assert not UNSCALABLE.search(plan_of(result))
@@ -25,11 +26,16 @@ def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
     # On tables this small the time goes into planning, which leaves cores free for the other folders.
     with ThreadPoolExecutor() as pool:
         list(pool.map(check, [sample_dir, awkward_dir, empty_dir]))
+    assert not any(map(UNSCALABLE.search, written_plans))
 
 
 @pytest.mark.parametrize(
     "statement",
-    ["SELECT * FROM range(9) CROSS JOIN range(9)", "SELECT row_number() OVER (ORDER BY id) FROM range(0, 9, 1, 3)"],
+    ["SELECT a.id FROM range(9) a, range(9)", "SELECT row_number() OVER (ORDER BY id) FROM range(0, 9, 1, 3)"],
 )
-def test_an_unscalable_plan_would_be_noticed(spark, statement):
-    assert UNSCALABLE.search(plan_of(spark.sql(statement)))
+def test_an_unscalable_plan_would_be_noticed_even_before_a_write(spark, target, written_plans, statement):
+    planted = spark.sql(statement)
+    assert UNSCALABLE.search(plan_of(planted))
+    materialize(planted)
+    target.replace("t", planted)
+    assert [bool(UNSCALABLE.search(plan)) for plan in written_plans] == [True, True]

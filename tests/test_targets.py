@@ -1,5 +1,7 @@
 """Parquet folders, an embedded database and keyed tables."""
 
+import math
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -13,7 +15,7 @@ from reelsmith.sources.jdbc import SETTINGS_PREFIX, JdbcTarget
 from reelsmith.sources.keyed import KeyedTable
 from reelsmith.sources.parquet import ParquetTarget
 from reelsmith.sources.targets import TableExistsError
-from tests.support import rows, table
+from tests.support import plan_of, rows, table
 
 
 @pytest.fixture(params=["parquet", "jdbc"])
@@ -63,7 +65,8 @@ def test_rows_of_another_shape_are_not_appended(spark, any_target):
 def test_a_replayed_load_is_stored_once(spark, any_target):
     for load_id in ["a~1", "a~1", "1", "*/x", "1"]:
         assert any_target.append("t", spark.range(2), load_id) == 2
-    assert any_target.read("t").count() == 6
+    any_target.append("t", spark.range(1))
+    assert (any_target.read("t").count(), any_target.load_ids("t")) == (7, {"a~1", "1", "*/x"})
 
 
 def test_the_current_version_is_plain_parquet(spark, target):
@@ -97,6 +100,38 @@ def test_rows_that_a_retried_task_sent_twice_never_reach_the_database_table(spar
     assert (len(modes), rows(database.read("t"))) == (2, [(0,), (1,), (2,)])
 
 
+def test_the_database_commits_bounded_chunks_and_a_replay_adds_only_the_missing_ones(spark, monkeypatch):
+    database = JdbcTarget(spark, JdbcTarget.embedded(spark).url, chunk_rows=4)
+    add_chunk, sizes = database._add_chunk, []
+
+    def fail_third_chunk(name, chunk, *entry):
+        sizes.append(chunk.rows.count())
+        if len(sizes) == 3:
+            raise OSError("connection lost")
+        add_chunk(name, chunk, *entry)
+
+    monkeypatch.setattr(database, "_add_chunk", fail_third_chunk)
+    repeats = spark.range(10).selectExpr("id % 3 AS k")
+    with pytest.raises(OSError, match="connection lost"):
+        database.append("t", repeats, "it's")
+    assert (database.read("t").count(), database.load_ids("t")) == (8, set())
+    assert database.append("t", repeats.repartition(3), "it's") == 10
+    assert (sizes, database.load_ids("t")) == ([4, 4, 2, 2], {"it's"})
+    assert rows(database.count_by("t", "k", "n")) == [(0, 4), (1, 3), (2, 3)]
+    assert "Aggregate" not in plan_of(database.count_by("t", "k", "n"))
+
+
+def test_non_finite_numbers_become_null_only_where_they_must_and_with_a_warning(spark, caplog):
+    scores = table(spark, "score double", [(1.0,), (None,), (math.inf,), (math.nan,)])
+    database = JdbcTarget.embedded(spark)
+    database.append("t", scores)
+    assert rows(database.read("t")) == [(None,), (None,), (None,), (1.0,)]
+    # The address is made up for the test; nothing connects to it.
+    with JdbcTarget(spark, "jdbc:postgresql://db.example/films")._outbound("t", scores) as (sent, _):
+        assert sent.dropna().where("score > 1").count() == 1
+    assert caplog.messages == ["the database cannot hold 2 values of t.score; they become null"]
+
+
 def test_the_database_connection_comes_from_the_settings(spark):
     # The address and the credentials are made up for the test; nothing connects to them.
     given = {"url": "jdbc:postgresql://db.example/films", "user": "loader", "password": "not-a-password"}
@@ -124,6 +159,15 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert all(file.startswith(shared) for file in stored.inputFiles())
 
 
+def test_a_released_table_is_gone_and_the_session_is_as_it_was(spark):
+    before = spark.conf.getAll
+    with ThreadPoolExecutor() as pool:
+        kept, freed = pool.map(scratch.materialize, [spark.range(5), spark.range(5).distinct()])
+    scratch.release(freed)
+    assert [Path(stored.inputFiles()[0].removeprefix("file:")).exists() for stored in (kept, freed)] == [True, False]
+    assert spark.conf.getAll == before
+
+
 def test_a_cluster_without_shared_storage_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(conf={}, sparkContext=context)
