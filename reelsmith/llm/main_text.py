@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reelsmith.llm.arrays import list_array, offsets_of, sum_rows
 from reelsmith.llm.batches import Columns, text_of, with_computed
-from reelsmith.llm.dom import BOILERPLATE_HINT, CONTENT_HINT, KIND, Nodes, read_pages
+from reelsmith.llm.dom import BOILERPLATE_HINT, CONTENT_HINT, KIND, NO_HINT, Nodes, read_pages
 from reelsmith.llm.sampling import SampleBound, sample_texts, text_identity
 from reelsmith.llm.tree_model import Trees
 
@@ -45,17 +45,23 @@ class LabelledPage(NamedTuple):
     text: str
 
 
-def _without_empty_elements(nodes: Nodes) -> Nodes:
-    kept = (Trees(nodes.parent, nodes.depth).sum_below(nodes.n_chars) > 0) | (nodes.parent < 0)
-    parent = np.where(nodes.parent < 0, -1, np.cumsum(kept)[nodes.parent] - 1)
-    return Nodes(*(column[kept] for column in (parent, *nodes[1:-1])), nodes.leaf_texts)
+def _without_idle_elements(nodes: Nodes) -> Nodes:
+    """Drop elements without text, and unnamed boxes around one other element, which would repeat its evidence."""
+    trees, is_root = Trees(nodes.parent, nodes.depth), nodes.parent < 0
+    has_text = (trees.sum_below(nodes.n_chars) > 0) & ~is_root
+    n_children = np.bincount(nodes.parent[has_text], minlength=len(has_text))
+    n_texts = np.bincount(nodes.parent[nodes.kind == KIND["text"]], minlength=len(has_text))
+    wraps_one = np.isin(nodes.kind, [KIND["box"], KIND["page"]]) & (n_children == 1) & (n_texts == 0)
+    kept = is_root | has_text & ~(wraps_one & (nodes.hint == NO_HINT))
+    parent, depth = trees.contracted(kept)
+    return Nodes(parent, depth, *(column[kept] for column in nodes[2:-1]), nodes.leaf_texts)
 
 
 class _Pages:
     """Parsed pages, and what their markup suggests about each node."""
 
     def __init__(self, pages: Sequence[str | None]) -> None:
-        self.nodes = nodes = _without_empty_elements(read_pages(pages))
+        self.nodes = nodes = _without_idle_elements(read_pages(pages))
         self.trees = trees = Trees(nodes.parent, nodes.depth)
         self.is_leaf = self._is("text")
         self.n_blocks = np.bincount(trees.tree[self.is_leaf], minlength=len(pages))
@@ -102,7 +108,7 @@ class _Pages:
         held = np.bincount(container, prose, len(prose))
         densest = (held > 0) & (held == np.maximum.reduceat(held, trees.roots)[trees.tree])
         titled = np.bincount(container, self._is("title") & ~self.in_furniture, len(prose)) > 0
-        by_name = self._position(self._named_content)
+        by_name, by_title = self._position(self._named_content), self._position(titled)
         features = [
             nodes.kind,
             self._suspect + 2 * self._furniture,
@@ -110,8 +116,11 @@ class _Pages:
             3 * np.digitize(n_chars, _LENGTH_STEPS) + shape,
             3 * np.digitize(self._share(prose), _SHARE_STEPS) + shape,
             5 * self._position(self.articles) + by_name,
-            5 * self._position(densest) + self._position(titled),
-            by_name,
+            5 * self._position(densest) + by_title,
+            2 * (3 * (link_density // 2) + shape) + (by_name >= 3),
+            5 * self._furniture + by_name,
+            5 * by_title + by_name,
+            trees.any_above(self._is("title")) & ~self.in_furniture,
         ]
         return np.column_stack(features) + _VALUES_PER_FEATURE * np.arange(len(features))
 

@@ -55,14 +55,14 @@ class _Layout:
         return f"<h3>{self._words(3)}</h3>" if self._chance(0.6) else ""
 
     def _notice(self) -> str:
-        return self._box("div", self._rng.choice(["ad", "cookie-notice"]), self._blurb(30))
+        return self._box("div", self._rng.choice(["ad", "cookie-notice"]), self._blurb(self._rng.choice([4, 30])))
 
     def _signup(self) -> str:
         return f"<form>{self._blurb(20)}<input><button>go</button></form>"
 
     def _related(self) -> str:
-        inner = self._caption() + self._links(8)
-        return f"<div>{inner}</div>" if self._chance(0.3) else self._box("aside", "related", inner)
+        inner = self._caption() + self._links(self._rng.choice([2, 8]))
+        return f"<div>{inner}</div>" if self._chance(0.5) else self._box("aside", "related", inner)
 
     def _sidebar(self) -> str:
         links = self._links(6) if self._dialect == _BARE or self._chance(0.6) else ""
@@ -71,7 +71,8 @@ class _Layout:
     def _comments(self) -> str:
         author = self._rng.choice(['<div><a href="/">{}</a></div>', "<h4>{}</h4>", ""])
         entry = self._rng.choice(["<div>{}</div>", "{}" if self._dialect == _BARE else "<article>{}</article>", "{}"])
-        entries = [entry.format(author.format(self._words(2)) + self._blurb(70)) for _ in self._some(1, 5)]
+        longest = self._rng.choice([15, 50] if self._dialect == _BARE else [15, 150])
+        entries = [entry.format(author.format(self._words(2)) + self._blurb(longest)) for _ in self._some(1, 5)]
         return self._box("div", "comments", self._caption() + "".join(entries))
 
     def _any_of(self, odds: float, *kinds) -> str:
@@ -107,11 +108,19 @@ class _Layout:
             title = self._box("header", "header", title)
         paragraph = self._rng.choice(["<p>{}</p>"] * 4 + ["<div>{}</div>", "<br>{}<br>"])
         inserts = (self._notice, self._sidebar, self._related, self._signup) if marked else (self._related,)
-        n_passages = self._rng.choice([1, 3, 8, 16])
-        body = "".join(self._passage(paragraph) + self._any_of(0.04, *inserts) for _ in self._some(1, n_passages))
-        if self._chance(0.3):
-            body = self._box("div", self._rng.choice(["entry-content", "text"]), body)
+        n_passages, part_name = self._rng.choice([1, 3, 8, 16]), self._rng.choice(["entry-content", "text"])
+
+        def passages() -> str:
+            return "".join(self._passage(paragraph) + self._any_of(0.07, *inserts) for _ in self._some(1, n_passages))
+
+        if self._chance(0.35):
+            parts = [self._box("div", part_name, passages()) for _ in self._some(1, 3 if marked else 1)]
+            body = self._any_of(0.5, self._notice).join(parts)
+        else:
+            body = passages()
         closing = self._any_of(0.15, self._comments, self._footer) if marked else ""
+        if self._chance(0.25):
+            return f"<div>{title}{body}{closing}</div>"
         return self._box(self._rng.choice(["article", "article", "main"]), "post", title + body + closing)
 
     def _menu(self) -> str:
@@ -150,7 +159,7 @@ class _Layout:
         return self._rng.choice(["{}", "<html><body>{}</body></html>"]).format(body)
 
 
-def varied_layouts(n_pages: int = 600, seed: int = 0) -> list[LabelledPage]:
+def varied_layouts(n_pages: int = 800, seed: int = 0) -> list[LabelledPage]:
     """The same ``n_pages`` labelled pages for the same ``seed``."""
     pages = []
     for number in range(n_pages):

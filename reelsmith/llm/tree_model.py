@@ -32,6 +32,14 @@ class Trees:
             flags[level] |= flags[self.parent[level]]
         return flags
 
+    def contracted(self, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The new parent and depth of each kept node, once the others have handed on their children. Roots must stay."""
+        nearest, depth = np.cumsum(kept) - 1, np.zeros(len(kept), np.int64)
+        for level in self._levels:
+            nearest[level] = np.where(kept[level], nearest[level], nearest[self.parent[level]])
+            depth[level] = depth[self.parent[level]] + kept[level]
+        return np.where(self.parent < 0, -1, nearest[self.parent])[kept], depth[kept]
+
     def at_root(self, values: np.ndarray) -> np.ndarray:
         """For each node, the value of its tree's root."""
         return values[self.roots][self.tree]
