@@ -34,6 +34,7 @@ from reelsmith.llm.arrays import (
     uniform,
 )
 from reelsmith.llm.batches import Columns, map_slices
+from reelsmith.operators.joins import join_null_safe
 from reelsmith.scratch import materialize, materialize_measured
 
 N_TOKENS = 128
@@ -119,7 +120,7 @@ def shared_nodes(sets: DataFrame, forest: Forest) -> DataFrame:
     descend = partial(_first_nodes, forest, forest.n_trees())
     members = map_slices(sets.select("signature", "doc"), descend, "node long, doc long")
     sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-    return members.join(sizes.hint("shuffle_hash"), "node")
+    return join_null_safe(members, sizes.hint("shuffle_hash"), ["node"])
 
 
 def pivot_pairs(members: DataFrame) -> DataFrame:
@@ -131,7 +132,7 @@ def pivot_pairs(members: DataFrame) -> DataFrame:
     centrality = F.sum("size").over(Window.partitionBy("doc"))
     ranked = members.select("node", F.struct(centrality, "doc").alias("rank"))
     pivots = ranked.groupBy("node").agg(F.max("rank")["doc"].alias("b"))
-    votes = members.join(pivots, "node").groupBy(F.col("doc").alias("a"), "b").count().where("count > 1")
+    votes = join_null_safe(members, pivots, ["node"]).groupBy(F.col("doc").alias("a"), "b").count().where("count > 1")
     return votes.groupBy("a").agg(F.max(F.struct("count", "b"))["b"].alias("b")).where("a != b")
 
 
