@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelsmith.functions.basics import all_of, named, quoted
+from reelsmith.functions.basics import all_of, fenced, named, quoted
 from reelsmith.operators.profile import is_filled
 from reelsmith.scratch import materialize
 
@@ -43,20 +43,41 @@ def distinct_values(df: DataFrame, col: str) -> list[Any]:
     return sorted(row[0] for row in df.where(is_filled(df, col)).select(named(col)).distinct().collect())
 
 
-def pivot_counts(
-    df: DataFrame, index: str, column: str, counted: str, values: Sequence[Any] | None = None
-) -> DataFrame:
-    """Cross-tabulate: one row per ``index`` and one column per value of ``column``.
+class CrossTab(NamedTuple):
+    """A cross-tab that is still narrow: one row per index, with a map of ``cells``, and the map's possible keys.
+
+    It can be joined as it is, so that only the last step of a plan has a column per value.
+    """
+
+    rows: DataFrame
+    values: list[Any]
+
+    def widen(self, df: DataFrame, prefix: str = "", absent: int | None = None) -> DataFrame:
+        """Replace the ``cells`` of ``df`` by one column per value, with ``absent`` where there is no cell."""
+        others = [col for col in df.columns if col != "cells"]
+        if not self.values:
+            return df.drop("cells")
+        counts = F.transform(F.lit(self.values), lambda value: F.coalesce(F.col("cells")[value], F.lit(absent)))
+        cells = (f"cells[{place}] AS {quoted(f'{prefix}{value}')}" for place, value in enumerate(self.values))
+        return df.select(*map(named, others), fenced(counts).alias("cells")).selectExpr(*map(quoted, others), *cells)
+
+
+def cross_tab(df: DataFrame, index: str, column: str, counted: str, values: Sequence[Any] | None = None) -> CrossTab:
+    """Count the values in ``counted`` per ``index`` and value of ``column``.
 
-    A cell counts the values in ``counted``, and is null if the combination has no row at all.
     Without ``values``, they are discovered in the counts, so the table is still read only once.
     """
     counts = group_count(df, [index, column], [counted])
     if values is None:
         counts = materialize(counts, "counts")
         values = distinct_values(counts, column)
-    if not values:
-        return counts.select(named(index)).distinct()
-    # A pivot aggregates twice; with the rows of an index together, neither step needs a shuffle of its own.
-    wide = counts.repartition(named(index)).groupBy(named(index)).pivot(quoted(column), list(values))
-    return wide.agg(F.max(named(counted))).toDF(index, *map(str, values))
+    cells = F.map_from_entries(F.collect_list(F.struct(named(column), named(counted))))
+    return CrossTab(counts.groupBy(named(index)).agg(cells.alias("cells")), list(values))
+
+
+def pivot_counts(
+    df: DataFrame, index: str, column: str, counted: str, values: Sequence[Any] | None = None, prefix: str = ""
+) -> DataFrame:
+    """The :func:`cross_tab` with one column per value. A cell is null if its combination has no row at all."""
+    counts = cross_tab(df, index, column, counted, values)
+    return counts.widen(counts.rows, prefix)

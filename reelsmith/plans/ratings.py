@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from reelsmith.functions.basics import named
 from reelsmith.functions.casts import coerce_whole
 from reelsmith.functions.dates import MAX_EPOCH_SECONDS
-from reelsmith.operators.columns import fill_nulls, prefix_columns
-from reelsmith.operators.grouping import pivot_counts
+from reelsmith.operators.grouping import cross_tab, pivot_counts
 from reelsmith.operators.joins import left_lookup
 from reelsmith.operators.ordering import with_row_index
 
@@ -50,15 +49,15 @@ def score_crosstab(ratings: DataFrame, scores: Sequence[float] | None = None) ->
 
     Without ``scores`` there is a column for every score that occurs, ascending.
     """
-    return prefix_columns(pivot_counts(ratings, "movie_id", "rating", "user_id", scores), _PREFIX, ["movie_id"])
+    return pivot_counts(ratings, "movie_id", "rating", "user_id", scores, _PREFIX)
 
 
 def catalog_with_ratings(catalog: DataFrame, ratings: DataFrame, scores: Sequence[float] | None = None) -> DataFrame:
     """Every catalog row followed by its film's :func:`score_crosstab`, with zeros for no ratings."""
-    counts = score_crosstab(ratings, scores)
+    counts = cross_tab(ratings, "movie_id", "rating", "user_id", scores)
     film = coerce_whole(F.col("kaggle_id")) if ("kaggle_id", "string") in catalog.dtypes else F.col("kaggle_id")
-    rated = left_lookup(catalog.withColumn("movie_id", film), counts, "movie_id").drop("movie_id")
-    return fill_nulls(rated, 0, counts.columns[1:])
+    rated = left_lookup(catalog.withColumn("movie_id", film), counts.rows, "movie_id").drop("movie_id")
+    return counts.widen(rated, _PREFIX, absent=0)
 
 
 def plain_score_name(score: float) -> str:
