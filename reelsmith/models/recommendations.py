@@ -35,7 +35,7 @@ REGULARIZATION = 0.2
 SWEEPS = 5
 
 # By how much one star of expected rating raises the logarithm of a film's chance.
-TASTE_WEIGHT = 1.5
+TASTE_WEIGHT = 3.0
 
 _CANDIDATES_PER_PICK = 2
 _FILMS_PER_PAGE = 32
