@@ -66,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to table ``documents`` of the folder. An empty table gives no rows; extra columns are dropped."""
+    """Apply all stages to table ``documents``. An empty table gives no rows; extra columns are dropped."""
     docs, previous = read_corpus_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES[:-1]:
         docs = materialize(stage(spark, docs, sf_dir), name)

@@ -90,8 +90,9 @@ def text_of(column: str) -> Column:
 
 
 def row_key(id_col: str, text_col: str) -> dict[str, Column]:
-    """A compact key, never null, that tells documents apart even where ids are missing or repeated."""
-    return {"doc": F.coalesce(named(id_col).cast("long"), F.lit(-1)), "version": F.hash(text_of(text_col))}
+    """A compact key that is never null: the id, for which a hash of the text stands in, and a short text hash."""
+    text = text_of(text_col)
+    return {"doc": F.coalesce(named(id_col).cast("long"), F.xxhash64(text)), "version": F.hash(text)}
 
 
 def aliased(columns: dict[str, Column]) -> list[Column]:

@@ -197,7 +197,7 @@ def flag_contamination(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """``docs`` with ``contaminated``, the sorted ``leaked_items`` and the ``min_edits`` of the closest passage, or null.
+    """``docs`` with ``contaminated``, the sorted ``leaked_items`` and the closest passage's ``min_edits``, or null.
 
     Null and empty texts are clean, and null or short items match nothing. An item with a null id still
     contaminates, but is not listed. Document ids are integers and may be null or repeated; every row is judged

@@ -62,7 +62,7 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
 
 
 def _calibrate(inputs: np.ndarray, good: np.ndarray) -> np.ndarray:
-    """Weights of the logistic curve, fitted with Platt's smoothed targets so that separable samples keep them finite."""
+    """Weights of the logistic curve. Platt's smoothed targets keep them finite for a separable sample."""
     n_good, n_bad = good.sum(), (~good).sum()
     targets = np.where(good, (n_good + 1) / (n_good + 2), 1 / (n_bad + 2))
     weights = np.zeros(inputs.shape[1])

@@ -33,7 +33,7 @@ class Trees:
         return flags
 
     def contracted(self, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The new parent and depth of each kept node, once the others have handed on their children. Roots must stay."""
+        """The new parent and depth of each kept node, once the others hand on their children. Roots must stay."""
         nearest, depth = np.cumsum(kept) - 1, np.zeros(len(kept), np.int64)
         for level in self._levels:
             nearest[level] = np.where(kept[level], nearest[level], nearest[self.parent[level]])

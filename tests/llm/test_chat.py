@@ -51,7 +51,8 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
     turns = table(spark, f"conv_id int, turn int, role string, parts array<{PART}>", given_turns)
     (result,) = format_conversations(turns, ChatTemplate(learn_to_stop=True)).collect()
     assert result.text == (
-        "<s>[INST]Compare [IMAGE][AUDIO][DOCUMENT][DOCUMENT][/INST][REPLY]é[\\IMAGE][IMAGE]!</s>[ROLE]tool[TURN][/TURN]"
+        "<s>[INST]Compare [IMAGE][AUDIO][DOCUMENT][DOCUMENT][/INST]"
+        "[REPLY]é[\\IMAGE][IMAGE]!</s>[ROLE]tool[TURN][/TURN]"
     )
     assert [(one.uri, result.text[one.start :][:6], one.n_tokens) for one in result.attachments] == [
         ("a.png", "[IMAGE", 3),

@@ -42,7 +42,8 @@ def test_every_stage_takes_effect_and_spares_clean_documents_while_shuffle_data_
         9: passage,
         10: f"{clean[3]} {item.upper()}",
     }
-    docs = [(doc_id, text, "xx") for doc_id, text in texts.items()] + [(None, clean[4], None), *[(11, clean[5], None)] * 2]
+    docs = [(doc_id, text, "xx") for doc_id, text in texts.items()]
+    docs += [(None, clean[4], None), *[(11, clean[5], None)] * 2]
     folder = corpus_dir(docs, [(0, item)])
     with losing_shuffle_data(spark):
         result = decode_pieces(corpus_pipeline.run(spark, folder), load_piece_model())

@@ -1,5 +1,6 @@
 """Benchmark leaks against full dynamic programming. All items and texts are made up for the tests."""
 
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -34,15 +35,16 @@ def test_filter_and_band_find_exactly_the_matches_of_full_alignment(monkeypatch,
     monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", hits_at_once)
     rng = Random(letters)
 
-    def noise(most):
-        return "".join(rng.choices(letters, k=most))
+    def noise(length):
+        return "".join(rng.choices(letters, k=length))
 
     passages = [noise(length) for length in (12, 20, 33, 40, 40)] + ["a" * 30]
     texts = [
         noise(rng.choice([0, 30])) + mutated(rng, rng.choice(passages), rng.randrange(9)) + noise(rng.choice([0, 30]))
         for _ in range(150)
     ] + ["", passages[3][:20], passages[3][20:]]
-    distances = [(row, item, fewest_edits(one, text)) for row, text in enumerate(texts) for item, one in enumerate(passages)]
+    pairs = product(enumerate(texts), enumerate(passages))
+    distances = [(row, item, fewest_edits(passage, text)) for (row, text), (item, passage) in pairs]
     expected = [match for match in distances if match[2] <= 0.15 * len(passages[match[1]])]
     index = PassageIndex(list(range(len(passages))), passages, LeakCriteria(40, 12, error_rate=0.15, q=4))
     found = index.search(pa.array(texts), pa.array(range(len(texts))))
@@ -86,7 +88,8 @@ def test_either_table_may_be_empty(spark):
     item = [(1, prose(Random(2), 20))]
     assert rows(flag_contamination(documents(spark, []), table(spark, ITEMS, item))) == []
     for docs, items in [(item, []), (item, [(1, None)]), ([(1, None)], item)]:
-        assert rows(flag_contamination(documents(spark, docs), table(spark, ITEMS, items))[["contaminated"]]) == [(False,)]
+        flagged = flag_contamination(documents(spark, docs), table(spark, ITEMS, items))
+        assert rows(flagged.select("contaminated")) == [(False,)]
 
 
 def test_criteria_under_which_the_filter_could_miss_are_refused():

@@ -31,7 +31,7 @@ LAYOUTS = {
     "named": f"<div id=cookieBanner>We use cookies to make this site work.</div><div class=top-menu>{LINKS}</div>"
     f"<div class='col post-body'>{STORY}</div><div class=comments><div><p>{RANT}</p></div></div>",
     "bare": f"<div class=x1>{LINKS}</div><div class=x2>{STORY}</div><div class=x3>Printed on recycled pixels.</div>",
-    "inserts": f"<article>{STORY.replace('<p><b>', '<div class=ad>Buy new boots today, at half the price.</div><p><b>')}"
+    "inserts": f"<article>{STORY.replace('<p><b>', '<div class=ad>Buy new boots at half the price.</div><p><b>')}"
     f"<div>{LINKS}</div><form><p>Get our letter.</p><input></form><div class=comments><p>{RANT}</div></article>",
     "framed": f"<body class=has-sidebar><form id=page><div>{LINKS}</div><div class=content>{STORY}</div></form>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td colspan=2><a href=/>Imprint</a></table>",

@@ -48,7 +48,8 @@ def test_odd_texts_the_exact_threshold_and_a_chain(spark):
     words, long_words, chain = random_words(rng, 104), random_words(rng, 200_000), [random_words(rng, 200)]
     for _ in range(8):
         chain.append(edited(rng, chain[-1], 3))
-    texts = [None, None, "", " \t\n", "Two WORDS", "two\x0bwords ", "two", "É b", "é b", "a\xa0b", "x " * 9, "x " * 50]
+    texts = [None, None, "", " \t\n", "Two WORDS", "two\x0bwords ", "two", "É b", "é b", "a\xa0b"]
+    texts += ["x " * 9, "x " * 50]
     texts += map(" ".join, [words, words[:84], words[21:], long_words, edited(rng, long_words, 99), *chain])
     docs = [(2**62 - 2**58 * place, text) for place, text in enumerate(texts)]
     assert_rows(near_duplicate_groups(documents(spark, docs)), plain_groups(docs, 5))
