@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Mapping
 from functools import cache, reduce, wraps
 from operator import and_, or_
@@ -50,6 +51,11 @@ def literal_map(mapping: Mapping[Any, Any]) -> Column:
     return F.create_map(*(F.lit(part) for entry in mapping.items() for part in entry))
 
 
+def literal_strings(values: Iterable[str]) -> Column:
+    """An array of strings that costs one call into the JVM, however many there are."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however many branches of ``body`` use it.
 

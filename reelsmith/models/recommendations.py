@@ -42,7 +42,7 @@ _FILMS_PER_PAGE = 32
 
 
 def _fit_factors(rated: DataFrame, n_rated: int, users: DataFrame, films: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``users`` with their ``taste`` and ``films`` with their ``traits``. Both are numbered, as ALS takes 32-bit ids."""
+    """``users`` with their ``taste`` and ``films`` with their ``traits``. ALS needs them numbered in 32 bits."""
     users, films = with_row_index(users, ["user_id"], "user"), with_row_index(films, ["movie_id"], "item")
     numbered = join_null_safe(join_null_safe(rated, users, ["user_id"]), films, ["movie_id"])
     n_blocks = partitions_for(rated, n_rated)

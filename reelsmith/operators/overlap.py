@@ -66,7 +66,7 @@ def _count_block(block: pa.Table, k: int, min_common: int) -> pa.Table:
 
 
 def _block_counts(rows: DataFrame, k: int, min_common: int, block_pairs: int) -> DataFrame:
-    """The results of :func:`_count_block`, from memberships that know their item's ``size`` and member's ``n_items``."""
+    """The results of :func:`_count_block`, from memberships with their item's ``size`` and member's ``n_items``."""
     work = rows.groupBy("item").agg(F.sum("n_items").alias("n_pairs"))
     work, n_pairs = materialize_measured(work, F.coalesce(F.sum("n_pairs"), F.lit(0)), "work")
     n_blocks = partitions_for(rows, n_pairs, block_pairs)

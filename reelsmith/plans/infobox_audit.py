@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelsmith.functions.basics import labelled_rows, quoted
+from reelsmith.functions.basics import labelled_rows, literal_strings, quoted
 from reelsmith.functions.cells import cell_kind, cell_value, flatten_text
 from reelsmith.functions.money import GROUPED_AMOUNT, SCALED_AMOUNT, collapse_range, extract_money
 from reelsmith.functions.patterns import matches_pattern, text_shape
@@ -70,8 +70,8 @@ def store_wide_table(records: DataFrame, target: Target) -> DataFrame:
         .agg(F.count_if("filled").alias("n_filled"), F.expr("min(record_pos) FILTER (WHERE filled) AS first"))
     )
     return usage.select(
-        F.lit(keys).cast("array<string>")[F.col("place")].alias("source_key"),
-        F.lit(names).cast("array<string>")[F.col("place")].alias("column_name"),
+        literal_strings(keys)[F.col("place")].alias("source_key"),
+        literal_strings(names)[F.col("place")].alias("column_name"),
         "n_filled",
         (n_rows - F.col("n_filled")).alias("n_null"),
         F.col("first").alias("first_record_pos"),

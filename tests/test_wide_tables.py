@@ -8,7 +8,8 @@ N_COLUMNS = 10_001
 
 def test_every_key_gets_a_stored_column(spark, target):
     pages = [{f"key {number}": number for number in range(N_COLUMNS)}, {"key 7": "x"}]
-    usage = rows(infobox_audit.store_wide_table(records(spark, pages).coalesce(1), target).select("n_filled", "source_key"))
+    described = infobox_audit.store_wide_table(records(spark, pages).coalesce(1), target)
+    usage = rows(described.select("n_filled", "source_key"))
     assert (len(usage), usage[0][0], usage[-1]) == (N_COLUMNS, 1, (2, "key 7"))
     assert len(target.read(infobox_audit.WIDE_INFOBOXES).columns) == 1 + N_COLUMNS
 
