@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reelsmith.functions import casts, cells, dates, money, patterns, synonyms
 from reelsmith.operators import columns, filters, profile, records
 from reelsmith.operators.records import RECORD
-from reelsmith.plans import infoboxes, metadata, vocabulary
+from reelsmith.plans import infoboxes, vocabulary
 from reelsmith.plans.infoboxes import ALT_TITLES, cell_of
 from reelsmith.sources.delivery import read_delivered_records
 from reelsmith.sources.tables import read_records, read_table
