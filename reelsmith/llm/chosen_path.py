@@ -34,11 +34,15 @@ from reelsmith.llm.arrays import (
     uniform,
 )
 from reelsmith.llm.batches import Columns, map_slices
+from reelsmith.llm.parity import may_reach
 from reelsmith.operators.joins import join_null_safe
 from reelsmith.scratch import materialize, materialize_measured
 
 N_TOKENS = 128
 
+# The columns that describe a set besides its id, ``doc``: minwise tokens, parity bitmap and number of elements.
+SKETCH = ("signature", "parity", "n_elements")
+
 # Nodes above this depth are large in any corpus, so sets descend to it without being counted.
 _FIRST_DEPTH = 3
 
@@ -154,8 +158,8 @@ def _leaves(
 
 
 def _search_tiles(forest: Forest, depth: int, members: pa.Array, nodes: pa.Array) -> Columns:
-    """Finish the tree below each tile, and compare the signatures within its leaves."""
-    docs, labels, signatures = members.flatten().flatten()
+    """Finish the tree below each tile, and compare signatures and then parity bitmaps within its leaves."""
+    docs, labels, signatures, bitmaps, sizes = members.flatten().flatten()
     docs, labels, tokens = docs.to_numpy(), labels.to_numpy(), _as_matrix(signatures)
     offsets, min_agreement = offsets_of(list_lengths(members)), forest.min_agreement()
     pairs = []
@@ -166,7 +170,8 @@ def _search_tiles(forest: Forest, depth: int, members: pa.Array, nodes: pa.Array
                 others = rows[place + 1 :][labels[rows[place + 1 :]] != labels[row]]
                 similar[row - start, others - start] = (tokens[others] == tokens[row]).sum(axis=1) >= min_agreement
         pairs.append(start + np.argwhere(similar))
-    return np.unique(np.sort(docs[np.concatenate(pairs)], axis=1), axis=0).T
+    pairs = np.concatenate(pairs)
+    return np.sort(docs[pairs[may_reach(forest.threshold, pairs, bitmaps, sizes.to_numpy())]], axis=1).T
 
 
 def _tiles(members: DataFrame, block_size: int) -> DataFrame:
@@ -178,7 +183,7 @@ def _tiles(members: DataFrame, block_size: int) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(inside, n_outer).otherwise(n_outer + n_inner) - 1)
     dealt = members.withColumn("block", block).withColumn("partner", F.explode(partners)).where("partner != block")
     tiles = dealt.groupBy("node", F.least("block", "partner"), F.greatest("block", "partner"))
-    return tiles.agg(F.collect_list(F.struct("doc", "label", "signature")).alias("members")).select("members", "node")
+    return tiles.agg(F.collect_list(F.struct("doc", "label", *SKETCH)).alias("members")).select("members", "node")
 
 
 def _children(forest: Forest, signatures: pa.Array, nodes: pa.Array, docs: pa.Array, labels: pa.Array) -> Columns:
@@ -187,7 +192,7 @@ def _children(forest: Forest, signatures: pa.Array, nodes: pa.Array, docs: pa.Ar
 
 
 def candidate_pairs(members: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
-    """The pairs ``a``, ``b`` with different labels that share a leaf and enough tokens.
+    """The pairs ``a``, ``b`` with different labels that share a leaf and whose sketches agree well enough.
 
     ``members`` are the :func:`shared_nodes` with a ``label``. No node is capped: one that is still large
     at the greatest depth is compared in full, tile by tile.
@@ -203,7 +208,7 @@ def candidate_pairs(members: DataFrame, sets: DataFrame, forest: Forest) -> Data
         )
         too_large = (F.col("n_outside") > forest.block_size) & F.lit(depth < forest.max_depth)
         open_nodes, n_too_large = materialize_measured(census.where("n_outside > 0"), F.count_if(too_large), "nodes")
-        signed = members.join(open_nodes, "node").join(sets.select("doc", "signature"), "doc")
+        signed = members.join(open_nodes, "node").join(sets.select("doc", *SKETCH), "doc")
         tiles = _tiles(signed.where(~too_large), forest.block_size)
         found.append(map_slices(tiles, partial(_search_tiles, forest, depth), "a long, b long", 2 * forest.block_size))
         if not n_too_large:

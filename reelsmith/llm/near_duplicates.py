@@ -23,7 +23,8 @@ from reelsmith.functions.basics import named
 from reelsmith.llm.arrays import binary_array, offsets_of, ranges, run_starts
 from reelsmith.llm.batches import Columns, map_slices, spare_name, text_of
 from reelsmith.llm.bloom import BloomFilter, sparse_lookup
-from reelsmith.llm.chosen_path import Forest, candidate_pairs, minwise_tokens, pivot_pairs, shared_nodes
+from reelsmith.llm.chosen_path import SKETCH, Forest, candidate_pairs, minwise_tokens, pivot_pairs, shared_nodes
+from reelsmith.llm.parity import parity_bitmaps
 from reelsmith.llm.words import RunHasher, split_words
 from reelsmith.operators.components import connected_components
 from reelsmith.scratch import materialize, materialize_counted, materialize_measured, release
@@ -33,17 +34,18 @@ _CACHED_SETS = 32
 
 
 def _sketch(shingle_words: int, texts: pa.Array, ids: pa.Array) -> Columns:
-    """The size, fingerprint and MinHash signature of each text's set."""
+    """The fingerprint and the :data:`SKETCH` of each text's set."""
     words = split_words(pc.ascii_lower(texts))
     width = np.minimum(words.counts, shingle_words)
     n_shingles = np.where(width > 0, words.counts - width + 1, 0)
     starts = ranges(words.bounds[:-1], n_shingles)
     shingles = RunHasher(words.hashes()).between(starts, starts + np.repeat(width, n_shingles))
     sets = [own[run_starts(own)] for own in map(np.sort, np.split(shingles, offsets_of(n_shingles)[1:-1]))]
-    sizes = np.array([len(own) for own in sets])
-    tokens = minwise_tokens(np.concatenate(sets), sizes)
+    elements, sizes = np.concatenate(sets), np.array([len(own) for own in sets])
+    tokens = minwise_tokens(elements, sizes)
     signatures = binary_array(tokens.view(np.uint8).ravel(), np.arange(len(sets) + 1) * tokens[0].nbytes)
-    return ids, sizes, [hashlib.sha256(own).digest()[:16] for own in sets], signatures
+    fingerprints = [hashlib.sha256(own).digest()[:16] for own in sets]
+    return ids, fingerprints, signatures, parity_bitmaps(elements, sizes), sizes
 
 
 def _confirm_tile(shingle_words: int, threshold: Fraction, pairs: pa.Table, texts: pa.Table) -> pa.Table:
@@ -119,12 +121,12 @@ def near_duplicate_groups(
     if shingle_words < 1:
         raise ValueError("a shingle needs at least one word")
     texts = docs.select(text_of(text_col).alias("text"), named(id_col).cast("long").alias("doc"))
-    sketch_columns = "doc long, n_shingles long, fingerprint binary, signature binary"
+    sketch_columns = "doc long, fingerprint binary, signature binary, parity binary, n_elements long"
     sketches = materialize(map_slices(texts, partial(_sketch, shingle_words), sketch_columns), "sketches")
-    linkable = sketches.where("n_shingles > 0 AND doc IS NOT NULL")
-    distinct = linkable.groupBy("fingerprint").agg(F.min("doc").alias("doc"), F.first("signature").alias("signature"))
-    sets = materialize(distinct, "sets")
-    copies = linkable.join(sets.select("fingerprint", F.col("doc").alias("first")), "fingerprint").select("doc", "first")
+    linkable = sketches.where("n_elements > 0 AND doc IS NOT NULL")
+    any_sketch = [F.first(column).alias(column) for column in SKETCH]
+    sets = materialize(linkable.groupBy("fingerprint").agg(F.min("doc").alias("doc"), *any_sketch), "sets")
+    copies = linkable.join(sets.select("fingerprint", F.col("doc").alias("b")), "fingerprint").select("doc", "b")
 
     members = materialize(shared_nodes(sets, forest), "members")
     stars = _confirm(pivot_pairs(members), texts, shingle_words, forest.threshold)
@@ -137,7 +139,7 @@ def near_duplicate_groups(
     component_id = F.coalesce("component", "doc")
     return sketches.join(components, "doc", "left").select(
         F.col("doc").alias(id_col),
-        "n_shingles",
+        F.col("n_elements").alias("n_shingles"),
         component_id.alias("component_id"),
         component_id.eqNullSafe(F.col("doc")).alias("kept"),
     )
