@@ -16,10 +16,12 @@ KINDS = {
     "page": "html body",
     "main": "main",
     "article": "article",
-    "box": "div section center details hgroup",
+    "section": "section",
+    "box": "div center details hgroup",
     "paragraph": "p pre summary",
     "title": "h1",
-    "heading": "h2 h3 h4 h5 h6",
+    "heading": "h2",
+    "subheading": "h3 h4 h5 h6",
     "list": "ul ol dl",
     "item": "li dt dd",
     "table": "table thead tbody tfoot tr",
@@ -35,11 +37,11 @@ NO_HINT, CONTENT_HINT, BOILERPLATE_HINT = range(3)
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 BOILERPLATE_WORDS = frozenset(
     """
-    ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus foot footer gdpr
-    legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended
-    related replies reply respond search share sharing side sidebar signup social sponsor sponsored subscribe tags
-    toolbar topbar trending widget
+    ad ads adsbygoogle adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
+    comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion disqus
+    foot footer gdpr legal login masthead menu modal nav navbar navigation newsletter notice pager pagination popup
+    promo recommended related replies reply respond search share sharing side sidebar signup social sponsor
+    sponsored subscribe tags toolbar topbar trending widget
     """.split()
 )
 
@@ -123,7 +125,7 @@ class _PageReader:
         self._end_block()
 
     def _text(self, source: str) -> None:
-        if self._open[-1][1] is not None:
+        if self._open[-1][1] is not None and (self._pending or not source.isspace()):
             text = unescape(_HUGE_REFERENCE.sub("�", source)) if "&" in source else source
             self._pending.append(text)
             self._n_link_chars += len(text.strip()) if self._link_depth else 0
@@ -137,9 +139,14 @@ class _PageReader:
                 self._leaf_texts.append(text)
             self._pending, self._n_link_chars = [], 0
 
+    def _in_running_text(self) -> bool:
+        return self._open[-1][0] in _SELF_ENDING or bool(self._pending)
+
     def _start_tag(self, tag: str, attributes: str) -> None:
         words, hidden = _read_attributes(attributes) if attributes else (set(), False)
-        kind = _KIND_OF_TAG.get(tag, KIND["box"] if "-" in tag else None)
+        # An inline element that is named as boilerplate and stands outside running text counts as a box.
+        stands_alone = not words.isdisjoint(BOILERPLATE_WORDS) and tag != "a" and not self._in_running_text()
+        kind = _KIND_OF_TAG.get(tag, KIND["box"] if "-" in tag or stands_alone or self._n_open[tag] else None)
         while kind is not None and (self._open[-1][0] in _SELF_ENDING or self._open[-1][0] in _ENDED_BY.get(tag, ())):
             self._pop()
         parent = self._open[-1][1]

@@ -1,7 +1,7 @@
 """Extract the article of a web page with a conditional random field over its tree of blocks.
 
 Each node is in one of three states: *boilerplate*, with no main text below it; *content*, the smallest
-element that holds all main text, or a part of it; or a *wrapper* above that element. Node potentials come
+elements that hold the main text, and their parts; or a *wrapper* above those. Node potentials come
 from tags, class names, text and link density, and position. Parent-child potentials carry that evidence
 through the tree, so a one-word paragraph stays with its article and a long comment goes with its section.
 Sum-product passes, upward and downward, give each block of text its probability of being content.
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsmith.llm.arrays import list_array, offsets_of, sum_rows
+from reelsmith.llm.arrays import list_array, offsets_of, run_starts, sum_rows
 from reelsmith.llm.batches import Columns, text_of, with_computed
 from reelsmith.llm.dom import BOILERPLATE_HINT, CONTENT_HINT, KIND, NO_HINT, Nodes, read_pages
 from reelsmith.llm.sampling import SampleBound, sample_texts, text_identity
@@ -28,14 +28,19 @@ from reelsmith.llm.tree_model import Trees
 
 BOILERPLATE, WRAPPER, CONTENT = _STATES = range(3)
 
-_VALUES_PER_FEATURE = 32
+_NO_LANDMARK, _BESIDE, _ABOVE, _BELOW, _AT = range(5)
+_PLAIN_EDGE, _TO_FURNITURE, _TO_LINKS = _EDGE_TYPES = range(3)
+
+# A feature is a pair of properties with up to this many values each, or one value more for "does not apply".
+_VALUES_PER_PROPERTY = 6
+_VALUES_PER_FEATURE = _VALUES_PER_PROPERTY**2 + 1
 _SHARE_STEPS = (0.02, 0.15, 0.4, 0.7, 0.95)
 _LENGTH_STEPS = (15, 40, 100, 300, 1000)
 
-_N_STEPS = 150
-_RATE = 0.25
+_N_STEPS = 100
+_RATE = 0.3
 _MOMENTUM = 0.9
-_RIDGE = 0.3
+_RIDGE = 1.5
 
 
 class LabelledPage(NamedTuple):
@@ -65,7 +70,7 @@ class _Pages:
         self.trees = trees = Trees(nodes.parent, nodes.depth)
         self.is_leaf = self._is("text")
         self.n_blocks = np.bincount(trees.tree[self.is_leaf], minlength=len(pages))
-        self._own_prose = nodes.n_chars - nodes.n_link_chars
+        self._own_prose = (nodes.n_chars - 2 * nodes.n_link_chars).clip(min=0)
 
         # A form or a "has-sidebar" box around the whole article is no furniture, nor is the article's own header.
         has_title = trees.sum_below(self._is("title")) > 0
@@ -76,6 +81,9 @@ class _Pages:
         self._furniture = self._suspect & ~excused & ~self._is("page")
         self.in_furniture = trees.any_above(self._furniture)
         self.articles = self._is("article") & ~self.in_furniture
+        # Menus and adverts turn up under any parent, so their edges get potentials of their own.
+        only_links = trees.sum_below(self._own_prose) == 0
+        self.edge_types = np.select([self._furniture, only_links], [_TO_FURNITURE, _TO_LINKS], _PLAIN_EDGE)
         self._named_content = named_content & ~self.in_furniture
 
     def _is(self, *kinds: str) -> np.ndarray:
@@ -85,43 +93,63 @@ class _Pages:
         below = self.trees.sum_below(own_chars)
         return below / np.maximum(self.trees.at_root(below), 1)
 
+    def _total(self, values: np.ndarray) -> np.ndarray:
+        """Sums over subtrees. Furniture counts only within furniture, so adverts do not change their article."""
+        return np.where(self.in_furniture, *map(self.trees.sum_below, (values, values * ~self.in_furniture)))
+
     def _container(self) -> np.ndarray:
-        """The parent of each node, or its grandparent where that only wraps text or a title."""
+        """The parent of each node, or its grandparent past a paragraph, a heading or one of a run of sections."""
         parent = np.where(self.nodes.parent < 0, np.arange(len(self.is_leaf)), self.nodes.parent)
-        return np.where(self._is("paragraph", "title", "heading", "header")[parent], parent[parent], parent)
+        n_others = np.bincount(parent, ~self._is("section") & ~self.in_furniture, len(parent))
+        in_run = self._is("section") & (n_others[parent] == 0)
+        passes_on = self._is("paragraph", "title", "heading", "subheading", "header") | in_run
+        return np.where(passes_on[parent], parent[parent], parent)
+
+    def _headlines(self, prose: np.ndarray, container: np.ndarray) -> np.ndarray:
+        """Marks at most one heading per page: the highest and first that is no link and stands with prose."""
+        below = self.trees.sum_below(prose)
+        is_plain = 2 * below > self.trees.sum_below(self.nodes.n_chars)
+        headings = np.flatnonzero(self._is("title", "heading") & is_plain & (below[container] > 1.5 * below))
+        ranked = headings[np.lexsort((self.nodes.kind[headings], self.trees.tree[headings]))]
+        return np.bincount(ranked[run_starts(self.trees.tree[ranked])], minlength=len(prose)) > 0
 
     def _position(self, landmarks: np.ndarray) -> np.ndarray:
-        """0 on a page without landmarks; else 1 beside them, 2 above one, 3 below one, and 4 at one."""
+        """Where each node stands to the landmarks of its page."""
         n_below = self.trees.sum_below(landmarks)
         innermost = landmarks & (n_below == 1)
         cases = [innermost, n_below > 0, self.trees.any_above(landmarks), self.trees.at_root(n_below) > 0]
-        return np.select(cases, [4, 2, 3, 1])
+        return np.select(cases, [_AT, _ABOVE, _BELOW, _BESIDE], _NO_LANDMARK)
 
     def features(self) -> np.ndarray:
         """For each node, the rows of the weight table that apply to it."""
         nodes, trees, container = self.nodes, self.trees, self._container()
-        n_chars = trees.sum_below(nodes.n_chars)
-        link_density = np.digitize(trees.sum_below(nodes.n_link_chars) / np.maximum(n_chars, 1), _SHARE_STEPS)
-        shape = np.select([self.is_leaf, trees.sum_below(self.is_leaf) == 1], [0, 1], 2)
+        n_chars, n_link_chars, n_blocks = map(self._total, (nodes.n_chars, nodes.n_link_chars, self.is_leaf))
+        link_density = np.digitize(n_link_chars / np.maximum(n_chars, 1), _SHARE_STEPS)
+        shape = np.select([self.is_leaf, n_blocks <= 1], [0, 1], 2)
 
         prose = self._own_prose * ~self.in_furniture
         held = np.bincount(container, prose, len(prose))
         densest = (held > 0) & (held == np.maximum.reduceat(held, trees.roots)[trees.tree])
-        titled = np.bincount(container, self._is("title") & ~self.in_furniture, len(prose)) > 0
-        by_name, by_title = self._position(self._named_content), self._position(titled)
-        features = [
-            nodes.kind,
-            self._suspect + 2 * self._furniture,
-            3 * link_density + shape,
-            3 * np.digitize(n_chars, _LENGTH_STEPS) + shape,
-            3 * np.digitize(self._share(prose), _SHARE_STEPS) + shape,
-            5 * self._position(self.articles) + by_name,
-            5 * self._position(densest) + by_title,
-            2 * (3 * (link_density // 2) + shape) + (by_name >= 3),
-            5 * self._furniture + by_name,
-            5 * by_title + by_name,
-            trees.any_above(self._is("title")) & ~self.in_furniture,
+        headlines = self._headlines(prose, container)
+        by_headline = self._position(np.bincount(container, headlines, len(prose)) > 0)
+        # An <article> beside the one with the headline is a teaser or a comment.
+        foreign = self._is("article") & (by_headline == _BESIDE)
+        by_name, by_article = self._position(self._named_content & ~foreign), self._position(self.articles & ~foreign)
+        by_density = self._position(densest)
+        headline_rank = trees.at_root(trees.sum_below(headlines * (nodes.kind - KIND["title"]))).astype(np.int64)
+        pairs = [
+            np.divmod(np.where(foreign, KIND["box"], nodes.kind), _VALUES_PER_PROPERTY),
+            (self._suspect + 2 * self._furniture, trees.any_above(headlines)),
+            (link_density, shape),
+            (np.digitize(n_chars, _LENGTH_STEPS), shape),
+            (np.digitize(self._share(prose), _SHARE_STEPS), shape),
+            (link_density // 2, np.where(by_name >= _BELOW, shape + 3, shape)),
         ]
+        position_pairs = [(by_article, by_name), (by_density, by_name)]
+        position_pairs += [(other, by_headline) for other in (by_name, by_article, by_density, headline_rank)]
+        features = [_VALUES_PER_PROPERTY * first + second for first, second in pairs + position_pairs]
+        for position in features[len(pairs) :]:
+            position[self.in_furniture] = _VALUES_PER_FEATURE - 1
         return np.column_stack(features) + _VALUES_PER_FEATURE * np.arange(len(features))
 
     def by_page(self, leaf_values: Sequence) -> list[Sequence]:
@@ -142,19 +170,23 @@ class _Pages:
         main_leaves[self.is_leaf] = is_main
         n_below = self.trees.sum_below(main_leaves)
         holds_all = n_below == self.trees.at_root(n_below)
-        return np.select([n_below == 0, self.trees.sum_below(holds_all) > 1], [BOILERPLATE, WRAPPER], CONTENT)
+        parts = np.flatnonzero(self._named_content)
+        only_joins_parts = np.bincount(self.nodes.parent[parts], n_below[parts], len(n_below)) == n_below
+        wraps = holds_all & ((self.trees.sum_below(holds_all) > 1) | only_joins_parts)
+        return np.select([n_below == 0, wraps], [BOILERPLATE, WRAPPER], CONTENT)
 
 
 @dataclass(frozen=True)
 class ContentModel:
-    """Log potentials: by feature value and state, and by parent's and child's state."""
+    """Log potentials: by feature value and state, and by edge type, parent's state and child's state."""
 
     weights: np.ndarray
     edge_weights: np.ndarray
 
     def _block_probabilities(self, html: pa.Array) -> tuple[_Pages, np.ndarray]:
         pages = _Pages(html.to_pylist())
-        marginals, _ = pages.trees.infer(self.weights[pages.features()].sum(axis=1), self.edge_weights)
+        scores = self.weights[pages.features()].sum(axis=1)
+        marginals, _ = pages.trees.infer(scores, self.edge_weights, pages.edge_types)
         return pages, marginals[pages.is_leaf, CONTENT]
 
     def extract(self, html: pa.Array) -> Columns:
@@ -173,17 +205,20 @@ def fit_content_model(labelled: Sequence[LabelledPage]) -> ContentModel:
         raise ValueError("there are no labelled pages to learn from")
     pages = _Pages([page.html for page in labelled])
     truth = np.eye(len(_STATES))[pages.states([page.text for page in labelled])]
-    children = np.flatnonzero(pages.nodes.parent >= 0)
-    true_pairs = truth[pages.nodes.parent[children]].T @ truth[children]
+    parent = pages.nodes.parent
+    true_pairs = (truth[parent] * (parent >= 0)[:, None])[:, :, None] * truth[:, None, :]
+    of_type = np.eye(len(_EDGE_TYPES))[pages.edge_types].T
     patterns, pattern_of = np.unique(pages.features(), axis=0, return_inverse=True)
-    n_features = patterns.shape[1]
+    indicators = np.zeros((len(patterns), patterns.shape[1] * _VALUES_PER_FEATURE))
+    np.put_along_axis(indicators, patterns, 1, axis=1)
 
-    weights, edge_weights = np.zeros((n_features * _VALUES_PER_FEATURE, len(_STATES))), np.zeros_like(true_pairs)
+    weights = np.zeros((indicators.shape[1], len(_STATES)))
+    edge_weights = np.zeros((len(_EDGE_TYPES), len(_STATES), len(_STATES)))
     moments = [np.zeros((2, *values.shape)) for values in (weights, edge_weights)]
     for rate in np.linspace(_RATE, 0, _N_STEPS, endpoint=False):
-        marginals, pairs = pages.trees.infer(weights[patterns].sum(axis=1)[pattern_of], edge_weights)
+        marginals, pairs = pages.trees.infer((indicators @ weights)[pattern_of], edge_weights, pages.edge_types)
         errors = sum_rows(truth - marginals, pattern_of, len(patterns))
-        gradients = sum_rows(errors.repeat(n_features, axis=0), patterns.ravel(), len(weights)), true_pairs - pairs
+        gradients = indicators.T @ errors, np.tensordot(of_type, true_pairs - pairs, axes=1)
         for values, gradient, moment in zip((weights, edge_weights), gradients, moments):
             gradient -= _RIDGE * values
             moment += (1 - _MOMENTUM) * (np.stack([gradient, gradient**2]) - moment)
@@ -202,7 +237,7 @@ def labelled_by_markup(
     parsed = _Pages(sample)
     nodes, trees = parsed.nodes, parsed.trees
     inside = trees.any_above(parsed.articles) & ~parsed.in_furniture
-    doubtful = inside & ((2 * nodes.n_link_chars > nodes.n_chars) | (nodes.kind == KIND["box"]))
+    doubtful = inside & ((2 * nodes.n_link_chars > nodes.n_chars) | np.isin(nodes.kind, [KIND["box"], KIND["section"]]))
     is_plain = ((trees.sum_below(parsed.articles) == 1) & (trees.sum_below(doubtful) == 0))[trees.roots]
     return list(compress(map(LabelledPage, sample, parsed.texts(inside[parsed.is_leaf])), is_plain))
 

@@ -2,6 +2,7 @@
 
 The model sees structure, lengths and links but no wording, so the pages are filled with placeholder words.
 Each is written in one of three dialects: semantic tags, boxes with telling class names, or bare boxes.
+In the first two, some authors leave the boxes around the article bare all the same.
 """
 
 from __future__ import annotations
@@ -20,7 +21,12 @@ class _Layout:
     def __init__(self, seed: int) -> None:
         self._rng = Random(seed)
         self._dialect = self._rng.choice(_DIALECTS)
-        self._longest = self._rng.choice([4, 30, 80, 200])
+        self._carelessness = self._rng.choice([0, 0.7])
+        self._headline = self._rng.choice(["h1"] * 5 + ["h2"] * 2 + [None])
+        # Without a headline or a name, only its length can tell an article from a notice.
+        self._must_be_long = self._dialect == _BARE and not self._headline
+        self._longest = self._rng.choice([150, 200] if self._must_be_long else [4, 10, 30, 80, 200])
+        self._in_article = False
         self.lines: list[str] = []
 
     def _chance(self, odds: float) -> bool:
@@ -43,6 +49,10 @@ class _Layout:
             return f"<{tag}>{inner}</{tag}>"
         return f'<div class="{name}">{inner}</div>'
 
+    def _outer_box(self, tag: str, name: str, inner: str) -> str:
+        careless = self._headline and not self._in_article and self._chance(self._carelessness)
+        return f"<div>{inner}</div>" if careless else self._box(tag, name, inner)
+
     def _links(self, most_words: int) -> str:
         links = [f'<a href="/">{self._words(most_words)}</a>' for _ in self._some(2, 7)]
         return " | ".join(links) if self._chance(0.3) else f"<ul><li>{'<li>'.join(links)}</ul>"
@@ -52,10 +62,13 @@ class _Layout:
         return self._words(most_words) if self._chance(0.4) else "".join(paragraphs)
 
     def _caption(self) -> str:
-        return f"<h3>{self._words(3)}</h3>" if self._chance(0.6) else ""
+        tag = "h2" if self._headline == "h1" and self._chance(0.4) else "h3"
+        return f"<{tag}>{self._words(3)}</{tag}>" if self._chance(0.6) else ""
 
     def _notice(self) -> str:
-        return self._box("div", self._rng.choice(["ad", "cookie-notice"]), self._blurb(self._rng.choice([4, 30])))
+        if self._dialect != _BARE and self._chance(0.2):
+            return f'<p class="notice">{self._words(30)}</p>'
+        return self._outer_box("div", self._rng.choice(["ad", "notice"]), self._blurb(self._rng.choice([4, 30])))
 
     def _signup(self) -> str:
         return f"<form>{self._blurb(20)}<input><button>go</button></form>"
@@ -66,14 +79,19 @@ class _Layout:
 
     def _sidebar(self) -> str:
         links = self._links(6) if self._dialect == _BARE or self._chance(0.6) else ""
-        return self._box("aside", "sidebar", self._caption() + self._blurb(50) + links)
+        return self._outer_box("aside", "sidebar", self._caption() + self._blurb(50) + links)
 
     def _comments(self) -> str:
-        author = self._rng.choice(['<div><a href="/">{}</a></div>', "<h4>{}</h4>", ""])
+        author = self._rng.choice(['<div><a href="/">{}</a></div>', "<h4>{}</h4>", "<b>{}</b><br>", ""])
         entry = self._rng.choice(["<div>{}</div>", "{}" if self._dialect == _BARE else "<article>{}</article>", "{}"])
         longest = self._rng.choice([15, 50] if self._dialect == _BARE else [15, 150])
         entries = [entry.format(author.format(self._words(2)) + self._blurb(longest)) for _ in self._some(1, 5)]
-        return self._box("div", "comments", self._caption() + "".join(entries))
+        return self._outer_box("div", "comments", self._caption() + "".join(entries))
+
+    def _teasers(self) -> str:
+        entry = "<div>{}</div>" if self._dialect == _BARE else "<article>{}</article>"
+        teasers = [f'<h3><a href="/">{self._words(8)}</a></h3>{self._blurb(20)}' for _ in self._some(2, 4)]
+        return self._outer_box("aside", "related", "".join(map(entry.format, teasers)))
 
     def _any_of(self, odds: float, *kinds) -> str:
         return "".join(draw() for draw in kinds if self._chance(odds))
@@ -82,7 +100,8 @@ class _Layout:
         words = self._line(self._rng.choice([3, self._longest, self._longest])).split()
         if self._chance(0.2):
             at = self._rng.randrange(len(words))
-            words[at : at + 3] = [f'<a href="/">{" ".join(words[at : at + 3])}</a>']
+            end = at + min(3, len(words) // 2)
+            words[at:end] = [f'<a href="/">{" ".join(words[at:end])}</a>']
         return " ".join(words)
 
     def _passage(self, paragraph: str) -> str:
@@ -103,51 +122,64 @@ class _Layout:
 
     def _article(self) -> str:
         marked = self._dialect != _BARE
-        title = f"<h1>{self._line(10)}</h1>" if self._chance(0.85) else ""
-        if title and marked and self._chance(0.25):
+        title = f"<{self._headline}>{self._line(10)}</{self._headline}>" if self._headline else ""
+        if self._headline == "h1" and marked and self._chance(0.25):
             title = self._box("header", "header", title)
-        paragraph = self._rng.choice(["<p>{}</p>"] * 4 + ["<div>{}</div>", "<br>{}<br>"])
+        paragraph = self._rng.choice(["<p>{}</p>"] * 5 + ["<div>{}</div>", "<br>{}<br>", "<section><p>{}</section>"])
         inserts = (self._notice, self._sidebar, self._related, self._signup) if marked else (self._related,)
         n_passages, part_name = self._rng.choice([1, 3, 8, 16]), self._rng.choice(["entry-content", "text"])
 
         def passages() -> str:
-            return "".join(self._passage(paragraph) + self._any_of(0.07, *inserts) for _ in self._some(1, n_passages))
+            count = self._some(6, 16) if self._must_be_long else self._some(1, n_passages)
+            return "".join(self._passage(paragraph) + self._any_of(0.07, *inserts) for _ in count)
 
+        if marked and self._chance(0.1):
+            parts = [title + passages(), *(passages() for _ in self._some(1, 2))]
+            return self._any_of(0.7, self._notice).join(self._box("div", "post", part) for part in parts)
         if self._chance(0.35):
             parts = [self._box("div", part_name, passages()) for _ in self._some(1, 3 if marked else 1)]
             body = self._any_of(0.5, self._notice).join(parts)
         else:
             body = passages()
         closing = self._any_of(0.15, self._comments, self._footer) if marked else ""
-        if self._chance(0.25):
+        if title and self._chance(0.1):
+            return f"<table><tr><td>{title}{body}<td>{self._blurb(20)}<tr><td>{self._blurb(20)}</table>"
+        if title and self._chance(0.3):
             return f"<div>{title}{body}{closing}</div>"
         return self._box(self._rng.choice(["article", "article", "main"]), "post", title + body + closing)
 
     def _menu(self) -> str:
-        return self._box("nav", "menu", self._links(2))
+        return self._outer_box("nav", "menu", self._links(2))
 
     def _header(self) -> str:
-        tag = "h1" if self._dialect != _BARE and self._chance(0.3) else "div"
-        return self._box("header", "header", f"<{tag}>{self._words(6)}</{tag}>{self._any_of(0.5, self._menu)}")
+        menu, always_marked = self._any_of(0.5, self._menu), self._dialect != _BARE and not self._carelessness
+        tag = "h1" if (menu or always_marked) and self._chance(0.4) else "div"
+        return self._outer_box("header", "header", f"<{tag}>{self._words(6)}</{tag}>{menu}")
 
     def _footer(self) -> str:
-        return self._box("footer", "footer", self._blurb(20) + (self._links(2) if self._chance(0.5) else ""))
+        return self._outer_box("footer", "footer", self._blurb(20) + (self._links(2) if self._chance(0.5) else ""))
 
     def _stray(self) -> str:
         return f"<div>{self._blurb(20)}</div>"
 
     def page(self) -> str:
         before = self._any_of(0.6, self._header, self._menu, self._notice) + self._any_of(0.2, self._stray)
-        middle = self._article() if self._chance(0.97) or self._dialect == _BARE else ""
-        middle += self._any_of(0.3, self._related, self._comments)
+        self._in_article = True
+        middle = self._article() if self._chance(0.95) or self._dialect == _BARE or self._carelessness else ""
+        self._in_article = False
+        middle += self._any_of(0.2, self._related, self._teasers)
+        # Nothing would tell bare comments from a bare article without a headline.
+        if self._headline or self._dialect != _BARE:
+            middle += self._any_of(0.5, self._comments)
         if self._chance(0.4):
             middle = self._box("main", "content", middle)
         middle = self._any_of(0.2, self._sidebar) + middle + self._any_of(0.3, self._sidebar, self._signup)
         after = self._any_of(0.85, self._footer) + self._any_of(0.2, self._notice, self._stray)
         frame = self._rng.choice(["{}{}{}"] * 3 + ["{}<div>{}</div>{}", "<div>{}<div>{}</div>{}</div>"])
-        if self._chance(0.08):
-            frame = self._rng.choice(["<table><tr><td>{}<td>{}</table>{}", "{1}"])
-        return f"<html><body>{frame.format(before, middle, after)}</body></html>"
+        if self._chance(0.15):
+            frame = self._rng.choice(["<table><tr><td>{}<td>{}<tr><td>{}</table>", "{1}"])
+        body = frame.format(before, middle, after)
+        return f"<html><body>{self._box('div', 'content', body) if self._chance(0.1) else body}</body></html>"
 
     def plain_page(self) -> str:
         """Main text that stands directly in the body, or in no element at all."""
@@ -159,7 +191,7 @@ class _Layout:
         return self._rng.choice(["{}", "<html><body>{}</body></html>"]).format(body)
 
 
-def varied_layouts(n_pages: int = 800, seed: int = 0) -> list[LabelledPage]:
+def varied_layouts(n_pages: int = 1000, seed: int = 0) -> list[LabelledPage]:
     """The same ``n_pages`` labelled pages for the same ``seed``."""
     pages = []
     for number in range(n_pages):

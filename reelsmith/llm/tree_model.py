@@ -44,23 +44,23 @@ class Trees:
         """For each node, the value of its tree's root."""
         return values[self.roots][self.tree]
 
-    def infer(self, scores: np.ndarray, edge_scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The marginals of each node's states, and the expected count of each pair of parent and child states.
+    def infer(self, scores: np.ndarray, edge_scores: np.ndarray, types: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The marginals of each node's state, and of the pair of its parent's and its own state; 0 for a root.
 
-        Both arguments are log potentials: by node and state, and by parent's and child's state.
+        Scores are log potentials: by node and state, and by edge type, parent's state and child's state.
+        ``types`` gives the type of the edge above each node.
         """
         edges, gathered = np.exp(edge_scores), scores.copy()
-        beliefs, upward = np.empty_like(gathered), np.empty_like(gathered)
+        pairs = np.zeros((len(scores), *edges.shape[1:]))
         for level in reversed(self._levels):
-            beliefs[level] = potentials(gathered[level])
-            upward[level] = beliefs[level] @ edges.T
-            np.add.at(gathered, self.parent[level], np.log(upward[level]))
+            joint = edges[types[level]] * potentials(gathered[level])[:, None, :]
+            upward = np.einsum("npc->np", joint)
+            pairs[level] = joint / upward[:, :, None]
+            np.add.at(gathered, self.parent[level], np.log(upward))
 
-        marginals, pair_counts = np.empty_like(gathered), np.zeros_like(edges)
-        root_beliefs = potentials(gathered[self.roots])
-        marginals[self.roots] = root_beliefs / root_beliefs.sum(axis=1, keepdims=True)
+        marginals, at_roots = np.empty_like(gathered), potentials(gathered[self.roots])
+        marginals[self.roots] = at_roots / at_roots.sum(axis=1, keepdims=True)
         for level in self._levels:
-            downward = marginals[self.parent[level]] / upward[level]
-            marginals[level] = downward @ edges * beliefs[level]
-            pair_counts += downward.T @ beliefs[level]
-        return marginals, pair_counts * edges
+            pairs[level] = joint = pairs[level] * marginals[self.parent[level]][:, :, None]
+            marginals[level] = np.einsum("npc->nc", joint)
+        return marginals, pairs

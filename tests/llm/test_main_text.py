@@ -44,17 +44,18 @@ def model():
     return fit_content_model(varied_layouts())
 
 
-def test_marginals_and_pair_counts_equal_those_of_enumeration():
+def test_node_and_edge_marginals_equal_those_of_enumeration():
     rng = np.random.default_rng(0)
     parent, depth = np.array([-1, 0, 1, 1, 0, -1, -1, 6]), np.array([0, 1, 2, 2, 1, 0, 0, 1])
-    scores, edge_scores, children = rng.normal(size=(8, 3)), rng.normal(size=(3, 3)), np.flatnonzero(parent >= 0)
-    states = np.array(list(product(range(3), repeat=8)))
+    scores, edge_scores, types = rng.normal(size=(8, 3)), rng.normal(size=(2, 3, 3)), np.arange(8) % 2
+    states, children = np.array(list(product(range(3), repeat=8))), np.flatnonzero(parent >= 0)
     pairs = states[:, parent[children]], states[:, children]
-    odds = np.exp(scores[np.arange(8), states].sum(axis=1) + edge_scores[pairs].sum(axis=1))
-    marginals, pair_counts = np.zeros((8, 3)), np.zeros((3, 3))
-    np.add.at(marginals, (np.arange(8), states), (odds / odds.sum())[:, None])
-    np.add.at(pair_counts, pairs, (odds / odds.sum())[:, None])
-    assert np.vstack(Trees(parent, depth).infer(scores, edge_scores)) == pytest.approx(np.r_[marginals, pair_counts])
+    odds = np.exp(scores[np.arange(8), states].sum(axis=1) + edge_scores[(types[children], *pairs)].sum(axis=1))
+    node_marginals, edge_marginals = np.zeros((8, 3)), np.zeros((8, 3, 3))
+    np.add.at(node_marginals, (np.arange(8), states), (odds / odds.sum())[:, None])
+    np.add.at(edge_marginals, (children, *pairs), (odds / odds.sum())[:, None])
+    inferred = Trees(parent, depth).infer(scores, edge_scores, types)
+    assert inferred == (pytest.approx(node_marginals), pytest.approx(edge_marginals))
 
 
 @pytest.mark.parametrize(
