@@ -31,6 +31,7 @@ from reelsmith.llm.arrays import list_lengths, mix, owners, ranges, run_starts
 from reelsmith.llm.batches import Columns, aliased, map_slices, row_key, spare_name, text_of, with_computed
 from reelsmith.llm.bloom import BloomFilter, sparse_lookup
 from reelsmith.llm.words import RunHasher, split_words
+from reelsmith.operators.joins import join_null_safe
 from reelsmith.scratch import materialize, release
 
 _KEY = ["doc", "version"]
@@ -103,7 +104,7 @@ def _varies(column: str) -> Column:
 def _repeated(df: DataFrame, key: str, **measures: Column) -> DataFrame:
     """The rows whose ``key`` is in other rows too, with ``measures`` over the rows of that key."""
     groups = df.groupBy(key).agg(F.count("*").alias("n_rows"), *aliased(measures))
-    return df.join(groups.where("n_rows > 1").hint("shuffle_hash"), key).drop(key, "n_rows")
+    return join_null_safe(df, groups.where("n_rows > 1").hint("shuffle_hash"), [key]).drop(key, "n_rows")
 
 
 def _glue(pieces: DataFrame) -> DataFrame:
