@@ -11,49 +11,51 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsmith.functions.basics import let
+
 MAX_FILTER_BYTES = 32 << 20
 
 _KEYS_PER_BLOCK = 4
 _BITS_PER_KEY = 5
 
 
-def _block_and_bits(keys: list[Column], n_blocks: int) -> tuple[Column, Column]:
-    hashed = F.xxhash64(*keys)
+def _block(hashed: Column, n_blocks: int) -> Column:
+    return (F.shiftrightunsigned(hashed, 32) % n_blocks).cast("int")
+
+
+def _bits(hashed: Column) -> Column:
     bits = F.lit(0).cast("long")
     for place in range(_BITS_PER_KEY):
         position = F.shiftrightunsigned(hashed, 6 * place).bitwiseAND(63).cast("int")
         bits = bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), position))
-    return (F.shiftrightunsigned(hashed, 32) % n_blocks).cast("int"), bits
+    return bits
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    blocks: Broadcast
+    """``blocks`` is a table of one array. As a scalar subquery it reaches every task and is probed in the JVM."""
+
+    blocks: DataFrame
     n_blocks: int
 
     @classmethod
     def of(cls, keys: DataFrame, max_bytes: int = MAX_FILTER_BYTES) -> BloomFilter:
         """A filter that holds every row of ``keys``. Spark builds the blocks; only they are collected."""
         n_blocks = max(1, min(keys.count() // _KEYS_PER_BLOCK, max_bytes // 8))
-        block, bits = _block_and_bits([keys[name] for name in keys.columns], n_blocks)
-        filled = keys.groupBy(block.alias("block")).agg(F.bit_or(bits).alias("bits")).toArrow()
+        hashed = F.xxhash64(*keys.columns)
+        filled = keys.groupBy(_block(hashed, n_blocks)).agg(F.bit_or(_bits(hashed))).toDF("block", "bits").toArrow()
         blocks = np.zeros(n_blocks, np.int64)
         blocks[filled["block"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(keys.sparkSession.sparkContext.broadcast(blocks), n_blocks)
+        return cls(keys.sparkSession.createDataFrame(pa.table({"blocks": [blocks]})), n_blocks)
 
     def might_hold(self, *keys: Column) -> Column:
         """True for every key in the filter and for about one other in 200. Types must be those it was built on."""
-        blocks = self.blocks
-
-        def probe(block: pa.Array, bits: pa.Array) -> pa.Array:
-            wanted = bits.to_numpy()
-            return pa.array(blocks.value[block.to_numpy()] & wanted == wanted)
-
-        return F.arrow_udf(probe, "boolean")(*_block_and_bits(list(keys), self.n_blocks))
+        hashed = F.xxhash64(*keys)
+        missing = F.bitwise_not(self.blocks.scalar()[_block(hashed, self.n_blocks)])
+        return missing.bitwiseAND(let(hashed, _bits)) == 0
 
 
 def sparse_lookup(
