@@ -16,6 +16,7 @@ import numpy as np
 
 from reelsmith.llm.arrays import ranges, run_starts
 
+_DENSE_SHARE = 0.1
 _GRID_POINTS = 20_000
 _ROUNDING_SLACK = 1e-9
 _VALUES_AT_ONCE = 1 << 18
@@ -100,10 +101,15 @@ class DimensionScan:
             of_query = (queries.norms[test] - slack * queries.norms[-1]) / 2 + share * bars
             return of_query[query] + (candidates.norms[test][row] - slack * candidates.norms[-1][row]) / 2
 
-        products = queries.blocks[0][asking] @ candidates.blocks[0][rows].T
-        query, row = np.nonzero(products >= demanded(0, asking[:, None], rows))
+        # While many pairs are alive, a matrix product over all of them is cheaper than picking them out.
+        products, alive, n_dense = 0.0, np.True_, 0
+        while n_dense < len(self.critical_shares) and alive.mean() > _DENSE_SHARE:
+            products = products + queries.blocks[n_dense][asking] @ candidates.blocks[n_dense][rows].T
+            alive = alive & (products >= demanded(n_dense, asking[:, None], rows))
+            n_dense += 1
+        query, row = np.nonzero(alive)
         products, query, row = products[query, row], asking[query], row + rows.start
-        for test in range(1, len(self.critical_shares)):
+        for test in range(n_dense, len(self.critical_shares)):
             products += paired_products(queries.blocks[test], query, candidates.blocks[test], row)
             alive = np.flatnonzero(products >= demanded(test, query, row))
             products, query, row = products[alive], query[alive], row[alive]
