@@ -75,7 +75,7 @@ class Forest:
     recall: float = 0.999
     max_depth: int = 10
     leaf_size: int = 32
-    block_size: int = 512
+    block_size: int = 2048
 
     def __post_init__(self) -> None:
         if not (0.1 <= self.threshold <= 1 and 0 < self.recall < 1 and self.max_depth >= _FIRST_DEPTH):
