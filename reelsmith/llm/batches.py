@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 from typing import Any
 
 import numpy as np
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from reelsmith.functions.basics import named
 from reelsmith.llm.arrays import bounded_slices, list_lengths
+from reelsmith.session import settings
 
 # Bytes of text, or elements of lists. The arrays derived from so much still fit a processor's cache.
 SLICE_SIZE = 1 << 20
@@ -76,6 +78,20 @@ def with_computed(df: DataFrame, function: Callable[..., Columns], inputs: Seque
     return df.withColumn(result, call(*inputs)).withColumns(fields).drop(result)
 
 
+def in_small_batches(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a function of a DataFrame so that the jobs it runs send Python few bytes at a time.
+
+    A task holds each batch outside the heap and again in its worker: hundreds of megabytes at Spark's default.
+    """
+
+    @wraps(job)
+    def run(df: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        with settings(df.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_SIZE)}):
+            return job(df, *arguments, **options)
+
+    return run
+
+
 def spare_name(df: DataFrame, name: str) -> str:
     """A column name that ``df`` does not use."""
     taken = {column.lower() for column in df.columns}

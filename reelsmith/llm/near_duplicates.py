@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelsmith.functions.basics import named
 from reelsmith.llm.arrays import binary_array, offsets_of, ranges, run_starts
-from reelsmith.llm.batches import Columns, map_slices, spare_name, text_of
+from reelsmith.llm.batches import Columns, in_small_batches, map_slices, spare_name, text_of
 from reelsmith.llm.bloom import BloomFilter, sparse_lookup
 from reelsmith.llm.chosen_path import SKETCH, Forest, candidate_pairs, minwise_tokens, pivot_pairs, shared_nodes
 from reelsmith.llm.parity import parity_bitmaps
@@ -100,6 +100,7 @@ def _confirm(candidates: DataFrame, texts: DataFrame, shingle_words: int, thresh
     return links
 
 
+@in_small_batches
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 5,
