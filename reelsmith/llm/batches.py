@@ -21,6 +21,9 @@ from reelsmith.session import settings
 # Bytes of text, or elements of lists. The arrays derived from so much still fit a processor's cache.
 SLICE_SIZE = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = str(4 * SLICE_SIZE)
+
 Columns = Sequence[Any]
 
 
@@ -64,8 +67,11 @@ def map_slices(df: DataFrame, function: Callable[..., Columns], ddl: str, size:
 def with_computed(df: DataFrame, function: Callable[..., Columns], inputs: Sequence[Column], ddl: str) -> DataFrame:
     """``df`` with the columns that ``function`` computes row for row; they replace columns of the same name.
 
-    Only ``inputs`` leave the JVM. They are sliced as in :func:`map_slices`.
+    Only ``inputs`` leave the JVM. They are sliced as in :func:`map_slices`. The result is computed after this
+    returns, so a session that has not chosen a batch size is given the small one for good.
     """
+    if df.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     schema = arrow_schema(ddl)
 
     def compute(*columns: pa.Array) -> pa.Array:
@@ -86,7 +92,7 @@ def in_small_batches(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 
     @wraps(job)
     def run(df: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
-        with settings(df.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_SIZE)}):
+        with settings(df.sparkSession, {_BATCH_SETTING: _BATCH_BYTES}):
             return job(df, *arguments, **options)
 
     return run
