@@ -22,7 +22,7 @@ from reelsmith.functions.basics import named
 from reelsmith.llm.arrays import list_array, list_lengths, mix, offsets_of, owners, ranges, run_starts, sum_rows
 from reelsmith.llm.batches import Columns, arrow_schema, map_slices
 from reelsmith.llm.dimension_scan import BestSoFar, DimensionScan, paired_products
-from reelsmith.scratch import materialize, materialize_counted
+from reelsmith.scratch import materialize, materialize_counted, release
 
 logger = logging.getLogger(__name__)
 
@@ -67,11 +67,17 @@ class Neighbours(NamedTuple):
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return vectors.flatten().to_numpy().astype(np.float64, copy=False).reshape(len(vectors), -1)
+
+
+def _vector_type(df: DataFrame) -> str:
+    """The type in which the first column is stored and shuffled. Floats are widened only inside tasks."""
+    return "array<float>" if df.dtypes[0][1] == "array<float>" else "array<double>"
 
 
 def _usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    vectors = df.select(named(vector_col).cast("array<double>").alias("vector"), named(id_col).cast("long").alias("id"))
+    vector = named(vector_col).cast(_vector_type(df.select(named(vector_col))))
+    vectors = df.select(vector.alias("vector"), named(id_col).cast("long").alias("id"))
     # NaN is the greatest value to Spark, so the bound excludes it along with the infinities.
     extent = F.greatest(F.array_max("vector"), -F.array_min("vector"))
     is_whole = F.array_size(F.array_compact("vector")) == F.array_size("vector")
@@ -178,20 +184,23 @@ def _top(found: DataFrame, k: int) -> DataFrame:
 def _search(
     listed: DataFrame, lists: _Lists, queries: DataFrame, k: int, n_probes: int, options: SearchOptions
 ) -> DataFrame:
-    visit_columns = "query array<double>, query_id long, lists array<int>, query_shard long"
+    """The best k of each query, as a stored table."""
+    visit_columns = f"query {_vector_type(queries)}, query_id long, lists array<int>, query_shard long"
     visits = materialize(map_slices(queries, partial(lists.route, n_probes, k), visit_columns, _slice_size(lists)))
     n_blocks = F.ceil(F.count("*") / options.block_queries).alias("n_blocks")
     demand = materialize(visits.groupBy("query_shard").agg(n_blocks), "demand")
     block = F.pmod(F.xxhash64("query_id"), F.col("n_blocks"))
     blocks = visits.join(demand, "query_shard").withColumn("query_block", block)
 
-    shards = map_slices(listed, lists.place, "vector array<double>, id long, list int, shard long")
+    shards = map_slices(listed, lists.place, f"vector {_vector_type(listed)}, id long, list int, shard long")
     copies = demand.select(F.col("query_shard").alias("shard"), F.col("n_blocks").alias("n_copies"))
     shards = shards.join(copies, "shard").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_copies") - 1)))
     scan = DimensionScan.of(lists.centroids.shape[1], options.block_width, (1 - options.recall) / 10, options.seed)
     meetings = blocks.groupBy("query_shard", "query_block").cogroup(shards.groupBy("shard", "block"))
     found = meetings.applyInArrow(lambda own_block, own_shard: _scan_shard(scan, k, own_block, own_shard), _FOUND)
-    return _top(found, k).select("query_id", "rank", "vec_id", "score")
+    result = materialize(_top(found, k).select("query_id", "rank", "vec_id", "score"), "neighbours")
+    release(visits, demand)
+    return result
 
 
 def _slice_size(lists: _Lists) -> int:
@@ -259,7 +268,9 @@ def nearest_neighbours(
     sample = _sample(vectors, n_vectors, max(_MIN_SAMPLE_PER_LIST, options.sample_values // n_dimensions))
     n_lists = max(1, min(math.isqrt(n_vectors), len(sample) // _MIN_SAMPLE_PER_LIST))
     centroids = _fit_centroids(_matrix(sample["vector"]), n_lists)
-    listed = materialize(map_slices(vectors, partial(_assign, centroids), "vector array<double>, id long, list int"))
+    listed_columns = f"vector {_vector_type(vectors)}, id long, list int"
+    listed = materialize(map_slices(vectors, partial(_assign, centroids), listed_columns), "lists")
+    release(vectors)
     counted = listed.groupBy("list").count().toArrow()
     sizes = np.zeros(n_lists, np.int64)
     sizes[counted["list"].to_numpy()] = counted["count"].to_numpy()
@@ -271,7 +282,8 @@ def nearest_neighbours(
     n_tuning = (len(audit) + 1) // 2
     n_probes = _probes_for((1 + options.recall) / 2, truth, audit[:n_tuning], lists)
 
-    result = materialize(_search(listed, lists, queries, k, n_probes, options), "neighbours")
+    result = _search(listed, lists, queries, k, n_probes, options)
+    release(listed, queries)
     recall = _recall(result, truth, audit["id"][n_tuning:].to_pylist())
     level = logging.INFO if recall >= options.recall else logging.WARNING
     logger.log(level, "probing %d of %d lists gave a recall of %.3f against brute force", n_probes, n_lists, recall)

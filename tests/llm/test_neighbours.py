@@ -51,6 +51,14 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert rows(found) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]
 
 
+def test_float_vectors_are_scored_in_double_precision_against_double_queries(spark):
+    large = float(np.float32(3e38))
+    candidates = table(spark, VECTORS, [(1, [large, large]), (2, [1, 0]), (3, [0, 1])])
+    asking = table(spark, "vec_id long, embedding array<double>", [(0, [2, 2 + 1e-12])])
+    found = nearest_neighbours(candidates, asking, 3).table
+    assert rows(found) == [(0, 1, 1, 2 * large + (2 + 1e-12) * large), (0, 2, 3, 2 + 1e-12), (0, 3, 2, 2.0)]
+
+
 @pytest.mark.parametrize("vectors", [[], [(0, [1.0])]], ids=["none", "only_the_query"])
 def test_without_candidates_nothing_is_found(spark, vectors):
     df = table(spark, VECTORS, vectors)
