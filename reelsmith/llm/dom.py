@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-# The kinds of node, with the block elements of each. Custom elements are boxes, and all others are inline.
+# The kinds of node, with the block elements of each. Other elements are inline, unless they act as a box.
 KINDS = {
     "text": "",
     "page": "html body",
@@ -32,7 +32,7 @@ KINDS = {
 }
 KIND = {name: number for number, name in enumerate(KINDS)}
 
-# What the class, id or role of an element says about it.
+# What the class, id or role of an element, or the name of a custom one, says about it.
 NO_HINT, CONTENT_HINT, BOILERPLATE_HINT = range(3)
 CONTENT_WORDS = frozenset("article content entry main post story".split())
 BOILERPLATE_WORDS = frozenset(
@@ -63,7 +63,9 @@ _ENDED_BY = {
 
 _KIND_OF_TAG = {tag: KIND[name] for name, tags in KINDS.items() for tag in tags.split()}
 _MARKUP = re.compile(
-    r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?|<!--.*?(?:-->|\Z)|<[!?/][^>]*>?""", re.DOTALL
+    r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?"""
+    r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*>?",
+    re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in _RAW_TAGS}
@@ -92,6 +94,13 @@ def _read_attributes(source: str) -> tuple[set[str], bool]:
     return {word.lower() for word in _NAME_WORD.findall(names)}, hidden
 
 
+def _closes_itself(attributes: str) -> bool:
+    """Whether a tag ends in a slash that is no part of an unquoted value."""
+    if not attributes.endswith("/"):
+        return False
+    return all(found.end() < len(attributes) for found in _ATTRIBUTE.finditer(attributes))
+
+
 class _PageReader:
     """Appends the nodes of one page to shared lists. Open elements that hide their text have the node ``None``."""
 
@@ -116,7 +125,7 @@ class _PageReader:
             elif closing:
                 self._end_tag(tag)
             elif tag in _RAW_END:
-                at = at if attributes.endswith("/") else _RAW_END[tag].search(html, at).end()
+                at = at if _closes_itself(attributes) else _RAW_END[tag].search(html, at).end()
             elif tag and tag not in _VOID_TAGS:
                 self._start_tag(tag, attributes)
         self._text(html[at:])
@@ -142,16 +151,23 @@ class _PageReader:
     def _in_running_text(self) -> bool:
         return self._open[-1][0] in _SELF_ENDING or bool(self._pending)
 
+    def _acts_as_box(self, tag: str, words: set[str]) -> bool:
+        """Outside running text, an element does if it is custom or named as boilerplate; inside, if it is both."""
+        signs = "-" in tag, tag != "a" and not words.isdisjoint(BOILERPLATE_WORDS)
+        return all(signs) if self._in_running_text() else any(signs)
+
     def _start_tag(self, tag: str, attributes: str) -> None:
         words, hidden = _read_attributes(attributes) if attributes else (set(), False)
-        # An inline element that is named as boilerplate and stands outside running text counts as a box.
-        stands_alone = not words.isdisjoint(BOILERPLATE_WORDS) and tag != "a" and not self._in_running_text()
-        kind = _KIND_OF_TAG.get(tag, KIND["box"] if "-" in tag or stands_alone or self._n_open[tag] else None)
+        if "-" in tag:
+            words.update(tag.split("-"))
+        kind = _KIND_OF_TAG.get(tag)
+        if kind is None and (self._n_open[tag] or self._acts_as_box(tag, words)):
+            kind = KIND["box"]
         while kind is not None and (self._open[-1][0] in _SELF_ENDING or self._open[-1][0] in _ENDED_BY.get(tag, ())):
             self._pop()
         parent = self._open[-1][1]
         if parent is None or tag in _UNSEEN_TAGS or hidden and kind != KIND["page"]:
-            if not attributes.endswith("/"):
+            if not _closes_itself(attributes):
                 self._push(tag, None)
         elif kind is not None:
             self._end_block()

@@ -35,6 +35,8 @@ LAYOUTS = {
     f"<div>{LINKS}</div><form><p>Get our letter.</p><input></form><div class=comments><p>{RANT}</div></article>",
     "framed": f"<body class=has-sidebar><form id=page><div>{LINKS}</div><div class=content>{STORY}</div></form>",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td colspan=2><a href=/>Imprint</a></table>",
+    "custom": f"<cookie-banner><p>{RANT}</p></cookie-banner><article>{STORY}<ad-slot><p>{LONG} Buy boots.</p></ad-slot>"
+    f"<comment-thread><p>{RANT}</p></comment-thread></article><site-footer>Printed on recycled pixels.</site-footer>",
     "fragment": STORY,
 }
 
@@ -67,8 +69,11 @@ def test_node_and_edge_marginals_equal_those_of_enumeration():
         ("<p>a <svg><path/><text>b</text></svg><button>c</button>d</b></div></p></p>e<p", ["a d", "e"]),
         ("a<script>never closed <p>b", ["a"]),
         ("a&#" + "9" * 5000 + ";", ["a\ufffd"]),
+        ("<x-card>a</x-card><x-card>b</x-card><p>c <x-time>d</x-time> e<ad-slot>f</ad-slot>", ["a", "b", "c d e", "f"]),
+        ("<p>a<!-->b<!--->c<!-- d --!>e</p><p>f", ["abce", "f"]),
+        ("<script src=/js/>a()</script><p>b</p><div hidden data-to=/c/>c</div><svg /><iframe id='d'/>e", ["b", "e"]),
     ],
-    ids=["no_text", "references", "hidden", "stray_tags", "open_script", "huge_reference"],
+    ids="no_text references hidden stray_tags open_script huge_reference custom odd_comments closing_slash".split(),
 )
 def test_broken_markup_gives_its_visible_blocks(page, blocks):
     assert read_pages([page]).leaf_texts == blocks
