@@ -3,21 +3,22 @@
 By the q-gram lemma, a text that matches a passage of m characters within k edits shares at least
 m - q + 1 - k * q of its q-grams, and they lie within k + 1 neighbouring diagonals of the alignment matrix
 (Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All Epsilon-Matches over a Given
-Length", 2006). Shared q-grams are counted in such a band from every diagonal, and only bands that reach
-the bound are aligned. The filter loses no match.
+Length", 2006). An item's shared q-grams are counted in such a band from every diagonal. In a band that reaches
+the bound they are counted again for the passage at every offset of the item, and only passages that reach
+it too are aligned. The filter loses no match.
 
 Texts are compared in lower case, with each run of anything but letters and digits as one space.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from reelsmith.functions.basics import named
@@ -33,7 +34,10 @@ _MAX_BUCKET_BITS = 23
 _HITS_AT_ONCE = 1 << 20
 _ALIGNMENTS_AT_ONCE = 4096
 
-# A hit is one integer: the passage's number above these bits, and the diagonal within them.
+# A long item is indexed in sections, which overlap so that each of its passages lies whole in one of them.
+_PASSAGES_PER_SECTION = 1024
+
+# A hit is one integer: the section's number above these bits, and the diagonal within them.
 _DIAGONAL_BITS = 36
 
 
@@ -41,8 +45,8 @@ _DIAGONAL_BITS = 36
 class LeakCriteria:
     """What counts as a leak: a passage of a benchmark item, with at most ``error_rate`` edits per character.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half, so any excerpt of one and a half
-    times that length holds one. A shorter item is one passage, and one under ``min_chars`` is no evidence.
+    Every run of ``passage_chars`` characters of an item is a passage, wherever it starts. A shorter item is one
+    passage, and one under ``min_chars`` is no evidence.
     """
 
     passage_chars: int = 80
@@ -76,32 +80,51 @@ def _normalize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes[~spare], offsets - np.searchsorted(np.flatnonzero(spare), offsets)
 
 
-def _cut_passages(criteria: LeakCriteria, texts: pa.Array, item_ids: pa.Array) -> Columns:
+def _cut_sections(criteria: LeakCriteria, texts: pa.Array, item_ids: pa.Array) -> Columns:
     codes, offsets = _normalize(texts)
-    rows, passages = [], []
+    rows, sections = [], []
     for row, own_codes in enumerate(np.split(codes, offsets[1:-1])):
         text = "".join(map(chr, own_codes.tolist())).rstrip()
         if len(text) >= criteria.min_chars:
-            last = max(len(text) - criteria.passage_chars, 0)
-            for start in (*range(0, last, (criteria.passage_chars + 1) // 2), last):
+            for start in range(0, max(len(text) - criteria.passage_chars, 0) + 1, _PASSAGES_PER_SECTION):
                 rows.append(row)
-                passages.append(text[start : start + criteria.passage_chars])
-    return item_ids.take(np.array(rows, np.int64)), passages
+                sections.append(text[start : start + _PASSAGES_PER_SECTION + criteria.passage_chars - 1])
+    return item_ids.take(np.array(rows, np.int64)), sections
+
+
+def _blocks(sections: Iterable[Row], max_chars: int) -> Iterator[list[Row]]:
+    """Consecutive sections, as many at a time as stay within ``max_chars``, and at least one."""
+    block, n_chars = [], 0
+    for row in sections:
+        if block and n_chars + len(row.section) > max_chars:
+            yield block
+            block, n_chars = [], 0
+        block.append(row)
+        n_chars += len(row.section)
+    if block:
+        yield block
+
+
+def _lowest(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The position of a lowest value of each group, in the order of the groups."""
+    order = np.lexsort((values, groups))
+    return order[run_starts(groups[order])]
 
 
 class PassageIndex:
-    """A hash table from q-grams to where passages have them. Colliding q-grams only add to the counts."""
+    """A hash table from q-grams to where sections of items have them. Colliding q-grams only add to the counts."""
 
-    def __init__(self, item_ids: list[int | None], passages: list[str], criteria: LeakCriteria) -> None:
-        codes, offsets = code_points(pa.array(passages))
-        self.q, self.item_ids, self.lengths = criteria.q, pa.array(item_ids, pa.int64()), np.diff(offsets)
-        self.max_edits, self.min_shared = criteria.max_edits(self.lengths), criteria.min_shared(self.lengths)
-        self.characters = np.zeros((len(passages), self.lengths.max()), np.uint32)
-        self.characters[owners(self.lengths), ranges(0, self.lengths)] = codes
+    def __init__(self, item_ids: list[int | None], sections: list[str], criteria: LeakCriteria) -> None:
+        self.characters, self.offsets = code_points(pa.array(sections))
+        self.q, self.item_ids, self.lengths = criteria.q, pa.array(item_ids, pa.int64()), np.diff(self.offsets)
+        self.passage_chars = np.minimum(self.lengths, criteria.passage_chars)
+        self.max_edits = criteria.max_edits(self.passage_chars)
+        self.min_shared = criteria.min_shared(self.passage_chars)
 
         n_grams = self.lengths - self.q + 1
         self.bucket_bits = min(int(16 * n_grams.sum()).bit_length(), _MAX_BUCKET_BITS)
-        buckets = self._buckets(codes)[ranges(offsets[:-1], n_grams)]
+        self.grams = self._buckets(self.characters).astype(np.int32)
+        buckets = self.grams[ranges(self.offsets[:-1], n_grams)]
         sizes = np.bincount(buckets, minlength=1 << self.bucket_bits)
         self.occupied, self.bucket_offsets = sizes > 0, offsets_of(sizes).astype(np.int32)
         self.entries = ((owners(n_grams) << _DIAGONAL_BITS) - ranges(0, n_grams))[np.argsort(buckets)]
@@ -110,34 +133,55 @@ class PassageIndex:
         grams = RunHasher(codes.astype(np.uint64)).sliding(self.q)
         return (grams * GOLDEN >> np.uint64(64 - self.bucket_bits)).view(np.int64)
 
-    def _filter(self, codes: np.ndarray) -> np.ndarray:
+    def _filter(self, buckets: np.ndarray) -> np.ndarray:
         """The hits at which a band of diagonals begins that holds as many as the lemma demands."""
-        buckets = self._buckets(codes)
         at = np.flatnonzero(self.occupied[buckets])
+        # A collision in the margin before the first text would lie on a negative diagonal.
+        at = at[np.searchsorted(at, self.lengths.max()) :]
         firsts = self.bucket_offsets[buckets[at]]
         counts = self.bucket_offsets[buckets[at] + 1] - firsts
         fewest, widest = self.min_shared.min(), self.max_edits.max()
         bands = [np.zeros(0, np.int64)]
         for part in bounded_slices(counts, _HITS_AT_ONCE):
             # Parts overlap by the longest match, so none is cut.
-            part = slice(part.start, np.searchsorted(at, at[part.stop - 1] + self.lengths.max() + widest))
+            part = slice(part.start, np.searchsorted(at, at[part.stop - 1] + self.passage_chars.max() + widest))
             hits = np.sort(self.entries[ranges(firsts[part], counts[part])] + np.repeat(at[part], counts[part]))
             hits = np.append(hits, np.full(self.min_shared.max(), np.iinfo(np.int64).max))
             n_hits = len(hits) - self.min_shared.max()
             # The weakest bound of any passage needs no lookup per hit, and leaves few for their own bound.
             first = np.flatnonzero(hits[fewest - 1 :][:n_hits] - hits[:n_hits] <= widest)
-            passage = hits[first] >> _DIAGONAL_BITS
-            spread = hits[first + self.min_shared[passage] - 1] - hits[first]
-            bands.append(np.unique(hits[first[spread <= self.max_edits[passage]]]))
-        return np.concatenate(bands)
-
-    def _align(self, codes: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """The fewest edits that turn each passage into some part of the text, within a band around its diagonal."""
-        reach = self.max_edits.max()
+            section = hits[first] >> _DIAGONAL_BITS
+            spread = hits[first + self.min_shared[section] - 1] - hits[first]
+            bands.append(np.unique(hits[first[spread <= self.max_edits[section]]]))
+        return np.unique(np.concatenate(bands))
+
+    def _passages(self, buckets: np.ndarray, sections: np.ndarray, diagonals: np.ndarray) -> Columns:
+        """The passages that reach the lemma's bound in these bands.
+
+        Each comes as its section, its offset there, its place in the text, and the least edits that it can have.
+        """
+        n_grams = self.lengths[sections] - self.q + 1
+        wanted, at = self.grams[ranges(self.offsets[sections], n_grams)], ranges(diagonals, n_grams)
+        missing = np.ones(len(at), bool)
+        for shift in range(self.max_edits.max() + 1):
+            missing &= buckets.take(at + shift, mode="clip") != wanted
+        missing_before = offsets_of(missing)
+
+        n_passages = self.lengths[sections] - self.passage_chars[sections] + 1
+        bands, starts = owners(n_passages), ranges(0, n_passages)
+        sections, first = sections[bands], offsets_of(n_grams)[bands] + starts
+        n_missing = missing_before[first + self.passage_chars[sections] - self.q + 1] - missing_before[first]
+        least_edits = (n_missing + self.q - 1) // self.q
+        kept = least_edits <= self.max_edits[sections]
+        return sections[kept], starts[kept], diagonals[bands[kept]] + starts[kept], least_edits[kept]
+
+    def _align(self, codes: np.ndarray, sections: np.ndarray, starts: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The fewest edits that turn each passage into some part of the text, within a band around its place."""
+        reach, lengths = self.max_edits.max(), self.passage_chars[sections]
         band = np.arange(2 * reach + 1, dtype=np.int32)[:, None]
-        wanted, lengths = self.characters[passages].T, self.lengths[passages]
-        text = codes[np.arange(-reach, len(wanted) + reach)[:, None] + diagonals]
-        costs, distances = np.zeros((len(band), len(passages)), np.int32), np.zeros(len(passages), np.int32)
+        wanted = self.characters.take(np.arange(lengths.max())[:, None] + self.offsets[sections] + starts, mode="clip")
+        text = codes.take(np.arange(-reach, len(wanted) + reach)[:, None] + places, mode="clip")
+        costs, distances = np.zeros((len(band), len(sections)), np.int32), np.zeros(len(sections), np.int32)
         for row, characters in enumerate(wanted):
             reached = costs + (text[row : row + len(band)] != characters)
             np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])
@@ -145,24 +189,38 @@ class PassageIndex:
             distances[lengths == row + 1] = costs[:, lengths == row + 1].min(axis=0)
         return distances
 
+    def _closest(self, codes: np.ndarray, offsets: np.ndarray, passages: Columns) -> np.ndarray:
+        """Two rows: a number for each pair of text and section in which a passage matches, and its fewest edits."""
+        sections, starts, places, least_edits = passages
+        rows = np.searchsorted(offsets, places + self.passage_chars[sections] // 2, side="right") - 1
+        pairs, pair_of = np.unique(rows * len(self.lengths) + sections, return_inverse=True)
+        allowed = self.max_edits[pairs % len(self.lengths)]
+        edits = allowed + 1
+        # A pair's most promising passage goes first, and its others are aligned only if they could do better.
+        leading = _lowest(pair_of, least_edits)
+        for waiting in (leading, np.delete(np.arange(len(sections)), leading)):
+            while len(waiting := waiting[least_edits[waiting] < edits[pair_of[waiting]]]):
+                part, waiting = np.split(waiting, [_ALIGNMENTS_AT_ONCE])
+                np.minimum.at(edits, pair_of[part], self._align(codes, sections[part], starts[part], places[part]))
+        return np.stack([pairs, edits])[:, edits <= allowed]
+
     def search(self, texts: pa.Array, *keys: pa.Array) -> Columns:
-        """The keys of each text that holds a passage, with the passage's item and its fewest edits."""
+        """The keys of each text that holds a passage of a section, with the section's item and the fewest edits."""
         codes, offsets = _normalize(texts)
         # Characters that match nothing keep alignments from running across texts or off the array.
         gap, margin = self.max_edits.max() + 1, 2 * self.lengths.max()
         codes = np.pad(np.insert(codes, np.repeat(offsets[1:], gap), 0), margin)
         offsets = offsets + margin + gap * np.arange(len(offsets))
 
-        passages, diagonals = np.divmod(self._filter(codes), 1 << _DIAGONAL_BITS)
-        edits = np.zeros(len(passages), np.int64)
-        for start in range(0, len(passages), _ALIGNMENTS_AT_ONCE):
-            part = slice(start, start + _ALIGNMENTS_AT_ONCE)
-            edits[part] = self._align(codes, passages[part], diagonals[part])
-        rows = np.searchsorted(offsets, diagonals + self.lengths[passages] // 2, side="right") - 1
-        matches = np.flatnonzero(edits <= self.max_edits[passages])
-        matches = matches[np.lexsort((edits[matches], passages[matches], rows[matches]))]
-        best = matches[run_starts(rows[matches] * len(self.lengths) + passages[matches])]
-        return *(key.take(rows[best]) for key in keys), self.item_ids.take(passages[best]), edits[best]
+        buckets = self._buckets(codes)
+        sections, diagonals = np.divmod(self._filter(buckets), 1 << _DIAGONAL_BITS)
+        matches = [np.zeros((2, 0), np.int64)]
+        for part in bounded_slices(self.lengths[sections], _HITS_AT_ONCE):
+            matches.append(self._closest(codes, offsets, self._passages(buckets, sections[part], diagonals[part])))
+        pairs, edits = np.concatenate(matches, axis=1)
+        best = _lowest(pairs, edits)
+        rows, sections = np.divmod(pairs[best], len(self.lengths))
+        return *(key.take(rows) for key in keys), self.item_ids.take(sections), edits[best]
 
 
 def find_leaks(
@@ -173,19 +231,20 @@ def find_leaks(
     text_col: str = "text",
     passages_per_scan: int = 50_000,
 ) -> DataFrame:
-    """``doc``, ``version`` (see :func:`row_key`), ``item_id`` and ``n_edits`` for each passage in each document.
+    """``doc``, ``version`` (see :func:`row_key`), ``item_id`` and the closest passage's ``n_edits`` for each leak.
 
-    ``benchmark`` has an integer ``item_id`` and a ``text``. The corpus is never shuffled: an index of at most
-    ``passages_per_scan`` passages is sent to its tasks, and a larger benchmark takes several scans.
+    ``benchmark`` has an integer ``item_id`` and a ``text``. A long item gives a row for each of its sections that a
+    document quotes. The corpus is never shuffled: an index of as much text as ``passages_per_scan`` passages laid
+    end to end is sent to its tasks, and a larger benchmark takes several scans.
     """
     spark = docs.sparkSession
     texts = docs.select(F.make_valid_utf8(text_of(text_col)).alias("text"), *aliased(row_key(id_col, text_col)))
     items = benchmark.select(F.make_valid_utf8(text_of("text")).alias("text"), named("item_id").cast("long"))
-    passages = map_slices(items, partial(_cut_passages, criteria), "item_id long, passage string").distinct()
-    waiting = materialize(passages, "passages").toLocalIterator()
+    sections = map_slices(items, partial(_cut_sections, criteria), "item_id long, section string").distinct()
+    waiting = materialize(sections, "sections").toLocalIterator()
     scans = []
-    while block := list(islice(waiting, passages_per_scan)):
-        index = PassageIndex([row.item_id for row in block], [row.passage for row in block], criteria)
+    for block in _blocks(waiting, passages_per_scan * criteria.passage_chars):
+        index = PassageIndex([row.item_id for row in block], [row.section for row in block], criteria)
         scans.append(materialize(map_slices(texts, index.search, _LEAKS), "leaks"))
     return reduce(DataFrame.union, scans) if scans else spark.createDataFrame(arrow_schema(_LEAKS).empty_table())
 

@@ -51,6 +51,30 @@ def test_filter_and_band_find_exactly_the_matches_of_full_alignment(monkeypatch,
     assert list(zip(*(column.tolist() for column in found))) == expected and 50 < len(expected) < 250
 
 
+@pytest.mark.parametrize("letters, hits_at_once", [("ab", 300), ("abcé𠇁", 1 << 20)])
+def test_long_items_match_as_their_closest_passage_does(monkeypatch, letters, hits_at_once):
+    monkeypatch.setattr(decontamination, "_HITS_AT_ONCE", hits_at_once)
+    rng = Random(letters)
+    items = ["".join(rng.choices(letters, k=length)) for length in (41, 60, 95)] + ["ab" * 25]
+    passages = [[item[at : at + 40] for at in range(len(item) - 39)] for item in items]
+    texts = [mutated(rng, rng.choice(rng.choice(passages)), rng.randrange(10)) for _ in range(40)]
+    texts += [mutated(rng, items[2], n_edits) for n_edits in range(25)] + [items[2][:30], items[2][37:67]]
+    pairs = product(enumerate(texts), enumerate(passages))
+    distances = [(row, item, min(fewest_edits(one, text) for one in own)) for (row, text), (item, own) in pairs]
+    expected = [match for match in distances if match[2] <= 6]
+    index = PassageIndex(list(range(len(items))), items, LeakCriteria(40, 12, error_rate=0.15, q=4))
+    found = index.search(pa.array(texts), pa.array(range(len(texts))))
+    assert list(zip(*(column.tolist() for column in found))) == expected and len(expected) > 40
+
+
+def test_an_excerpt_is_found_at_every_offset_of_an_item(spark):
+    item = prose(Random(3), 600)[:2200].rstrip()
+    excerpts = [(at, f"0{item[at : at + 80]}0") for at in range(len(item) - 79)]
+    flagged = flag_contamination(documents(spark, excerpts), table(spark, ITEMS, [(7, item)]))
+    assert flagged.where("contaminated").count() == len(excerpts)
+    assert_rows(flagged.select("doc_id", "leaked_items", "min_edits"), [(at, [7], 0) for at, _ in excerpts])
+
+
 def test_the_sample_documents_that_quote_an_item_are_the_ones_flagged(spark, sample_dir, sample_rows):
     items = [row["text"].split() for row in sample_rows("benchmark")]
     quotes = {" ".join(words[at : at + 8]) for words in items for at in range(len(words) - 7)}
