@@ -4,24 +4,34 @@ A score is the logarithm of the film's trend, the share of users who became its
 most, plus how far above neutral the user is expected to rate it. That expectation is the product of a user's and
 a film's factors, which alternating least squares fits to all ratings, so dislikes tell as much as likes.
 
-No user is scored against all films. Users whose factors have the same signs form a camp, each camp ranks the
-films once by its mean taste, and a user's own scores are taken of the head of that ranking: as many films as
-the user has rated, and a margin more.
+The lists are those that scoring every film would give. Users and films meet in tiles of bounded size. A tile's
+films are halved again and again, and a user skips a part only if an upper bound on its scores lies below the
+last score on the user's list so far (branch and bound on a k-d tree).
 """
 
 from __future__ import annotations
 
+import math
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsmith.operators.grouping import top_per_group
 from reelsmith.operators.joins import join_null_safe
-from reelsmith.operators.ordering import with_row_index, with_totals_before
+from reelsmith.operators.ordering import with_row_index
 from reelsmith.operators.partitions import partitions_for
 from reelsmith.plans.ratings import FAN_SCORE
 from reelsmith.scratch import materialize, materialize_counted
 
+# The task function travels with the job, so executors need no copy of this library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 HALF_LIFE_SECONDS = 365 * 86_400
 
 # An imagined count that keeps the trend of a film without fans finite.
@@ -37,7 +47,8 @@ SWEEPS = 5
 # By how much one star of expected rating raises the logarithm of a film's chance.
 TASTE_WEIGHT = 3.0
 
-_CANDIDATES_PER_PICK = 2
+_USERS_PER_TILE = 50_000
+_FILMS_PER_TILE = 500_000
 _FILMS_PER_PAGE = 32
 
 
@@ -54,39 +65,93 @@ def _fit_factors(rated: DataFrame, n_rated: int, users: DataFrame, films: DataFr
     )
 
 
-def _score() -> Column:
-    liking = sum(F.col("taste")[factor] * F.col("traits")[factor].cast("double") for factor in range(N_FACTORS))
-    return F.log("trend") + TASTE_WEIGHT * liking
-
-
-def _camp() -> Column:
-    return sum((F.col("taste")[factor] > 0).cast("int") * 2**factor for factor in range(N_FACTORS)).alias("camp")
-
-
-def _ranked_pages(users: DataFrame, films: DataFrame) -> DataFrame:
-    """Each camp's ranking of all films, in pages. There are at most 2 ** N_FACTORS camps."""
-    mean_taste = F.array(*(F.avg(F.col("taste")[factor]) for factor in range(N_FACTORS)))
-    camps = users.groupBy(_camp()).agg(mean_taste).collect()
-    every_camp = F.array(*(F.struct(F.lit(camp).alias("camp"), F.lit(taste).alias("taste")) for camp, taste in camps))
-    scored = films.select("*", F.inline(every_camp)).withColumn("score", _score())
-    ranked = with_totals_before(scored, [F.desc("score"), "movie_id"], {"rank": F.lit(1)}, ["camp"])
-    pages = ranked.groupBy("camp", F.expr(f"rank DIV {_FILMS_PER_PAGE}").alias("page"))
-    return materialize(pages.agg(F.collect_list(F.struct(*films.columns)).alias("films")), "pages")
-
-
-def _candidates(users: DataFrame, pages: DataFrame, k: int) -> DataFrame:
-    """Each user with enough films of the camp's ranking that ``k`` and more are left without the user's own."""
-    members = users.withColumn("camp", _camp())
-    # Everyone needs the first page, which is of fixed size; only users with many ratings join on for more.
-    first = members.join(F.broadcast(pages.where("page = 0")), "camp")
-    last_page = F.expr(f"(n_rated + {_CANDIDATES_PER_PICK * k - 1}) DIV {_FILMS_PER_PAGE}")
-    readers = members.where(last_page > 0).withColumn("page", F.explode(F.sequence(F.lit(1), last_page)))
-    further = join_null_safe(readers, pages, ["camp", "page"])
-    return first.unionByName(further).select("user_id", "taste", F.inline("films"))
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    """One row per factor."""
+    return pc.list_flatten(vectors).to_numpy().reshape(-1, N_FACTORS).T.astype(np.float64)
+
+
+def _upper_bounds(tastes: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Each user's score at the best corner of the box around some films. It is added up, and so rounded, as theirs."""
+    low, high = points.min(axis=1, keepdims=True), points.max(axis=1, keepdims=True)
+    return high[0] + TASTE_WEIGHT * sum(np.maximum(tastes * low[1:], tastes * high[1:]))
+
+
+def _search(tastes: np.ndarray, points: np.ndarray, rated: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and scores of each user's best ``k`` unrated films. An empty place scores minus infinity.
+
+    A film's point is the logarithm of its trend and then its traits. ``rated`` holds ``user * n_films + film``.
+    """
+    n_users, n_films = tastes.shape[1], points.shape[1]
+    rated = np.append(np.sort(rated), n_users * n_films)
+    picks, best = np.zeros((n_users, k), np.int64), np.full((n_users, k), -np.inf)
+    weights = np.append(1, TASTE_WEIGHT * np.abs(tastes).mean(axis=1))
+    waiting = [(np.arange(n_films), np.arange(n_users), _upper_bounds(tastes, points))]
+    while waiting:
+        films, users, bounds = waiting.pop()
+        users = users[bounds >= best[users].min(axis=1, initial=np.inf)]
+        if not len(users):
+            continue
+        own_tastes, own_points = tastes[:, users], points[:, films]
+        if len(films) > _FILMS_PER_PAGE:
+            widest = np.argmax(weights * np.ptp(own_points, axis=1))
+            halves = np.array_split(films[np.argsort(own_points[widest])], 2)
+            parts = [(half, users, _upper_bounds(own_tastes, points[:, half])) for half in halves]
+            waiting += sorted(parts, key=lambda part: part[2].mean())
+        else:
+            scores = own_points[0] + TASTE_WEIGHT * sum(map(np.outer, own_tastes, own_points[1:]))
+            cells = users[:, None] * n_films + films
+            scores[rated[np.searchsorted(rated, cells)] == cells] = -np.inf
+            rivals = np.hstack([picks[users], np.broadcast_to(films, scores.shape)])
+            scores = np.hstack([best[users], scores])
+            order = np.lexsort((rivals, -scores))[:, :k]
+            picks[users], best[users] = np.take_along_axis(rivals, order, 1), np.take_along_axis(scores, order, 1)
+    return picks, best
+
+
+def _best_of_tile(users: pa.Table, films: pa.Table, k: int) -> pa.Table:
+    """Each user's best ``k`` among the films that are not in the user's ``rated``. Ties go to the lower film id."""
+    if not users.num_rows or not films.num_rows:
+        return pa.table([users["user_id"][:0], films["movie_id"][:0], np.zeros(0)], ["user_id", "movie_id", "score"])
+    films = films.sort_by("movie_id", null_placement="at_start")
+    lists = users["rated"].combine_chunks()
+    rated_films = pc.index_in(lists.flatten(), films["movie_id"].combine_chunks()).to_numpy()
+    rated = lists.value_parent_indices().to_numpy() * films.num_rows + rated_films
+    points = np.vstack([films["log_trend"].to_numpy(), _matrix(films["traits"])])
+    picks, scores = _search(_matrix(users["taste"]), points, rated, min(k, films.num_rows))
+    filled = np.nonzero(scores > -np.inf)
+    columns = [users["user_id"].take(filled[0]), films["movie_id"].take(picks[filled]), scores[filled]]
+    return pa.table(columns, ["user_id", "movie_id", "score"])
+
+
+def _block_of(key: str, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int")
+
+
+def _every_block(n_blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+
+
+def _best_of_tiles(users: DataFrame, films: DataFrame, rated: DataFrame, n_user_blocks: int, k: int) -> DataFrame:
+    """The results of :func:`_best_of_tile` for every block of users with every block of films."""
+    n_film_blocks, tile = math.ceil(films.count() / _FILMS_PER_TILE), ["user_block", "film_block"]
+    lists = rated.groupBy("user_id", _block_of("movie_id", n_film_blocks).alias("film_block"))
+    lists = lists.agg(F.collect_list("movie_id").alias("rated"))
+    users = users.withColumn("user_block", _block_of("user_id", n_user_blocks))
+    users = users.withColumn("film_block", _every_block(n_film_blocks))
+    users = join_null_safe(users, lists, ["user_id", "film_block"], "left")
+    films = films.select("movie_id", "traits", F.log("trend").alias("log_trend"))
+    films = films.withColumn("user_block", _every_block(n_user_blocks))
+    films = films.withColumn("film_block", _block_of("movie_id", n_film_blocks))
+
+    # Tiles are small for the work they hold, so the partitions are kept from being merged by their bytes.
+    n_partitions = min(n_user_blocks * n_film_blocks, int(rated.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    users, films = (side.repartition(n_partitions, *tile).groupBy(*tile) for side in (users, films))
+    schema = rated.select("user_id", "movie_id", F.lit(None).cast("double").alias("score")).schema
+    return users.cogroup(films).applyInArrow(lambda left, right: _best_of_tile(left, right, k), schema)
 
 
 def recommend_films(ratings: DataFrame, now: int, k: int = 10) -> DataFrame:
-    """For every user ``k`` well-scored films among those that only others rated, as of epoch second ``now``."""
+    """For every user the ``k`` best-scored films among those that only others rated, as of epoch second ``now``."""
     by_pair = ratings.groupBy("user_id", "movie_id")
     rated, n_rated = materialize_counted(by_pair.agg(F.avg("rating").alias("rating"), F.max("rated_at").alias("at")))
     if n_rated:
@@ -94,9 +159,9 @@ def recommend_films(ratings: DataFrame, now: int, k: int = 10) -> DataFrame:
         freshness = F.pow(0.5, F.greatest(now - F.col("at"), F.lit(0)) / HALF_LIFE_SECONDS)
         trend = (F.sum(F.when(F.col("rating") >= FAN_SCORE, freshness).otherwise(0)) + UNSEEN_FANS) / (n_users + 1)
         users, films = _fit_factors(rated, n_rated, users, rated.groupBy("movie_id").agg(trend.alias("trend")))
-        scored = _candidates(users, _ranked_pages(users, films), k).withColumn("score", _score())
+        n_user_blocks = max(partitions_for(users, n_users, _USERS_PER_TILE), partitions_for(rated, n_rated))
+        scored = _best_of_tiles(users, films, rated, n_user_blocks, k)
     else:
         scored = rated.withColumnRenamed("rating", "score")
-    unrated = scored.select("user_id", "movie_id", "score").join(rated, ["user_id", "movie_id"], "left_anti")
-    best = top_per_group(unrated, ["user_id"], [F.desc("score"), "movie_id"], k)
+    best = top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], k)
     return best.select("user_id", "place", "movie_id", "score")

@@ -6,9 +6,10 @@ from collections import Counter, defaultdict
 from datetime import date
 from itertools import groupby, islice
 
+import numpy as np
 import pytest
 
-from reelsmith.models import rating_bias
+from reelsmith.models import rating_bias, recommendations
 from reelsmith.models.evaluation import START_OF_2018
 from reelsmith.models.false_matches import score_false_matches
 from reelsmith.models.key_synonyms import suggest_key_synonyms
@@ -105,6 +106,32 @@ def test_recommendations_are_complete_and_hit_as_often_as_popular_films(spark, s
     assert len(pairs & liked_later) >= len(popular & liked_later)
 
 
+@pytest.mark.parametrize("films_per_tile", [None, 150])
+def test_recommendations_are_those_of_scoring_every_film(spark, sample_dir, monkeypatch, films_per_tile):
+    fitted, fit = [], recommendations._fit_factors
+
+    def recording(*arguments):
+        fitted.extend(fit(*arguments))
+        return fitted
+
+    monkeypatch.setattr(recommendations, "_fit_factors", recording)
+    if films_per_tile:
+        monkeypatch.setattr(recommendations, "_FILMS_PER_TILE", films_per_tile)
+    recommended = rows(learning.recommend_films(spark, sample_dir))
+
+    rated = {(user, film) for user, film, _ in split_ratings(sample_dir)[0]}
+    films, trends, traits = map(np.array, zip(*fitted[1].select("movie_id", "trend", "traits").collect()))
+    expected = []
+    for user, taste in sorted(fitted[0].select("user_id", "taste").collect()):
+        scores = np.log(trends) + recommendations.TASTE_WEIGHT * (traits * taste).sum(axis=1)
+        unrated = (at for at in np.lexsort((films, -scores)) if (user, films[at]) not in rated)
+        expected += [(user, place, films[at], scores[at]) for place, at in enumerate(islice(unrated, 10), 1)]
+    n_found = len({(row[0], row[2]) for row in recommended} & {(row[0], row[2]) for row in expected})
+    assert n_found == len(expected)
+    assert [row[:3] for row in recommended] == [row[:3] for row in expected]
+    assert [row[3] for row in recommended] == pytest.approx([row[3] for row in expected])
+
+
 def test_recommendations_follow_the_users_taste_and_end_when_films_do(spark):
     camps = [(user, film, 5.0, 1) for user in range(60) for film in ((1, 2) if user < 30 else (3, 4))]
     newcomers = [(100, 1, 5.0, 1), (101, 3, 5.0, 1), *((102, film, 1.0, 1) for film in (1, 2, 3, 4))]
