@@ -40,7 +40,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated 35-word windows, and a digest of the words that stay."""
     cut = remove_repeated_spans(read_corpus_table(spark, data_dir, "documents"), window=35)
-    kept_words = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    kept_words = F.trim(F.regexp_replace("kept_text", r"[\x20\x09-\x0D](?:[\x20\x09-\x0D]+|(?<!\x20))", " "))
     digest = F.sha2(F.coalesce(kept_words, F.lit("")), 256)
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 

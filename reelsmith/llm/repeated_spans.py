@@ -7,8 +7,9 @@ document is a walk. A repeated passage is a path of edges that are walked more t
    Medvedev, "Compacting de Bruijn graphs from sequencing data quickly and in low memory" (2016).
    Equal edges have equal minimizers, so a strand with a minimizer of its own repeats nothing, and
    strands that are all alike already form a repeated path without a branch. Neither is expanded.
-2. Where strands of one minimizer differ, their edges are counted one by one, with whether walks
-   merge before them or fork after them, and joined back to their source coordinates.
+2. Where strands of one minimizer differ, they meet in a bucket of bounded size. There their edges are
+   counted, with whether walks merge before them or fork after them, and compacted into pieces. The edges
+   of a minimizer too common for a bucket are counted across the cluster and joined back one by one.
 3. Repeated pieces that follow each other without a branch are glued into *unitigs*. Every walk
    that enters a unitig runs through all of it.
 4. The words of each unitig are read back at its source coordinates. It counts only if their
@@ -27,16 +28,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelsmith.llm.arrays import list_lengths, mix, owners, ranges, run_starts
+from reelsmith.llm.arrays import list_array, list_lengths, mix, offsets_of, owners, ranges, run_starts
 from reelsmith.llm.batches import Columns, aliased, map_slices, row_key, spare_name, text_of, with_computed
 from reelsmith.llm.bloom import BloomFilter, sparse_lookup
-from reelsmith.llm.words import RunHasher, split_words
+from reelsmith.llm.words import NOT_SPACE, RunHasher, split_words
 from reelsmith.operators.joins import join_null_safe
 from reelsmith.scratch import materialize, release
 
 _KEY = ["doc", "version"]
 _PLACE = "doc long, version int, start int"
 
+_STRANDS_PER_BUCKET = 1 << 12
+
+# One minimizer may swell its bucket up to this size, as long as that is a small share of all the work.
+_MAX_STRANDS_PER_MINIMIZER = 1 << 16
+_MAX_SHARE_PER_MINIMIZER = 0.0005
+
 
 def _minimizers(hashes: np.ndarray, width: int) -> np.ndarray:
     """For each run of ``width`` hashes, the position of the first that is least in its upper half."""
@@ -78,21 +85,56 @@ def _edges(k: int, texts: pa.Array, docs: pa.Array, versions: pa.Array, paths: p
     return docs.take(row), versions.take(row), start, RunHasher(hashes).between(first, first + k), before, after
 
 
+def _walks(k: int, texts: pa.Array, docs: pa.Array, versions: pa.Array, paths: pa.Array) -> Columns:
+    """Each of the given paths with the hashes of its edges and of one more on either side; 0 past a text's end."""
+    words = split_words(texts)
+    starts, n_edges, buckets = (field.to_numpy() for field in paths.flatten().flatten())
+    row, lengths = owners(list_lengths(paths)), n_edges + 2
+    first, own = ranges(words.bounds[row] + starts - 1, lengths), row.repeat(lengths)
+    inside = (first >= words.bounds[own]) & (first + k <= words.bounds[own + 1])
+    edges = np.where(inside, RunHasher(words.hashes()).sliding(k).take(first, mode="clip"), 0)
+    return docs.take(row), versions.take(row), starts, buckets, list_array(edges.view(np.int64), lengths)
+
+
+def _compact(bucket: pa.Table) -> pa.Table:
+    """The runs of repeated edges without a branch, in :func:`_walks` that hold every occurrence of their edges."""
+    walks = bucket["edges"].combine_chunks()
+    hashes, lengths = walks.flatten().to_numpy(), list_lengths(walks)
+    walk, step = owners(lengths - 2), ranges(0, lengths - 2)
+    at = offsets_of(lengths)[walk] + 1 + step
+    _, edge, counts = np.unique(hashes[at], return_inverse=True, return_counts=True)
+    example = np.empty(len(counts), np.int64)
+    example[edge] = at
+    merges, forks = (np.bincount(edge, hashes[at + side] != hashes[example + side][edge])[edge] > 0 for side in (-1, 1))
+
+    repeated, joined = counts[edge] > 1, np.zeros(len(at) + 1, dtype=bool)
+    joined[1:-1] = (repeated & ~forks)[:-1] & (repeated & ~merges & (step > 0))[1:]
+    first, last = np.flatnonzero(repeated & ~joined[:-1]), np.flatnonzero(repeated & ~joined[1:])
+    docs, versions, starts = bucket.select([*_KEY, "start"]).take(walk[first]).columns
+    places = np.array([starts.to_numpy() + step[first], last - first + 1], np.int32)
+    columns = [docs, versions, *places, merges[first], forks[last]]
+    return pa.table(columns, [*_KEY, "start", "n_edges", "merges", "forks"])
+
+
 def _spelled(k: int, texts: pa.Array, docs: pa.Array, versions: pa.Array, paths: pa.Array) -> Columns:
-    """Each of the given paths with a digest of the words that it spells in its document."""
-    digests = []
-    for text, own_paths in zip(texts.cast(pa.binary()).to_pylist(), paths.to_pylist()):
-        words = text.split()
-        for path in own_paths:
-            passage = words[path["start"] : path["start"] + path["n_edges"] + k - 1]
-            digests.append(hashlib.sha256(b" ".join(passage)).digest())
+    """Each of the given paths with a digest of the words that it spells in its document, joined by one space."""
+    words = split_words(texts)
+    in_word, lengths = NOT_SPACE.take(words.data), words.ends - words.starts
+    spaced = np.where(in_word, words.data, ord(" "))[in_word | np.append(False, in_word[:-1])].tobytes()
+    begins = offsets_of(lengths[:-1] + (words.starts[1:] > words.ends[:-1]))
+
+    starts, n_edges = (field.to_numpy() for field in paths.flatten().flatten())
     row = owners(list_lengths(paths))
-    return docs.take(row), versions.take(row), *paths.flatten().flatten(), digests
+    first = words.bounds[row] + starts
+    last = first + n_edges + k - 2
+    cuts = zip(begins[first].tolist(), (begins[last] + lengths[last]).tolist())
+    return docs.take(row), versions.take(row), starts, n_edges, [hashlib.sha256(spaced[a:b]).digest() for a, b in cuts]
 
 
-def _with_paths(texts: DataFrame, paths: DataFrame) -> DataFrame:
-    """The texts that have any of the ``paths``, each with a list of its own."""
-    by_doc = materialize(paths.groupBy(*_KEY).agg(F.collect_set(F.struct("start", "n_edges")).alias("paths")), "paths")
+def _with_paths(texts: DataFrame, paths: DataFrame, *more: Column) -> DataFrame:
+    """The texts that have any of the ``paths``, each with a list of its own, which have ``more`` as further fields."""
+    own_paths = F.collect_set(F.struct("start", "n_edges", *more)).alias("paths")
+    by_doc = materialize(paths.groupBy(*_KEY).agg(own_paths), "paths")
     needed = texts.where(BloomFilter.of(by_doc.select(*_KEY)).might_hold(*map(F.col, _KEY)))
     return needed.join(by_doc.hint("shuffle_hash"), _KEY).select("text", *_KEY, "paths")
 
@@ -107,6 +149,23 @@ def _repeated(df: DataFrame, key: str, **measures: Column) -> DataFrame:
     return join_null_safe(df, groups.where("n_rows > 1").hint("shuffle_hash"), [key]).drop(key, "n_rows")
 
 
+def _pieces_by_bucket(texts: DataFrame, strands: DataFrame, n_strands: int, k: int) -> DataFrame:
+    """The repeated pieces of ``strands``, of which each travels as one row to the bucket of its minimizer."""
+    bucket = F.pmod("scatter", F.lit(n_strands // _STRANDS_PER_BUCKET + 1)).alias("bucket")
+    # A document's strands lie all over the table, so gathering them before the shuffle would gain nothing.
+    sources = _with_paths(texts, strands.repartition(*_KEY), bucket)
+    walks = map_slices(sources, partial(_walks, k), f"{_PLACE}, bucket int, edges array<long>")
+    return walks.groupBy("bucket").applyInArrow(_compact, f"{_PLACE}, n_edges int, merges boolean, forks boolean")
+
+
+def _pieces_by_edge(texts: DataFrame, strands: DataFrame, k: int) -> DataFrame:
+    """The repeated edges of ``strands``, however many of them share a minimizer."""
+    sources = _with_paths(texts, strands)
+    edges = map_slices(sources, partial(_edges, k), f"{_PLACE}, edge long, before long, after long")
+    repeated = _repeated(edges, "edge", merges=_varies("before"), forks=_varies("after"))
+    return repeated.select(*_KEY, "start", F.lit(1).alias("n_edges"), "merges", "forks")
+
+
 def _glue(pieces: DataFrame) -> DataFrame:
     """Unitigs from repeated pieces of walks. A piece that a repeated row gives twice falls into one unitig."""
     along_walk = Window.partitionBy(*_KEY).orderBy("start")
@@ -130,21 +189,28 @@ def repeated_spans(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     texts = docs.select(text_of(text_col).alias("text"), *aliased(row_key(id_col, text_col)))
     cut_walks = map_slices(texts, partial(_strands, window), f"{_PLACE}, n_edges int, minimizer long, content long")
     strands = materialize(cut_walks, "strands")
-    shared = materialize(_repeated(strands, "minimizer", branches=_varies("content")).drop("content"), "shared")
+    limit = max(_STRANDS_PER_BUCKET, min(_MAX_STRANDS_PER_MINIMIZER, int(_MAX_SHARE_PER_MINIMIZER * strands.count())))
+    branches = _varies("content")
+    marks = {"branches": branches, "crowded": F.count("*") > limit, "scatter": F.when(branches, F.hash("minimizer"))}
+    shared = materialize(_repeated(strands, "minimizer", **marks).drop("content"), "shared")
     release(strands)
 
-    branching = _with_paths(texts, shared.where("branches"))
-    edges = map_slices(branching, partial(_edges, window), f"{_PLACE}, edge long, before long, after long")
-    repeated_edges = _repeated(edges, "edge", merges=_varies("before"), forks=_varies("after"))
-    pieces = repeated_edges.select(*_KEY, "start", F.lit(1).alias("n_edges"), "merges", "forks").union(
-        shared.where("NOT branches").select(*_KEY, "start", "n_edges", F.lit(False), F.lit(False))
-    )
+    by_bucket, by_edge = F.expr("branches AND NOT crowded"), F.expr("branches AND crowded")
+    n_by_bucket, n_by_edge = shared.agg(F.count_if(by_bucket), F.count_if(by_edge)).first()
+    plain = shared.where("NOT branches").select(*_KEY, "start", "n_edges")
+    pieces = plain.withColumns({"merges": F.lit(False), "forks": F.lit(False)})
+    if n_by_bucket:
+        pieces = pieces.union(_pieces_by_bucket(texts, shared.where(by_bucket), n_by_bucket, window))
+    if n_by_edge:
+        pieces = pieces.union(_pieces_by_edge(texts, shared.where(by_edge), window))
     sources = _with_paths(texts, _glue(pieces))
     release(shared)
 
     unitigs = materialize(map_slices(sources, partial(_spelled, window), f"{_PLACE}, n_edges int, digest binary"))
+    # Hardly any unitig fails, so joining to the failures spares the others a shuffle.
+    lone = materialize(unitigs.groupBy("digest").count().where("count = 1").select("digest"), "lone")
     end = F.col("start") + F.col("n_edges") + window - 1
-    return _repeated(unitigs, "digest").select(*_KEY, "start", end.alias("end"))
+    return unitigs.join(lone, "digest", "left_anti").select(*_KEY, "start", end.alias("end"))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> Columns:

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 
 from reelsmith.llm import queries
+from reelsmith.llm import repeated_spans as graph
 from reelsmith.llm.repeated_spans import remove_repeated_spans, repeated_spans
 from tests.llm.support import documents, prose
 from tests.support import assert_rows, rows
@@ -69,3 +70,25 @@ def test_kept_text_keeps_its_layout_and_other_columns_stay(spark):
 @pytest.mark.parametrize("docs", [[], [(1, None)]], ids=["no_rows", "no_words"])
 def test_nothing_to_cut(spark, docs):
     assert_cut_as_plainly(spark, docs, 5)
+
+
+def test_passages_in_differing_contexts_give_far_fewer_rows_than_they_have_windows(spark, monkeypatch):
+    rng, glue, n_pieces = Random(2), graph._glue, []
+    passages = [prose(rng, 54) for _ in range(60)]
+    docs = list(enumerate(f"{prose(rng, 30)} {passage} {prose(rng, 30)}" for passage in passages * 2))
+
+    def counting(pieces):
+        n_pieces.append(pieces.count())
+        return glue(pieces)
+
+    monkeypatch.setattr(graph, "_glue", counting)
+    spans = repeated_spans(documents(spark, docs), 35)
+    assert rows(spans.drop("version")) == [(doc_id, 30, 84) for doc_id, _ in docs]
+    assert n_pieces[0] < 20 * len(docs) / 4
+
+
+def test_minimizers_too_common_for_a_bucket_lose_nothing(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_STRANDS_PER_BUCKET", 25)
+    rng = Random(3)
+    texts = ["".join(f"{rng.randrange(9)}{rng.choice([' ', '  ', chr(10)])}" for _ in range(40)) for _ in range(120)]
+    assert_cut_as_plainly(spark, list(enumerate(texts)), 4)
