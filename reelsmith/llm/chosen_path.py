@@ -34,7 +34,7 @@ from reelsmith.llm.arrays import (
     uniform,
 )
 from reelsmith.llm.batches import Columns, map_slices
-from reelsmith.llm.parity import may_reach
+from reelsmith.llm.parity import least_differences, may_reach
 from reelsmith.operators.joins import join_null_safe
 from reelsmith.scratch import materialize, materialize_measured
 
@@ -46,6 +46,9 @@ SKETCH = ("signature", "parity", "n_elements")
 # Nodes above this depth are large in any corpus, so sets descend to it without being counted.
 _FIRST_DEPTH = 3
 
+# Confirming so many pairs of a tile costs less than searching it again.
+_FEW_PAIRS = 128
+
 _MULTIPLIERS = mix(np.arange(1, N_TOKENS + 1)).astype(np.uint32) | np.uint32(1)
 
 
@@ -157,8 +160,19 @@ def _leaves(
             yield from _leaves(forest, tokens, labels, child, own_rows, depth + 1)
 
 
-def _search_tiles(forest: Forest, depth: int, members: pa.Array, nodes: pa.Array) -> Columns:
-    """Finish the tree below each tile, and compare signatures and then parity bitmaps within its leaves."""
+def _closest(ends: np.ndarray, distances: np.ndarray, per_label: int) -> np.ndarray:
+    """For each pair of labels in ``ends``, whether it is among the ``per_label`` closest of either of the two."""
+    order = np.lexsort((distances.repeat(2), ends.ravel()))
+    labels, places = ends.ravel()[order], np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order)) - np.searchsorted(labels, labels)
+    return places.reshape(-1, 2).min(axis=1) < per_label
+
+
+def _search_tiles(forest: Forest, depth: int, per_label: int, members: pa.Array, nodes: pa.Array) -> Columns:
+    """Finish the tree below each tile, and compare signatures and then parity bitmaps within its leaves.
+
+    A tile with many pairs gives only each label's closest, and marks them to say that more are waiting.
+    """
     docs, labels, signatures, bitmaps, sizes = members.flatten().flatten()
     docs, labels, tokens = docs.to_numpy(), labels.to_numpy(), _as_matrix(signatures)
     offsets, min_agreement = offsets_of(list_lengths(members)), forest.min_agreement()
@@ -171,7 +185,17 @@ def _search_tiles(forest: Forest, depth: int, members: pa.Array, nodes: pa.Array
                 similar[row - start, others - start] = (tokens[others] == tokens[row]).sum(axis=1) >= min_agreement
         pairs.append(start + np.argwhere(similar))
     pairs = np.concatenate(pairs)
-    return np.sort(docs[pairs[may_reach(forest.threshold, pairs, bitmaps, sizes.to_numpy())]], axis=1).T
+    sizes = sizes.to_numpy()
+    pairs = pairs[may_reach(forest.threshold, pairs, bitmaps, sizes)]
+    n_pairs = np.bincount(np.searchsorted(offsets, pairs[:, 0], side="right") - 1, minlength=len(nodes))
+    chosen, more, firsts = np.ones(len(pairs), dtype=bool), np.zeros(len(pairs), dtype=bool), offsets_of(n_pairs)
+    for tile in np.flatnonzero(n_pairs > _FEW_PAIRS):
+        if n_pairs[tile] > per_label * len(np.unique(labels[offsets[tile] : offsets[tile + 1]])):
+            own = slice(firsts[tile], firsts[tile + 1])
+            distances = least_differences(pairs[own], bitmaps) / sizes[pairs[own]].sum(axis=1)
+            chosen[own] = _closest(labels[pairs[own]], distances, per_label)
+            more[own] = not chosen[own].all()
+    return *np.sort(docs[pairs[chosen]], axis=1).T, more[chosen]
 
 
 def _tiles(members: DataFrame, block_size: int) -> DataFrame:
@@ -191,11 +215,14 @@ def _children(forest: Forest, signatures: pa.Array, nodes: pa.Array, docs: pa.Ar
     return children, docs.take(rows), labels.take(rows)
 
 
-def candidate_pairs(members: DataFrame, sets: DataFrame, forest: Forest) -> DataFrame:
+def candidate_pairs(members: DataFrame, sets: DataFrame, forest: Forest, per_label: int) -> DataFrame:
     """The pairs ``a``, ``b`` with different labels that share a leaf and whose sketches agree well enough.
 
     ``members`` are the :func:`shared_nodes` with a ``label``. No node is capped: one that is still large
     at the greatest depth is compared in full, tile by tile.
+
+    A tile with many pairs gives the ``per_label`` closest of each label, with ``more`` set. The labels of
+    such pairs must be searched again, once those that the pairs connect have been merged.
     """
     found = []
     for depth in range(_FIRST_DEPTH, forest.max_depth + 1):
@@ -210,9 +237,10 @@ def candidate_pairs(members: DataFrame, sets: DataFrame, forest: Forest) -> Data
         open_nodes, n_too_large = materialize_measured(census.where("n_outside > 0"), F.count_if(too_large), "nodes")
         signed = members.join(open_nodes, "node").join(sets.select("doc", *SKETCH), "doc")
         tiles = _tiles(signed.where(~too_large), forest.block_size)
-        found.append(map_slices(tiles, partial(_search_tiles, forest, depth), "a long, b long", 2 * forest.block_size))
+        search = partial(_search_tiles, forest, depth, per_label)
+        found.append(map_slices(tiles, search, "a long, b long, more boolean", 2 * forest.block_size))
         if not n_too_large:
             break
         crowded = signed.where(too_large).select("signature", "node", "doc", "label")
         members = materialize(map_slices(crowded, partial(_children, forest), "node long, doc long, label long"))
-    return reduce(DataFrame.union, found).distinct()
+    return reduce(DataFrame.union, found).groupBy("a", "b").agg(F.max("more").alias("more"))

@@ -2,7 +2,8 @@
 
 Documents with equal sets are first reduced to one. A chosen-path forest then proposes pairs in two steps:
 each set with one pivot, which connects large groups in linear work, and then all pairs that could still
-join two different groups. Every link is confirmed on the full sets of shingles, spelled out as words.
+join two different groups. Where those are many, each group's closest go first, and the others follow only
+if their groups are still apart. Every link is confirmed on the full sets of shingles, spelled out as words.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ from reelsmith.scratch import materialize, materialize_counted, materialize_meas
 _PAIRS_PER_TILE = 256
 _CACHED_SETS = 32
 
+# Each search offers a group so many times the pairs of the one before, so a few searches exhaust any tile.
+_WIDENING = 32
+
 
 def _sketch(shingle_words: int, texts: pa.Array, ids: pa.Array) -> Columns:
     """The fingerprint and the :data:`SKETCH` of each text's set."""
@@ -100,6 +104,27 @@ def _confirm(candidates: DataFrame, texts: DataFrame, shingle_words: int, thresh
     return links
 
 
+def _bridge(
+    links: DataFrame, labelled: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words: int, forest: Forest
+) -> DataFrame:
+    """``doc`` and ``component`` by the given ``links`` and all that the forest finds between different labels."""
+    per_label, label = 1, F.coalesce("component", "doc").alias("label")
+    while True:
+        pairs = candidate_pairs(labelled, sets, forest, per_label)
+        pairs, n_open = materialize_measured(pairs, F.count_if("more"), "proposed")
+        bridges = _confirm(pairs.select("a", "b"), texts, shingle_words, forest.threshold)
+        components = connected_components(links.union(bridges), "a", "b").withColumnRenamed("node", "doc")
+        if not n_open:
+            release(pairs, bridges)
+            return components
+        ends = pairs.where("more").select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+        open_labels = materialize(ends.join(components, "doc", "left").select(label).distinct(), "labels")
+        merged = labelled.join(components, "doc", "left").select("node", "doc", label)
+        labelled = materialize(merged.join(open_labels, "label", "left_semi"), "members")
+        release(pairs, bridges, open_labels)
+        links, per_label = components.toDF("a", "b"), per_label * _WIDENING
+
+
 @in_small_batches
 def near_duplicate_groups(
     docs: DataFrame,
@@ -133,9 +158,8 @@ def near_duplicate_groups(
     stars = _confirm(pivot_pairs(members), texts, shingle_words, forest.threshold)
     pivot_of = stars.select(F.col("a").alias("doc"), F.col("b").alias("pivot"))
     labelled = members.join(pivot_of, "doc", "left").select("node", "doc", F.coalesce("pivot", "doc").alias("label"))
-    bridges = _confirm(candidate_pairs(labelled, sets, forest), texts, shingle_words, forest.threshold)
-    components = connected_components(stars.union(bridges).union(copies), "a", "b").withColumnRenamed("node", "doc")
-    release(sets, members, stars, bridges)
+    components = _bridge(stars.union(copies), labelled, sets, texts, shingle_words, forest)
+    release(sets, members, stars)
 
     component_id = F.coalesce("component", "doc")
     return sketches.join(components, "doc", "left").select(

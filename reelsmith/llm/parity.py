@@ -26,8 +26,8 @@ def parity_bitmaps(elements: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return binary_array(np.packbits(np.bincount(flipped, minlength=offsets[-1]) % 2 == 1), offsets // 8)
 
 
-def may_reach(threshold: float, pairs: np.ndarray, bitmaps: pa.Array, sizes: np.ndarray) -> np.ndarray:
-    """For each pair of set numbers, false only if their similarity is certainly under ``threshold``."""
+def least_differences(pairs: np.ndarray, bitmaps: pa.Array) -> np.ndarray:
+    """For each pair of set numbers, a lower bound on the elements that only one of the two has."""
     data, offsets = text_bytes(bitmaps)
     words, offsets = data.view(np.uint64), offsets // 8
     widths, n_different = np.diff(offsets)[pairs].min(axis=1), np.zeros(len(pairs), np.int64)
@@ -39,4 +39,9 @@ def may_reach(threshold: float, pairs: np.ndarray, bitmaps: pa.Array, sizes: np.
         for start in range(0, len(own), step):
             one, other = local_pairs[start : start + step].T
             n_different[own[start : start + step]] = np.bitwise_count(folded[one] ^ folded[other]).sum(axis=1)
-    return n_different <= sizes[pairs].sum(axis=1) * (1 - threshold) / (1 + threshold) + 1e-6
+    return n_different
+
+
+def may_reach(threshold: float, pairs: np.ndarray, bitmaps: pa.Array, sizes: np.ndarray) -> np.ndarray:
+    """For each pair of set numbers, false only if their similarity is certainly under ``threshold``."""
+    return least_differences(pairs, bitmaps) <= sizes[pairs].sum(axis=1) * (1 - threshold) / (1 + threshold) + 1e-6

@@ -6,7 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from reelsmith.llm import near_duplicates, queries
+from reelsmith.llm import chosen_path, near_duplicates, queries
 from reelsmith.llm.arrays import mix
 from reelsmith.llm.chosen_path import Forest, minwise_tokens
 from reelsmith.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -78,6 +78,28 @@ def test_a_cloud_of_near_copies_costs_far_fewer_comparisons_than_it_has_pairs(sp
     assert sum(n_compared) < len(docs) ** 2 / 50
 
 
+def test_large_neighbouring_groups_are_joined_without_listing_their_pairs(spark, monkeypatch):
+    words, map_slices, n_rows = random_words(Random(6), 400), chosen_path.map_slices, []
+    docs = [(n, " ".join([*words[n % 6 * 18 :][:200], f"own{n}"])) for n in range(600)]
+
+    def counting(*arguments):
+        made = map_slices(*arguments)
+        if made.columns[:2] == ["a", "b"]:
+            n_rows.append(made.count())
+        return made
+
+    monkeypatch.setattr(chosen_path, "map_slices", counting)
+    assert_rows(near_duplicate_groups(documents(spark, docs)), [(n, 197, 0, n == 0) for n, _ in docs])
+    assert 0 < sum(n_rows) < 10 * len(docs)
+
+
+def test_pairs_that_were_held_back_follow_while_their_groups_are_apart(spark):
+    rng = Random(7)
+    base = random_words(rng, 150)
+    docs = list(enumerate(" ".join(edited(rng, base, 2 + place % 2)) for place in range(500)))
+    assert_rows(near_duplicate_groups(documents(spark, docs)), plain_groups(docs, 5))
+
+
 def test_missing_and_repeated_ids(spark):
     one, other = prose(Random(4), 30), prose(Random(5), 30)
     docs = documents(spark, [(None, one), (None, one), (1, one), (1, one), (2, one), (2, other), (3, other), (4, None)])
