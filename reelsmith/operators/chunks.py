@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from reelsmith.functions.basics import named
 from reelsmith.scratch import materialize, release
+from reelsmith.session import settings
 
 _CHUNK = "chunk_in_load"
 
+# A task meets few chunks, so it keeps a file open for each. It sorts its rows only if it meets more than this.
+_WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 class Chunk(NamedTuple):
     """The rows at the positions from ``start`` up to but not including ``stop``."""
@@ -47,7 +51,8 @@ def stored_chunks(numbered: DataFrame, position: str, start: int, stop: int, chu
         return
     wanted = numbered.where(named(position).between(start, stop - 1))
     chunk_no = F.call_function("div", named(position) - start, F.lit(chunk_rows))
-    stored = materialize(wanted.withColumn(_CHUNK, chunk_no).drop(position), "chunks", [_CHUNK])
+    with settings(numbered.sparkSession, _WITHOUT_SORTING):
+        stored = materialize(wanted.withColumn(_CHUNK, chunk_no).drop(position), "chunks", [_CHUNK], dense=True)
     for number, first in enumerate(range(start, stop, chunk_rows)):
         yield Chunk(stored.where(F.col(_CHUNK) == number).drop(_CHUNK), first, min(first + chunk_rows, stop))
     release(stored)

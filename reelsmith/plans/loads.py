@@ -225,8 +225,8 @@ def run_file_load(
             return staged.enter_context(target.staged(RATINGS, scan_ratings(spark, ratings_path)))
 
         reads = {
-            "read infoboxes": lambda: materialize(scan_infoboxes(spark, infobox_path), "infoboxes"),
-            "read metadata": lambda: materialize(scan_metadata(spark, metadata_path), "metadata"),
+            "read infoboxes": lambda: materialize(scan_infoboxes(spark, infobox_path), "infoboxes", dense=True),
+            "read metadata": lambda: materialize(scan_metadata(spark, metadata_path), "metadata", dense=True),
             **({"read ratings": read_ratings} if ratings_path else {}),
         }
         sources = Sources(*report.together(reads))

@@ -79,6 +79,11 @@ def on_fixed_scale(counts: DataFrame, absent: int | None) -> DataFrame:
     return counts.select(*others, *(count_of(score).alias(plain_score_name(score)) for score in SCORES))
 
 
+def index_order() -> list[Column]:
+    """The order of the ratings' row index: by user, film, time and score."""
+    return [F.asc_nulls_last(col) for col in ("user_id", "movie_id", "rated_at", "rating")]
+
+
 def indexed_ratings(ratings: DataFrame) -> DataFrame:
     """The ratings behind a gapless ``index``, in order of user, film, time and score."""
-    return with_row_index(ratings, [F.asc_nulls_last(col) for col in ("user_id", "movie_id", "rated_at", "rating")])
+    return with_row_index(ratings, index_order())

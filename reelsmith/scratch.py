@@ -31,6 +31,9 @@ _WRITERS_LOCK = Lock()
 _N_WRITERS: Counter[SparkSession] = Counter()
 _UNDO: dict[SparkSession, ExitStack] = defaultdict(ExitStack)
 
+# The second Parquet format stores integers by their differences, so serial numbers take next to no room.
+_DENSE = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _TABLE_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -81,15 +84,16 @@ def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
                 _UNDO.pop(spark).close()
 
 
-def materialize(df: DataFrame, label: str = "step", partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(df: DataFrame, label: str = "step", partition_by: Sequence[str] = (), dense: bool = False) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table.
 
     This cuts the lineage, fixes anything that depends on partitioning, and gives the optimizer the
-    true size of the data, on which it decides between broadcasting and shuffling.
+    true size of the data, on which it decides between broadcasting and shuffling. ``dense`` spends
+    a little more time on a smaller table, for copies of a whole source.
     """
     path = scratch_path(df.sparkSession, label)
     with _freeing_shuffles(df.sparkSession):
-        df.write.parquet(path, partitionBy=list(partition_by))
+        df.write.options(**(_DENSE if dense else {})).parquet(path, partitionBy=list(partition_by))
     stored = df.sparkSession.read.schema(df.schema).parquet(path)
     _TABLE_PATHS[stored] = path
     return stored

@@ -49,9 +49,12 @@ def _numbered(scanned: DataFrame, columns: Sequence[Column], name: str, per_file
     split = ["file_id", "split_start"]
     place = [F.col("_metadata.file_path").alias("file_id"), F.col("_metadata.file_block_start").alias("split_start")]
     # Serial numbers depend on how splits are packed into tasks, so they are stored before they are used.
-    rows = materialize(scanned.select(*place, F.monotonically_increasing_id().alias("serial"), *columns), "numbered")
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = materialize(scanned.select(*place, serial, *columns), "numbered", dense=True)
     sizes = rows.groupBy(*split).agg(F.min("serial").alias("first_serial"), F.count("*").alias("n_rows"))
     starts = with_totals_before(sizes, split, {"rows_before": F.col("n_rows")}, ["file_id"] if per_file else [])
+    # There is one row per split, but Spark's estimate of their size is far higher and would shuffle the whole source.
+    starts = F.broadcast(materialize(starts, "splits"))
     position = F.expr("rows_before + serial - first_serial").alias(name)
     return rows.join(starts, split).select("file_id", position, *map(named, rows.columns[-len(columns) :]))
 

@@ -16,7 +16,7 @@ from reelsmith.sources import files
 from reelsmith.sources.delivery import Delivery, read_delivery
 from reelsmith.sources.jdbc import JdbcTarget
 from reelsmith.sources.tables import METADATA_FIELDS, read_sources, read_table
-from tests.support import rows, table
+from tests.support import plan_of, rows, table
 
 OVERVIEW = ' Says "no", twice\\\nand leaves 𠇁 '
 HEADER = "userId,movieId,rating,timestamp"
@@ -388,3 +388,13 @@ def test_the_command_line_refreshes_with_one_delivery_after_another(spark, paths
 def test_the_command_line_runs_a_query(spark, awkward_dir, tmp_path):
     assert cli.main(["query", "row_counts", "--data", awkward_dir, "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+
+
+def test_numbering_ratings_costs_no_shuffle_of_them_and_next_to_no_room(spark, tmp_path, target):
+    path, n_rows = tmp_path / "ratings.csv", 50_000
+    path.write_text(f"{HEADER}\n" + "".join(f"{user},11,4.0,1\n" for user in range(n_rows)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        numbered = files.scan_numbered_ratings(spark, str(path), "place")
+        assert "hashpartitioning" not in plan_of(numbered)
+        assert numbered.where("place = user_id").count() == n_rows
+    assert sum(map(target.size_in_bytes, numbered.inputFiles())) < n_rows
