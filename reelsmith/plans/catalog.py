@@ -54,7 +54,8 @@ _SUFFIXES = ("_wiki", _METADATA_SUFFIX)
 
 def pair_up(films: DataFrame, cleaned_metadata: DataFrame) -> DataFrame:
     """Set the cleaned sources side by side on ``imdb_id``. Repeated metadata rows each give a pair."""
-    return join_with_suffixes(films, cleaned_metadata, "imdb_id", _SUFFIXES)
+    # Both sides grow with the films. A few columns of a wide file look small to Spark, which would broadcast them.
+    return join_with_suffixes(films, cleaned_metadata.hint("merge"), "imdb_id", _SUFFIXES)
 
 
 def match_sources(records: DataFrame, metadata: DataFrame, keep_text: Collection[str] = ()) -> DataFrame:

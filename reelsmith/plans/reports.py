@@ -27,7 +27,9 @@ def _scores(ratings: DataFrame) -> DataFrame:
 
 
 def _score_totals(ratings: DataFrame) -> DataFrame:
-    return _scores(ratings).groupBy("kaggle_id").agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("points"))
+    """One row per rated film. That grows with the catalog, so it is joined by partition and never broadcast."""
+    totals = _scores(ratings).groupBy("kaggle_id").agg(F.count("*").alias("n_ratings"), F.sum("rating").alias("points"))
+    return totals.hint("merge")
 
 
 def film_rating_stats(films: DataFrame, ratings: DataFrame) -> DataFrame:

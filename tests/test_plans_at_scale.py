@@ -102,3 +102,8 @@ def test_rating_lines_are_split_once_and_never_shuffled(spark, sample_dir):
 def test_ratings_are_summed_in_each_task_before_they_move(spark, sample_dir):
     plan = plan_of(analytics.top_films_per_genre(spark, sample_dir))
     assert re.search(r"Exchange.*\n.*partial_count.*\n.*Project.*\n.*Filter.*\n.*FileScan.*ratings", plan)
+
+
+@pytest.mark.parametrize("query", [analytics.credit_track_records, cleaning.build_catalog])
+def test_tables_that_grow_with_the_films_are_never_broadcast(spark, awkward_dir, query):
+    assert "Broadcast" not in executed_plan(query(spark, awkward_dir))
