@@ -7,7 +7,7 @@ becomes a row of its own:
 * Items with too few members to compete are removed first.
 * The others are dealt to blocks of about equal work. A block receives the item list of each member that it
   concerns once, however many of its items that member has, so a very active member costs one list per block.
-* Each block counts its overlaps in memory and emits only the top list of each item.
+* Each block counts its overlaps in memory, a few items at a time, and emits only the top list of each item.
 * An item whose members' lists are too much for one block is spread over several, which emit partial counts.
 
 The arithmetic is still the sum of the members' squared list lengths, as exact results need in the worst case.
@@ -33,24 +33,24 @@ from reelsmith.scratch import materialize, materialize_measured, release
 # The task function travels with the job, so executors need no copy of this library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# About so many pairs of items are counted in memory at once.
+# A block receives the lists for about so many pairs of items, and unfolds them a small step at a time.
 BLOCK_PAIRS = 4_000_000
+_STEP_PAIRS = 100_000
 
 # An item takes at most this share of a block, so that blocks dealt by hash come out even.
 _PARTS_PER_BLOCK = 4
 _ITEMS_PER_LIST = 1 << 16
 
 
-def _count_block(block: pa.Table, k: int, min_common: int) -> pa.Table:
-    """The overlaps of the ``own`` items of a block: the best ``k`` of a whole item, and all of a split one."""
-    own_lists, other_lists = block["own"].combine_chunks(), block["others"].combine_chunks()
-    items, sizes, is_split = (field.to_numpy(zero_copy_only=False) for field in own_lists.flatten().flatten())
+def _count_items(entries: pa.Array, other_lists: pa.Array, list_of: np.ndarray, k: int, min_common: int) -> pa.Table:
+    """The overlaps of some items, from all their ``entries`` in a block and the number of the list that each meets."""
+    items, sizes, is_split = (field.to_numpy(zero_copy_only=False) for field in entries.flatten())
     others, other_sizes = (field.to_numpy(zero_copy_only=False) for field in other_lists.flatten().flatten())
     _, first_of_item, item_codes = np.unique(items, return_index=True, return_inverse=True)
     _, first_of_other, other_codes = np.unique(others, return_index=True, return_inverse=True)
 
     offsets = other_lists.offsets.to_numpy()
-    met = pa.ListArray.from_arrays(offsets - offsets[0], other_codes).take(own_lists.value_parent_indices())
+    met = pa.ListArray.from_arrays(offsets - offsets[0], other_codes).take(list_of)
     cells = item_codes.repeat(met.value_lengths()) * len(first_of_other) + met.flatten().to_numpy()
     cells, n_common = np.unique(cells, return_counts=True)
     own, other = first_of_item[cells // len(first_of_other)], first_of_other[cells % len(first_of_other)]
@@ -61,10 +61,24 @@ def _count_block(block: pa.Table, k: int, min_common: int) -> pa.Table:
     order = np.lexsort((-n_common, -n_common / (sizes[own] + other_sizes[other] - n_common), own))
     place = np.arange(len(order)) - np.searchsorted(own[order], own[order])
     best = order[(place < k) | is_split[own[order]]]
-    own, other = own_lists.flatten().take(own[best]).flatten(), other_lists.flatten().take(other[best]).flatten()
+    own, other = entries.take(own[best]).flatten(), other_lists.flatten().take(other[best]).flatten()
     return pa.table([*own[:2], *other, n_common[best]], ["item", "size", "other", "other_size", "n_common"])
 
 
+def _count_block(block: pa.Table, k: int, min_common: int) -> pa.Table:
+    """The overlaps of the ``own`` items of a block: the best ``k`` of a whole item, and all of a split one."""
+    own_lists, other_lists = block["own"].combine_chunks(), block["others"].combine_chunks()
+    entries, rows = own_lists.flatten(), own_lists.value_parent_indices().to_numpy()
+    _, item_codes = np.unique(entries.field("item").to_numpy(zero_copy_only=False), return_inverse=True)
+    n_pairs = np.bincount(item_codes, other_lists.value_lengths().to_numpy()[rows]).astype(np.int64)
+    steps = ((n_pairs.cumsum() - n_pairs) // _STEP_PAIRS)[item_codes]
+    order, counts = np.argsort(steps), []
+    for own in np.split(order, np.flatnonzero(np.diff(steps[order])) + 1):
+        needed, list_of = np.unique(rows[own], return_inverse=True)
+        counts.append(_count_items(entries.take(own), other_lists.take(needed), list_of, k, min_common))
+    return pa.concat_tables(counts).combine_chunks()
+
+
 def _block_counts(rows: DataFrame, k: int, min_common: int, block_pairs: int) -> DataFrame:
     """The results of :func:`_count_block`, from memberships with their item's ``size`` and member's ``n_items``."""
     work = rows.groupBy("item").agg(F.sum("n_items").alias("n_pairs"))

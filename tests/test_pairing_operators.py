@@ -1,8 +1,10 @@
 """Connected components, near-equal texts and set overlaps against brute force."""
 
 import random
+import tracemalloc
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
 from reelsmith.operators import overlap
@@ -107,3 +109,19 @@ def test_very_active_members_give_far_fewer_rows_than_they_have_pairs(spark, mon
     result = top_overlaps(table(spark, "i string, m int", memberships), "i", "m", 4, 3)
     assert_rows(result.drop("size", "other_size"), plain_top_overlaps(memberships, 3))
     assert n_rows[0] <= 4 * 1000 < sum(size * (size - 1) // 2 for size in sizes) / 500
+
+
+def test_a_block_never_unfolds_all_its_pairs_at_once():
+    fields, names = [list(range(1000)), [3] * 1000, [False] * 1000], ["item", "size", "is_split"]
+    entries = (pa.StructArray.from_arrays(fields[:n], names[:n]) for n in (3, 2))
+    own, others = (pa.ListArray.from_arrays([0, 1000], items) for items in entries)
+    block = pa.concat_tables([pa.table({"own": own, "others": others})] * 3)
+    tracemalloc.start()
+    try:
+        counts = overlap._count_block(block, 2, 3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    expected = [(item, 3, other, 3, 3) for item in range(1000) for other in sorted({0, 1, 2} - {item})[:2]]
+    assert sorted(tuple(row.values()) for row in counts.to_pylist()) == expected
+    assert peak < 30 << 20
