@@ -4,15 +4,17 @@ A score is the logarithm of the film's trend, the share of users who became its
 most, plus how far above neutral the user is expected to rate it. That expectation is the product of a user's and
 a film's factors, which alternating least squares fits to all ratings, so dislikes tell as much as likes.
 
-The lists are those that scoring every film would give. Users and films meet in tiles of bounded size. A tile's
-films are halved again and again, and a user skips a part only if an upper bound on its scores lies below the
-last score on the user's list so far (branch and bound on a k-d tree).
+The lists are those that scoring every film would give. All users first search a bounded shortlist of promising
+films. Those for whom an upper bound does not rule out the other films then meet all of these, in tiles of bounded
+size. In either search the films are halved again and again, and a user skips a part only if an upper bound on its
+scores lies below the last score on the user's list so far (branch and bound on a k-d tree).
 """
 
 from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +26,10 @@ from pyspark.sql import functions as F
 
 from reelsmith.operators.grouping import top_per_group
 from reelsmith.operators.joins import join_null_safe
-from reelsmith.operators.ordering import with_row_index
+from reelsmith.operators.ordering import number_sorted_rows, with_row_index
 from reelsmith.operators.partitions import partitions_for
 from reelsmith.plans.ratings import FAN_SCORE
-from reelsmith.scratch import materialize, materialize_counted
+from reelsmith.scratch import materialize, materialize_measured
 
 # The task function travels with the job, so executors need no copy of this library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -50,18 +52,32 @@ TASTE_WEIGHT = 3.0
 _USERS_PER_TILE = 50_000
 _FILMS_PER_TILE = 500_000
 _FILMS_PER_PAGE = 32
+_SHORTLIST_FILMS = 100_000
+
+# Far more than rounding can add to a score.
+_ROUNDING_MARGIN = 1e-6
+
+
+def _histories(ratings: DataFrame) -> DataFrame:
+    """Each ``user_id`` with its number, ``user``, and a ``history`` of one entry per film. This takes one shuffle."""
+    by_pair = ratings.repartitionByRange("user_id").groupBy("user_id", "movie_id")
+    rated = by_pair.agg(F.avg("rating").alias("rating"), F.max("rated_at").alias("at"))
+    entry = F.struct("movie_id", "rating", F.when(F.col("rating") >= FAN_SCORE, F.col("at")).alias("liked_at"))
+    users = rated.groupBy("user_id").agg(F.collect_list(entry).alias("history"))
+    return number_sorted_rows(users.sortWithinPartitions("user_id"), "user", dense=True)
 
 
 def _fit_factors(rated: DataFrame, n_rated: int, users: DataFrame, films: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``users`` with their ``taste`` and ``films`` with their ``traits``. ALS needs them numbered in 32 bits."""
-    users, films = with_row_index(users, ["user_id"], "user"), with_row_index(films, ["movie_id"], "item")
-    numbered = join_null_safe(join_null_safe(rated, users, ["user_id"]), films, ["movie_id"])
+    films = with_row_index(films, ["movie_id"], "item")
+    numbered = join_null_safe(rated, films.hint("shuffle_hash"), ["movie_id"])
     n_blocks = partitions_for(rated, n_rated)
     solver = ALS(rank=N_FACTORS, maxIter=SWEEPS, regParam=REGULARIZATION, seed=0).setNumBlocks(n_blocks)
-    model = solver.fit(materialize(numbered.select("user", "item", (F.col("rating") - NEUTRAL_SCORE).alias("rating"))))
+    opinions = numbered.select("user", "item", (F.col("rating") - NEUTRAL_SCORE).alias("rating"))
+    model = solver.fit(materialize(opinions, "opinions", dense=True))
     return (
-        materialize(users.join(model.userFactors.toDF("user", "taste"), "user").drop("user"), "users"),
-        materialize(films.join(model.itemFactors.toDF("item", "traits"), "item").drop("item"), "films"),
+        users.join(model.userFactors.toDF("user", "taste").hint("merge"), "user").drop("user"),
+        materialize(films.join(model.itemFactors.toDF("item", "traits").hint("merge"), "item").drop("item"), "films"),
     )
 
 
@@ -108,21 +124,72 @@ def _search(tastes: np.ndarray, points: np.ndarray, rated: np.ndarray, k: int) -
     return picks, best
 
 
+def _top_lists(users: pa.Table, films: pa.Table, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`_search` among the films that are not in a user's ``rated``. Ties go to the earlier film."""
+    lists = users["rated"].combine_chunks()
+    rated_films = pc.index_in(lists.flatten(), films["movie_id"].combine_chunks()).fill_null(-1).to_numpy()
+    rated = (lists.value_parent_indices().to_numpy() * films.num_rows + rated_films)[rated_films >= 0]
+    points = np.vstack([films["log_trend"].to_numpy(), _matrix(films["traits"])])
+    return _search(_matrix(users["taste"]), points, rated, k)
+
+
 def _best_of_tile(users: pa.Table, films: pa.Table, k: int) -> pa.Table:
     """Each user's best ``k`` among the films that are not in the user's ``rated``. Ties go to the lower film id."""
     if not users.num_rows or not films.num_rows:
         return pa.table([users["user_id"][:0], films["movie_id"][:0], np.zeros(0)], ["user_id", "movie_id", "score"])
     films = films.sort_by("movie_id", null_placement="at_start")
-    lists = users["rated"].combine_chunks()
-    rated_films = pc.index_in(lists.flatten(), films["movie_id"].combine_chunks()).to_numpy()
-    rated = lists.value_parent_indices().to_numpy() * films.num_rows + rated_films
-    points = np.vstack([films["log_trend"].to_numpy(), _matrix(films["traits"])])
-    picks, scores = _search(_matrix(users["taste"]), points, rated, min(k, films.num_rows))
+    picks, scores = _top_lists(users, films, min(k, films.num_rows))
     filled = np.nonzero(scores > -np.inf)
     columns = [users["user_id"].take(filled[0]), films["movie_id"].take(picks[filled]), scores[filled]]
     return pa.table(columns, ["user_id", "movie_id", "score"])
 
 
+def _length(vector: str) -> Column:
+    return F.sqrt(sum(F.col(vector)[factor].cast("double") ** 2 for factor in range(N_FACTORS)))
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """The batches, put together until they reach ``n_rows``."""
+    waiting, n_waiting = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        n_waiting += batch.num_rows
+        if n_waiting >= n_rows:
+            yield pa.Table.from_batches(waiting)
+            waiting, n_waiting = [], 0
+    if n_waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _best_of_shortlist(users: DataFrame, shortlist: DataFrame, others: DataFrame, k: int) -> DataFrame:
+    """Each user's best ``k`` of the ``shortlist``, in order, as the lists ``movie_id`` and ``score``.
+
+    ``taste`` and ``rated`` become null if none of the ``others`` can enter these lists. That is told from the longest
+    traits at each level of trend, as a product of two vectors never exceeds the product of their lengths.
+    """
+    levels = others.groupBy(F.round("log_trend", 1)).agg(F.max("log_trend"), F.max(_length("traits")))
+    peaks = [(log_trend, length) for _, log_trend, length in levels.collect()]
+    films = shortlist.toArrow().sort_by("movie_id", null_placement="at_start")
+    n_places, names = k if peaks else min(k, films.num_rows), ["user_id", "movie_id", "score", "taste", "rated"]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _gathered(batches, _USERS_PER_TILE):
+            picks, scores = _top_lists(block, films, n_places)
+            reach = TASTE_WEIGHT * np.linalg.norm(_matrix(block["taste"]), axis=0)
+            last, settled = scores.min(axis=1, initial=np.inf), np.ones(block.num_rows, dtype=bool)
+            for log_trend, length in peaks:
+                settled &= last > log_trend + reach * length + _ROUNDING_MARGIN
+            filled = scores > -np.inf
+            offsets = pa.array(np.append(0, filled.sum(axis=1).cumsum()), pa.int32())
+            found = films["movie_id"].combine_chunks().take(picks[filled]), scores[filled]
+            lists = (pa.ListArray.from_arrays(offsets, values) for values in found)
+            unsettled = block.select(["taste", "rated"]).take(pa.array(np.arange(block.num_rows), mask=settled))
+            yield from pa.table([block["user_id"], *lists, *unsettled.columns], names).combine_chunks().to_batches()
+
+    layout = users.select("user_id", "rated", F.array(F.lit(0.0)), "taste", "rated").toDF(*names)
+    return users.mapInArrow(search, ", ".join(f"{name} {dtype}" for name, dtype in layout.dtypes))
+
+
 def _block_of(key: str, n_blocks: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int")
 
@@ -131,37 +198,49 @@ def _every_block(n_blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
 
 
-def _best_of_tiles(users: DataFrame, films: DataFrame, rated: DataFrame, n_user_blocks: int, k: int) -> DataFrame:
+def _best_of_tiles(users: DataFrame, films: DataFrame, n_user_blocks: int, k: int) -> DataFrame:
     """The results of :func:`_best_of_tile` for every block of users with every block of films."""
     n_film_blocks, tile = math.ceil(films.count() / _FILMS_PER_TILE), ["user_block", "film_block"]
-    lists = rated.groupBy("user_id", _block_of("movie_id", n_film_blocks).alias("film_block"))
-    lists = lists.agg(F.collect_list("movie_id").alias("rated"))
-    users = users.withColumn("user_block", _block_of("user_id", n_user_blocks))
+    schema = f"user_id {dict(users.dtypes)['user_id']}, movie_id {dict(films.dtypes)['movie_id']}, score double"
+    users = users.select("user_id", "taste", "rated", _block_of("user_id", n_user_blocks).alias("user_block"))
     users = users.withColumn("film_block", _every_block(n_film_blocks))
-    users = join_null_safe(users, lists, ["user_id", "film_block"], "left")
-    films = films.select("movie_id", "traits", F.log("trend").alias("log_trend"))
     films = films.withColumn("user_block", _every_block(n_user_blocks))
     films = films.withColumn("film_block", _block_of("movie_id", n_film_blocks))
 
     # Tiles are small for the work they hold, so the partitions are kept from being merged by their bytes.
-    n_partitions = min(n_user_blocks * n_film_blocks, int(rated.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_partitions = min(n_user_blocks * n_film_blocks, int(users.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     users, films = (side.repartition(n_partitions, *tile).groupBy(*tile) for side in (users, films))
-    schema = rated.select("user_id", "movie_id", F.lit(None).cast("double").alias("score")).schema
     return users.cogroup(films).applyInArrow(lambda left, right: _best_of_tile(left, right, k), schema)
 
 
+def _best_films(users: DataFrame, films: DataFrame, k: int) -> DataFrame:
+    """``user_id``, ``place``, ``movie_id`` and ``score`` of each user's best ``k`` unrated films among all."""
+    films = films.select("movie_id", "traits", F.log("trend").alias("log_trend"))
+    promise = F.col("log_trend") + TASTE_WEIGHT * _length("traits")
+    shortlist = materialize(films.orderBy(promise.desc(), "movie_id").limit(min(_SHORTLIST_FILMS, _FILMS_PER_TILE)))
+    others = join_null_safe(films, shortlist.select("movie_id"), ["movie_id"], "left_anti")
+    lists = materialize(_best_of_shortlist(users, shortlist, others, k), "lists", dense=True)
+
+    entries = lists.select("user_id", "taste", F.posexplode(F.arrays_zip("movie_id", "score")))
+    entries = entries.select("user_id", (F.col("pos") + 1).alias("place"), "col.movie_id", "col.score", "taste")
+    best, unsettled = entries.where("taste IS NULL").drop("taste"), lists.where("taste IS NOT NULL")
+    if n_unsettled := unsettled.count():
+        rivals = _best_of_tiles(unsettled, others, partitions_for(users, n_unsettled, _USERS_PER_TILE), k)
+        scored = entries.where("taste IS NOT NULL").drop("taste", "place").union(rivals)
+        best = best.unionByName(top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], k))
+    return best
+
+
 def recommend_films(ratings: DataFrame, now: int, k: int = 10) -> DataFrame:
     """For every user the ``k`` best-scored films among those that only others rated, as of epoch second ``now``."""
-    by_pair = ratings.groupBy("user_id", "movie_id")
-    rated, n_rated = materialize_counted(by_pair.agg(F.avg("rating").alias("rating"), F.max("rated_at").alias("at")))
-    if n_rated:
-        users, n_users = materialize_counted(rated.groupBy("user_id").agg(F.count("*").alias("n_rated")), "users")
-        freshness = F.pow(0.5, F.greatest(now - F.col("at"), F.lit(0)) / HALF_LIFE_SECONDS)
-        trend = (F.sum(F.when(F.col("rating") >= FAN_SCORE, freshness).otherwise(0)) + UNSEEN_FANS) / (n_users + 1)
-        users, films = _fit_factors(rated, n_rated, users, rated.groupBy("movie_id").agg(trend.alias("trend")))
-        n_user_blocks = max(partitions_for(users, n_users, _USERS_PER_TILE), partitions_for(rated, n_rated))
-        scored = _best_of_tiles(users, films, rated, n_user_blocks, k)
-    else:
-        scored = rated.withColumnRenamed("rating", "score")
-    best = top_per_group(scored, ["user_id"], [F.desc("score"), "movie_id"], k)
-    return best.select("user_id", "place", "movie_id", "score")
+    histories = _histories(ratings)
+    rated = histories.select("user", F.inline("history"))
+    freshness = F.pow(0.5, F.greatest(now - F.col("liked_at"), F.lit(0)) / HALF_LIFE_SECONDS)
+    fans = F.sum(F.when(F.col("rating") >= FAN_SCORE, freshness).otherwise(0))
+    trend = (fans + UNSEEN_FANS) / (histories.count() + 1)
+    films = rated.groupBy("movie_id").agg(trend.alias("trend"), F.count("*").alias("n_raters"))
+    films, n_rated = materialize_measured(films, F.coalesce(F.sum("n_raters"), F.lit(0)), "trends")
+    if not n_rated:
+        return ratings.select("user_id", F.lit(1).alias("place"), "movie_id", F.lit(0.0).alias("score"))
+    users = histories.select("user", "user_id", F.col("history.movie_id").alias("rated"))
+    return _best_films(*_fit_factors(rated, n_rated, users, films.drop("n_raters")), k)

@@ -35,13 +35,19 @@ def with_row_index(df: DataFrame, order_by: Sequence[Column | str], name: str =
     """Put a gapless position from 0 in front of every row. Rows that tie get consecutive positions."""
     # Ties are cut by the partition they come from, so any number of equal rows still spreads out.
     ranged = df.withColumn(_ORIGIN, F.spark_partition_id()).repartitionByRange(*order_by, _ORIGIN)
+    return number_sorted_rows(ranged.sortWithinPartitions(*order_by).select(*map(named, df.columns)), name)
+
+
+def number_sorted_rows(df: DataFrame, name: str, dense: bool = False) -> DataFrame:
+    """Like :func:`with_row_index`, without a shuffle, for a table that is partitioned by range and sorted within."""
     numbered = materialize(
-        ranged.sortWithinPartitions(*order_by).select(
+        df.select(
             F.spark_partition_id().alias(_RANGE),
             F.monotonically_increasing_id().bitwiseAND(_ROW_IN_PARTITION).alias(_POSITION),
             *map(named, df.columns),
         ),
         "ranges",
+        dense=dense,
     )
     # One number per range is all that leaves the cluster.
     sizes = dict(numbered.groupBy(_RANGE).count().collect())

@@ -132,6 +132,22 @@ def test_recommendations_are_those_of_scoring_every_film(spark, sample_dir, monk
     assert [row[3] for row in recommended] == pytest.approx([row[3] for row in expected])
 
 
+def test_films_that_can_enter_no_list_are_not_dealt_to_the_users(spark, monkeypatch):
+    liked = [(user, (user + 7 * step) % 30, 4.0, 1) for user in range(300) for step in range(5)]
+    obscure = [(user, 100 + user, 3.0, 1) for user in range(300)]
+    ratings, tiles, n_tiled = table(spark, "ratings", liked + obscure), recommendations._best_of_tiles, []
+    expected = rows(recommend_films(ratings, now=1))
+
+    def counting(users, *arguments):
+        n_tiled.append(users.count())
+        return tiles(users, *arguments)
+
+    monkeypatch.setattr(recommendations, "_best_of_tiles", counting)
+    monkeypatch.setattr(recommendations, "_FILMS_PER_TILE", 50)
+    assert_rows(recommend_films(ratings, now=1), expected)
+    assert len(expected) == 3000 and sum(n_tiled) == 0
+
+
 def test_recommendations_follow_the_users_taste_and_end_when_films_do(spark):
     camps = [(user, film, 5.0, 1) for user in range(60) for film in ((1, 2) if user < 30 else (3, 4))]
     newcomers = [(100, 1, 5.0, 1), (101, 3, 5.0, 1), *((102, film, 1.0, 1) for film in (1, 2, 3, 4))]
