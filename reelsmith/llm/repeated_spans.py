@@ -7,11 +7,13 @@ document is a walk. A repeated passage is a path of edges that are walked more t
    Medvedev, "Compacting de Bruijn graphs from sequencing data quickly and in low memory" (2016).
    Equal edges have equal minimizers, so a strand with a minimizer of its own repeats nothing, and
    strands that are all alike already form a repeated path without a branch. Neither is expanded.
-2. Where strands of one minimizer differ, they meet in a bucket of bounded size. There their edges are
-   counted, with whether walks merge before them or fork after them, and compacted into pieces. The edges
-   of a minimizer too common for a bucket are counted across the cluster and joined back one by one.
-3. Repeated pieces that follow each other without a branch are glued into *unitigs*. Every walk
-   that enters a unitig runs through all of it.
+2. Where strands of one minimizer differ, one of each *kind* goes to a bucket of bounded size. There their
+   edges are counted, with whether walks merge before them or fork after them, and compacted into pieces,
+   which hold for all strands of the kind. A minimizer too common for one bucket is dealt out to several,
+   which first tell each other of the edges they share.
+3. Repeated pieces that follow each other are glued into paths. Among many near copies almost every edge
+   branches, so pieces and paths stay whole and list their branches as *cuts*. Between the cuts lie
+   *unitigs*: every walk that enters one runs through all of it.
 4. The words of each unitig are read back at its source coordinates. It counts only if their
    SHA-256 digest is found at other coordinates too, so a collision of short hashes removes nothing.
 
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +40,9 @@ from reelsmith.scratch import materialize, release
 
 _KEY = ["doc", "version"]
 _PLACE = "doc long, version int, start int"
+_KIND = ["scatter", "content"]
+_WALK = "scatter int, content long, copied boolean, n_parts long, edges array<long>"
+_PIECE = "scatter int, content long, step int, n_edges int, cuts array<int>"
 
 _STRANDS_PER_BUCKET = 1 << 12
 
@@ -73,62 +79,107 @@ def _strands(k: int, texts: pa.Array, docs: pa.Array, versions: pa.Array) -> Col
     return docs.take(row), versions.take(row), first - words.bounds[row], n_edges, seeds[minimizer[heads]], content
 
 
-def _edges(k: int, texts: pa.Array, docs: pa.Array, versions: pa.Array, paths: pa.Array) -> Columns:
-    """Each edge of the given paths, with hashes of the words before and after it; 0 at the ends of a text."""
+def _walks(k: int, texts: pa.Array, paths: pa.Array) -> Columns:
+    """Each path's further fields, and the hashes of its edges and of one more on either side; 0 past a text's end."""
     words = split_words(texts)
-    hashes = words.hashes()
-    starts, n_edges = (field.to_numpy() for field in paths.flatten().flatten())
-    row, start = np.repeat(owners(list_lengths(paths)), n_edges), ranges(starts, n_edges)
-    first = words.bounds[row] + start
-    before = np.where(start > 0, hashes[first - 1], 0)
-    after = np.where(first + k < words.bounds[row + 1], hashes.take(first + k, mode="clip"), 0)
-    return docs.take(row), versions.take(row), start, RunHasher(hashes).between(first, first + k), before, after
-
-
-def _walks(k: int, texts: pa.Array, docs: pa.Array, versions: pa.Array, paths: pa.Array) -> Columns:
-    """Each of the given paths with the hashes of its edges and of one more on either side; 0 past a text's end."""
-    words = split_words(texts)
-    starts, n_edges, buckets = (field.to_numpy() for field in paths.flatten().flatten())
+    starts, n_edges, *more = (field.to_numpy(zero_copy_only=False) for field in paths.flatten().flatten())
     row, lengths = owners(list_lengths(paths)), n_edges + 2
     first, own = ranges(words.bounds[row] + starts - 1, lengths), row.repeat(lengths)
     inside = (first >= words.bounds[own]) & (first + k <= words.bounds[own + 1])
     edges = np.where(inside, RunHasher(words.hashes()).sliding(k).take(first, mode="clip"), 0)
-    return docs.take(row), versions.take(row), starts, buckets, list_array(edges.view(np.int64), lengths)
+    return *more, list_array(edges.view(np.int64), lengths)
 
 
-def _compact(bucket: pa.Table) -> pa.Table:
-    """The runs of repeated edges without a branch, in :func:`_walks` that hold every occurrence of their edges."""
+class _Graph(NamedTuple):
+    """A bucket of :func:`_walks`. The first three arrays have an entry per step, the others per distinct edge."""
+
+    walk: np.ndarray
+    step: np.ndarray
+    edge: np.ndarray
+    hashes: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+    repeated: np.ndarray
+    merges: np.ndarray
+    forks: np.ndarray
+
+
+def _graph(bucket: pa.Table) -> _Graph:
+    """The bucket's edges in the order of their hashes, each with the neighbours that it has in one of its walks."""
     walks = bucket["edges"].combine_chunks()
     hashes, lengths = walks.flatten().to_numpy(), list_lengths(walks)
     walk, step = owners(lengths - 2), ranges(0, lengths - 2)
     at = offsets_of(lengths)[walk] + 1 + step
-    _, edge, counts = np.unique(hashes[at], return_inverse=True, return_counts=True)
+    distinct, edge, counts = np.unique(hashes[at], return_inverse=True, return_counts=True)
     example = np.empty(len(counts), np.int64)
     example[edge] = at
-    merges, forks = (np.bincount(edge, hashes[at + side] != hashes[example + side][edge])[edge] > 0 for side in (-1, 1))
+    before, after = hashes[example - 1], hashes[example + 1]
+    merges, forks = (np.bincount(edge, hashes[at + side] != one[edge]) > 0 for side, one in ((-1, before), (1, after)))
+    repeated = counts + np.bincount(edge, bucket["copied"].to_numpy()[walk]) > 1
+    return _Graph(walk, step, edge, distinct, before, after, repeated, merges, forks)
 
-    repeated, joined = counts[edge] > 1, np.zeros(len(at) + 1, dtype=bool)
-    joined[1:-1] = (repeated & ~forks)[:-1] & (repeated & ~merges & (step > 0))[1:]
+
+def _runs(bucket: pa.Table, graph: _Graph) -> pa.Table:
+    """Each walk's runs of repeated edges, with cuts before the edges where walks merge and after those that fork."""
+    repeated, merges, forks = (marks[graph.edge] for marks in (graph.repeated, graph.merges, graph.forks))
+    joined = np.zeros(len(repeated) + 1, dtype=bool)
+    joined[1:-1] = repeated[:-1] & (repeated & (graph.step > 0))[1:]
     first, last = np.flatnonzero(repeated & ~joined[:-1]), np.flatnonzero(repeated & ~joined[1:])
-    docs, versions, starts = bucket.select([*_KEY, "start"]).take(walk[first]).columns
-    places = np.array([starts.to_numpy() + step[first], last - first + 1], np.int32)
-    columns = [docs, versions, *places, merges[first], forks[last]]
-    return pa.table(columns, [*_KEY, "start", "n_edges", "merges", "forks"])
+
+    # A merge right behind a fork is the same cut.
+    at, side = np.nonzero(np.column_stack([merges & ~(joined[:-1] & np.roll(forks, 1)), forks]))
+    cuts = list_array((graph.step[at] + side).astype(np.int32), np.diff(np.searchsorted(at, first), append=len(at)))
+    places = np.array([graph.step[first], last - first + 1], np.int32)
+    columns = [*bucket.select(_KIND).take(graph.walk[first]).columns, *places, cuts]
+    return pa.table(columns, [*_KIND, "step", "n_edges", "cuts"])
+
+
+def _compact(bucket: pa.Table) -> pa.Table:
+    """The :func:`_runs` of a bucket that holds every occurrence of its edges."""
+    return _runs(bucket, _graph(bucket))
+
+
+def _distinct_edges(bucket: pa.Table) -> pa.Table:
+    """Each edge of the bucket once, with what other buckets need to know of it."""
+    graph = _graph(bucket)
+    number = pa.repeat(bucket["bucket"][0], len(graph.hashes))
+    columns = [number, graph.hashes, graph.before, graph.after, graph.merges, graph.forks]
+    return pa.table(columns, ["bucket", "edge", "before", "after", "merges", "forks"])
+
+
+def _compact_part(bucket: pa.Table, common: pa.Table) -> pa.Table:
+    """The :func:`_runs` of a bucket, given the merges and forks of the edges that it has in ``common`` with others."""
+    graph = _graph(bucket)
+    at = np.searchsorted(graph.hashes, common["edge"].to_numpy())
+    graph.repeated[at] = True
+    graph.merges[at], graph.forks[at] = common["merges"].to_numpy(), common["forks"].to_numpy()
+    return _runs(bucket, graph)
+
+
+def _unitigs(bounds: np.ndarray, paths: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The first edge and the number of edges of each unitig of the texts' paths, with words numbered through."""
+    starts, n_edges, cuts = paths.flatten().flatten()
+    origin, path = bounds[owners(list_lengths(paths))], owners(list_lengths(cuts))
+    first, at = origin + starts.to_numpy(), origin[path] + cuts.flatten().to_numpy()
+    end = first + n_edges.to_numpy()
+    inner = at[(first[path] < at) & (at < end[path])]
+    heads = np.union1d(first, inner)
+    return heads, np.union1d(end, inner) - heads
 
 
 def _spelled(k: int, texts: pa.Array, docs: pa.Array, versions: pa.Array, paths: pa.Array) -> Columns:
-    """Each of the given paths with a digest of the words that it spells in its document, joined by one space."""
+    """Each unitig of the given paths with a digest of the words that it spells in its document, joined by one space."""
     words = split_words(texts)
     in_word, lengths = NOT_SPACE.take(words.data), words.ends - words.starts
     spaced = np.where(in_word, words.data, ord(" "))[in_word | np.append(False, in_word[:-1])].tobytes()
     begins = offsets_of(lengths[:-1] + (words.starts[1:] > words.ends[:-1]))
 
-    starts, n_edges = (field.to_numpy() for field in paths.flatten().flatten())
-    row = owners(list_lengths(paths))
-    first = words.bounds[row] + starts
+    first, n_edges = _unitigs(words.bounds, paths)
+    row = np.searchsorted(words.bounds, first, side="right") - 1
     last = first + n_edges + k - 2
-    cuts = zip(begins[first].tolist(), (begins[last] + lengths[last]).tolist())
-    return docs.take(row), versions.take(row), starts, n_edges, [hashlib.sha256(spaced[a:b]).digest() for a, b in cuts]
+    extents = zip(begins[first].tolist(), (begins[last] + lengths[last]).tolist())
+    digests = [hashlib.sha256(spaced[a:b]).digest() for a, b in extents]
+    return docs.take(row), versions.take(row), first - words.bounds[row], n_edges, digests
 
 
 def _with_paths(texts: DataFrame, paths: DataFrame, *more: Column) -> DataFrame:
@@ -149,33 +200,60 @@ def _repeated(df: DataFrame, key: str, **measures: Column) -> DataFrame:
     return join_null_safe(df, groups.where("n_rows > 1").hint("shuffle_hash"), [key]).drop(key, "n_rows")
 
 
-def _pieces_by_bucket(texts: DataFrame, strands: DataFrame, n_strands: int, k: int) -> DataFrame:
-    """The repeated pieces of ``strands``, of which each travels as one row to the bucket of its minimizer."""
-    bucket = F.pmod("scatter", F.lit(n_strands // _STRANDS_PER_BUCKET + 1)).alias("bucket")
-    # A document's strands lie all over the table, so gathering them before the shuffle would gain nothing.
-    sources = _with_paths(texts, strands.repartition(*_KEY), bucket)
-    walks = map_slices(sources, partial(_walks, k), f"{_PLACE}, bucket int, edges array<long>")
-    return walks.groupBy("bucket").applyInArrow(_compact, f"{_PLACE}, n_edges int, merges boolean, forks boolean")
+def _dealt_walks(texts: DataFrame, kinds: DataFrame, n_kinds: int, k: int, part: Column) -> DataFrame:
+    """The one walk of each of the ``kinds``, with a ``bucket`` that lies ``part`` places behind its minimizer's."""
+    sources = _with_paths(texts.dropDuplicates(_KEY), kinds, *map(F.col, [*_KIND, "copied", "n_parts"]))
+    bucket = F.pmod(F.col("scatter").cast("long") + part, F.lit(n_kinds // _STRANDS_PER_BUCKET + 1)).cast("int")
+    return map_slices(sources.select("text", "paths"), partial(_walks, k), _WALK).withColumn("bucket", bucket)
+
+
+def _pieces_by_bucket(texts: DataFrame, kinds: DataFrame, n_kinds: int, k: int) -> DataFrame:
+    """The repeated pieces of ``kinds``, of which each travels as one row to the bucket of its minimizer."""
+    return _dealt_walks(texts, kinds, n_kinds, k, F.lit(0)).groupBy("bucket").applyInArrow(_compact, _PIECE)
+
+
+def _common_edges(walks: DataFrame) -> DataFrame:
+    """Each bucket's edges that other buckets have too, with whether walks merge or fork there in any or among them."""
+    ddl = "bucket int, edge long, before long, after long, merges boolean, forks boolean"
+    edges, same_edge = walks.groupBy("bucket").applyInArrow(_distinct_edges, ddl), Window.partitionBy("edge")
+    marks = {
+        mark: F.max(mark).over(same_edge) | (F.min(side).over(same_edge) != F.max(side).over(same_edge))
+        for mark, side in (("merges", "before"), ("forks", "after"))
+    }
+    counted = edges.select("bucket", "edge", *aliased(marks), F.count("*").over(same_edge).alias("n_buckets"))
+    return counted.where("n_buckets > 1").drop("n_buckets")
+
+
+def _pieces_across_buckets(texts: DataFrame, kinds: DataFrame, n_kinds: int, k: int) -> DataFrame:
+    """The repeated pieces of ``kinds``, however many share a minimizer: it is dealt out to ``n_parts`` buckets."""
+    walks = materialize(_dealt_walks(texts, kinds, n_kinds, k, F.pmod(F.xxhash64("content"), "n_parts")), "walks")
+    return walks.groupBy("bucket").cogroup(_common_edges(walks).groupBy("bucket")).applyInArrow(_compact_part, _PIECE)
+
 
+def _branching_pieces(texts: DataFrame, strands: DataFrame, k: int) -> DataFrame:
+    """The repeated pieces of ``strands``. Those with the same words are of one kind, and only the first is walked."""
+    example = F.min(F.struct(*_KEY, "start", "n_edges", "crowded", "n_parts")).alias("example")
+    grouped = strands.groupBy(*_KIND).agg(example, (F.count("*") > 1).alias("copied"))
+    kinds = materialize(grouped.select(*_KIND, "copied", "example.*"), "kinds")
+    crowded = F.col("crowded")
+    n_fitting, n_crowded = kinds.agg(F.count_if(~crowded), F.count_if(crowded)).first()
+    pieces = _pieces_by_bucket(texts, kinds.where(~crowded), n_fitting, k)
+    if n_crowded:
+        pieces = pieces.union(_pieces_across_buckets(texts, kinds.where(crowded), n_crowded, k))
 
-def _pieces_by_edge(texts: DataFrame, strands: DataFrame, k: int) -> DataFrame:
-    """The repeated edges of ``strands``, however many of them share a minimizer."""
-    sources = _with_paths(texts, strands)
-    edges = map_slices(sources, partial(_edges, k), f"{_PLACE}, edge long, before long, after long")
-    repeated = _repeated(edges, "edge", merges=_varies("before"), forks=_varies("after"))
-    return repeated.select(*_KEY, "start", F.lit(1).alias("n_edges"), "merges", "forks")
+    placed = join_null_safe(strands.select(*_KIND, *_KEY, "start"), pieces.hint("shuffle_hash"), _KIND)
+    shifted = placed.withColumn("cuts", F.transform("cuts", lambda cut: F.col("start") + cut))
+    return shifted.select(*_KEY, (F.col("start") + F.col("step")).alias("start"), "n_edges", "cuts")
 
 
 def _glue(pieces: DataFrame) -> DataFrame:
-    """Unitigs from repeated pieces of walks. A piece that a repeated row gives twice falls into one unitig."""
+    """Paths from repeated pieces of walks, with all their cuts. A piece that a repeated row gives twice counts once."""
     along_walk = Window.partitionBy(*_KEY).orderBy("start")
     start, end = F.col("start"), F.col("start") + F.col("n_edges")
-    reached = F.lag(end, default=-1).over(along_walk)
-    at_branch = F.col("merges") | F.lag("forks", default=False).over(along_walk)
-    marked = pieces.withColumn("head", F.when((start > reached) | (start == reached) & at_branch, start))
-    numbered = marked.select(*_KEY, F.max("head").over(along_walk).alias("head"), end.alias("end"))
-    unitigs = numbered.groupBy(*_KEY, "head").agg(F.max("end").alias("end"))
-    return unitigs.select(*_KEY, F.col("head").alias("start"), (F.col("end") - F.col("head")).alias("n_edges"))
+    marked = pieces.withColumn("head", F.when(start > F.lag(end, default=-1).over(along_walk), start))
+    numbered = marked.select(*_KEY, F.max("head").over(along_walk).alias("start"), end.alias("end"), "cuts")
+    paths = numbered.groupBy(*_KEY, "start").agg(F.max("end").alias("end"), F.collect_set("cuts").alias("cuts"))
+    return paths.select(*_KEY, "start", (F.col("end") - start).alias("n_edges"), F.flatten("cuts").alias("cuts"))
 
 
 def repeated_spans(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -192,18 +270,17 @@ def repeated_spans(docs: DataFrame, window: int = 50, id_col: str = "doc_id", te
     limit = max(_STRANDS_PER_BUCKET, min(_MAX_STRANDS_PER_MINIMIZER, int(_MAX_SHARE_PER_MINIMIZER * strands.count())))
     branches = _varies("content")
     marks = {"branches": branches, "crowded": F.count("*") > limit, "scatter": F.when(branches, F.hash("minimizer"))}
-    shared = materialize(_repeated(strands, "minimizer", **marks).drop("content"), "shared")
+    n_parts = F.ceil(F.count("*") / _STRANDS_PER_BUCKET)
+    marked = _repeated(strands, "minimizer", **marks, n_parts=n_parts)
+    slim = marked.withColumn("content", F.when(F.col("branches"), F.col("content")))
+    shared = materialize(slim, "shared")
     release(strands)
 
-    by_bucket, by_edge = F.expr("branches AND NOT crowded"), F.expr("branches AND crowded")
-    n_by_bucket, n_by_edge = shared.agg(F.count_if(by_bucket), F.count_if(by_edge)).first()
-    plain = shared.where("NOT branches").select(*_KEY, "start", "n_edges")
-    pieces = plain.withColumns({"merges": F.lit(False), "forks": F.lit(False)})
-    if n_by_bucket:
-        pieces = pieces.union(_pieces_by_bucket(texts, shared.where(by_bucket), n_by_bucket, window))
-    if n_by_edge:
-        pieces = pieces.union(_pieces_by_edge(texts, shared.where(by_edge), window))
-    sources = _with_paths(texts, _glue(pieces))
+    pieces = shared.where("NOT branches").select(*_KEY, "start", "n_edges", F.array().cast("array<int>").alias("cuts"))
+    branching = shared.where("branches")
+    if not branching.isEmpty():
+        pieces = pieces.union(_branching_pieces(texts, branching, window))
+    sources = _with_paths(texts, _glue(pieces), F.col("cuts"))
     release(shared)
 
     unitigs = materialize(map_slices(sources, partial(_spelled, window), f"{_PLACE}, n_edges int, digest binary"))

@@ -5,9 +5,23 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
+from reelsmith.llm import repeated_spans
 from reelsmith.sources.tables import table_path
 
 
 @pytest.fixture(scope="session")
 def sample_rows(sample_dir):
     return lambda name: pq.read_table(table_path(sample_dir, name)).to_pylist()
+
+
+@pytest.fixture
+def n_pieces(monkeypatch) -> list[int]:
+    """For each search for repeated passages, the number of rows from which it glues its spans."""
+    counts, glue = [], repeated_spans._glue
+
+    def counting(pieces):
+        counts.append(pieces.count())
+        return glue(pieces)
+
+    monkeypatch.setattr(repeated_spans, "_glue", counting)
+    return counts

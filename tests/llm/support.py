@@ -24,6 +24,12 @@ def prose(rng: Random, n_words: int, letters: str = "abcdefghijklmnopqrstuvwxyz
     return " ".join(random_words(rng, n_words, letters))
 
 
+def near_copies(rng: Random, n_words: int, n_copies: int) -> list[str]:
+    """Copies of one text, each with a word of its own at the next position in turn."""
+    words = random_words(rng, n_words)
+    return [" ".join([*words[: n % n_words], f"own{n}", *words[n % n_words + 1 :]]) for n in range(n_copies)]
+
+
 def with_clashing_columns(df: DataFrame) -> DataFrame:
     return df.withColumns({name: F.lit("extra") for name in CLASHING})
 

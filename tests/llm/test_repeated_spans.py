@@ -9,7 +9,7 @@ import pytest
 from reelsmith.llm import queries
 from reelsmith.llm import repeated_spans as graph
 from reelsmith.llm.repeated_spans import remove_repeated_spans, repeated_spans
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, near_copies, prose
 from tests.support import assert_rows, rows
 
 
@@ -92,3 +92,44 @@ def test_minimizers_too_common_for_a_bucket_lose_nothing(spark, monkeypatch):
     rng = Random(3)
     texts = ["".join(f"{rng.randrange(9)}{rng.choice([' ', '  ', chr(10)])}" for _ in range(40)) for _ in range(120)]
     assert_cut_as_plainly(spark, list(enumerate(texts)), 4)
+
+
+def test_a_passage_too_common_for_a_bucket_gives_far_fewer_rows_than_it_has_windows(spark, monkeypatch, n_pieces):
+    monkeypatch.setattr(graph, "_STRANDS_PER_BUCKET", 25)
+    rng = Random(4)
+    passage = prose(rng, 94)
+    docs = [(n, f"{prose(rng, 30)} before{n} {passage} after{n} {prose(rng, 30)}") for n in range(200)]
+    spans = repeated_spans(documents(spark, docs), 35)
+    assert rows(spans.drop("version")) == [(doc_id, 31, 125) for doc_id, _ in docs]
+    assert n_pieces[0] < 60 * len(docs) / 4
+
+
+def test_repeats_merges_and_forks_are_seen_across_buckets(spark, monkeypatch):
+    rng = Random(5)
+    texts = [" ".join(map(str, rng.choices(range(5), k=30))) for _ in range(30)]
+    docs = documents(spark, [*enumerate(texts), *[(None, texts[0])] * 9, *[(99, prose(rng, 9))] * 3])
+    in_one_bucket = Counter(repeated_spans(docs, 4).collect())
+    monkeypatch.setattr(graph, "_STRANDS_PER_BUCKET", 2)
+    assert Counter(repeated_spans(docs, 4).collect()) == in_one_bucket
+
+
+@pytest.mark.parametrize("bucket_size", [25, 4096])
+def test_near_copies_that_branch_everywhere_give_far_fewer_rows_than_windows(spark, monkeypatch, n_pieces, bucket_size):
+    monkeypatch.setattr(graph, "_STRANDS_PER_BUCKET", bucket_size)
+    docs = list(enumerate(near_copies(Random(6), 134, 200)))
+    assert_cut_as_plainly(spark, docs, 35)
+    assert n_pieces[0] < 100 * len(docs) / 4
+
+
+def test_copies_are_walked_once_even_if_their_rows_are_equal(spark, monkeypatch):
+    rng, deal, n_walks = Random(7), graph._dealt_walks, []
+    passage = prose(rng, 20)
+
+    def counting(*arguments):
+        walks = deal(*arguments)
+        n_walks.append(walks.count())
+        return walks
+
+    monkeypatch.setattr(graph, "_dealt_walks", counting)
+    assert_cut_as_plainly(spark, [*enumerate([passage] * 50), *[(None, f"{passage} end")] * 50], 20)
+    assert n_walks == [2]
