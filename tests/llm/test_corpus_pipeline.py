@@ -5,10 +5,11 @@ from random import Random
 import pytest
 
 import corpus_pipeline
+from reelsmith.llm import repeated_spans
 from reelsmith.llm.pieces import decode_pieces
 from reelsmith.llm.queries import load_piece_model
 from reelsmith.sources.tables import table_path
-from tests.llm.support import prose, with_clashing_columns
+from tests.llm.support import near_copies, prose, with_clashing_columns
 from tests.support import assert_rows, rows, table
 from tests.test_lost_executors import losing_shuffle_data
 
@@ -57,3 +58,17 @@ def test_an_empty_corpus_passes_every_stage_with_its_columns(spark, corpus_dir):
     results = [stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES]
     assert all(result.dtypes == docs.dtypes[:5] for result in results[:-1])
     assert list(map(rows, results)) == [[]] * 5
+
+
+def test_a_form_filled_in_by_every_document_is_cut_without_a_row_per_window(spark, corpus_dir, monkeypatch, n_pieces):
+    monkeypatch.setattr(repeated_spans, "_STRANDS_PER_BUCKET", 25)
+    docs = [(n, text, "xx") for n, text in enumerate(near_copies(Random(2), 149, 298))]
+    folder = corpus_dir(docs, [])
+    cut = corpus_pipeline.cut_repeated_passages(spark, spark.read.parquet(table_path(folder, "documents")), folder)
+
+    def kept(n, text):
+        before, after = (side.split() if len(side.split()) < 50 else [] for side in text.split(f"own{n}"))
+        return " ".join([*before, f"own{n}", *after])
+
+    assert_rows(cut.select("doc_id", "text"), [(n, kept(n, text)) for n, text, _ in docs])
+    assert n_pieces[0] < 100 * len(docs) / 4
