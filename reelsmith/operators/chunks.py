@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelsmith.functions.basics import named
+from reelsmith.functions.basics import any_of, named
 from reelsmith.scratch import materialize, release
 from reelsmith.session import settings
 
@@ -17,6 +19,11 @@ _CHUNK = "chunk_in_load"
 # A task meets few chunks, so it keeps a file open for each. It sorts its rows only if it meets more than this.
 _WITHOUT_SORTING = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
+# Reading a chunk in place takes a filter term per stretch. Rows that are more scattered are copied by chunk instead.
+_MAX_STRETCHES = 32
+
+_LAYOUTS: WeakKeyDictionary[DataFrame, Layout] = WeakKeyDictionary()
+
 
 class Chunk(NamedTuple):
     """The rows at the positions from ``start`` up to but not including ``stop``."""
@@ -33,6 +40,50 @@ class Content(NamedTuple):
     fingerprint: str
 
 
+class Stretch(NamedTuple):
+    """The rows of a stored file with the serial numbers from ``first`` to ``last``."""
+
+    part_file: str
+    first: int
+    last: int
+
+
+class Layout(NamedTuple):
+    """Where the rows of a numbered table are stored.
+
+    ``rows`` have their ``part_file`` and ``serial`` number instead of a position. Each of the ``stretches`` says that
+    the ``n_rows`` of a ``part_file`` from ``first_serial`` on have the positions from ``rows_before`` on.
+    """
+
+    rows: DataFrame
+    stretches: DataFrame
+
+    def cut(self, start: int, stop: int, chunk_rows: int) -> dict[int, list[Stretch]]:
+        """The stretches of each chunk, by the chunk's first position."""
+        chunks = defaultdict(list)
+        for stretch in self.stretches.collect():
+            shift = stretch.first_serial - stretch.rows_before
+            low, end = max(start, stretch.rows_before), min(stop, stretch.rows_before + stretch.n_rows)
+            while low < end:
+                first = low - (low - start) % chunk_rows
+                high = min(end, first + chunk_rows)
+                chunks[first].append(Stretch(stretch.part_file, low + shift, high - 1 + shift))
+                low = high
+        return chunks
+
+    def read(self, stretches: list[Stretch]) -> DataFrame:
+        """The rows of some stretches. Spark opens only their files, and skips the pages of other serial numbers."""
+        in_files = F.col("part_file").isin([stretch.part_file for stretch in stretches])
+        in_stretches = any_of(F.col("serial").between(stretch.first, stretch.last) for stretch in stretches)
+        return self.rows.where(in_files & in_stretches).drop("part_file", "serial")
+
+
+def with_layout(numbered: DataFrame, layout: Layout) -> DataFrame:
+    """``numbered`` itself, which :func:`stored_chunks` will now cut without copying it."""
+    _LAYOUTS[numbered] = layout
+    return numbered
+
+
 def describe_content(df: DataFrame) -> Content:
     """Costs one pass. A load that is named by its fingerprint is recognized when it comes again."""
     # A hash skips nulls, so where they stand is hashed too.
@@ -44,11 +95,17 @@ def describe_content(df: DataFrame) -> Content:
 def stored_chunks(numbered: DataFrame, position: str, start: int, stop: int, chunk_rows: int) -> Iterator[Chunk]:
     """The rows whose gapless ``position`` is from ``start`` to ``stop``, without it, ``chunk_rows`` at a time.
 
-    They are stored by chunk in one parallel write, so each chunk reads only its own files. Those are freed after
-    the last chunk.
+    Each chunk reads only its own rows. Those of a table :func:`with_layout` are read where they lie. Others are
+    stored by chunk in one parallel write, and freed after the last chunk.
     """
     if start >= stop:
         return
+    layout = _LAYOUTS.get(numbered)
+    in_place = layout.cut(start, stop, chunk_rows) if layout else {}
+    if in_place and max(map(len, in_place.values())) <= _MAX_STRETCHES:
+        for first in range(start, stop, chunk_rows):
+            yield Chunk(layout.read(in_place[first]), first, min(first + chunk_rows, stop))
+        return
     wanted = numbered.where(named(position).between(start, stop - 1))
     chunk_no = F.call_function("div", named(position) - start, F.lit(chunk_rows))
     with settings(numbered.sparkSession, _WITHOUT_SORTING):

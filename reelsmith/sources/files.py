@@ -21,6 +21,7 @@ from reelsmith.functions.basics import named
 from reelsmith.functions.casts import cast_strict, null_if_missing
 from reelsmith.functions.csv_text import BETWEEN_RECORDS, QUOTING_STATES, quoting_moves
 from reelsmith.functions.json_text import split_json_array
+from reelsmith.operators.chunks import Layout, with_layout
 from reelsmith.operators.columns import require_columns
 from reelsmith.operators.ordering import with_totals_before
 from reelsmith.operators.records import RECORD, parse_records
@@ -42,21 +43,27 @@ def scan_file_texts(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _numbered(scanned: DataFrame, columns: Sequence[Column], name: str, per_file: bool) -> DataFrame:
-    """``file_id``, each row's position from 0 as ``name``, and ``columns``, from a scan of files in order of path.
+    """Each row's position from 0 as ``name``, and ``columns``, from a scan of files in order of path.
 
+    With ``per_file``, the positions start anew in each file and follow its ``file_id``.
     A large file is read in splits, and the rows of earlier splits fix where a split's numbers start.
     """
     split = ["file_id", "split_start"]
     place = [F.col("_metadata.file_path").alias("file_id"), F.col("_metadata.file_block_start").alias("split_start")]
     # Serial numbers depend on how splits are packed into tasks, so they are stored before they are used.
     serial = F.monotonically_increasing_id().alias("serial")
-    rows = materialize(scanned.select(*place, serial, *columns), "numbered", dense=True)
-    sizes = rows.groupBy(*split).agg(F.min("serial").alias("first_serial"), F.count("*").alias("n_rows"))
-    starts = with_totals_before(sizes, split, {"rows_before": F.col("n_rows")}, ["file_id"] if per_file else [])
+    stored = materialize(scanned.select(*place, serial, *columns), "numbered", dense=True)
+    rows = stored.withColumn("part_file", F.col("_metadata.file_name"))
+    sizes = rows.groupBy(*split, "part_file").agg(F.min("serial").alias("first_serial"), F.count("*").alias("n_rows"))
+    groups = ["file_id"] if per_file else []
+    starts = with_totals_before(sizes, [*split, "first_serial"], {"rows_before": F.col("n_rows")}, groups)
+    starts = materialize(starts, "splits")
+    offset = F.col("serial") - F.col("first_serial")
     # There is one row per split, but Spark's estimate of their size is far higher and would shuffle the whole source.
-    starts = F.broadcast(materialize(starts, "splits"))
-    position = F.expr("rows_before + serial - first_serial").alias(name)
-    return rows.join(starts, split).select("file_id", position, *map(named, rows.columns[-len(columns) :]))
+    placed = rows.drop(*split).join(F.broadcast(starts), "part_file").where(offset.between(0, F.col("n_rows") - 1))
+    position = (F.col("rows_before") + offset).alias(name)
+    numbered = placed.select(*groups, position, *map(named, stored.columns[-len(columns) :]))
+    return numbered if per_file else with_layout(numbered, Layout(rows.drop(*split), starts))
 
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -195,8 +202,8 @@ def scan_ratings(spark: SparkSession, path: str) -> DataFrame:
 def scan_numbered_ratings(spark: SparkSession, path: str, position: str) -> DataFrame:
     """Like :func:`scan_ratings`, read to the end at once, behind a ``position`` from 0 in the order of the files."""
     text = _scan_single_line_csv(spark, path)
-    numbered = _numbered(text, typed_columns(text, RATING_FILE_SCHEMA), position, per_file=False)
-    return numbered.drop("file_id").toDF(position, *RATING_TYPES)
+    typed = zip(typed_columns(text, RATING_FILE_SCHEMA), RATING_TYPES, strict=True)
+    return _numbered(text, [column.alias(name) for column, name in typed], position, per_file=False)
 
 
 def load_sources(spark: SparkSession, infobox_path: str, metadata_path: str, ratings_path: str) -> Sources:

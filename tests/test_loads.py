@@ -3,11 +3,12 @@
 import csv
 import json
 import logging
+from collections import Counter
 
 import pytest
 
 from reelsmith import cli
-from reelsmith.operators.chunks import describe_content
+from reelsmith.operators.chunks import describe_content, stored_chunks
 from reelsmith.operators.columns import MissingColumnError
 from reelsmith.plans import catalog, loads, metadata, rating_files, refresh, upserts
 from reelsmith.plans.infoboxes import clean_infobox
@@ -398,3 +399,54 @@ def test_numbering_ratings_costs_no_shuffle_of_them_and_next_to_no_room(spark, t
         assert "hashpartitioning" not in plan_of(numbered)
         assert numbered.where("place = user_id").count() == n_rows
     assert sum(map(target.size_in_bytes, numbered.inputFiles())) < n_rows
+
+
+def write_rating_files(folder, sizes) -> list[tuple]:
+    """Files of so many ratings each, with nulls and repeats among them. Returns the ratings in order."""
+    folder.mkdir()
+    ratings = []
+    for number, size in enumerate(sizes):
+        own = [(number, n // 2, 4.0, None) if n % 7 else (None, None, None, None) for n in range(size)]
+        lines = (",".join("" if value is None else str(value) for value in rating) for rating in own)
+        (folder / f"{number:03d}.csv").write_text("\n".join([HEADER, *lines, ""]))
+        ratings += own
+    return ratings
+
+
+def test_a_chunked_load_writes_the_ratings_once_before_their_chunks(spark, paths, target, written_plans):
+    loads.run_file_load(spark, *paths, target, loads.LoadOptions(chunk_rows=3))
+    assert sum("rated_at" in plan or "userId" in plan for plan in written_plans) == 1 + 2
+
+
+@pytest.mark.parametrize(
+    "sizes, rows_per_file",
+    [([40, 0, 150, 7], 0), ([40, 0, 150, 7], 11), ([2] * 50, 0)],
+    ids=["split_files", "small_stored_files", "scattered"],
+)
+def test_chunks_and_their_fingerprint_follow_the_order_of_the_files(spark, tmp_path, sizes, rows_per_file):
+    ratings = write_rating_files(tmp_path / "ratings", sizes)
+    limits = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
+    with settings(spark, {**limits, "spark.sql.files.maxRecordsPerFile": str(rows_per_file)}):
+        numbered = files.scan_numbered_ratings(spark, str(tmp_path / "ratings"), "place")
+    expected = table(spark, numbered.schema.toDDL(), [(place, *rating) for place, rating in enumerate(ratings)])
+    assert describe_content(numbered) == describe_content(expected)
+    chunks = [Counter(rows(chunk.rows)) for chunk in stored_chunks(numbered, "place", 9, len(ratings), 80)]
+    assert chunks == [Counter(ratings[first : first + 80]) for first in range(9, len(ratings), 80)]
+
+
+def test_a_chunk_reads_little_more_than_its_own_rows(spark, tmp_path):
+    write_rating_files(tmp_path / "ratings", [100_000] * 2)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        numbered = files.scan_numbered_ratings(spark, str(tmp_path / "ratings"), "place")
+    chunk = next(stored_chunks(numbered, "place", 150_000, 200_000, 10)).rows
+    assert len(chunk.collect()) == 10
+    assert set(chunk.inputFiles()) <= set(numbered.inputFiles())
+    scan = chunk._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    assert scan.apply("numFiles").value() == 1
+    assert scan.apply("numOutputRows").value() < 50_000
+
+
+def test_a_chunked_load_of_no_ratings_creates_an_empty_table(spark, paths, target, tmp_path):
+    (tmp_path / "scores.csv").write_text(HEADER)
+    report = loads.run_file_load(spark, *paths, target, loads.LoadOptions(chunk_rows=3))
+    assert (report.chunks, rows(target.read("ratings"))) == ([], [])
