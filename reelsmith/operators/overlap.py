similar_films: shuffle each user's films as one numbered list

Symptom: Finding similar films in 6 million ratings (0.06 GB) wrote 447 MB of shuffle and read 474 MB.
Evidence: Fan rows moved again for every count, join and grouping by film or user, about 295 MB in all. The lists sent to the blocks took 146 MB more, with a 64-bit id and a 64-bit fan count in each entry.
Fix: Collect a user's films while dropping repeats, join the per-film figures once, and cut every block's share from the same list. Films are numbered in order of fan count, so a list holds only small numbers. The per-film table is joined by partition, never broadcast. Overlaps are counted as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 789 -> 711 s, shuffle 6.14 -> 2.22 GB, spill 0.15 -> 0.00 GB, read 1.16 -> 0.64 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 856 -> 352 MB; at 6 GB of input CPU 4770 -> 2707 s, shuffle 43.99 -> 15.95 GB, spill 7.68 -> 0.77 GB, read 7.42 -> 4.00 GB, longest task 52 -> 33 s, peak JVM execution memory of a task 1947 -> 805 MB.

@@ -5,7 +5,8 @@ of that sparse matrix with itself, which is computed a block of rows at a time (
 becomes a row of its own:
 
 * Items with too few members to compete are removed first.
-* The others are dealt to blocks of about equal work. A block receives the item list of each member that it
+* The others are numbered in order of size. A number then tells both the item and its size, so lists hold only numbers.
+* They are dealt to blocks of about equal work. A block receives the item list of each member that it
   concerns once, however many of its items that member has, so a very active member costs one list per block.
 * Each block counts its overlaps in memory, a few items at a time, and emits only the top list of each item.
 * An item whose members' lists are too much for one block is spread over several, which emit partial counts.
@@ -21,12 +22,13 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsmith.functions.basics import named
 from reelsmith.operators.grouping import top_per_group
 from reelsmith.operators.joins import join_null_safe
+from reelsmith.operators.ordering import with_row_index
 from reelsmith.operators.partitions import partitions_for
 from reelsmith.scratch import materialize, materialize_measured, release
 
@@ -39,7 +41,6 @@ _STEP_PAIRS = 100_000
 
 # An item takes at most this share of a block, so that blocks dealt by hash come out even.
 _PARTS_PER_BLOCK = 4
-_ITEMS_PER_LIST = 1 << 16
 
 
 def _count_items(entries: pa.Array, other_lists: pa.Array, list_of: np.ndarray, k: int, min_common: int) -> pa.Table:
@@ -79,30 +80,64 @@ def _count_block(block: pa.Table, k: int, min_common: int) -> pa.Table:
     return pa.concat_tables(counts).combine_chunks()
 
 
-def _block_counts(rows: DataFrame, k: int, min_common: int, block_pairs: int) -> DataFrame:
-    """The results of :func:`_count_block`, from memberships with their item's ``size`` and member's ``n_items``."""
-    work = rows.groupBy("item").agg(F.sum("n_items").alias("n_pairs"))
-    work, n_pairs = materialize_measured(work, F.coalesce(F.sum("n_pairs"), F.lit(0)), "work")
-    n_blocks = partitions_for(rows, n_pairs, block_pairs)
+def _with_sizes(block: pa.Table, first_numbers: np.ndarray, sizes: np.ndarray) -> pa.Table:
+    """A block's lists with each item's size beside its number. Each of the ``sizes`` holds from its first number on."""
 
-    n_parts = F.ceil(F.col("n_pairs") / math.ceil(block_pairs / _PARTS_PER_BLOCK))
-    block = (F.pmod(F.xxhash64("item"), F.lit(n_blocks)) + F.pmod(F.xxhash64("member"), n_parts)) % n_blocks
-    own = join_null_safe(rows, work, ["item"]).groupBy("member", block.alias("block"))
-    own = own.agg(F.collect_list(F.struct("item", "size", (n_parts > 1).alias("is_split"))).alias("own"))
-    piece = F.pmod(F.xxhash64("item"), F.ceil(F.col("n_items") / _ITEMS_PER_LIST))
-    lists = rows.groupBy("member", piece).agg(F.collect_list(F.struct("item", "size")).alias("others"))
+    def entries(lists: pa.Array, **more: pa.Array) -> pa.Array:
+        items, offsets = lists.flatten(), lists.offsets.to_numpy()
+        size = sizes[np.searchsorted(first_numbers, items.to_numpy(), side="right") - 1]
+        described = pa.StructArray.from_arrays([items, size, *more.values()], ["item", "size", *more])
+        return pa.ListArray.from_arrays(offsets - offsets[0], described)
+
+    batches = block.to_batches()
+    own = [entries(batch["own"], is_split=batch["is_split"].flatten()) for batch in batches]
+    others = [entries(batch["others"]) for batch in batches]
+    return pa.table({"own": pa.chunked_array(own), "others": pa.chunked_array(others)})
+
+
+def _deal_lists(lists: DataFrame, items: DataFrame, n_blocks: int, block_pairs: int) -> DataFrame:
+    """Per member and ``block``, the numbers of its items that are the block's ``own``, and of all as ``others``."""
+    n_parts = F.ceil(F.col("n_pairs") / math.ceil(block_pairs / _PARTS_PER_BLOCK)).alias("n_parts")
+    rows = lists.where("n_items > 1").select("member", F.explode("ids").alias("id"))
+    rows = join_null_safe(rows, items.select("id", "item", n_parts), ["id"])
+
+    block = (F.pmod(F.xxhash64("item"), F.lit(n_blocks)) + F.pmod(F.xxhash64("member"), "n_parts")) % n_blocks
+    entry = F.struct("item", block.alias("block"), (F.col("n_parts") > 1).alias("is_split"))
+    # A member's rows are scattered by the join, so collecting them before the shuffle would only wrap each in a list.
+    members = rows.repartition("member").groupBy("member").agg(F.collect_list(entry).alias("entries"))
+    members = members.where(F.size("entries") > 1).withColumn("others", F.sort_array("entries.item"))
+    dealt = members.withColumn("block", F.explode(F.array_distinct("entries.block")))
+    dealt = dealt.withColumn("own", F.filter("entries", lambda one: one["block"] == F.col("block")))
+    return dealt.selectExpr("block", "own.item AS own", "own.is_split", "others")
+
+
+def _block_counts(blocks: DataFrame, items: DataFrame, n_blocks: int, k: int, min_common: int) -> DataFrame:
+    """The results of :func:`_count_block` for the lists that :func:`_deal_lists` gave out."""
+    # There are few different sizes: n of them take n * (n + 1) / 2 memberships.
+    by_size = items.groupBy("size").agg(F.min("item").alias("first")).toArrow().sort_by("size")
+    first_numbers, sizes = by_size["first"].to_numpy(), by_size["size"].to_numpy()
 
     # Lists are small but unfold a lot, so the partitions are kept from being merged by their bytes.
-    n_partitions = min(n_blocks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    blocks = join_null_safe(own, lists, ["member"]).select("block", "own", "others").repartition(n_partitions, "block")
-    item_type = rows.schema["item"].dataType.simpleString()
+    n_partitions = min(n_blocks, int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    item_type = items.schema["item"].dataType.simpleString()
     schema = f"item {item_type}, size long, other {item_type}, other_size long, n_common long"
-    return blocks.groupBy("block").applyInArrow(lambda one: _count_block(one, k, min_common), schema)
+    grouped = blocks.repartition(n_partitions, "block").groupBy("block")
+    return grouped.applyInArrow(lambda one: _count_block(_with_sizes(one, first_numbers, sizes), k, min_common), schema)
+
 
+def _with_count(rows: DataFrame, key: str, name: str, at_least: int, *totals: Column) -> DataFrame:
+    """Each ``key`` that has ``at_least`` so many rows, with their count as ``name`` and their ``totals``."""
+    return rows.groupBy(key).agg(F.count("*").alias(name), *totals).where(F.col(name) >= at_least)
 
-def _with_count(rows: DataFrame, key: str, name: str, at_least: int) -> DataFrame:
-    counts = rows.groupBy(key).agg(F.count("*").alias(name)).where(F.col(name) >= at_least)
-    return join_null_safe(rows, counts, [key])
+
+def _number_items(lists: DataFrame, min_common: int) -> tuple[DataFrame, int]:
+    """The ``id``, ``size``, ``n_pairs`` and number, as ``item``, of the items that compete; and all their pairs."""
+    rows = lists.select("n_items", F.explode("ids").alias("id"))
+    work = _with_count(rows, "id", "size", min_common, F.sum("n_items").alias("n_pairs"))
+    work, (n_items, n_pairs) = materialize_measured(work, F.struct(F.count("*"), F.sum("n_pairs")), "work")
+    numbered = with_row_index(work, ["size", "id"], "item")
+    release(work)
+    return numbered.withColumn("item", F.col("item").cast("int" if n_items < 2**31 else "long")), n_pairs or 0
 
 
 def top_overlaps(
@@ -114,13 +149,20 @@ def top_overlaps(
     ``other_size``. Places go by similarity, then by members in common, then to the lower other.
     Repeated rows count once. The result is exact, whatever ``block_pairs`` is.
     """
-    distinct = memberships.select(named(item).alias("item"), named(member).alias("member")).dropna().distinct()
-    distinct = materialize(distinct, "memberships")
-    rows = materialize(_with_count(_with_count(distinct, "item", "size", min_common), "member", "n_items", 2))
-    release(distinct)
-
-    pairs = _block_counts(rows, k, min_common, block_pairs).groupBy("item", "size", "other", "other_size")
+    rows = memberships.select(named(item).alias("id"), named(member).alias("member")).dropna()
+    lists = rows.groupBy("member").agg(F.collect_set("id").alias("ids")).withColumn("n_items", F.size("ids"))
+    lists = materialize(lists, "memberships")
+    items, n_pairs = _number_items(lists, min_common)
+    n_blocks = partitions_for(lists, n_pairs, block_pairs)
+    # The items grow with the input, but compress so well that Spark would take them for small and broadcast them.
+    lookup = items.hint("merge")
+    blocks = _deal_lists(lists, lookup, n_blocks, block_pairs)
+
+    pairs = _block_counts(blocks, items, n_blocks, k, min_common).groupBy("item", "size", "other", "other_size")
     summed = pairs.agg(F.sum("n_common").alias("n_common")).where(F.col("n_common") >= min_common)
     scored = summed.withColumn("similarity", F.expr("n_common / (size + other_size - n_common)"))
+    # Others that tie have the same size, so their numbers are in the order of their ids.
     top = top_per_group(scored, ["item"], [F.desc("similarity"), F.desc("n_common"), "other"], k)
-    return top.select("item", "place", "other", "n_common", "similarity", "size", "other_size")
+    top = top.join(lookup.select("item", "id"), "item")
+    top = join_null_safe(top, lookup.selectExpr("item AS other", "id AS other_id"), ["other"])
+    return top.selectExpr("id AS item", "place", "other_id AS other", "n_common", "similarity", "size", "other_size")

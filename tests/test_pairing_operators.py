@@ -1,6 +1,7 @@
 """Connected components, near-equal texts and set overlaps against brute force."""
 
 import random
+import re
 import tracemalloc
 from collections import defaultdict
 
@@ -11,7 +12,7 @@ from reelsmith.operators import overlap
 from reelsmith.operators.components import connected_components
 from reelsmith.operators.near_match import join_within_one_edit
 from reelsmith.operators.overlap import top_overlaps
-from tests.support import assert_rows, table
+from tests.support import assert_rows, plan_of, table
 
 
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
@@ -125,3 +126,19 @@ def test_a_block_never_unfolds_all_its_pairs_at_once():
     expected = [(item, 3, other, 3, 3) for item in range(1000) for other in sorted({0, 1, 2} - {item})[:2]]
     assert sorted(tuple(row.values()) for row in counts.to_pylist()) == expected
     assert peak < 30 << 20
+
+
+def test_memberships_are_grouped_by_member_only_twice_and_ties_still_go_by_id(spark, written_plans):
+    members = {2**62: [1, 2, 3], -7: [1, 2, 3], 0: range(1, 10), 5: [1, 2], 4: [2, 3], 3: [3], 9: [20, 21]}
+    memberships = [(item, member) for item, own in members.items() for member in own]
+    df = table(spark, "i long, m long", [*memberships * 2, (None, 1), (None, 2), (5, None), (4, None), (None, None)])
+    result = top_overlaps(df, "i", "m", 4, 2)
+    plans = "".join([*written_plans, plan_of(result)])
+    assert_rows(result.drop("size", "other_size"), plain_top_overlaps(memberships, 2))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*member", plans)) == 2
+    assert "Broadcast" not in plans
+
+
+@pytest.mark.parametrize("memberships", [[], [(1, 1), (1, 2), (2, 1), (None, 2)]], ids=["no_rows", "no_pairs"])
+def test_nothing_in_common_gives_no_overlaps(spark, memberships):
+    assert_rows(top_overlaps(table(spark, "i long, m long", memberships), "i", "m", 4, 2), [])
